@@ -1,5 +1,8 @@
 """Dates and instants. None of these expressions depends on the session's time zone."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +15,9 @@ SECONDS_PER_DAY = 86_400
 _VALID_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 
 # ISO 8601 in five groups: date, hour and minute, second, fraction, offset.
-_ISO_INSTANT = (
-    r"\A(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(?::(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
-)
+_ISO_INSTANT = r"\A(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(?::(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+# Its usual form, which leaves nothing out.
+_FULL_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def _wall_clock_seconds(instant: Column | str, zone: str) -> Column:
@@ -46,7 +49,20 @@ def instant_from_iso(text: Column) -> Column:
         return F.regexp_replace(F.regexp_extract(text, _ISO_INSTANT, group), "^$", default)
 
     parts = (part(1, "invalid"), part(2, "00:00"), part(3, "00"), part(4, "0"), part(5, "Z"))
-    return F.format_string("%sT%s:%s.%s%s", *parts).try_cast("timestamp")
+    in_full = F.when(text.rlike(_FULL_ISO_INSTANT), text).otherwise(F.format_string("%sT%s:%s.%s%s", *parts))
+    return in_full.try_cast("timestamp")
+
+
+def is_among(column: str, days: Collection[date]) -> Column:
+    """Whether the date column holds one of the days. Unlike ``isin``, this makes no call to the JVM per day."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)
+
+
+def within_utc_days(instant: str, first: date, last: date) -> Column:
+    """Whether the instant falls on the UTC dates ``first`` to ``last``, in a form that Parquet can skip rows by."""
+    start, end = (F.unix_date(F.lit(day)).cast("long") * SECONDS_PER_DAY for day in (first, last))
+    return (F.col(instant) >= F.timestamp_seconds(start)) & (F.col(instant) < F.timestamp_seconds(end + SECONDS_PER_DAY))
 
 
 def is_weekday(day: Column | str) -> Column:

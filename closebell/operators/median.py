@@ -1,4 +1,9 @@
-"""Exact medians of groups too large for one task."""
+"""Exact medians of groups too large for one task.
+
+Spark's own median gathers all of a group's values in one task. Here each group keeps a range that holds its
+middle ranks. A logarithmic histogram of that range narrows it, again and again with finer bins, until few
+enough values are left to put in order. Every pass aggregates before its shuffle.
+"""
 
 from collections.abc import Sequence
 
@@ -6,46 +11,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import through_current
+from closebell.sources.scratch import materialize, materialize_measured
 
-# Bins per factor of e: the values in a bin lie within about 0.4 percent of each other.
-_BINS_PER_LOG_UNIT = 256
+# Bins per factor of e in each pass. A bin of the last has room for only some thousands of distinct doubles.
+_RESOLUTIONS = (2**8, 2**24, 2**40)
 
 
-def _covers(rank: str) -> Column:
-    return (F.col("through") - F.col("rows") < F.col(rank)) & (F.col(rank) <= F.col("through"))
+def count_sum_median(rows: DataFrame, keys: Sequence[str], value: str, rows_per_task: int = 100_000) -> DataFrame:
+    """The ``count``, ``sum`` and exact ``median`` of each group. Keys and values must not be null."""
+    values = materialize(rows.select(*keys, F.col(value).alias("value")))
+    totals = (F.count("*").alias("count"), F.sum("value").alias("sum"), F.lit(0).alias("below"))
+    ranges = values.groupBy(*keys).agg(*totals, *_range_of_values())
+    for resolution in _RESOLUTIONS:
+        is_crowded = (F.col("rows") > rows_per_task) & (F.col("low") < F.col("high"))
+        ranges, found = materialize_measured(ranges, crowded=F.count_if(is_crowded))
+        if not found["crowded"]:
+            break
+        bins = F.struct(F.signum("value"), F.floor(F.log(F.abs("value")) * resolution))
+        ranges = _narrowed(ranges, values, keys, bins)
+    median = ((F.col("low") + F.col("high")) / 2).alias("median")
+    return _narrowed(ranges, values, keys, F.col("value")).select(*keys, "count", "sum", median)
 
 
-def count_sum_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``count``, ``sum`` and exact ``median`` of each group. Keys and values must not be null.
+def _range_of_values() -> list[Column]:
+    return [F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")]
 
-    Spark's own median gathers all of a group's values in one task. Here a logarithmic histogram finds the
-    one or two bins that hold the middle ranks, and only the distinct values in these are put in order.
-    """
-    magnitude = F.floor(F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
-    binned = rows.select(*keys, value, (F.signum(value) * magnitude).cast("long").alias("bin"))
-    group = Window.partitionBy(*keys)
-    middle_bins = (
-        binned.groupBy(*keys, "bin")
-        .agg(F.count("*").alias("rows"), F.sum(value).alias("bin_sum"))
-        .withColumns(
-            {
-                "count": F.sum("rows").over(group),
-                "sum": F.sum("bin_sum").over(group),
-                "through": F.sum("rows").over(through_current(group.orderBy("bin"))),
-            }
-        )
-        .withColumns({"low_rank": F.expr("(count + 1) div 2"), "high_rank": F.expr("count div 2 + 1")})
-        .where(_covers("low_rank") | _covers("high_rank"))
-        .withColumn("below_bin", F.col("through") - F.col("rows"))
-        .drop("rows", "bin_sum", "through")
-    )
-    in_bin = through_current(Window.partitionBy(*keys, "bin").orderBy(value))
-    low, high = (F.max(F.when(_covers(rank), F.col(value))) for rank in ("low_rank", "high_rank"))
+
+def _narrowed(ranges: DataFrame, values: DataFrame, keys: Sequence[str], bins: Column) -> DataFrame:
+    """Each group's range cut down to the one or two bins with its middle ranks; ``below`` counts lesser values."""
+    through = F.col("below") + F.sum("rows").over(through_current(Window.partitionBy(*keys).orderBy("low")))
+    before = F.col("through") - F.col("rows")
     return (
-        binned.groupBy(*keys, "bin", value)
-        .agg(F.count("*").alias("rows"))
-        .join(middle_bins, [*keys, "bin"])
-        .withColumn("through", F.col("below_bin") + F.sum("rows").over(in_bin))
-        .groupBy(*keys)
-        .agg(F.max("count").alias("count"), F.max("sum").alias("sum"), ((low + high) / 2).alias("median"))
+        values.join(ranges, list(keys))
+        .where(F.col("value").between(F.col("low"), F.col("high")))
+        .groupBy(*keys, "count", "sum", "below", bins.alias("bin"))
+        .agg(*_range_of_values())
+        .withColumn("through", through)
+        .where(F.col("count").between(2 * before, 2 * F.col("through")))
+        .groupBy(*keys, "count", "sum")
+        .agg(
+            F.min(before).alias("below"),
+            F.sum("rows").alias("rows"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
     )

@@ -4,24 +4,28 @@ A vector's signature says on which side of some random hyperplanes it lies; simi
 Vectors with one signature are compared by a matrix product that yields only each one's best match. The
 signature grows with the number of vectors, so buckets stay small, and it is drawn as many times as it takes
 to reach the wanted recall. A crowded bucket is cut into tiles for several tasks, and none of it is skipped.
+
+No hyperplane parts copies, so a large group of them would crowd a bucket in every draw. A first pass therefore
+looks only within each part of one draw's buckets. Whoever finds an all but perfect match there stops seeking,
+though others can still find it, and the group costs work in proportion to its size.
 """
 
-import hashlib
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.dedupe import keep_greatest
 from closebell.operators.keys import as_lookup
 from closebell.sources.scratch import materialize, materialize_measured
 
+# No other neighbour could beat a match this similar by more than 0.01.
+ALL_BUT_PERFECT = 0.99
+
 _MATCHES = "id string, neighbour string, similarity double"
-# Unit vectors that agree to this many decimals are copies: their cosine is 1 to within 1e-12.
-_COPY_DECIMALS = 9
 
 
 def hashing_plan(vectors: int, tile_size: int, similarity: float, recall: float) -> tuple[int, int]:
@@ -36,7 +40,7 @@ def hashing_plan(vectors: int, tile_size: int, similarity: float, recall: float)
 def nearest_by_cosine(
     vectors: DataFrame, similarity: float = 0.8, recall: float = 0.98, tile_size: int = 2_000, seed: int = 7
 ) -> DataFrame:
-    """Each ``id`` with the most similar ``neighbour`` found and their exact ``similarity``, or nulls.
+    """Each ``id`` with the most similar ``neighbour`` found and their ``similarity`` to within 1e-6, or nulls.
 
     ``vectors`` are sparse and not all zero: a text ``id``, and arrays of int ``indices`` and double ``values``.
     The distinct indices must be few enough for a dense vector, as the days of a calendar are.
@@ -47,20 +51,19 @@ def nearest_by_cosine(
     planes = np.random.default_rng(seed).standard_normal((len(axes), draws, bits))
     signed = materialize(_signed(vectors, axes, planes))
 
-    # No hyperplane parts copies, so one of them stands for all in the search and they match each other.
-    originals = signed.groupBy("fingerprint").agg(
-        F.min(F.struct("id", "vector", "buckets")).alias("first"), F.max("id").alias("last_id")
-    )
-    copied = originals.select("fingerprint", F.col("first.id").alias("first_id"), "last_id")
-    another_copy = F.coalesce(F.nullif("first_id", "id"), "last_id")
-    copies = signed.join(as_lookup(copied.where(F.col("first_id") != F.col("last_id"))), "fingerprint")
-    tiles = _tiles(originals.select("first.id", "first.vector", F.explode("first.buckets").alias("bucket")), tile_size)
-    matches = _best_in_tiles(tiles).union(copies.select("id", another_copy, F.lit(1.0)))
-    return keep_greatest(matches, ["id"], ["similarity", "neighbour"]).select("id", "neighbour", "similarity")
+    first_pass = _best_in_tiles(_own_parts(signed.withColumn("bucket", F.col("buckets")[0]), tile_size))
+    if bits == 0:
+        return first_pass
+    first_pass = materialize(first_pass)
+    seeking = ~(F.col("similarity") >= ALL_BUT_PERFECT).eqNullSafe(True)
+    members = signed.join(first_pass.select("id", seeking.alias("seeking")), "id")
+    second_pass = _best_in_tiles(_all_tiles(members.withColumn("bucket", F.explode("buckets")), tile_size))
+    best = keep_greatest(first_pass.union(second_pass), ["id"], ["similarity", "neighbour"])
+    return best.select("id", "neighbour", "similarity")
 
 
 def _signed(vectors: DataFrame, axes: np.ndarray, planes: np.ndarray) -> DataFrame:
-    """Each id with its dense unit ``vector`` as bytes, its ``buckets``, and a ``fingerprint`` that copies share."""
+    """Each id with its dense unit ``vector`` as single-precision bytes, and its bucket in every draw."""
     _, draws, bits = planes.shape
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,39 +74,69 @@ def _signed(vectors: DataFrame, axes: np.ndarray, planes: np.ndarray) -> DataFra
             dense /= np.abs(dense).max(axis=1, keepdims=True)
             dense /= np.linalg.norm(dense, axis=1, keepdims=True)
             signatures = (np.tensordot(dense, planes, axes=1) > 0) @ (1 << np.arange(bits))
-            coarse = np.rint(dense * 10**_COPY_DECIMALS).astype(np.int64)
-            yield pa.record_batch(
-                {
-                    "id": batch["id"],
-                    "vector": [row.tobytes() for row in dense],
-                    "buckets": list(signatures * draws + np.arange(draws)),
-                    "fingerprint": [hashlib.blake2b(row, digest_size=16).digest() for row in coarse],
-                }
-            )
-
-    return vectors.mapInArrow(sign, "id string, vector binary, buckets array<long>, fingerprint binary")
-
-
-def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each bucket into parts of about ``tile_size``, and send a member to its part's tile with every part."""
-    crowded = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("parts")).where("parts > 1")
-    own_part = F.pmod(F.xxhash64("id"), "parts")
+            packed = [row.tobytes() for row in dense.astype(np.float32)]
+            buckets = list(signatures * draws + np.arange(draws))
+            yield pa.record_batch({"id": batch["id"], "vector": packed, "buckets": buckets})
+
+    return vectors.mapInArrow(sign, "id string, vector binary, buckets array<long>")
+
+
+def _with_parts(members: DataFrame, tile_size: int, **sizes: Column) -> DataFrame:
+    """Add, for each aggregate that counts some of a bucket's members, how many parts of ``tile_size`` they fill."""
+    parts = (F.ceil(size / tile_size).alias(name) for name, size in sizes.items())
+    return members.join(as_lookup(members.groupBy("bucket").agg(*parts)), "bucket")
+
+
+def _own_part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("id"), parts)
+
+
+def _own_parts(members: DataFrame, tile_size: int) -> DataFrame:
+    """One tile per part of a bucket, whose members seek each other only."""
+    roles = {"tile": _own_part("parts"), "seeks": F.lit(True), "is_sought": F.lit(True)}
+    return _with_parts(members, tile_size, parts=F.count("*")).withColumns(roles)
+
+
+def _all_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """One tile for each part of a bucket's ``seeking`` members with each part of all its members."""
+
+    def each_of(parts: str) -> Column:
+        return F.sequence(F.lit(0), F.col(parts) - 1)
+
+    part, seeker_part = _own_part("parts"), _own_part("seeker_parts")
+    sought_in = F.transform(each_of("seeker_parts"), lambda other: F.array(other, part))
+    seeks_in = F.transform(each_of("parts"), lambda other: F.array(seeker_part, other))
+    tiles = F.when(F.col("seeking"), F.array_union(sought_in, seeks_in)).otherwise(sought_in)
     return (
-        members.join(as_lookup(crowded), "bucket", "left")
-        .fillna(1, ["parts"])
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("id", "vector", "bucket", F.sort_array(F.array(own_part, "other_part")).alias("tile"))
+        _with_parts(members, tile_size, parts=F.count("*"), seeker_parts=F.count_if("seeking"))
+        .where(F.col("seeker_parts") > 0)
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("seeks", F.col("seeking") & (F.col("tile")[0] == seeker_part))
+        .withColumn("is_sought", F.col("tile")[1] == part)
     )
 
 
 def _best_in_tiles(tiles: DataFrame) -> DataFrame:
+    """For each member that ``seeks`` in a tile, its best match among the others that are sought there."""
+
     def best_matches(tile: pa.Table) -> pa.Table:
-        dense = np.frombuffer(b"".join(tile["vector"].to_pylist())).reshape(len(tile), -1)
-        cosines = dense @ dense.T
-        np.fill_diagonal(cosines, -np.inf)
-        alone = np.full(len(tile), len(tile) == 1)
-        neighbours = tile["id"].take(pa.array(cosines.argmax(axis=1), mask=alone))
-        similarities = pa.array(cosines.max(axis=1).clip(-1, 1), mask=alone)
-        return pa.table({"id": tile["id"], "neighbour": neighbours, "similarity": similarities})
-
-    return tiles.groupBy("bucket", "tile").applyInArrow(best_matches, _MATCHES)
+        # In a fixed order, ties go the same way on every run.
+        tile = tile.sort_by("id")
+        dense = np.frombuffer(b"".join(tile["vector"].to_pylist()), np.float32).reshape(len(tile), -1)
+        seekers = np.flatnonzero(tile["seeks"].to_numpy())
+        cosines = dense[seekers] @ dense.T
+        cosines[:, ~tile["is_sought"].to_numpy()] = -np.inf
+        cosines[np.arange(len(seekers)), seekers] = -np.inf
+        best = cosines.argmax(axis=1)
+        alone = np.isinf(cosines[np.arange(len(seekers)), best])
+        similarities = np.einsum("ij,ij->i", dense[seekers], dense[best], dtype=np.float64).clip(-1, 1)
+        return pa.table(
+            {
+                "id": tile["id"].take(seekers),
+                "neighbour": tile["id"].take(pa.array(best, mask=alone)),
+                "similarity": pa.array(similarities, mask=alone),
+            }
+        )
+
+    roles = tiles.select("bucket", "tile", "id", "vector", "seeks", "is_sought")
+    return roles.groupBy("bucket", "tile").applyInArrow(best_matches, _MATCHES)

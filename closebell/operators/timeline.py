@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import before_current, through_current
+from closebell.operators.keys import has_key
 
 SLICE_LENGTH = timedelta(days=7)
 
@@ -19,15 +20,24 @@ def _slice_of(time: str, length: timedelta) -> Column:
     return F.floor(F.unix_seconds(time) / length.total_seconds())
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], slices: Sequence[str], order: str, name: str) -> DataFrame:
-    """Number each key's rows from 1, by the non-null ``slices`` columns and then by ``order``."""
-    sliced = [*keys, *slices]
-    earlier = F.sum("count").over(before_current(Window.partitionBy(*keys).orderBy(*slices)))
+def in_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Add a ``slice`` that rises with the ``order`` columns and holds about a task's share of the rows.
+
+    The borders come from a sample, so store the result before using it twice.
+    """
+    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each non-null key's rows from 1 by ``order``. The rows have a ``slice`` that rises with that order."""
+    sliced = [*keys, "slice"]
+    earlier = F.sum("count").over(before_current(Window.partitionBy(*keys).orderBy("slice")))
     offsets = rows.groupBy(*sliced).count().select(*sliced, earlier.alias("earlier_rows")).dropna()
+    number = F.when(has_key(*keys), F.col(name) + F.coalesce("earlier_rows", F.lit(0)))
     return (
-        rows.withColumn(name, F.row_number().over(Window.partitionBy(*sliced).orderBy(order)))
+        rows.withColumn(name, F.row_number().over(Window.partitionBy(*sliced).orderBy(*order)))
         .join(offsets, sliced, "left")
-        .select(*rows.columns, (F.col(name) + F.coalesce("earlier_rows", F.lit(0))).alias(name))
+        .select(*rows.columns, number.alias(name))
     )
 
 

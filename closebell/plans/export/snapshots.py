@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebell.defaults import RUN_DATE, UTC
 from closebell.operators.keys import known_tickers
 from closebell.operators.listings import dimension_rows
-from closebell.plans.warehouse.dimensions import calendar_rows, new_dates
+from closebell.plans.warehouse.dimensions import calendar_rows, unloaded_dates
 from closebell.plans.warehouse.star import facts_of_dates
 from closebell.schemas import DATE, TABLES, TEXT, struct
 from closebell.session import concurrently
@@ -19,7 +19,7 @@ from closebell.sources.store import Partitioning, Table, Written
 def dated_snapshots(lake: Lake, dataset: str) -> Table:
     """The snapshots of ``dim_date`` or ``fact_daily_price``: one partition per run date, with dates as text."""
     schema = struct(TABLES[dataset], date=TEXT, load_date=DATE)
-    return lake.table(f"{dataset}_snapshots", schema, Partitioning("load_date", F.col("load_date")))
+    return lake.table(f"{dataset}_snapshots", schema, Partitioning("load_date", F.col("load_date"), one_per_write=True))
 
 
 def export_snapshot(lake: Lake, dataset: str, rows: DataFrame, run_date: date) -> Written:
@@ -30,9 +30,9 @@ def export_snapshot(lake: Lake, dataset: str, rows: DataFrame, run_date: date) -
 
 def export_unloaded(lake: Lake, run_date: date, zone: str = UTC) -> None:
     """Export the dates and facts that a star load would append now, without loading them."""
-    days = new_dates(lake.stg_prices.read(), lake.dim_date.read(), zone)
+    days = unloaded_dates(lake, zone)
     tickers = known_tickers(lake.dim_ticker.read(), lake.stg_tickers.read())
-    facts = facts_of_dates(lake.staged_around(days), tickers, days, zone)
+    facts = facts_of_dates(lake.staged_on(days, zone), tickers, days, zone)
     concurrently(
         lake.spark,
         lambda: export_snapshot(lake, "fact_daily_price", facts, run_date),

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from closebell.functions.documents import has_json_name, is_json_object, parse_object
 from closebell.operators.bars import BAR_KEY
-from closebell.operators.keys import absent_from, has_key
-from closebell.operators.timeline import number_rows
+from closebell.operators.keys import absent_from
+from closebell.operators.timeline import in_slices, number_rows
 from closebell.schemas import BAR, TEXT, struct
 from closebell.sources.feeds import BARS, TICKERS
 from closebell.sources.lake import Lake
+from closebell.sources.scratch import materialize
 from closebell.sources.tables import read_table, read_tables
 
 MALFORMED_FILES = struct(feed=TEXT, file_name=TEXT, body=TEXT)
@@ -109,9 +110,9 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
 
 def bar_record_lineage(bar_files: DataFrame) -> DataFrame:
     """Every landed bar record with its file and position, numbered among the deliveries of its bar."""
-    numbered = number_rows(BARS.records(bar_files), BAR_KEY, ("landed_at", "file_name"), "position", "delivery")
-    delivery = F.when(has_key(*BAR_KEY), F.col("delivery")).alias("delivery")
-    return numbered.select("file_name", "position", *BAR.names, delivery)
+    records = materialize(BARS.records(in_slices(bar_files, "landed_at", "file_name")))
+    numbered = number_rows(records, BAR_KEY, ("landed_at", "file_name", "position"), "delivery")
+    return numbered.select("file_name", "position", *BAR.names, "delivery")
 
 
 def run_landing_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

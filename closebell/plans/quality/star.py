@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.defaults import UTC
+from closebell.functions.dates import is_among
 from closebell.functions.measures import previous
 from closebell.operators.bars import DAY_KEY, dated_bars, staged_closes
 from closebell.operators.dedupe import keep_greatest
@@ -50,7 +51,7 @@ def staging_fact_reconcile(prices: DataFrame, facts: DataFrame, dim_date: DataFr
     Those dates are found first, so that the rest of the fact's history is neither read nor shuffled.
     """
     loaded = dated_bars(prices, zone).join(F.broadcast(trading_days(dim_date)), "date", "left_semi")
-    compared = F.col("date").isin(distinct_dates(loaded, F.col("date")))
+    compared = is_among("date", distinct_dates(loaded, F.col("date")))
     values = F.struct("volume", "close")
     staged = staged_closes(prices, zone).where(compared).select(*DAY_KEY, values.alias("staged"))
     stored = keep_greatest(facts.where(compared), DAY_KEY, ("volume", "close"))

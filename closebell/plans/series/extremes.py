@@ -3,31 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.measures import through_current, ticker_days
+from closebell.functions.measures import before_current, through_current, ticker_days
 from closebell.operators.bars import DAY_KEY, daily_closes
 from closebell.sources.tables import read_facts
 
 DAYS_IN_52_WEEKS = 364
 
 
+def with_past_extremes(closes: DataFrame, days: int) -> DataFrame:
+    """Add ``past_high`` and ``past_low``, the extremes of a ticker's closes in the ``days`` before each bar.
+
+    A sliding window would go over all those bars again for every row. With the calendar cut into blocks of
+    ``days``, a bar's past is the end of the block before and the start of its own: two running extremes.
+    """
+    day, block = F.unix_date("date"), Window.partitionBy("ticker", "block")
+    end_of_block_before = through_current(block.orderBy(F.desc("day_in_block"), F.desc("carried")))
+    start_of_block = before_current(block.orderBy("date"))
+    carried_close = F.when(F.col("carried") == 1, F.col("close"))
+    return (
+        closes.repartition("ticker")
+        .withColumn("carried", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumns({"block": F.floor(day / days) + F.col("carried"), "day_in_block": F.pmod(day, F.lit(days))})
+        .withColumns(
+            {
+                "past_high": F.max(carried_close).over(end_of_block_before),
+                "past_low": F.min(carried_close).over(end_of_block_before),
+            }
+        )
+        .where(F.col("carried") == 0)
+        .select(
+            *closes.columns,
+            F.greatest("past_high", F.max("close").over(start_of_block)).alias("past_high"),
+            F.least("past_low", F.min("close").over(start_of_block)).alias("past_low"),
+        )
+    )
+
+
 def yearly_high_low(facts: DataFrame) -> DataFrame:
     """Each bar's 52-week high and low close, where it stands between them, and whether it sets one."""
-    past = Window.partitionBy("ticker").orderBy("day_number").rangeBetween(-DAYS_IN_52_WEEKS, -1)
     close = F.col("close")
     high, low = F.greatest("past_high", close), F.least("past_low", close)
-    return (
-        daily_closes(facts)
-        .withColumn("day_number", F.unix_date("date"))
-        .withColumns({"past_high": F.max(close).over(past), "past_low": F.min(close).over(past)})
-        .select(
-            *DAY_KEY,
-            close,
-            high.alias("high_52w"),
-            low.alias("low_52w"),
-            F.try_divide(close - low, high - low).alias("range_position"),
-            (close > F.col("past_high")).eqNullSafe(True).alias("new_high"),
-            (close < F.col("past_low")).eqNullSafe(True).alias("new_low"),
-        )
+    return with_past_extremes(daily_closes(facts).drop("volume"), DAYS_IN_52_WEEKS).select(
+        *DAY_KEY,
+        close,
+        high.alias("high_52w"),
+        low.alias("low_52w"),
+        F.try_divide(close - low, high - low).alias("range_position"),
+        (close > F.col("past_high")).eqNullSafe(True).alias("new_high"),
+        (close < F.col("past_low")).eqNullSafe(True).alias("new_low"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.defaults import RUN_DATE, UTC
-from closebell.functions.dates import date_of
+from closebell.functions.dates import date_of, is_among
 from closebell.operators.bars import DAY_KEY, closing_versions
 from closebell.operators.keys import absent_from, distinct_dates, known_tickers
 from closebell.plans.warehouse.dimensions import calendar_rows, load_dim_ticker
@@ -31,7 +31,7 @@ def load_late_bars(lake: Lake, run_date: date, zone: str = UTC) -> Written:
     )
     bars = closing_versions(prices, zone).join(known_tickers(lake.dim_ticker.read()), "ticker", "left_semi")
     missing = absent_from(bars, lake.facts.read(staged_days), *DAY_KEY)
-    late = F.col("date").isin(loaded_days).alias("late")
+    late = is_among("date", loaded_days).alias("late")
     facts = lake.facts.append(missing.select(*FACT_DAILY_PRICE.names, late), label=str(run_date))
     lake.dim_date.append(calendar_rows(lake.spark, set(staged_days) - set(loaded_days)), label=str(run_date))
     return facts

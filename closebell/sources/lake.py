@@ -2,13 +2,15 @@
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell import schemas
-from closebell.functions.dates import date_of
+from closebell.defaults import UTC
+from closebell.functions.dates import date_of, within_utc_days
 from closebell.sources.landing import RECEIPTS, LandingFolder
 from closebell.sources.scratch import scratch_folder
 from closebell.sources.store import Partitioning, Table
@@ -20,7 +22,12 @@ def by_date() -> Partitioning:
 
 
 def by_utc_date() -> Partitioning:
-    return Partitioning("utc_date", date_of("timestamp"))
+    return Partitioning("utc_date", date_of("timestamp"), span=partial(within_utc_days, "timestamp"))
+
+
+def _overlapping_days(day: date, zone: str) -> set[date]:
+    """The UTC dates that can overlap a date in ``zone``, or the other way around."""
+    return {day} if zone == UTC else {day + timedelta(days=shift) for shift in (-1, 0, 1)}
 
 
 class Lake:
@@ -63,9 +70,14 @@ class Lake:
         """A further table of this lake, empty until a job writes it."""
         return Table(self.spark, f"{self.root}/tables/{name}", schema, partitioning)
 
-    def staged_around(self, days: Collection[date]) -> DataFrame:
-        """The staging partitions that can hold bars of the days, whatever zone the days are counted in."""
-        return self.stg_prices.read({day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)})
+    def staged_on(self, days: Collection[date], zone: str) -> DataFrame:
+        """The staging partitions that can hold bars of the days, as ``zone`` counts them."""
+        return self.stg_prices.read({near for day in days for near in _overlapping_days(day, zone)})
+
+    def staged_beyond(self, days: Collection[date], zone: str) -> DataFrame:
+        """The staging partitions that can hold bars of any other day, as ``zone`` counts them."""
+        days = set(days)
+        return self.stg_prices.read_except({day for day in days if _overlapping_days(day, zone) <= days})
 
     def _seeded_table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         seed = table_path(self.seed, name) if self.seed else None

@@ -28,8 +28,8 @@ def fold_into(table: Table, arrivals: DataFrame, settle: Callable[[DataFrame], D
     return table.replace_partitions(settle(stored.unionByName(arrivals.select(*table.schema.names))))
 
 
-def append_missing(table: Table, rows: DataFrame) -> Written:
+def append_missing(table: Table, rows: DataFrame, label: str = "") -> Written:
     """Append the rows that the table lacks, compared whole with nulls equal, so that a replay adds nothing."""
     whole = F.struct(*table.schema.names)
     stored = as_lookup(table.read().select(whole.alias("stored_row")).distinct())
-    return table.append(rows.join(stored, whole == F.col("stored_row"), "left_anti"))
+    return table.append(rows.join(stored, whole == F.col("stored_row"), "left_anti"), label)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebell.functions.dates import is_among
 from closebell.schemas import DATE, TEXT, struct
 from closebell.sources.filesystem import exists, find, hadoop_path
 from closebell.sources.tables import no_rows
@@ -54,10 +55,16 @@ class Written:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The date-valued column that splits a table into folders, and how a row gives it."""
+    """The date-valued column that splits a table into folders, and how a row gives it.
+
+    ``span`` restates a first and last partition on a row's own columns, for skipping rows of an unpartitioned
+    seed. ``one_per_write`` says that a write never spans partitions, so that its rows need no shuffle.
+    """
 
     column: str
     value: Column
+    span: Callable[[date, date], Column] | None = None
+    one_per_write: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,21 +96,28 @@ class Table:
         live = self._live_commits()
         return [self._folder(commit) for commit in self.commits() if commit.number < live[0].number]
 
+    def version(self) -> int:
+        """The number of the last finished write; 0 before any."""
+        return max((commit.number for commit in self.commits()), default=0)
+
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The rows as of now, or only those of some partitions."""
-        commits = self._live_commits()
-        rows = self._scan(commits, self.schema)
-        replaced = any(commit.kind == _REPLACE for commit in commits)
-        if self.seed and not replaced and exists(self.spark, self.seed):
-            seeded = self._with_partition(self.spark.read.schema(self.schema).parquet(self.seed))
-            rows = rows.unionByName(seeded.withColumn("commit", F.lit("")))
-        for patch, days in self._latest_patches(commits).items():
-            untouched = ~F.col(self.partitioning.column).isin(days).eqNullSafe(True)
-            rows = rows.where(untouched | (F.col("commit") >= patch.name))
+        rows = self._current_rows()
         if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.column).isin(*partitions))
+            rows = rows.where(is_among(self.partitioning.column, partitions))
+        if partitions and self.partitioning.span:
+            rows = rows.where(self.partitioning.span(min(partitions), max(partitions)))
         return rows.select(*self.schema.names)
 
+    def read_except(self, partitions: Collection[date]) -> DataFrame:
+        """The rows as of now, without those of some partitions."""
+        return self._current_rows().where(self._outside(partitions)).select(*self.schema.names)
+
+    def read_after(self, version: int) -> DataFrame:
+        """The rows that the writes after a ``version`` stored, for a reader that has seen the rest."""
+        commits = [commit for commit in self._live_commits() if commit.number > version]
+        return self._scan(commits, self.schema).select(*self.schema.names)
+
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that the writes with this label stored."""
         commits = [commit for commit in self.commits() if commit.label == label]
@@ -123,6 +137,20 @@ class Table:
             raise ValueError(f"{self.path} has no partitions")
         return self._commit(rows, _PATCH, label)
 
+    def _current_rows(self) -> DataFrame:
+        commits = self._live_commits()
+        rows = self._scan(commits, self.schema)
+        replaced = any(commit.kind == _REPLACE for commit in commits)
+        if self.seed and not replaced and exists(self.spark, self.seed):
+            seeded = self._with_partition(self.spark.read.schema(self.schema).parquet(self.seed))
+            rows = rows.unionByName(seeded.withColumn("commit", F.lit("")))
+        for patch, days in self._latest_patches(commits).items():
+            rows = rows.where(self._outside(days) | (F.col("commit") >= patch.name))
+        return rows
+
+    def _outside(self, partitions: Collection[date]) -> Column:
+        return F.isnull(self.partitioning.column) | ~is_among(self.partitioning.column, partitions)
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> Written:
         self._check(rows, label)
         attempts = [Commit.from_folder(folder) for (folder,) in find(self.spark, self.path, "commit=*")]
@@ -143,9 +171,10 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> int:
         counted = Observation()
         columns = [self.partitioning.column] if self.partitioning else []
-        if columns:
+        rows = self._with_partition(rows)
+        if columns and not self.partitioning.one_per_write:
             # Rebalancing merges small partitions into one task and splits large ones over many.
-            rows = self._with_partition(rows).hint("rebalance", *columns)
+            rows = rows.hint("rebalance", *columns)
         writer = rows.observe(counted, F.count("*").alias("rows")).write.partitionBy(*columns)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return counted.get["rows"]

@@ -30,7 +30,7 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins and unions with it vanish."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def date_rows(spark: SparkSession, days: Collection[date]) -> DataFrame:
