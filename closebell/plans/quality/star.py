@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.defaults import UTC
 from closebell.functions.dates import is_among
-from closebell.functions.measures import previous
+from closebell.functions.measures import previous, ticker_days
 from closebell.operators.bars import DAY_KEY, dated_bars, staged_closes
 from closebell.operators.dedupe import keep_greatest
 from closebell.operators.keys import distinct_dates
@@ -71,9 +71,13 @@ def missing_bar_gaps(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The stretches of trading days inside a ticker's life on which it has no fact.
 
     A gap shows as a jump in the trading-day count between two facts, so missed days are never generated.
+    A fact on a day outside the calendar can begin or end the ticker's life, but does not interrupt a gap.
     """
+    bounds_life = previous("date").isNull() | F.lead("date").over(ticker_days()).isNull()
     gaps = (
         with_trading_day_counts(facts.select(*DAY_KEY).distinct(), facts, dim_date)
+        .withColumn("bounds_gap", bounds_life | (F.col("days_through") > F.col("days_before")))
+        .where("bounds_gap")
         .select("ticker", (previous("days_through") + 1).alias("first"), F.col("days_before").alias("last"))
         .where(F.col("first") <= F.col("last"))
     )

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from closebell.schemas import TABLES
 
@@ -32,9 +31,8 @@ def _same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_same_rows(rows: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and bag of rows, with floats equal but for rounding error."""
-    actual = rows.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for actual_row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
