@@ -4,17 +4,28 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell import plans, streaming
+from closebell.sources.lake import Lake
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 _PREFIX = "run_"
 _SHARED_RELATIONS = Path(__file__).parent / "operators" / "shared_relations.sql"
 
+# The table of a lake that each of a report's parameters stands for.
+_LAKE_TABLES = {
+    "prices": "stg_prices",
+    "listings": "stg_tickers",
+    "facts": "facts",
+    "dim_ticker": "dim_ticker",
+    "dim_date": "dim_date",
+}
+
 
 def jobs() -> dict[str, Job]:
     """Every ``run_<name>(spark, data_dir)`` of the batch and streaming packages, by name."""
@@ -26,6 +37,25 @@ def jobs() -> dict[str, Job]:
     return found
 
 
+def reports() -> dict[str, Callable[[Lake], DataFrame]]:
+    """The jobs that only read staging and the star schema, by name, each as a function of a lake."""
+    found = {}
+    for name, job in jobs().items():
+        report = getattr(inspect.getmodule(job), name, None)
+        if report and set(_required_parameters(report)) <= _LAKE_TABLES.keys():
+            found[name] = partial(_report_on_lake, report)
+    return found
+
+
+def _required_parameters(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
+def _report_on_lake(report: Callable[..., DataFrame], lake: Lake) -> DataFrame:
+    return report(*(getattr(lake, _LAKE_TABLES[name]).read() for name in _required_parameters(report)))
+
+
 def purpose(job: Job) -> str:
     """The first line of the job's documentation, or of that of the function that it runs."""
     documented = job if job.__doc__ else getattr(inspect.getmodule(job), job.__name__.removeprefix(_PREFIX))
@@ -38,6 +68,9 @@ def equivalent_sql(job: Job) -> str | None:
     The statement lies beside the job's code as ``<name>.sql``, and may use the shared relations.
     """
     statement = Path(inspect.getfile(job)).with_name(f"{job.__name__.removeprefix(_PREFIX)}.sql")
-    if not statement.exists():
-        return None
-    return f"{_SHARED_RELATIONS.read_text()}SELECT * FROM (\n{statement.read_text()})"
+    return with_shared_relations(statement.read_text()) if statement.exists() else None
+
+
+def with_shared_relations(statement: str) -> str:
+    """The SQL statement with the definitions of the shared relations put before it."""
+    return f"{_SHARED_RELATIONS.read_text()}SELECT * FROM (\n{statement})"

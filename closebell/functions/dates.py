@@ -61,8 +61,9 @@ def is_among(column: str, days: Collection[date]) -> Column:
 
 def within_utc_days(instant: str, first: date, last: date) -> Column:
     """Whether the instant falls on the UTC dates ``first`` to ``last``, in a form that Parquet can skip rows by."""
-    start, end = (F.unix_date(F.lit(day)).cast("long") * SECONDS_PER_DAY for day in (first, last))
-    return (F.col(instant) >= F.timestamp_seconds(start)) & (F.col(instant) < F.timestamp_seconds(end + SECONDS_PER_DAY))
+    midnight, last_midnight = (F.unix_date(F.lit(day)).cast("long") * SECONDS_PER_DAY for day in (first, last))
+    start, end = F.timestamp_seconds(midnight), F.timestamp_seconds(last_midnight + SECONDS_PER_DAY)
+    return (F.col(instant) >= start) & (F.col(instant) < end)
 
 
 def is_weekday(day: Column | str) -> Column:

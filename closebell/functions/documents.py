@@ -4,34 +4,33 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 JSON_SUFFIX = ".json"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "__end_of_document__"
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON object.
+def parse_object(text: Column, schema: StructType) -> Column:
+    """The JSON object under ``schema``, or null if the text is anything but one complete object.
 
-    Spark's parsers stop after the first value and overlook whatever follows it. Parsing the text as the
-    first element of an array whose second element is an end mark makes them read all of it.
+    A value of the wrong kind becomes null and leaves its neighbours intact. Keys match by exact case.
+
+    Spark's JSON readers stop after the first value and overlook whatever follows it. Parsing the text as the
+    first element of an array that ends in a null makes them read all of it, in the same single pass.
     """
 
-    def marked(document: Column) -> Column:
-        array = F.concat(F.lit("["), document, F.lit(f',{{"{_END_MARK}":true}}]'))
-        return F.from_json(array, f"array<struct<{_END_MARK}:boolean>>", _STRICT_JSON)
+    def if_whole(elements: Column) -> Column:
+        return F.when((F.array_size(elements) == 2) & F.get(elements, 1).isNull(), F.get(elements, 0))
 
-    return marked(text).eqNullSafe(marked(F.lit("{}")))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT_JSON)
+    # As a lambda's argument the array is computed once, however often it is used.
+    return F.transform(F.array(parsed), if_whole)[0]
 
 
-def parse_object(text: Column, schema: StructType | str) -> Column:
-    """The JSON object under ``schema``, or null if the text is anything but one complete object.
-
-    A value of the wrong kind becomes null and leaves its neighbours intact. Keys match by exact case.
-    """
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT_JSON))
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON object."""
+    return parse_object(text, StructType()).isNotNull()
 
 
 def has_json_name(file_name: Column) -> Column:

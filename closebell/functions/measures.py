@@ -21,6 +21,11 @@ def clearly_positive(difference: Column, scale: Column) -> Column:
     return difference > _MEAN_TOLERANCE * scale
 
 
+def clipped(value: Column, limit: float) -> Column:
+    """A non-null value, held within ``limit`` of 0."""
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
+
+
 def traded_volume() -> Column:
     """The volume, with null and negative ones counting 0."""
     return F.greatest("volume", F.lit(0.0))
@@ -62,9 +67,14 @@ def before_current(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def previous(column: str) -> Column:
-    """The value on the ticker's previous bar, however old."""
-    return F.lag(column).over(ticker_days())
+def previous(column: str, bars: int = 1) -> Column:
+    """The value so many of the ticker's bars before this one, however old."""
+    return F.lag(column, bars).over(ticker_days())
+
+
+def following(column: str) -> Column:
+    """The value on the ticker's next bar."""
+    return F.lead(column).over(ticker_days())
 
 
 def bar_number() -> Column:

@@ -32,6 +32,15 @@ def known_tickers(*tables: DataFrame) -> DataFrame:
     return as_lookup(reduce(DataFrame.union, (table.select("ticker") for table in tables)).distinct())
 
 
+def stacked(**layers: DataFrame) -> DataFrame:
+    """The layers' rows in one frame, each marked in a column of its layer's name that is null for the others.
+
+    Grouping it by a key counts that key's rows in every layer with one shuffle, where outer joins take many.
+    """
+    marked = (rows.withColumn(name, F.lit(True)) for name, rows in layers.items())
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), marked)
+
+
 def flag_keys(rows: DataFrame, distinct_keys: DataFrame, name: str) -> DataFrame:
     """Add as ``name`` whether a row's key is among the keys, which have no other columns."""
     flagged = rows.join(distinct_keys.withColumn(name, F.lit(True)), distinct_keys.columns, "left")

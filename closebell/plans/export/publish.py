@@ -62,7 +62,9 @@ def publish_prepared(spark: SparkSession, prepared: Mapping[str, str], target: s
     publish_each(spark, {dataset: partial(publish, dataset) for dataset in prepared})
 
 
-def register_external_tables(spark: SparkSession, database: str, target: str, schemas: Mapping[str, StructType]) -> None:
+def register_external_tables(
+    spark: SparkSession, database: str, target: str, schemas: Mapping[str, StructType]
+) -> None:
     """Point the external table ``<database>.<dataset>`` at each published folder. Dropping one keeps its files."""
     name, home = (F.lit(text) for text in (database, f"{target}/_database"))
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :home", {"name": name, "home": home})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebell.functions.documents import parse_object
 from closebell.operators.bars import BAR_KEY, latest_deliveries
 from closebell.operators.keys import has_key
-from closebell.schemas import STG_PRICES
+from closebell.schemas import LONG, STG_PRICES, struct
 from closebell.sources.lake import Lake
 from closebell.sources.merge import append_missing
 from closebell.sources.store import Written
@@ -14,6 +14,9 @@ from closebell.sources.tables import read_table
 
 _PREVIEW_TIES = ("ticker", "timestamp", "volume", "vwap", "open", "close", "high", "low", "transactions")
 
+# Properties that hold nothing but the size. Matching them costs a fraction of starting a JSON parser.
+_ONLY_SIZE = r'\A\{"k": ?(0|[1-9]\d{0,17})\}\z'
+
 
 def compact_staging(lake: Lake) -> Written:
     """Rewrite price staging with each bar's last delivery only; ``copies`` counts the rows that it had.
@@ -49,13 +52,14 @@ def bars_from_trades(trades: DataFrame) -> DataFrame:
 
 def events_as_trades(events: DataFrame) -> DataFrame:
     """Read an event log as trades: the user is the ticker, the value the price, the property k the size."""
-    size = F.greatest(parse_object(F.col("props"), "k long")["k"], F.lit(0))
+    digits = F.regexp_extract("props", _ONLY_SIZE, 1)
+    size = F.when(digits != "", digits.cast("long")).otherwise(parse_object(F.col("props"), struct(k=LONG))["k"])
     return events.where(has_key("user_id", "ts") & (F.abs("value") < float("inf"))).select(
         F.concat(F.lit("U"), "user_id").alias("ticker"),
         F.col("ts").alias("time"),
         F.col("event_id").alias("trade_id"),
         F.col("value").alias("price"),
-        size.cast("double").alias("size"),
+        F.greatest(size, F.lit(0)).cast("double").alias("size"),
     )
 
 

@@ -7,6 +7,7 @@ from closebell.functions.documents import day_in_name, has_json_name, parse_obje
 from closebell.operators.chains import BROKEN, follow_chains
 from closebell.operators.dedupe import keep_greatest
 from closebell.operators.listings import TRACKED, latest_listings, with_lower_segment
+from closebell.schemas import ENVELOPE
 from closebell.sources.feeds import TICKERS
 from closebell.sources.scratch import materialize
 from closebell.sources.tables import read_table
@@ -47,7 +48,7 @@ def ticker_page_chains(ticker_files: DataFrame) -> DataFrame:
     A broken pull's ``resume_url`` is the address to fetch again. Of several fetches of one address, the
     last usable one counts.
     """
-    page = parse_object(F.col("body"), "results array<struct<ticker:string>>, next_url string")
+    page = parse_object(F.col("body"), ENVELOPE)
     usable = (
         ticker_files.where(has_json_name(F.col("file_name")))
         .select("request_url", "landed_at", "file_name", F.inline(F.array(page)))

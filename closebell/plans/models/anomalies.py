@@ -1,19 +1,15 @@
 """Staged bars scored against what the price history says is normal for their ticker."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.defaults import UTC
 from closebell.functions.dates import date_of
-from closebell.functions.measures import previous, ticker_days
+from closebell.functions.measures import following, previous
+from closebell.functions.splits import nearest_split_ratio
 from closebell.operators.bars import DAY_KEY, daily_closes, dated_bars, latest_deliveries
 from closebell.sources.tables import read_tables
 
-# Shares after a split per share before; a reverse split is the inverse.
-SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 8, 10, 20)
-
 # A ticker's learned spreads are blended with these, which count as much as this many days of its history.
 _USUAL_RETURN_SPREAD = 0.03
 _USUAL_LOG_VOLUME_SPREAD = 0.7
@@ -24,47 +20,57 @@ _QUARTILE_DISTANCE = 1.349
 _SPLIT_SPREADS = 3
 
 
-def normal_behaviour(closes: DataFrame) -> DataFrame:
-    """Each ticker's spread of daily log returns, and the centre and spread of its log volume.
+def _ticker_days(prices: DataFrame, facts: DataFrame, zone: str) -> DataFrame:
+    """One row per ticker and stored or staged date, with its ``close``; only staged dates have a ``last_timestamp``."""
+    sound_close = F.when(F.col("close") > 0, F.struct("timestamp", "loaded_at", "close"))
+    staged = (
+        dated_bars(prices, zone)
+        .groupBy(*DAY_KEY)
+        .agg(F.max("timestamp").alias("last_timestamp"), F.max(sound_close)["close"].alias("staged_close"))
+    )
+    stored = daily_closes(facts).withColumnsRenamed({"close": "stored_close", "volume": "stored_volume"})
+    merged = ("last_timestamp", "staged_close", "stored_close", "stored_volume")
+    return (
+        staged.unionByName(stored, allowMissingColumns=True)
+        .repartition("ticker")
+        .groupBy(*DAY_KEY)
+        .agg(*(F.max(name).alias(name) for name in merged))
+        .withColumn("close", F.coalesce("staged_close", "stored_close"))
+    )
 
-    They come from quartiles, so that the bad values and splits in the history do not widen them.
-    """
 
-    def quartiles(values: str) -> Column:
-        return F.percentile(values, [0.25, 0.5, 0.75])
+def _expectations(ticker_days: DataFrame) -> DataFrame:
+    """For each staged date, the closes around it and its ticker's usual moves and volume in the stored history.
 
-    def spread(values: str, usual: float) -> Column:
-        learned = F.coalesce((quartiles(values)[2] - quartiles(values)[0]) / _QUARTILE_DISTANCE, F.lit(usual))
-        return (F.count(values) * learned + _USUAL_WEIGHT_DAYS * usual) / (F.count(values) + _USUAL_WEIGHT_DAYS)
+    The spreads come from quartiles, so that the bad values and splits in the history do not widen them.
+    """
+    ticker = Window.partitionBy("ticker")
 
-    return (
-        closes.withColumns({"log_return": F.log(F.col("close") / previous("close")), "log_volume": F.log("volume")})
-        .groupBy("ticker")
-        .agg(
-            spread("log_return", _USUAL_RETURN_SPREAD).alias("return_spread"),
-            quartiles("log_volume")[1].alias("usual_log_volume"),
-            spread("log_volume", _USUAL_LOG_VOLUME_SPREAD).alias("log_volume_spread"),
-        )
-    )
+    def close_before(days: int) -> Column:
+        return F.expr(f"lag(close, {days}) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY date)")
 
+    def summary(values: Column | str) -> Column:
+        quartiles = F.percentile(values, [0.25, 0.5, 0.75]).over(ticker)
+        return F.struct(quartiles.alias("quartiles"), F.count(values).over(ticker).alias("days"))
 
-def _staged_days(prices: DataFrame, closes: DataFrame, zone: str) -> DataFrame:
-    """Each staged ticker and date with its last timestamp and the closes around it, staged or stored."""
-    sound_close = F.when(F.col("close") > 0, F.struct("timestamp", "loaded_at", "close"))
-    close_at = {
-        "prior_close": F.expr("lag(close, 1) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY date)"),
-        "earlier_close": F.expr("lag(close, 2) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY date)"),
-        "next_close": F.lead("close").over(ticker_days()),
-    }
+    def spread(summarised: str, usual: float) -> Column:
+        quartiles, days = F.col(summarised)["quartiles"], F.col(summarised)["days"]
+        learned = F.coalesce((quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE, F.lit(usual))
+        return (days * learned + _USUAL_WEIGHT_DAYS * usual) / (days + _USUAL_WEIGHT_DAYS)
+
+    closes_around = {"prior_close": close_before(1), "earlier_close": close_before(2), "next_close": following("close")}
     return (
-        dated_bars(prices, zone)
-        .select(*DAY_KEY, "timestamp", "loaded_at", "close")
-        .unionByName(closes.drop("volume"), allowMissingColumns=True)
-        .groupBy(*DAY_KEY)
-        .agg(F.max("timestamp").alias("last_timestamp"), F.max(sound_close)["close"].alias("close"))
-        .withColumns(close_at)
+        ticker_days.withColumns(closes_around | {"log_return": F.log(F.col("stored_close") / previous("stored_close"))})
+        .withColumns({"returns": summary("log_return"), "volumes": summary(F.log("stored_volume"))})
         .where(F.isnotnull("last_timestamp"))
-        .drop("close")
+        .select(
+            *DAY_KEY,
+            "last_timestamp",
+            *closes_around,
+            spread("returns", _USUAL_RETURN_SPREAD).alias("return_spread"),
+            spread("volumes", _USUAL_LOG_VOLUME_SPREAD).alias("log_volume_spread"),
+            F.col("volumes.quartiles")[1].alias("usual_log_volume"),
+        )
     )
 
 
@@ -77,42 +83,41 @@ def bar_anomaly_scores(prices: DataFrame, facts: DataFrame, threshold: float = 8
     ``finding`` is the first that applies: invalid_price, likely_split, bad_price, invalid_volume,
     odd_volume, no_history or normal.
     """
-    close, volume, spread = F.col("close"), F.col("volume"), F.col("return_spread")
+    close, prior, volume = F.col("close"), F.col("prior_close"), F.col("volume")
 
     def spreads_apart(price: str | Column, other: str | Column) -> Column:
-        return F.abs(F.log(price) - F.log(other)) / spread
+        return F.abs(F.log(F.try_divide(price, other))) / F.col("return_spread")
 
-    jump = F.least(spreads_apart(close, "prior_close"), spreads_apart(close, "earlier_close"))
-    strays = [F.least(spreads_apart(p, close), spreads_apart(p, "prior_close")) for p in ("open", "high", "low", "vwap")]
+    jump = F.least(spreads_apart(close, prior), spreads_apart(close, "earlier_close"))
+    extremes = (extreme("open", "high", "low", "vwap") for extreme in (F.least, F.greatest))
+    strays = [F.least(spreads_apart(price, close), spreads_apart(price, prior)) for price in extremes]
     excess = (F.log1p(volume) - F.col("usual_log_volume")) / F.col("log_volume_spread")
     is_final = F.col("timestamp") == F.col("last_timestamp")
     scores = {
-        "price_score": F.when(jump.isNotNull(), F.greatest(jump, *strays)),
+        "price_score": F.when(F.isnotnull("jump"), F.greatest("jump", *strays)),
         "volume_score": F.when(is_final | (excess > 0), F.abs(excess)).when(excess.isNotNull(), 0.0),
     }
 
-    misses = [F.abs(spreads_apart(close, "prior_close") - math.log(ratio) / spread) for ratio in SPLIT_RATIOS]
+    fits_a_ratio = spreads_apart(close * nearest_split_ratio(prior, close), prior) <= _SPLIT_SPREADS
     stays_there = F.greatest(spreads_apart(close, "open"), spreads_apart(close, "next_close")) < threshold
-    is_valid = F.least(*((F.col(p) > 0).eqNullSafe(True) for p in ("open", "close", "high", "low")))
+    is_valid = F.least(*((F.col(price) > 0).eqNullSafe(True) for price in ("open", "close", "high", "low")))
     finding = (
         F.when(~is_valid | (F.col("high") < F.col("low")), "invalid_price")
-        .when((jump >= threshold) & (F.least(*misses) <= _SPLIT_SPREADS) & stays_there, "likely_split")
+        .when((F.col("jump") >= threshold) & fits_a_ratio & stays_there, "likely_split")
         .when(F.col("price_score") >= threshold, "bad_price")
         .when(volume.isNull() | (volume < 0), "invalid_volume")
         .when(F.col("volume_score") >= threshold, "odd_volume")
         .when(F.isnull("score"), "no_history")
         .otherwise("normal")
     )
-
-    closes = daily_closes(facts)
-    context = _staged_days(prices, closes, zone).join(normal_behaviour(closes), "ticker", "left")
     return (
         latest_deliveries(prices)
         .withColumn("date", date_of("timestamp", zone))
-        .join(context.fillna({"return_spread": _USUAL_RETURN_SPREAD}), list(DAY_KEY))
+        .join(_expectations(_ticker_days(prices, facts, zone)), list(DAY_KEY))
+        .withColumn("jump", jump)
         .withColumns(scores)
         .withColumn("score", F.greatest(*scores))
-        .select("ticker", "timestamp", close, volume, "prior_close", *scores, "score", finding.alias("finding"))
+        .select("ticker", "timestamp", close, volume, prior, *scores, "score", finding.alias("finding"))
     )
 
 

@@ -42,7 +42,8 @@ def ticker_behaviour_clusters(facts: DataFrame, clusters: int = 5, seed: int = 7
     """Each established ticker's traits and its k-means ``cluster`` among them, scaled to unit variance."""
     moments = {trait: F.array(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS}
     traits, found = materialize_measured(ticker_traits(facts), tickers=F.count("*"), **moments)
-    if found["tickers"] == 0:
+    # Spark's k-means fails without two distinct points.
+    if found["tickers"] == 0 or all(found[trait][1] <= _LEAST_SPREAD for trait in TRAITS):
         return traits.withColumn("cluster", F.lit(0))
 
     def scaled(trait: str) -> Column:

@@ -3,10 +3,10 @@
 Every feature comes from a bar's date and its ticker's earlier bars, so a prediction never sees its outcome.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.ml import Estimator
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.defaults import TRAINING_CUTOFF
-from closebell.functions.measures import before_current, previous, ticker_days, varies
+from closebell.functions.measures import before_current, clipped, pct_change, previous, ticker_days, varies
 from closebell.operators.bars import DAY_KEY, daily_closes
-from closebell.sources.scratch import materialize_measured
+from closebell.sources.scratch import materialize, materialize_measured
 from closebell.sources.tables import read_facts
 
 # Tasks finish in any order, which moves a weight's last bits. Rounding makes reruns agree.
@@ -25,13 +25,17 @@ _WEIGHT_DECIMALS = 6
 _SHRINKAGE = 1e-4
 # The greatest logarithm whose exponential is safely a finite, positive double.
 _LOG_LIMIT = 700.0
+# Greater moves count as this many percent, so that bad prices and splits carry no extra weight.
+_GREATEST_MOVE = 5.0
+
+Fit = Callable[[DataFrame, VectorAssembler], Model]
 
 
 def _mean_before(column: str | Column, bars: int) -> Column:
     return F.avg(column).over(ticker_days().rowsBetween(-bars, -1))
 
 
-def _scored(cases: DataFrame, features: Sequence[str], estimator: Estimator, cutoff: date) -> DataFrame:
+def _scored(cases: DataFrame, features: Sequence[str], fit: Fit, cutoff: date) -> DataFrame:
     """The cases from the cutoff on, with the ``score`` of a linear model of the earlier cases' ``label``.
 
     Without two different labels to learn from, every score is 0.
@@ -40,14 +44,26 @@ def _scored(cases: DataFrame, features: Sequence[str], estimator: Estimator, cut
     cases, found = materialize_measured(cases, learnable=varies(F.when(is_training, F.col("label"))))
     score = F.lit(0.0)
     if found["learnable"]:
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        model = estimator.fit(assembler.transform(cases.where(is_training)).select("features", "label"))
+        model = fit(cases.where(is_training), VectorAssembler(inputCols=list(features), outputCol="features"))
         score += round(model.intercept, _WEIGHT_DECIMALS)
         for feature, weight in zip(features, model.coefficients.toArray().tolist(), strict=True):
             score += round(weight, _WEIGHT_DECIMALS) * F.col(feature)
     return cases.where(~is_training).withColumn("score", score)
 
 
+def _fit_linear(cases: DataFrame, assembler: VectorAssembler) -> Model:
+    return LinearRegression(solver="normal", regParam=_SHRINKAGE).fit(assembler.transform(cases))
+
+
+def _fit_logistic(cases: DataFrame, assembler: VectorAssembler) -> Model:
+    """Fit on the distinct cases, weighted by their number, so that no iteration goes over the history again.
+
+    The features must be coarse: those used here allow some thousands of combinations, whatever the data's size.
+    """
+    distinct = cases.groupBy(*assembler.getInputCols(), "label").count()
+    return LogisticRegression(regParam=_SHRINKAGE, weightCol="count").fit(assembler.transform(materialize(distinct)))
+
+
 def volume_forecast(facts: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each traded bar's volume from the cutoff on, with the previous bar's and a forecast of it.
 
@@ -71,32 +87,34 @@ def volume_forecast(facts: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFra
         .where(F.isnotnull("prior_volume"))
         .drop("close", "log_volume")
     )
-    scored = _scored(cases, list(features), LinearRegression(solver="normal", regParam=_SHRINKAGE), cutoff)
-    log_forecast = F.greatest(F.least(F.log("prior_volume") + F.col("score"), F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))
+    scored = _scored(cases, list(features), _fit_linear, cutoff)
+    log_forecast = clipped(F.log("prior_volume") + F.col("score"), _LOG_LIMIT)
     return scored.select(*DAY_KEY, "volume", "prior_volume", F.exp(log_forecast).alias("forecast"))
 
 
 def close_direction_model(facts: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Whether each close from the cutoff on rose, with the chance that a logistic regression gave it.
 
-    The model knows the direction of the last move and how often the close has lately stood still.
+    The model knows the direction and size of the last move, and how often the close has lately stood still.
     """
-    stood_still = (F.col("move") == 0).cast("double")
+    stood_still, last_move = (F.col("move") == 0).cast("double"), F.coalesce(previous("move"), F.lit(0.0))
     features = {
-        "last_move": previous("move"),
-        "last_stood_still": _mean_before(stood_still, 1),
+        "last_direction": F.signum(last_move),
+        "last_whole_percent": F.rint(clipped(last_move, _GREATEST_MOVE)),
+        "last_stood_still": (previous("move") == 0).cast("double"),
         "lately_stood_still": _mean_before(stood_still, 20),
     }
     cases = (
         daily_closes(facts)
-        .select(*DAY_KEY, F.signum(F.col("close") - previous("close")).alias("move"))
-        .withColumns({name: F.coalesce(feature, F.lit(0.0)) for name, feature in features.items()})
+        .select(*DAY_KEY, pct_change(F.col("close"), previous("close")).alias("move"))
         .where(F.isnotnull("move"))
-        .withColumn("label", (F.col("move") > 0).cast("double"))
+        .withColumns(features | {"label": (F.col("move") > 0).cast("double")})
+        .fillna(0.0, list(features))
+        .drop("move")
     )
-    scored = _scored(cases, list(features), LogisticRegression(regParam=_SHRINKAGE), cutoff)
     probability = 1 / (1 + F.exp(-F.col("score")))
-    return scored.select(*DAY_KEY, (F.col("move") > 0).alias("went_up"), probability.alias("probability"))
+    scored = _scored(cases, list(features), _fit_logistic, cutoff)
+    return scored.select(*DAY_KEY, (F.col("label") == 1).alias("went_up"), probability.alias("probability"))
 
 
 def run_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

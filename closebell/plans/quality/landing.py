@@ -7,7 +7,7 @@ from closebell.functions.documents import has_json_name, is_json_object, parse_o
 from closebell.operators.bars import BAR_KEY
 from closebell.operators.keys import absent_from
 from closebell.operators.timeline import in_slices, number_rows
-from closebell.schemas import BAR, TEXT, struct
+from closebell.schemas import BAR, ENVELOPE, TEXT, struct
 from closebell.sources.feeds import BARS, TICKERS
 from closebell.sources.lake import Lake
 from closebell.sources.scratch import materialize
@@ -28,7 +28,7 @@ def both_feeds(bar_files: DataFrame, ticker_files: DataFrame) -> DataFrame:
 def file_verdicts(files: DataFrame) -> DataFrame:
     """Each file judged as ignored, malformed, without results, empty, miscounted or ok."""
     considered = has_json_name(F.col("file_name"))
-    envelope = parse_object(F.col("body"), "results array<struct<>>, count long, status string")
+    envelope = parse_object(F.col("body"), ENVELOPE)
     records, declared_count = F.array_size("envelope.results").cast("long"), F.col("envelope.count")
     verdict = (
         F.when(~considered, "ignored")
@@ -72,9 +72,12 @@ def file_ledger_reconcile(ticker_files: DataFrame, loaded_files: DataFrame) -> D
     )
 
 
-def _json_kind(first_character: Column) -> Column:
-    kinds = F.create_map(*(F.lit(text) for entry in _JSON_KINDS.items() for text in entry))
-    return F.coalesce(F.try_element_at(kinds, first_character), F.lit("number"))
+def _kind_number(value: str) -> Column:
+    return F.instr(F.lit("".join(_JSON_KINDS)), F.substring(F.to_json(value), 1, 1))
+
+
+def _kind_name(number: str) -> Column:
+    return F.get(F.lit(["number", *_JSON_KINDS.values()]), number)
 
 
 def schema_drift_report(files: DataFrame) -> DataFrame:
@@ -99,10 +102,10 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
             "file_name",
             F.when(F.col("place") == 0, "envelope").otherwise("record").alias("level"),
             "field",
-            F.substring(F.to_json("value"), 1, 1).alias("first_character"),
+            _kind_number("value").alias("kind"),
         )
         .count()
-        .groupBy("feed", "level", "field", _json_kind(F.col("first_character")).alias("kind"))
+        .groupBy("feed", "level", "field", _kind_name("kind").alias("kind"))
         .agg(F.sum("count").alias("occurrences"), F.count_distinct("file_name").alias("files"))
         .withColumn("declared", F.concat_ws("/", "feed", "level", "field").isin(declared))
     )

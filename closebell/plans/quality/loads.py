@@ -46,10 +46,11 @@ def load_audit(
     ticker_days = flag_keys(ticker_days, trading_days(dim_date), "present")
     ticker_days = flag_keys(ticker_days, known_tickers(dim_ticker, listings), "known")
     outcome = F.when(F.col("present"), "already_present").when(F.col("known"), "loaded").otherwise("rejected")
+    fact_tallies = ticker_days.withColumn("outcome", F.when(has_key("ticker", "date"), outcome))
     return (
         _account("dim_ticker", _dimension_tallies(listings, known_tickers(dim_ticker), "ticker"))
         .union(_account("dim_date", _dimension_tallies(prices.select(day), trading_days(dim_date), "date")))
-        .union(_account("fact_daily_price", ticker_days.withColumn("outcome", F.when(has_key("ticker", "date"), outcome))))
+        .union(_account("fact_daily_price", fact_tallies))
     )
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from closebell.defaults import UTC
 from closebell.functions.dates import is_among
-from closebell.functions.measures import previous, ticker_days
+from closebell.functions.measures import following, previous
 from closebell.operators.bars import DAY_KEY, dated_bars, staged_closes
 from closebell.operators.dedupe import keep_greatest
-from closebell.operators.keys import distinct_dates
+from closebell.operators.keys import distinct_dates, stacked
 from closebell.operators.trading_days import trading_days, with_trading_day, with_trading_day_counts
 from closebell.sources.tables import read_tables
 
@@ -73,7 +73,7 @@ def missing_bar_gaps(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     A gap shows as a jump in the trading-day count between two facts, so missed days are never generated.
     A fact on a day outside the calendar can begin or end the ticker's life, but does not interrupt a gap.
     """
-    bounds_life = previous("date").isNull() | F.lead("date").over(ticker_days()).isNull()
+    bounds_life = previous("date").isNull() | following("date").isNull()
     gaps = (
         with_trading_day_counts(facts.select(*DAY_KEY).distinct(), facts, dim_date)
         .withColumn("bounds_gap", bounds_life | (F.col("days_through") > F.col("days_before")))
@@ -87,11 +87,11 @@ def missing_bar_gaps(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def ticker_coverage(listings: DataFrame, dim_ticker: DataFrame, prices: DataFrame, facts: DataFrame) -> DataFrame:
     """For every ticker, which layers hold it and how many days its last fact lags the newest of all."""
-    sightings = (
-        listings.select("ticker", F.lit(1).alias("listing"))
-        .unionByName(dim_ticker.select("ticker", F.lit(1).alias("dimension")), allowMissingColumns=True)
-        .unionByName(prices.select("ticker", F.lit(1).alias("staged")), allowMissingColumns=True)
-        .unionByName(facts.select("ticker", F.col("date").alias("fact_date")), allowMissingColumns=True)
+    sightings = stacked(
+        listing=listings.select("ticker"),
+        dimension=dim_ticker.select("ticker"),
+        staged=prices.select("ticker"),
+        fact=facts.select(*DAY_KEY),
     )
     return (
         sightings.where(F.isnotnull("ticker"))
@@ -100,9 +100,9 @@ def ticker_coverage(listings: DataFrame, dim_ticker: DataFrame, prices: DataFram
             (F.count("listing") > 0).alias("listed"),
             (F.count("dimension") > 0).alias("in_dimension"),
             F.count("staged").alias("staged_rows"),
-            F.count("fact_date").alias("fact_rows"),
-            F.min("fact_date").alias("first_fact_date"),
-            F.max("fact_date").alias("last_fact_date"),
+            F.count("fact").alias("fact_rows"),
+            F.min("date").alias("first_fact_date"),
+            F.max("date").alias("last_fact_date"),
         )
         .withColumn("days_stale", F.datediff(facts.agg(F.max("date")).scalar(), "last_fact_date"))
     )

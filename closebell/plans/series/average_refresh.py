@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.defaults import UTC
-from closebell.functions.measures import LONG_SPAN, average_closes, last_bars
+from closebell.functions.measures import LONG_SPAN, average_closes, bar_number, through_current, ticker_days
 from closebell.operators.bars import DAY_KEY, daily_closes, staged_closes
 from closebell.schemas import DATE, DOUBLE, TEXT, struct
 from closebell.sources.lake import Lake
@@ -28,18 +28,23 @@ def store_averages(lake: Lake) -> None:
 def refreshed_averages(stored: DataFrame, prices: DataFrame, zone: str = UTC) -> DataFrame:
     """The averages of every bar that is new, or has a new bar among the 29 before it.
 
-    A staged bar is new if its ticker has stored bars, but none on its date.
+    A staged bar is new if its ticker has stored bars, but none on its date. Nothing is averaged for a ticker
+    without new bars, nor more than 29 bars before its first.
     """
     staged = staged_closes(prices.where(F.col("close") > 0), zone)
-    old_before_new = Window.partitionBy("ticker").orderBy("date", "is_new")
+    ticker = Window.partitionBy("ticker")
+    in_order = ticker.orderBy("date", "is_new")
+    bar, new_bar = F.col("bar"), F.when(F.col("is_new"), F.col("bar"))
     return (
         stored.select(*DAY_KEY, "close", F.lit(False).alias("is_new"))
         .union(staged.select(*DAY_KEY, "close", F.lit(True)))
-        .withColumn("repeats_date", F.lag("date").over(old_before_new).eqNullSafe(F.col("date")))
-        .withColumn("lacks_history", F.bool_and("is_new").over(Window.partitionBy("ticker")))
-        .where(~F.col("repeats_date") & ~F.col("lacks_history"))
-        .withColumns(average_closes() | {"affected": F.bool_or("is_new").over(last_bars(LONG_SPAN))})
-        .where("affected")
+        .withColumn("repeats_date", F.lag("date").over(in_order).eqNullSafe(F.col("date")))
+        .where(~F.col("repeats_date"))
+        .withColumn("bar", bar_number())
+        .withColumns({"first_new": F.min(new_bar).over(ticker), "only_new": F.bool_and("is_new").over(ticker)})
+        .where(~F.col("only_new") & (F.col("first_new") - bar < LONG_SPAN))
+        .withColumns(average_closes() | {"last_new": F.max(new_bar).over(through_current(ticker_days()))})
+        .where(bar - F.col("last_new") < LONG_SPAN)
         .select(*DAY_KEY, "close", "is_new", "avg_7", "avg_30")
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.measures import ticker_days
+from closebell.functions.measures import following
 from closebell.operators.bars import DAY_KEY, daily_closes
 from closebell.operators.trading_days import with_trading_day, with_trading_day_counts
 from closebell.sources.tables import read_tables
@@ -15,7 +15,7 @@ def filled_close_series(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     Each bar generates the trading days that it covers, so no ticker is paired with the whole calendar.
     """
     first_covered = F.col("days_before") + 1
-    last_covered = F.coalesce(F.lead("days_before").over(ticker_days()), "days_through")
+    last_covered = F.coalesce(following("days_before"), "days_through")
     covered = (
         with_trading_day_counts(daily_closes(facts), facts, dim_date)
         .withColumn("last_covered", last_covered)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.measures import pct_change, previous, through_current, ticker_days, varies
+from closebell.functions.measures import following, pct_change, previous, through_current, ticker_days, varies
 from closebell.operators.bars import close_series, daily_closes
 from closebell.sources.tables import read_facts
 
@@ -20,7 +20,7 @@ def close_streaks(facts: DataFrame, min_bars: int = 3) -> DataFrame:
     turns = ~F.col("direction").eqNullSafe(previous("direction"))
     return (
         daily_closes(facts)
-        .withColumns({"prior_close": previous("close"), "is_last": F.lead("date").over(ticker_days()).isNull()})
+        .withColumns({"prior_close": previous("close"), "is_last": following("date").isNull()})
         .withColumn("direction", F.when(close > prior_close, "up").when(close < prior_close, "down"))
         .withColumn("turns", turns)
         .withColumn("streak", F.count_if("turns").over(through_current(ticker_days())))

@@ -64,6 +64,8 @@ BAR_RECORD = struct(T=TEXT, v=DOUBLE, vw=DOUBLE, o=DOUBLE, c=DOUBLE, h=DOUBLE, l
 BAR_DOCUMENT = struct(results=ArrayType(BAR_RECORD), status=TEXT, request_id=TEXT, count=LONG)
 TICKER_RECORD = struct(STG_TICKERS, last_updated_utc=TEXT)
 TICKER_DOCUMENT = struct(BAR_DOCUMENT, results=ArrayType(TICKER_RECORD), next_url=TEXT)
+# Either feed's document with its records counted but not read.
+ENVELOPE = struct(TICKER_DOCUMENT, results=ArrayType(struct()))
 
 DIM_TICKER = struct(ticker=TEXT, market=TEXT, type=TEXT)
 DIM_DATE = struct(date=DATE, year=INT, month=INT, weekyear=INT, weekday=TEXT, day=INT)

@@ -1,5 +1,7 @@
 """Spark sessions, and running independent Spark jobs side by side."""
 
+import os
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -10,8 +12,12 @@ from pyspark.sql import SparkSession
 # No result depends on these; the jobs also run in a session that the caller brings.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's legacy timestamp encoding, this one has statistics by which readers skip rows.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot key's side of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per date and series per ticker have far more groups than the default, beyond which Spark sorts.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams run in sessions of their own, which would otherwise compile all generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -20,13 +26,28 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine tasks and listings are cheap, and the default of 200 shuffle partitions is far too many.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings; without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("closebell").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and is_local(master) else {}
+    builder = SparkSession.builder.appName("closebell").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether all of the master's tasks run inside the application's own process."""
+    return re.fullmatch(r"local(\[.*])?", master) is not None
+
+
 def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` with some SQL settings changed, leaving the caller's own untouched."""
     fork = spark.newSession()

@@ -28,6 +28,13 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files lie under the folder, and their total size."""
+    filesystem, location = hadoop_path(spark, folder)
+    summary = filesystem.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The sorted matches of a glob pattern under ``folder``, each as its names below that folder."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

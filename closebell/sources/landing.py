@@ -11,12 +11,14 @@ from closebell.functions.documents import JSON_SUFFIX, has_json_name
 from closebell.operators.keys import absent_from
 from closebell.schemas import INSTANT, TEXT, struct
 from closebell.sources import file_tasks
-from closebell.sources.filesystem import ensure_folder
+from closebell.sources.filesystem import ensure_folder, files_and_bytes
 from closebell.sources.store import Table
 
 RECEIPTS = struct(file_name=TEXT, landed_at=INSTANT)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_BYTES_PER_TASK = 32 * 2**20
+_FILES_PER_TASK = 1_000
 
 # Percent escapes for what Hadoop cannot address (a colon) or Spark hides (a leading underscore or dot).
 _ESCAPES = (("%", "%", "%25"), (":", ":", "%3A"), ("_", "^_", "%5F"), (".", r"^\.", "%2E"))
@@ -70,51 +72,62 @@ class LandingFolder:
 
     def documents(self) -> DataFrame:
         """The files that are in the folder now."""
-        return self.with_arrival(self._files().unionByName(self.empty_files()))
+        return self._documents(self._files())
 
     def documents_not_in(self, ledger: DataFrame) -> DataFrame:
-        """The files whose ``file_name`` the ledger lacks. Files older than all of these are not opened."""
-        files = self._files()
+        """The files whose name is no ``filename`` of the ledger. Files older than all of these are not opened."""
+        files, ledger = self._files(), ledger.select(F.col("filename").alias("file_name"))
         names = files.select(_delivered_name(F.col("stored_name")).alias("file_name"), "modified_at")
         oldest = absent_from(names, ledger, "file_name").agg(F.unix_micros(F.min("modified_at"))).first()[0]
         recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
-        return absent_from(self.with_arrival(recent.unionByName(self.empty_files())), ledger, "file_name")
+        return absent_from(self._documents(recent), ledger, "file_name")
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
-        """The non-empty files as they land. Pass each batch through ``with_arrival``."""
+        """The files as they land. Pass each batch through ``documents_of``."""
         reader = reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", f"*{JSON_SUFFIX}")
         ensure_folder(self.spark, self.path)
         return _file_columns(reader.load(self.path))
 
-    def empty_files(self) -> DataFrame:
-        """The files of no bytes, which Spark's readers pass over although they are failed deliveries."""
-        lister = partial(file_tasks.list_empty_files, self._uri())
-        files = self.spark.range(0, 1, 1, 1).mapInArrow(lister, "name string, modified_at timestamp")
-        return files.where(has_json_name(F.col("name"))).select(
-            F.col("name").alias("stored_name"), "modified_at", F.lit("").alias("body")
-        )
+    def documents_of(self, batch: DataFrame) -> DataFrame:
+        """The documents of one batch of ``stream``."""
+        return self._documents(self._packed(batch))
+
+    def put_away(self, files: DataFrame) -> None:
+        """Move each ``stored_name`` to the archive if it is ``well_formed``, else to the quarantine."""
+        targets = {folder: ensure_folder(self.spark, folder) for folder in (self.archive, self.quarantine)}
+        target = F.when(F.col("well_formed"), self.archive).otherwise(self.quarantine)
+        moves = files.select(F.col("stored_name").alias("name"), target.alias("target"))
+        _run_tasks(moves.mapInArrow(partial(file_tasks.move_files, self._uri(), targets), "name string"))
 
-    def with_arrival(self, files: DataFrame) -> DataFrame:
-        """Turn stored files into documents by giving them their delivered name and arrival time."""
+    def _documents(self, files: DataFrame) -> DataFrame:
+        """The files and the folder's empty ones, each with its delivered name and its arrival time."""
         receipts = self.receipts.read().groupBy("file_name").agg(F.max("landed_at").alias("received_at"))
         landed_at = F.coalesce("received_at", "modified_at").alias("landed_at")
         return (
-            files.withColumn("file_name", _delivered_name(F.col("stored_name")))
+            files.unionByName(self._empty_files())
+            .withColumn("file_name", _delivered_name(F.col("stored_name")))
             .join(receipts, "file_name", "left")
             .select("file_name", "stored_name", landed_at, "body")
         )
 
-    def put_away(self, files: DataFrame) -> None:
-        """Move each ``stored_name`` to the archive if it is ``well_formed``, else to the quarantine."""
-        targets = {folder: ensure_folder(self.spark, folder) for folder in (self.archive, self.quarantine)}
-        target = F.when(F.col("well_formed"), self.archive).otherwise(self.quarantine)
-        moves = files.select(F.col("stored_name").alias("name"), target.alias("target"))
-        _run_tasks(moves.mapInArrow(partial(file_tasks.move_files, self._uri(), targets), "name string"))
+    def _empty_files(self) -> DataFrame:
+        """The files of no bytes, which Spark's readers pass over although they are failed deliveries."""
+        lister = partial(file_tasks.list_empty_files, self._uri())
+        files = self.spark.range(0, 1, 1, 1).mapInArrow(lister, "name string, modified_at timestamp")
+        return files.where(has_json_name(F.col("name"))).select(
+            F.col("name").alias("stored_name"), "modified_at", F.lit("").alias("body")
+        )
 
     def _files(self) -> DataFrame:
         ensure_folder(self.spark, self.path)
         reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"*{JSON_SUFFIX}")
-        return _file_columns(reader.load(self.path))
+        return self._packed(_file_columns(reader.load(self.path)))
+
+    def _packed(self, files: DataFrame) -> DataFrame:
+        """Spark gives a task at most 32 files however small they are. Size the tasks by the folder's bytes."""
+        count, size = files_and_bytes(self.spark, self.path)
+        tasks = max(size // _BYTES_PER_TASK, count // _FILES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return files.coalesce(tasks)
 
     def _uri(self) -> str:
         return ensure_folder(self.spark, self.path)

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from closebell.session import is_local
 from closebell.sources.filesystem import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,7 +18,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark.sparkContext.master):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return f"file:{tempfile.gettempdir()}"
 
@@ -41,3 +44,19 @@ def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFra
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
     return stored, observation.get
+
+
+@contextmanager
+def bucketed(rows: DataFrame, buckets: int, key: str, *order: str) -> Iterator[DataFrame]:
+    """Materialize the rows bucketed by ``key``, so that grouping or ordering them by it needs no shuffle.
+
+    Only the catalog can remember buckets, so the rows are an external table while the context lasts.
+    """
+    spark, table = rows.sparkSession, f"closebell_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, *order)
+    writer.saveAsTable(table, format="parquet", path=f"{scratch_folder(spark)}/rows")
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})

@@ -96,6 +96,10 @@ class Table:
         live = self._live_commits()
         return [self._folder(commit) for commit in self.commits() if commit.number < live[0].number]
 
+    def appends_pattern(self) -> str:
+        """A path pattern for streaming appended rows. It also matches stopped writes, so rows may come twice."""
+        return f"{self.path}/commit=*-{_APPEND}*"
+
     def version(self) -> int:
         """The number of the last finished write; 0 before any."""
         return max((commit.number for commit in self.commits()), default=0)

@@ -132,7 +132,11 @@ def stream_trading_spells(lake: Lake, staged: str, gap: str = "120 hours", pace:
     spells = (
         keyed_bars(staged_bar_stream(lake.spark, staged, pace))
         .groupBy("ticker", F.session_window("timestamp", gap))
-        .agg(F.min("timestamp").alias("first_bar"), F.max("timestamp").alias("last_bar"), F.count("*").alias("deliveries"))
+        .agg(
+            F.min("timestamp").alias("first_bar"),
+            F.max("timestamp").alias("last_bar"),
+            F.count("*").alias("deliveries"),
+        )
         .drop("session_window")
     )
     return start(lake, "trading_spells", spells, trading_spells_table(lake).replace, pace, mode="complete")

@@ -36,9 +36,11 @@ def current_ticker_dimension(lake: Lake) -> DataFrame:
     return listings.select("ticker", *SEGMENT, "active", "last_updated_utc", "last_seen")
 
 
-def _follow(lake: Lake, feed: Feed, folder: LandingFolder, merge: Callable[[Intake], None], pace: Pace) -> StreamingQuery:
+def _follow(
+    lake: Lake, feed: Feed, folder: LandingFolder, merge: Callable[[Intake], None], pace: Pace
+) -> StreamingQuery:
     def apply(files: DataFrame, label: str) -> None:
-        intake = take_in(feed, folder.with_arrival(files.unionByName(folder.empty_files())))
+        intake = take_in(feed, folder.documents_of(files))
         merge(intake)
         log.info("Batch %s of %s: %s", label, feed.name, intake.counts)
 

@@ -15,6 +15,8 @@ from closebell.schemas import STG_PRICES
 from closebell.session import fork_session
 from closebell.sources.lake import Lake
 
+Apply = Callable[[DataFrame, str], object]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -46,15 +48,13 @@ def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
 
 
 def staged_bar_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """The staged bars in a Parquet file, or in the files that appear in a folder."""
+    """The staged bars in a Parquet file, or in the files that appear under a folder or a pattern of folders."""
     parent, _, name = path.rstrip("/").rpartition("/")
     # A stream accepts a single file only when a pattern names it.
-    return file_reader(spark, pace).schema(STG_PRICES).parquet(f"{parent}/{{{name}}}")
+    return file_reader(spark, pace).schema(STG_PRICES).parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
 
 
-def start(
-    lake: Lake, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], object], pace: Pace, mode: str = "append"
-) -> StreamingQuery:
+def start(lake: Lake, name: str, stream: DataFrame, apply: Apply, pace: Pace, mode: str = "append") -> StreamingQuery:
     """Call ``apply`` with each batch and a label that is the same when, and only when, the batch is replayed."""
 
     def apply_labelled(batch: DataFrame, number: int) -> None:

@@ -45,7 +45,7 @@ UNUSABLE_BODIES += ['{"results": "none", "status": "ERROR", "resultsCount": "3"}
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    days = sorted({*_span("2023-12-26", 10), *_span("2024-02-24", 9), *_span("2024-12-24", 20), *_span("2025-02-22", 9)})
+    days = _span("2023-12-26", 10) + _span("2024-02-24", 9) + _span("2024-12-24", 20) + _span("2025-02-22", 9)
     ticker_files = [_ticker_file(random, number) for number in range(60)]
     snapshot = {tuple(_dimension_row(random).items()): None for _ in range(12)}
     return {
@@ -165,7 +165,7 @@ def _bar_file(random: Random, number: int) -> dict:
 
 
 def _ticker_file(random: Random, number: int) -> dict:
-    pages = [f"https://feed.invalid/tickers?{kind}={n}" for kind, count in (("from", 8), ("cursor", 9)) for n in range(count)]
+    pages = [f"https://feed.invalid/tickers?{kind}={n}" for kind in ("from", "cursor") for n in range(8)]
     records = [
         _listing_fields(random, TICKERS) | _pick(random, last_updated_utc=ISO_TIMES, name=[None, "Fund", "fund"])
         for _ in range(random.randint(1, 4))

@@ -4,8 +4,10 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
+from closebell.catalog import with_shared_relations
 from closebell.schemas import TABLES
 
 
@@ -18,6 +20,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def shared_relation(name: str, data_dir: str) -> pd.DataFrame:
+    """A table or one of the SQL statements' shared relations, for checks by brute force."""
+    return run_sql(with_shared_relations(f"FROM {name}"), data_dir).to_pandas(date_as_object=False)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Floats order last, so that their rounding error cannot pair up the wrong rows."""
     columns = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))

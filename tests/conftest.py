@@ -1,12 +1,14 @@
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from closebell.session import build_session
 from closebell.sources.lake import Lake
+from closebell.sources.store import Table
 from tests.awkward import awkward_tables
 from tests.builders import write_folder
 
@@ -15,13 +17,16 @@ from tests.builders import write_folder
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session far from UTC, so that any dependence on the session's time zone fails a test."""
     settings = {
-        "spark.driver.memory": "6g",
+        # Tests are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
@@ -44,3 +49,24 @@ def lake_of(spark: SparkSession, tmp_path: Path):
         return Lake(spark, str(tmp_path / "lake"), seed=write_folder(tmp_path / "seed", **tables))
 
     return make
+
+
+@pytest.fixture
+def stop_at(monkeypatch: pytest.MonkeyPatch):
+    """A context in which a job dies while writing the named table: its files are there, but not its success mark."""
+    write = Table._write
+
+    @contextmanager
+    def stopping(name: str) -> Iterator[None]:
+        def write_and_die(table: Table, rows: DataFrame, folder: str) -> int:
+            count = write(table, rows, folder)
+            if Path(table.path).name == name:
+                Path(folder, "_SUCCESS").unlink()
+                raise InterruptedError(f"stopped at {name}")
+            return count
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped at|Could not publish"):
+            patch.setattr(Table, "_write", write_and_die)
+            yield
+
+    return stopping
