@@ -1,4 +1,4 @@
-"""Default job parameters. No job reads the clock, so that any run can be repeated."""
+"""Default job parameters. They are fixed, so that any run can be repeated."""
 
 from datetime import date
 

@@ -2,6 +2,7 @@
 
 A window over such a key would put all its rows into one task. These operators cut each key's rows into
 consecutive slices, work within the slices, and pass only one summary row per slice along the key.
+A slice is either a task's share of the rows, or a week of distinct times: 604,800 at most in whole seconds.
 """
 
 from collections.abc import Sequence

@@ -32,17 +32,31 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """A scratch folder that goes when the context ends, for applications that run on and on."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        filesystem, just_made = hadoop_path(spark, folder)
+        filesystem.delete(just_made, True)
+        filesystem.cancelDeleteOnExit(just_made)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write the rows once and read them back: this cuts lineage and tells the planner their true size."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    path = f"{folder or scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, folder: str | None = None, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows, and compute named aggregates over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())), folder)
     return stored, observation.get
 
 

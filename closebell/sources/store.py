@@ -6,11 +6,11 @@ every write goes to a new numbered folder, which counts only once Spark has put
     fact_daily_price/commit=00000001-append-2026-02-17/date=2026-02-13/part-....parquet
 
 Committed files never change. A stopped write therefore loses nothing, and a frame read before a write keeps
-its rows after it. A table takes one writer at a time.
+its rows after it. A read hands Spark only the folders that it needs. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -24,7 +24,6 @@ from closebell.sources.filesystem import exists, find, hadoop_path
 from closebell.sources.tables import no_rows
 
 _APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -66,6 +65,22 @@ class Partitioning:
     span: Callable[[date, date], Column] | None = None
     one_per_write: bool = False
 
+    def within(self, days: Collection[date]) -> Column:
+        listed = is_among(self.column, days)
+        return listed & self.span(min(days), max(days)) if days and self.span else listed
+
+    def outside(self, days: Collection[date]) -> Column:
+        return F.isnull(self.column) | ~is_among(self.column, days)
+
+
+@dataclass(frozen=True)
+class _Folder:
+    """The files that one commit wrote to one partition, or to an unpartitioned table."""
+
+    commit: Commit
+    day: date | None
+    path: str
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -80,52 +95,27 @@ class Table:
     partitioning: Partitioning | None = None
     seed: str | None = None
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        return [Commit.from_folder(folder) for folder, _ in find(self.spark, self.path, "commit=*/_SUCCESS")]
-
-    def labels(self) -> set[str]:
-        return {commit.label for commit in self.commits() if commit.label}
-
-    def written_partitions(self) -> set[date]:
-        """The partitions that hold rows written here, as opposed to rows of the seed."""
-        return {day for commit in self._live_commits() for day in self._partitions(commit)}
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that a later replacement made obsolete. Removing them is left to the operator."""
-        live = self._live_commits()
-        return [self._folder(commit) for commit in self.commits() if commit.number < live[0].number]
-
-    def appends_pattern(self) -> str:
-        """A path pattern for streaming appended rows. It also matches stopped writes, so rows may come twice."""
-        return f"{self.path}/commit=*-{_APPEND}*"
-
-    def version(self) -> int:
-        """The number of the last finished write; 0 before any."""
-        return max((commit.number for commit in self.commits()), default=0)
-
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The rows as of now, or only those of some partitions."""
-        rows = self._current_rows()
-        if partitions is not None:
-            rows = rows.where(is_among(self.partitioning.column, partitions))
-        if partitions and self.partitioning.span:
-            rows = rows.where(self.partitioning.span(min(partitions), max(partitions)))
-        return rows.select(*self.schema.names)
+        if partitions is None:
+            return self._current_rows(lambda _: True, F.lit(True))
+        return self._current_rows(lambda day: day in partitions, self.partitioning.within(partitions))
 
     def read_except(self, partitions: Collection[date]) -> DataFrame:
         """The rows as of now, without those of some partitions."""
-        return self._current_rows().where(self._outside(partitions)).select(*self.schema.names)
+        return self._current_rows(lambda day: day not in partitions, self.partitioning.outside(partitions))
 
     def read_after(self, version: int) -> DataFrame:
-        """The rows that the writes after a ``version`` stored, for a reader that has seen the rest."""
-        commits = [commit for commit in self._live_commits() if commit.number > version]
-        return self._scan(commits, self.schema).select(*self.schema.names)
+        """The current rows that the writes after a ``version`` stored, for a reader that has seen the rest."""
+        return self._scan(folder.path for folder in _live(self._folders()) if folder.commit.number > version)
+
+    def read_written(self, partitions: Collection[date]) -> DataFrame:
+        """The current rows of some partitions that were written here, as opposed to those of the seed."""
+        return self._scan(folder.path for folder in _live(self._folders()) if folder.day in partitions)
 
     def read_labelled(self, label: str) -> DataFrame:
-        """The rows that the writes with this label stored."""
-        commits = [commit for commit in self.commits() if commit.label == label]
-        return self._scan(commits, self.schema).select(*self.schema.names)
+        """The rows that the writes with this label stored, even if they were replaced since."""
+        return self._scan(self._path_of(commit) for commit in self.commits() if commit.label == label)
 
     def append(self, rows: DataFrame, label: str = "") -> Written:
         """Add the rows. Without rows, nothing is committed."""
@@ -141,29 +131,64 @@ class Table:
             raise ValueError(f"{self.path} has no partitions")
         return self._commit(rows, _PATCH, label)
 
-    def _current_rows(self) -> DataFrame:
-        commits = self._live_commits()
-        rows = self._scan(commits, self.schema)
-        replaced = any(commit.kind == _REPLACE for commit in commits)
-        if self.seed and not replaced and exists(self.spark, self.seed):
-            seeded = self._with_partition(self.spark.read.schema(self.schema).parquet(self.seed))
-            rows = rows.unionByName(seeded.withColumn("commit", F.lit("")))
-        for patch, days in self._latest_patches(commits).items():
-            rows = rows.where(self._outside(days) | (F.col("commit") >= patch.name))
-        return rows
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        return [Commit.from_folder(folder) for folder, _ in find(self.spark, self.path, "commit=*/_SUCCESS")]
+
+    def version(self) -> int:
+        """The number of the last finished write; 0 before any."""
+        return max((commit.number for commit in self.commits()), default=0)
+
+    def labels(self) -> set[str]:
+        return {commit.label for commit in self.commits() if commit.label}
+
+    def appends_pattern(self) -> str:
+        """A path pattern for streaming appended rows. It also matches stopped writes, so rows may come twice."""
+        return f"{self.path}/commit=*-{_APPEND}*"
 
-    def _outside(self, partitions: Collection[date]) -> Column:
-        return F.isnull(self.partitioning.column) | ~is_among(self.partitioning.column, partitions)
+    def superseded_folders(self) -> list[str]:
+        """Folders that later writes made obsolete. Removing them is left to the operator."""
+        folders = self._folders()
+        return sorted(folder.path for folder in set(folders) - set(_live(folders)))
+
+    def _folders(self) -> list[_Folder]:
+        commits = self.commits()
+        partitions: dict[Commit, list[_Folder]] = {}
+        for parent, name in find(self.spark, self.path, "commit=*/*=*") if self.partitioning else []:
+            commit, value = Commit.from_folder(parent), name.partition("=")[2]
+            day = date.fromisoformat(value) if value[0].isdigit() else None
+            partitions.setdefault(commit, []).append(_Folder(commit, day, f"{self.path}/{parent}/{name}"))
+        whole = {commit: [_Folder(commit, None, self._path_of(commit))] for commit in commits}
+        return [folder for commit in commits for folder in partitions.get(commit, whole[commit])]
+
+    def _current_rows(self, is_wanted: Callable[[date | None], bool], is_wanted_row: Column) -> DataFrame:
+        folders = self._folders()
+        rows = self._scan(folder.path for folder in _live(folders) if is_wanted(folder.day))
+        replaced = any(folder.commit.kind == _REPLACE for folder in folders)
+        if replaced or not self.seed or not exists(self.spark, self.seed):
+            return rows
+        seeded = self._with_partition(self.spark.read.schema(self.schema).parquet(self.seed)).where(is_wanted_row)
+        if patched := {folder.day for folder in folders if folder.commit.kind == _PATCH}:
+            seeded = seeded.where(self.partitioning.outside(patched))
+        return rows.union(seeded.select(*self.schema.names))
+
+    def _scan(self, paths: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        paths, schema = list(paths), schema or self.schema
+        if not paths:
+            return no_rows(self.spark, schema)
+        partition = {self.partitioning.column: DATE} if self.partitioning else {}
+        reader = self.spark.read.schema(struct(schema, commit=TEXT, **partition)).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.names)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> Written:
         self._check(rows, label)
         attempts = [Commit.from_folder(folder) for (folder,) in find(self.spark, self.path, "commit=*")]
-        commit = Commit(attempts[-1].number + 1 if attempts else 1, kind, label)
-        count = self._write(rows, self._folder(commit))
+        path = self._path_of(Commit(attempts[-1].number + 1 if attempts else 1, kind, label))
+        count = self._write(rows, path)
         if count == 0 and kind != _REPLACE:
-            filesystem, just_made = hadoop_path(self.spark, self._folder(commit))
+            filesystem, just_made = hadoop_path(self.spark, path)
             filesystem.delete(just_made, True)
-        return Written(count, lambda: self._scan([commit] if count else [], rows.schema).select(*rows.columns))
+        return Written(count, lambda: self._scan([path] if count else [], rows.schema))
 
     def _check(self, rows: DataFrame, label: str) -> None:
         missing = {(field.name, field.dataType.simpleString()) for field in self.schema} - set(rows.dtypes)
@@ -183,35 +208,17 @@ class Table:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return counted.get["rows"]
 
-    def _scan(self, commits: list[Commit], schema: StructType) -> DataFrame:
-        partition = {self.partitioning.column: DATE} if self.partitioning else {}
-        stored = struct(schema, commit=TEXT, **partition)
-        if not commits:
-            return no_rows(self.spark, stored)
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits))
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        since = max((commit.number for commit in commits if commit.kind == _REPLACE), default=0)
-        return [commit for commit in commits if commit.number >= since]
-
-    def _latest_patches(self, commits: list[Commit]) -> dict[Commit, list[date]]:
-        """For each write that replaced partitions, those that no later write replaced again."""
-        latest = {day: patch for patch in commits if patch.kind == _PATCH for day in self._partitions(patch)}
-        days_by_patch: dict[Commit, list[date]] = {}
-        for day, patch in latest.items():
-            days_by_patch.setdefault(patch, []).append(day)
-        return days_by_patch
-
-    def _partitions(self, commit: Commit) -> list[date]:
-        values = [folder.partition("=")[2] for (folder,) in find(self.spark, self._folder(commit), "*=*")]
-        return [date.fromisoformat(value) for value in values if value != _NULL_PARTITION]
-
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self.partitioning is None:
             return rows
         return rows.withColumn(self.partitioning.column, self.partitioning.value)
 
-    def _folder(self, commit: Commit) -> str:
+    def _path_of(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
+
+
+def _live(folders: list[_Folder]) -> list[_Folder]:
+    """Of folders in the order of their commits, those whose table and partition no later commit replaced."""
+    replaced = max((folder.commit.number for folder in folders if folder.commit.kind == _REPLACE), default=0)
+    patched = {folder.day: folder.commit.number for folder in folders if folder.commit.kind == _PATCH}
+    return [folder for folder in folders if folder.commit.number >= max(replaced, patched.get(folder.day, 0))]

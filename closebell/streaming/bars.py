@@ -59,8 +59,11 @@ def stream_facts(lake: Lake, staged: str, zone: str = UTC, pace: Pace = UNTIL_DO
 
     def apply(batch: DataFrame, label: str) -> None:
         tickers = known_tickers(lake.dim_ticker.read())
-        accepted = dated_bars(batch, zone).join(tickers, "ticker", "left_semi")
-        writes = [lambda: fold_into(facts, accepted, lambda rows: closing_versions(rows, zone))]
+
+        def settle(rows: DataFrame) -> DataFrame:
+            return closing_versions(rows, zone).join(tickers, "ticker", "left_semi")
+
+        writes = [lambda: fold_into(facts, dated_bars(batch, zone), settle)]
         if label not in rejects.labels():
             writes.append(lambda: rejects.append(rejected_bars(batch, tickers), label))
         concurrently(lake.spark, *writes)

@@ -13,6 +13,7 @@ from closebell.schemas import BAR, INSTANT, STG_PRICES, STG_TICKERS, struct
 from closebell.sources.feeds import BARS, TICKERS, Feed, Intake, take_in
 from closebell.sources.lake import Lake, by_utc_date
 from closebell.sources.landing import LandingFolder
+from closebell.sources.scratch import short_lived_folder
 from closebell.sources.store import Table
 from closebell.sources.tables import read_table
 from closebell.streaming.runner import UNTIL_DONE, Pace, file_reader, start
@@ -40,8 +41,9 @@ def _follow(
     lake: Lake, feed: Feed, folder: LandingFolder, merge: Callable[[Intake], None], pace: Pace
 ) -> StreamingQuery:
     def apply(files: DataFrame, label: str) -> None:
-        intake = take_in(feed, folder.documents_of(files))
-        merge(intake)
+        with short_lived_folder(lake.spark) as scratch:
+            intake = take_in(feed, folder.documents_of(files), scratch)
+            merge(intake)
         log.info("Batch %s of %s: %s", label, feed.name, intake.counts)
 
     return start(lake, f"landed_{feed.name}", folder.stream(file_reader(lake.spark, pace)), apply, pace)

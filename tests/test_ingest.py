@@ -43,7 +43,8 @@ def bar_lake(spark, lake_of):
 
 
 def assert_bars_loaded(lake) -> None:
-    assert rows_of(lake.stg_prices.read(), "ticker", "timestamp", "close") == [("A", at(CLOSE), 2), ("OLD", at(CLOSE), 5)]
+    staged = rows_of(lake.stg_prices.read(), "ticker", "timestamp", "close")
+    assert staged == [("A", at(CLOSE), 2), ("OLD", at(CLOSE), 5)]
     assert names_in(lake.bar_landing.path) == ["upload.json.tmp"]
     assert names_in(lake.bar_landing.archive) == ["corrected.json", "first.json", "holiday.json"]
     assert names_in(lake.bar_landing.quarantine) == ["blank.json", "cut.json"]
@@ -117,7 +118,7 @@ def test_the_landed_universe_loads_back_unchanged_and_a_rerun_replaces_it(spark,
 
 def test_latest_day_skips_weekends_and_empty_days_and_is_extracted_once(spark, lake_of):
     lake, wanted = lake_of(), feed_file("2026-01-29")
-    passed_over = [feed_file("2026-01-28"), feed_file("2026-02-13", 0), feed_file("2026-02-14"), feed_file("2026-02-16")]
+    passed_over = [feed_file("2026-02-13", records=0), *map(feed_file, ("2026-01-28", "2026-02-14", "2026-02-16"))]
     feed = frame(spark, "bar_files", [wanted, *passed_over])
 
     assert rows_of(extract_latest_day(lake, feed, MONDAY)) == [(day("2026-01-29"), wanted["file_name"], 1)]

@@ -35,8 +35,8 @@ def test_volume_forecast_beats_repeating_the_last_volume(spark, folders, folder)
     assert scored[columns].values.tolist() == held_out[columns].values.tolist()
     assert np.isfinite(np.log(scored.forecast)).all()
     if folder == "sample":
-        error, naive_error = (np.linalg.norm(np.log(scored[name] / scored.volume)) for name in ("forecast", "prior_volume"))
-        assert error <= 0.95 * naive_error
+        errors, naive_errors = (np.log(guess / scored.volume) for guess in (scored.forecast, scored.prior_volume))
+        assert np.linalg.norm(errors) <= 0.95 * np.linalg.norm(naive_errors)
 
 
 @each_folder
@@ -53,12 +53,13 @@ def test_direction_model_beats_the_share_of_rises(spark, folders, folder):
         assert np.mean((scored.probability - scored.went_up) ** 2) < np.mean((share - scored.went_up) ** 2)
 
 
-@pytest.mark.parametrize(("model", "prediction"), [(volume_forecast, "forecast"), (close_direction_model, "probability")])
-def test_a_prediction_ignores_its_own_and_later_bars_and_the_layout_of_the_input(spark, folders, model, prediction):
+@pytest.mark.parametrize("model", [volume_forecast, close_direction_model])
+def test_a_prediction_ignores_its_own_and_later_bars_and_the_layout_of_the_input(spark, folders, model):
     facts, changed_from = read_facts(spark, folders["sample"]), TRAINING_CUTOFF + timedelta(days=14)
     factor = F.when(F.col("date") >= changed_from, 4).otherwise(1)
     changed = facts.withColumns({name: F.col(name) * factor for name in ("close", "volume")}).repartition(5)
     before, after = (model(rows).where(F.col("date") <= changed_from) for rows in (facts, changed))
+    prediction = before.columns[-1]
     assert rows_of(before, "ticker", "date", prediction) == rows_of(after, "ticker", "date", prediction)
 
 

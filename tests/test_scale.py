@@ -89,6 +89,6 @@ def test_a_hot_tickers_rows_are_split_when_the_known_tickers_cannot_be_broadcast
 def test_a_load_skips_the_staging_partitions_of_other_days(spark, lake_of, plan_of):
     lake = lake_of(stg_prices=[bar("A", "2025-01-06 21:00")])
     lake.stg_prices.append(frame(spark, "stg_prices", [bar("A", "2025-01-07 21:00"), bar("A", "2025-01-08 21:00")]))
-    plan = plan_of(lake.staged_on([day("2025-01-08")], UTC), "formatted")
-    assert re.search(r"PartitionFilters: .*utc_date#\d+ = 2025-01-08", plan)
-    assert "GreaterThanOrEqual(timestamp," in plan
+    staged = lake.staged_on([day("2025-01-08")], UTC)
+    assert re.findall(r"utc_date=([\d-]+)", " ".join(staged.inputFiles())) == ["2025-01-08"]
+    assert "GreaterThanOrEqual(timestamp," in plan_of(staged, "formatted")

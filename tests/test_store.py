@@ -1,7 +1,5 @@
 """Tables whose writes are all-or-nothing, and merges into them."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def test_a_frame_keeps_its_rows_whatever_is_written_later(table, facts):
     table.append(facts(fact("C", MONDAY, 4.0)))
     assert rows_of(before, "close") == [1, 2, 3]
     assert rows_of(table.read(), "close") == [4, 10, 20, 30]
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["commit=00000001-append"]
+    assert table.superseded_folders() == [f"{table.path}/commit=00000001-append/date={MONDAY}"]
 
 
 @pytest.mark.parametrize("write", ["append", "replace", "replace_partitions"])
@@ -49,6 +47,7 @@ def test_replacing_partitions_keeps_the_others_and_later_appends(table, facts):
     assert rows_of(table.read(), "close") == [4, 6, 7]
     assert rows_of(table.read([MONDAY]), "close") == [7]
     assert rows_of(table.read_except([MONDAY]), "close") == [4, 6]
+    assert len(table.superseded_folders()) == 2
 
 
 def test_only_a_replacement_commits_without_rows(table, facts):
@@ -57,6 +56,8 @@ def test_only_a_replacement_commits_without_rows(table, facts):
     assert files_under(table.path) == {}
     table.replace(facts())
     assert table.read().isEmpty()
+    table.append(facts(fact("B", MONDAY)))
+    assert rows_of(table.read(), "ticker") == ["B"]
 
 
 def test_writes_can_be_read_by_label_and_by_version(table, facts):

@@ -95,7 +95,7 @@ def test_corrections_rewrite_only_their_dates_and_survive_a_stop(lake, stop_at):
     assert rows_of(upsert_corrections(lake), "close", "action") == [(2, "update"), (5, "insert")]
     assert upsert_corrections(lake).isEmpty()
     assert rows_of(lake.facts.read(), "close") == [0.5, 2, 5]
-    assert lake.facts.written_partitions() == {LOADED, NEW}
+    assert rows_of(lake.facts.read_after(0), "date") == [LOADED, NEW]
 
 
 def test_star_load_after_corrections_still_loads_the_other_tickers_of_a_new_date(lake):
