@@ -15,6 +15,8 @@ from closebell.sources.scratch import materialize, materialize_measured
 
 # Bins per factor of e in each pass. A bin of the last has room for only some thousands of distinct doubles.
 _RESOLUTIONS = (2**8, 2**24, 2**40)
+# The ranges of this many groups take some megabytes. Beyond it the values are shuffled to their ranges.
+_BROADCAST_GROUPS = 100_000
 
 
 def count_sum_median(rows: DataFrame, keys: Sequence[str], value: str, rows_per_task: int = 100_000) -> DataFrame:
@@ -22,10 +24,12 @@ def count_sum_median(rows: DataFrame, keys: Sequence[str], value: str, rows_per_
     values = materialize(rows.select(*keys, F.col(value).alias("value")))
     totals = (F.count("*").alias("count"), F.sum("value").alias("sum"), F.lit(0).alias("below"))
     ranges = values.groupBy(*keys).agg(*totals, *_range_of_values())
-    for resolution in _RESOLUTIONS:
-        is_crowded = (F.col("rows") > rows_per_task) & (F.col("low") < F.col("high"))
-        ranges, found = materialize_measured(ranges, crowded=F.count_if(is_crowded))
-        if not found["crowded"]:
+    is_crowded = (F.col("rows") > rows_per_task) & (F.col("low") < F.col("high"))
+    for resolution in (*_RESOLUTIONS, None):
+        ranges, found = materialize_measured(ranges, groups=F.count("*"), crowded=F.count_if(is_crowded))
+        if found["groups"] <= _BROADCAST_GROUPS:
+            ranges = F.broadcast(ranges)
+        if not found["crowded"] or resolution is None:
             break
         bins = F.struct(F.signum("value"), F.floor(F.log(F.abs("value")) * resolution))
         ranges = _narrowed(ranges, values, keys, bins)
@@ -41,11 +45,14 @@ def _narrowed(ranges: DataFrame, values: DataFrame, keys: Sequence[str], bins: C
     """Each group's range cut down to the one or two bins with its middle ranks; ``below`` counts lesser values."""
     through = F.col("below") + F.sum("rows").over(through_current(Window.partitionBy(*keys).orderBy("low")))
     before = F.col("through") - F.col("rows")
+    # Grouping by the join's own keys would stop adaptive execution from splitting a large group's side of it.
+    group = F.struct(*keys, "count", "sum", "below").alias("group")
     return (
         values.join(ranges, list(keys))
         .where(F.col("value").between(F.col("low"), F.col("high")))
-        .groupBy(*keys, "count", "sum", "below", bins.alias("bin"))
+        .groupBy(group, bins.alias("bin"))
         .agg(*_range_of_values())
+        .select("group.*", "rows", "low", "high")
         .withColumn("through", through)
         .where(F.col("count").between(2 * before, 2 * F.col("through")))
         .groupBy(*keys, "count", "sum")

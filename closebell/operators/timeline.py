@@ -2,7 +2,6 @@
 
 A window over such a key would put all its rows into one task. These operators cut each key's rows into
 consecutive slices, work within the slices, and pass only one summary row per slice along the key.
-A slice is either a task's share of the rows, or a week of distinct times: 604,800 at most in whole seconds.
 """
 
 from collections.abc import Sequence
@@ -14,13 +13,23 @@ from pyspark.sql import functions as F
 from closebell.functions.measures import before_current, through_current
 from closebell.operators.keys import has_key
 
-SLICE_LENGTH = timedelta(days=7)
+# The shortest has room for a million distinct instants.
+_SLICE_LENGTHS = (timedelta(weeks=1), timedelta(hours=1), timedelta(minutes=1), timedelta(seconds=1))
 
 
 def _slice_of(time: str, length: timedelta) -> Column:
     return F.floor(F.unix_seconds(time) / length.total_seconds())
 
 
+def fitting_slice_length(rows: DataFrame, key: str, time: str, times_per_task: int = 100_000) -> timedelta:
+    """The longest slice in which no key has much more than ``times_per_task`` distinct times."""
+    times = F.approx_count_distinct(time, rsd=0.2).alias("times")
+    for length in _SLICE_LENGTHS[:-1]:
+        if rows.groupBy(key, _slice_of(time, length)).agg(times).where(F.col("times") > times_per_task).isEmpty():
+            return length
+    return _SLICE_LENGTHS[-1]
+
+
 def in_slices(rows: DataFrame, *order: str) -> DataFrame:
     """Add a ``slice`` that rises with the ``order`` columns and holds about a task's share of the rows.
 
@@ -42,9 +51,28 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     )
 
 
-def as_of(
-    moments: DataFrame, versions: DataFrame, key: str, time: str, slice_length: timedelta = SLICE_LENGTH
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, slice_length: timedelta | None
 ) -> DataFrame:
+    """Add as ``previous`` the ``value`` at the key's preceding time. Keys, times and values are not null.
+
+    Pass no ``slice_length`` only where each key's rows are known to fit a task.
+    """
+    if slice_length is None:
+        return rows.withColumn("previous", F.lag(value).over(Window.partitionBy(*keys).orderBy(time)))
+    sliced = rows.withColumn("slice", _slice_of(time, slice_length))
+    carried_in = (
+        sliced.groupBy(*keys, "slice")
+        .agg(F.max_by(value, time).alias(value))
+        .withColumn(value, F.lag(value).over(Window.partitionBy(*keys).orderBy("slice")))
+        .dropna()
+    )
+    # A carried value has no time, which sorts it first in its slice.
+    timeline = sliced.unionByName(carried_in, allowMissingColumns=True)
+    return with_previous(timeline, [*keys, "slice"], time, value, None).where(F.isnotnull(time)).drop("slice")
+
+
+def as_of(moments: DataFrame, versions: DataFrame, key: str, time: str, slice_length: timedelta) -> DataFrame:
     """For each distinct key and time of ``moments``, the ``version`` in force then, or null before any.
 
     ``versions`` has one row per key and time, with a non-null column ``version``. Neither side may have a
@@ -72,7 +100,7 @@ def as_of(
 
 
 def validity_periods(
-    versions: DataFrame, key: str, time: str, tracked: Sequence[str], slice_length: timedelta = SLICE_LENGTH
+    versions: DataFrame, key: str, time: str, tracked: Sequence[str], slice_length: timedelta
 ) -> DataFrame:
     """Fold versions, one per non-null key and time, into periods in which the ``tracked`` values hold.
 

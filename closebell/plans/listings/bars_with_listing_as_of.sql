@@ -1,4 +1,3 @@
 SELECT bar.ticker, timestamp, last_updated_utc AS listed_at, primary_exchange, lower(type) AS type, active
 FROM latest_deliveries AS bar
-LEFT JOIN listing_versions AS listing ON bar.ticker = listing.ticker AND last_updated_utc <= timestamp
-QUALIFY row_number() OVER (PARTITION BY bar.ticker, timestamp ORDER BY last_updated_utc DESC) = 1
+ASOF LEFT JOIN listing_versions AS listing ON bar.ticker = listing.ticker AND timestamp >= last_updated_utc

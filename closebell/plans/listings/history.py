@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from closebell.operators.bars import BAR_KEY, keyed_bars
 from closebell.operators.listings import TRACKED, latest_listings, with_lower_segment
-from closebell.operators.timeline import as_of, validity_periods
+from closebell.operators.timeline import as_of, fitting_slice_length, validity_periods
 from closebell.sources.tables import read_table, read_tables
 
+VERSION_KEY = ("ticker", "last_updated_utc")
+
 
 def _listing_versions(listings: DataFrame) -> DataFrame:
-    return with_lower_segment(latest_listings(listings, ("ticker", "last_updated_utc")))
+    return with_lower_segment(latest_listings(listings, VERSION_KEY))
 
 
 def ticker_history(listings: DataFrame) -> DataFrame:
     """Each ticker's validity periods; one starts whenever its name, segment, exchange or status changes."""
-    return validity_periods(_listing_versions(listings), "ticker", "last_updated_utc", TRACKED)
+    slice_length = fitting_slice_length(listings, *VERSION_KEY)
+    return validity_periods(_listing_versions(listings), *VERSION_KEY, TRACKED, slice_length)
 
 
 def bars_with_listing_as_of(prices: DataFrame, listings: DataFrame) -> DataFrame:
@@ -23,7 +26,9 @@ def bars_with_listing_as_of(prices: DataFrame, listings: DataFrame) -> DataFrame
     updated = F.col("last_updated_utc")
     version = F.struct(updated.alias("listed_at"), "primary_exchange", "type", "active")
     versions = _listing_versions(listings).select("ticker", updated.alias("timestamp"), version.alias("version"))
-    return as_of(keyed_bars(prices), versions, *BAR_KEY).select(*BAR_KEY, "version.*")
+    times = prices.select(*BAR_KEY).union(listings.select(*VERSION_KEY))
+    slice_length = fitting_slice_length(times, *BAR_KEY)
+    return as_of(keyed_bars(prices), versions, *BAR_KEY, slice_length).select(*BAR_KEY, "version.*")
 
 
 def run_ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """What the running versions of a daily bar say about the exchange's own day."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.defaults import EXCHANGE_ZONE
 from closebell.functions.dates import date_of, hour_of
-from closebell.operators.bars import BAR_KEY, keyed_bars
+from closebell.operators.bars import BAR_KEY, DAY_KEY, keyed_bars
 from closebell.operators.dedupe import keep_greatest
+from closebell.operators.timeline import fitting_slice_length, with_previous
 from closebell.sources.tables import read_table
 
 
@@ -32,14 +35,17 @@ def exchange_day_bars(prices: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame
 def intraday_volume_profile(prices: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     """The volume that each ticker gains per hour of the exchange's day, from one version of a bar to the next.
 
-    A window holds one ticker's distinct timestamps of one day, which the seconds of a day bound.
+    Days are cut into shorter slices only if some ticker has too many versions for one task.
     """
-    one_day = Window.partitionBy("ticker", "date").orderBy("timestamp")
-    return (
+    length = fitting_slice_length(keyed_bars(prices), *BAR_KEY)
+    versions = (
         keep_greatest(keyed_bars(prices), BAR_KEY, ("loaded_at", "volume"))
         .where(F.col("volume") >= 0)
-        .withColumn("date", date_of("timestamp", zone))
-        .withColumn("gain", F.col("volume") - F.lag("volume").over(one_day))
+        .select(*BAR_KEY, date_of("timestamp", zone).alias("date"), "volume")
+    )
+    return (
+        with_previous(versions, DAY_KEY, "timestamp", "volume", length if length < timedelta(days=1) else None)
+        .withColumn("gain", F.col("volume") - F.col("previous"))
         .where(F.isnotnull("gain"))
         .groupBy("ticker", "date", hour_of("timestamp", zone).alias("hour"))
         .agg(F.count("*").alias("steps"), F.sum("gain").alias("gain"), F.max("gain").alias("max_gain"))

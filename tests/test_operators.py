@@ -14,10 +14,19 @@ from closebell.operators.dedupe import keep_greatest
 from closebell.operators.keys import absent_from
 from closebell.operators.median import count_sum_median
 from closebell.operators.neighbours import nearest_by_cosine
-from closebell.operators.timeline import as_of, in_slices, number_rows, validity_periods
+from closebell.operators.timeline import (
+    as_of,
+    fitting_slice_length,
+    in_slices,
+    number_rows,
+    validity_periods,
+    with_previous,
+)
 from closebell.sources.scratch import materialize
 from tests.builders import at, rows_of
 
+WEEK = timedelta(weeks=1)
+
 
 def test_keep_greatest_takes_whole_rows_with_nulls_lowest(spark):
     rows = [("a", None, 9), ("a", 1, None), ("a", 1, None), ("b", None, None), (None, 2, 2), (None, 2, 3)]
@@ -86,6 +95,22 @@ def _random_times(random: Random, count: int) -> list[tuple]:
     return sorted({(key, at("2025-01-01") + timedelta(hours=hour)) for key, hour in hours})
 
 
+@pytest.mark.parametrize(
+    ("micros_apart", "length"), [(0, WEEK), (10**10, WEEK), (10**6, timedelta(minutes=1)), (1, timedelta(seconds=1))]
+)
+def test_slices_shorten_with_a_keys_distinct_times_but_not_with_its_copies(spark, micros_apart, length):
+    rows = spark.range(2_000).selectExpr("'hot' AS key", f"timestamp_micros(id * {micros_apart}) AS time")
+    assert fitting_slice_length(rows, "key", "time", times_per_task=200) == length
+
+
+@pytest.mark.parametrize("slice_length", [None, WEEK, timedelta(seconds=1)])
+def test_with_previous_reaches_across_slices(spark, slice_length):
+    rows = [(*moment, number) for number, moment in enumerate(_random_times(Random(9), 60))]
+    expected = [(key, time, n, n - 1 if n and rows[n - 1][0] == key else None) for key, time, n in rows]
+    timeline = spark.createDataFrame(rows, "key string, time timestamp, n int")
+    assert rows_of(with_previous(timeline, ["key"], "time", "n", slice_length)) == expected
+
+
 def test_as_of_carries_versions_across_slices(spark):
     random = Random(11)
     moments = [*_random_times(random, 120), ("unversioned", at("2025-02-01"))]
@@ -95,7 +120,7 @@ def test_as_of_carries_versions_across_slices(spark):
     ]
     moment_rows = spark.createDataFrame(moments * 2, "key string, time timestamp")
     version_rows = spark.createDataFrame(versions, "key string, time timestamp, version int")
-    assert rows_of(as_of(moment_rows, version_rows, "key", "time")) == expected
+    assert rows_of(as_of(moment_rows, version_rows, "key", "time", WEEK)) == expected
 
 
 def test_validity_periods_run_across_slices(spark):
@@ -108,7 +133,7 @@ def test_validity_periods_run_across_slices(spark):
         ends = [time for _, time, _ in starts[1:]] + [None]
         expected += [(key, n + 1, value, time, ends[n]) for n, (_, time, value) in enumerate(starts)]
     rows = spark.createDataFrame(versions, "key string, time timestamp, name string")
-    assert rows_of(validity_periods(rows, "key", "time", ["name"])) == expected
+    assert rows_of(validity_periods(rows, "key", "time", ["name"], WEEK)) == expected
 
 
 def test_number_rows_counts_on_through_slices_and_skips_null_keys(spark):
