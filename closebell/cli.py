@@ -30,8 +30,8 @@ from closebell.streaming.files import stream_bar_files, stream_ticker_files
 from closebell.streaming.runner import Pace
 
 UPKEEP = {
-    "load_late_bars": lambda lake, options: load_late_bars(lake, options.run_date, options.zone),
-    "upsert_corrections": lambda lake, options: upsert_corrections(lake, options.zone),
+    "load_late_bars": lambda lake, options: load_late_bars(lake, options.run_date, options.zone, options.arrived_since),
+    "upsert_corrections": lambda lake, options: upsert_corrections(lake, options.zone, options.arrived_since),
     "rebuild_facts": lambda lake, options: rebuild_facts(lake, options.zone),
     "upsert_dim_ticker": lambda lake, _: upsert_dim_ticker(lake),
     "compact_staging": lambda lake, _: compact_staging(lake),
@@ -145,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
     nightly = command("nightly", _nightly, on_lake, dated)
     nightly.add_argument("--target", required=True, help="folder to publish to")
     nightly.add_argument("--database", default="closebell", help="catalog database of the external tables")
-    command("upkeep", _upkeep, on_lake, dated).add_argument("task", choices=UPKEEP)
+    upkeep = command("upkeep", _upkeep, on_lake, dated)
+    upkeep.add_argument("task", choices=UPKEEP)
+    upkeep.add_argument("--arrived-since", type=date.fromisoformat, help="skip earlier late bars and corrections")
     command("report", _report, on_lake, with_output).add_argument("report", choices=catalog.reports(), metavar="JOB")
     stream = command("stream", _stream, on_lake)
     stream.add_argument("stream", choices=STREAMS)

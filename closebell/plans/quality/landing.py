@@ -26,7 +26,10 @@ def both_feeds(bar_files: DataFrame, ticker_files: DataFrame) -> DataFrame:
 
 
 def file_verdicts(files: DataFrame) -> DataFrame:
-    """Each file judged as ignored, malformed, without results, empty, miscounted or ok."""
+    """Each file judged as ignored, malformed, without results, empty, miscounted or ok.
+
+    Only a malformed file keeps its ``body``.
+    """
     considered = has_json_name(F.col("file_name"))
     envelope = parse_object(F.col("body"), ENVELOPE)
     records, declared_count = F.array_size("envelope.results").cast("long"), F.col("envelope.count")
@@ -45,15 +48,17 @@ def file_verdicts(files: DataFrame) -> DataFrame:
         records.alias("records"),
         declared_count.alias("declared_count"),
         "envelope.status",
+        F.when(verdict == "malformed", F.col("body")).alias("body"),
     )
 
 
 def validate_landed_files(lake: Lake, files: DataFrame) -> DataFrame:
     """Keep the name and text of each malformed file in a quarantine table, once, and give all verdicts."""
     quarantine = lake.table("malformed_files", MALFORMED_FILES)
-    malformed = files.where(has_json_name(F.col("file_name")) & ~is_json_object(F.col("body")))
+    verdicts = materialize(file_verdicts(files))
+    malformed = verdicts.where(F.isnotnull("body")).select(*MALFORMED_FILES.names)
     quarantine.append(absent_from(malformed, quarantine.read(), "feed", "file_name"))
-    return file_verdicts(files)
+    return verdicts.drop("body")
 
 
 def file_ledger_reconcile(ticker_files: DataFrame, loaded_files: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Fact maintenance by ticker and day, for what a load by new dates misses."""
+"""Fact maintenance by ticker and day, for what a load by new dates misses.
+
+By default these jobs go over all of staging. With ``arrived_since`` they read only the days that got rows on
+or after that date, which is enough for a run that follows an earlier one.
+"""
 
 from datetime import date
 
@@ -6,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.defaults import RUN_DATE, UTC
-from closebell.functions.dates import date_of, is_among
+from closebell.functions.dates import is_among
 from closebell.operators.bars import DAY_KEY, closing_versions
-from closebell.operators.keys import absent_from, distinct_dates, known_tickers
-from closebell.plans.warehouse.dimensions import calendar_rows, load_dim_ticker
+from closebell.operators.keys import absent_from, known_tickers
+from closebell.plans.warehouse.dimensions import calendar_rows, load_dim_ticker, loaded_dates
 from closebell.schemas import BAR_VALUES, FACT_DAILY_PRICE
 from closebell.session import concurrently
 from closebell.sources.lake import Lake
@@ -17,23 +21,23 @@ from closebell.sources.merge import upsert
 from closebell.sources.store import Written
 
 
-def load_late_bars(lake: Lake, run_date: date, zone: str = UTC) -> Written:
+def load_late_bars(lake: Lake, run_date: date, zone: str = UTC, arrived_since: date | None = None) -> Written:
     """Append a fact for each known ticker and staged day that has none; ``late`` marks days loaded before.
 
     This picks up late bars and the past of tickers that were listed later. Existing facts never change.
     """
-    prices = lake.stg_prices.read()
     _, staged_days, loaded_days = concurrently(
         lake.spark,
         lambda: load_dim_ticker(lake),
-        lambda: distinct_dates(prices, date_of("timestamp", zone)),
-        lambda: distinct_dates(lake.dim_date.read(), F.col("date")),
+        lambda: lake.staged_days(zone, arrived_since),
+        lambda: loaded_dates(lake.dim_date.read()),
     )
+    prices = lake.staged_on(staged_days, zone)
     bars = closing_versions(prices, zone).join(known_tickers(lake.dim_ticker.read()), "ticker", "left_semi")
     missing = absent_from(bars, lake.facts.read(staged_days), *DAY_KEY)
     late = is_among("date", loaded_days).alias("late")
     facts = lake.facts.append(missing.select(*FACT_DAILY_PRICE.names, late), label=str(run_date))
-    lake.dim_date.append(calendar_rows(lake.spark, set(staged_days) - set(loaded_days)), label=str(run_date))
+    lake.dim_date.append(calendar_rows(lake.spark, set(staged_days) - loaded_days), label=str(run_date))
     return facts
 
 
@@ -63,11 +67,11 @@ def fact_corrections(prices: DataFrame, dim_ticker: DataFrame, facts: DataFrame,
     )
 
 
-def upsert_corrections(lake: Lake, zone: str = UTC) -> DataFrame:
+def upsert_corrections(lake: Lake, zone: str = UTC, arrived_since: date | None = None) -> DataFrame:
     """Merge the corrections into the fact, rewriting only their dates, and give them."""
-    prices = lake.stg_prices.read()
-    facts = lake.facts.read(distinct_dates(prices, date_of("timestamp", zone)))
-    return upsert(lake.facts, fact_corrections(prices, lake.dim_ticker.read(), facts, zone), DAY_KEY)
+    days = lake.staged_days(zone, arrived_since)
+    corrections = fact_corrections(lake.staged_on(days, zone), lake.dim_ticker.read(), lake.facts.read(days), zone)
+    return upsert(lake.facts, corrections, DAY_KEY)
 
 
 def run_late_bar_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

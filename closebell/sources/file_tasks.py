@@ -45,10 +45,14 @@ def move_files(folder_uri: str, target_uris: dict[str, str], batches: Batches) -
     targets = {target: _open_folder(uri)[1] for target, uri in target_uris.items()}
     for batch in batches:
         for name, target in zip(batch["name"].to_pylist(), batch["target"].to_pylist(), strict=True):
-            if _exists(filesystem, f"{folder}/{name}"):
-                wanted = f"{targets[target]}/{name}"
-                choices = itertools.chain([wanted], (f"{wanted}.{copy}" for copy in itertools.count(2)))
-                filesystem.move(f"{folder}/{name}", next(p for p in choices if not _exists(filesystem, p)))
+            source, wanted = f"{folder}/{name}", f"{targets[target]}/{name}"
+            choices = itertools.chain([wanted], (f"{wanted}.{copy}" for copy in itertools.count(2)))
+            try:
+                filesystem.move(source, next(path for path in choices if not _exists(filesystem, path)))
+            except OSError:
+                # An earlier or a concurrent attempt may have moved it.
+                if _exists(filesystem, source):
+                    raise
         yield batch.select(["name"])
 
 

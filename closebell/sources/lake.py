@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from closebell import schemas
 from closebell.defaults import UTC
-from closebell.functions.dates import date_of, within_utc_days
+from closebell.functions.dates import date_of, is_among, within_utc_days
+from closebell.operators.keys import distinct_dates
+from closebell.sources.filesystem import exists
 from closebell.sources.landing import RECEIPTS, LandingFolder
 from closebell.sources.scratch import scratch_folder
 from closebell.sources.store import Partitioning, Table
@@ -46,6 +48,8 @@ class Lake:
         bar_landing: str | None = None,
         ticker_landing: str | None = None,
     ) -> None:
+        if seed and not exists(spark, seed):
+            raise FileNotFoundError(f"The seed folder {seed} does not exist")
         self.spark = spark
         self.root = root
         self.seed = seed
@@ -70,9 +74,17 @@ class Lake:
         """A further table of this lake, empty until a job writes it."""
         return Table(self.spark, f"{self.root}/tables/{name}", schema, partitioning)
 
+    def staged_days(self, zone: str, arrived_since: date | None = None) -> list[date]:
+        """The days that have staged rows, or only those for which rows arrived on or after a UTC date."""
+        prices = self.stg_prices.read()
+        if arrived_since:
+            prices = prices.where(within_utc_days("loaded_at", arrived_since, date.max))
+        return distinct_dates(prices, date_of("timestamp", zone))
+
     def staged_on(self, days: Collection[date], zone: str) -> DataFrame:
-        """The staging partitions that can hold bars of the days, as ``zone`` counts them."""
-        return self.stg_prices.read({near for day in days for near in _overlapping_days(day, zone)})
+        """The staged rows of the days, as ``zone`` counts them. Other days' partitions are not read."""
+        nearby = self.stg_prices.read({near for day in days for near in _overlapping_days(day, zone)})
+        return nearby.withColumn("date", date_of("timestamp", zone)).where(is_among("date", days)).drop("date")
 
     def staged_beyond(self, days: Collection[date], zone: str) -> DataFrame:
         """The staging partitions that can hold bars of any other day, as ``zone`` counts them."""

@@ -20,19 +20,26 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 _BYTES_PER_TASK = 32 * 2**20
 _FILES_PER_TASK = 1_000
 
-# Percent escapes for what Hadoop cannot address (a colon) or Spark hides (a leading underscore or dot).
-_ESCAPES = (("%", "%", "%25"), (":", ":", "%3A"), ("_", "^_", "%5F"), (".", r"^\.", "%2E"))
+# Stored names have percent escapes for these. Hadoop cannot address a colon, Spark hides names that start with
+# an underscore or a dot, and one name with a pattern character makes its file stream repeat the rest of a batch.
+_UNSAFE, _UNSAFE_FIRST = "%:*?[]{}\\", "_."
+
+
+def _escaped(character: str) -> Column:
+    return F.lit(f"%{ord(character):02X}")
 
 
 def _stored_name(file_name: Column) -> Column:
-    for _, pattern, escape in _ESCAPES:
-        file_name = F.regexp_replace(file_name, pattern, escape)
+    for character in _UNSAFE:
+        file_name = F.replace(file_name, F.lit(character), _escaped(character))
+    for character in _UNSAFE_FIRST:
+        file_name = F.regexp_replace(file_name, f"^[{character}]", _escaped(character))
     return file_name
 
 
 def _delivered_name(stored_name: Column) -> Column:
-    for character, _, escape in reversed(_ESCAPES):
-        stored_name = F.replace(stored_name, F.lit(escape), F.lit(character))
+    for character in reversed(_UNSAFE + _UNSAFE_FIRST):
+        stored_name = F.replace(stored_name, _escaped(character), F.lit(character))
     return stored_name
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebell.operators.bars import DAY_KEY
+from closebell.sources.lake import Lake
 from closebell.sources.merge import append_missing, upsert
 from closebell.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from tests.builders import day, fact, files_under, frame, rows_of
@@ -86,6 +87,11 @@ def test_append_missing_keeps_repeats_but_not_replays(table, facts):
     assert [append_missing(table, repeated).count for _ in range(2)] == [2, 0]
 
 
+def test_a_mistyped_seed_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Lake(spark, str(tmp_path), seed=f"{tmp_path}/mistyped")
+
+
 def test_intermediate_results_lie_in_the_sessions_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, spark.sparkContext.getCheckpointDir())
     assert all(shared.removeprefix("file:").strip("/") in file for file in materialize(spark.range(3)).inputFiles())

@@ -9,9 +9,9 @@ import pytest
 
 from closebell.catalog import equivalent_sql, jobs
 from closebell.sources.lake import Lake
-from closebell.streaming import bars, files
+from closebell.streaming import bars, files, runner
 from closebell.streaming.runner import Pace
-from tests.builders import arrow_table, at, bar, frame, names_in, rows_of
+from tests.builders import arrow_table, at, bar, document, frame, names_in, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
 STAGED_STREAMS = {
@@ -75,6 +75,18 @@ def test_bar_files_in_small_batches_with_a_stop(spark, lake, stop_at):
     assert len(put_away) == sum(file["file_name"].endswith(".json") for file in first + later)
 
 
+def test_files_with_unusual_names_are_streamed_once_under_those_names(spark, lake):
+    names = sorted([".hidden.json", "_first.json", "a b:c%3A.json", "[*]{a,b}?\\.json", "plain.json", "ünï.json"])
+    landing, seen = lake.bar_landing, []
+    landing.land(frame(spark, "bar_files", [document(name, []) for name in names]))
+
+    def note(batch, _) -> None:
+        seen.extend(rows_of(landing.documents_of(batch), "file_name"))
+
+    runner.start(lake, "names", landing.stream(runner.file_reader(spark, Pace())), note, Pace()).awaitTermination()
+    assert seen == names
+
+
 def test_a_batch_replayed_after_its_files_were_archived_loses_nothing(spark, lake):
     (landed,) = shuffled_parts(lake, "bar_files", 1)
     lake.bar_landing.land(frame(spark, "bar_files", landed))

@@ -98,6 +98,14 @@ def test_corrections_rewrite_only_their_dates_and_survive_a_stop(lake, stop_at):
     assert rows_of(lake.facts.read_after(0), "date") == [LOADED, NEW]
 
 
+def test_upkeep_can_be_held_to_the_days_with_recent_arrivals(spark, lake):
+    lake.stg_prices.append(frame(spark, "stg_prices", [bar("A", f"{LOADED} 15:00", 9.0, loaded="2026-02-01")]))
+    since = day("2026-02-01")
+    assert rows_of(load_late_bars(lake, RUN_DATE, arrived_since=since).read(), "date", "close") == [(LOADED, 3)]
+    assert rows_of(upsert_corrections(lake, arrived_since=since), "date", "close") == [(LOADED, 2)]
+    assert rows_of(lake.dim_date.read(), "date") == [None, LOADED]
+
+
 def test_star_load_after_corrections_still_loads_the_other_tickers_of_a_new_date(lake):
     upsert_corrections(lake)
     load_star(lake, RUN_DATE)
