@@ -14,13 +14,12 @@ from closebell.defaults import UTC
 from closebell.plans.dashboard import refresh_charts
 from closebell.plans.ingest.extract import backfill_days, extract_latest_day
 from closebell.plans.ingest.staging import compact_staging
-from closebell.plans.nightly import nightly_run
+from closebell.plans.nightly import nightly_run, nightly_run_in_database
 from closebell.plans.quality.staging import check_bar_values
 from closebell.plans.series.average_refresh import refresh_averages, store_averages
 from closebell.plans.series.board import refresh_dashboard
 from closebell.plans.warehouse.dimensions import upsert_dim_ticker
 from closebell.plans.warehouse.facts import load_late_bars, rebuild_facts, upsert_corrections
-from closebell.plans.warehouse.relational import load_files_into_database, load_star_in_database
 from closebell.schemas import TABLES
 from closebell.session import build_session
 from closebell.sources.database import Database
@@ -88,7 +87,12 @@ def _extract(options: argparse.Namespace) -> None:
 
 def _nightly(options: argparse.Namespace) -> None:
     """Take the landed files through staging and the star schema to published external tables."""
-    nightly_run(_lake(options), options.run_date, options.target, options.database, options.zone)
+    arguments = (_lake(options), options.run_date, options.target, options.database, options.zone)
+    if options.connection:
+        warehouse = Database(_session(options), **json.loads(options.connection.read_text()))
+        nightly_run_in_database(warehouse, *arguments)
+    else:
+        nightly_run(*arguments)
 
 
 def _upkeep(options: argparse.Namespace) -> None:
@@ -107,14 +111,6 @@ def _stream(options: argparse.Namespace) -> None:
     STREAMS[options.stream](_lake(options), options.zone, pace).awaitTermination()
 
 
-def _database(options: argparse.Namespace) -> None:
-    """Take the landed files through staging to a star schema, both held in a relational database."""
-    lake = _lake(options)
-    database = Database(lake.spark, **json.loads(options.connection.read_text()))
-    load_files_into_database(database, lake)
-    load_star_in_database(database, options.zone)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="closebell", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
@@ -145,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly = command("nightly", _nightly, on_lake, dated)
     nightly.add_argument("--target", required=True, help="folder to publish to")
     nightly.add_argument("--database", default="closebell", help="catalog database of the external tables")
+    nightly.add_argument("--connection", type=Path, help="JSON file naming a relational database to hold the tables")
     upkeep = command("upkeep", _upkeep, on_lake, dated)
     upkeep.add_argument("task", choices=UPKEEP)
     upkeep.add_argument("--arrived-since", type=date.fromisoformat, help="skip earlier late bars and corrections")
@@ -153,8 +150,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--interval", help="keep running with a batch this often, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="files per batch")
-    database = command("database", _database, on_lake)
-    database.add_argument("--connection", type=Path, required=True, help="JSON file: url, properties, table_names")
     return parser
 
 

@@ -47,12 +47,14 @@ def snapshot_summary(lake: Lake, run_date: date) -> DataFrame:
     return dates.join(totals, ["load_date", "date"], "left").fillna(0, ["fact_rows"])
 
 
-def merge_ticker_snapshot(lake: Lake) -> None:
+def merge_ticker_snapshot(lake: Lake, listings: DataFrame | None = None) -> None:
     """Replace the cumulative ticker snapshot with its own and the current rows, unless it has them all.
 
     Rows are compared whole, so a ticker keeps a row for each market and type that it has had.
+    The current rows come from ``listings``, by default those staged in the lake.
     """
-    previous, current = lake.ticker_snapshot.read(), dimension_rows(lake.stg_tickers.read())
+    previous = lake.ticker_snapshot.read()
+    current = dimension_rows(lake.stg_tickers.read() if listings is None else listings)
     if not lake.ticker_snapshot.commits() or not current.subtract(previous).isEmpty():
         lake.ticker_snapshot.replace(previous.union(current).distinct())
 

@@ -16,9 +16,11 @@ from closebell.defaults import RUN_DATE, UTC
 from closebell.plans.export.publish import publish_each, publish_rows, register_external_tables
 from closebell.plans.export.snapshots import export_snapshot, merge_ticker_snapshot
 from closebell.plans.ingest.files import FileLoad, load_bar_files, load_ticker_files
+from closebell.plans.warehouse.relational import copy_loaded_dates, load_files_into_database, load_star_in_database
 from closebell.plans.warehouse.star import StarLoad, load_star
 from closebell.schemas import DIM_DATE, DIM_TICKER, FACT_DAILY_PRICE, TEXT, struct
 from closebell.session import concurrently
+from closebell.sources.database import Database
 from closebell.sources.filesystem import find, touch
 from closebell.sources.lake import Lake
 from closebell.sources.store import Commit, Table
@@ -55,16 +57,35 @@ def nightly_run(lake: Lake, run_date: date, target: str, database: str, zone: st
     log.info("Run of %s: loading the star schema and the ticker snapshot", run_date)
     star, _ = concurrently(spark, partial(load_star, lake, run_date, zone), partial(merge_ticker_snapshot, lake))
 
+    _publish(lake, run_date, target, database)
+    return NightlyRun(tickers, bars, star)
+
+
+def nightly_run_in_database(
+    warehouse: Database, lake: Lake, run_date: date, target: str, database: str, zone: str = UTC
+) -> None:
+    """Like ``nightly_run``, with the file ledger, staging and the star schema held in the relational ``warehouse``."""
+    log.info("Run of %s: loading landed files into the database's staging and star schema", run_date)
+    load_files_into_database(warehouse, lake)
+    load_star_in_database(warehouse, zone)
+
+    log.info("Run of %s: copying the new dates and the tickers out of the database", run_date)
+    copy_loaded_dates(warehouse, lake, run_date)
+    merge_ticker_snapshot(lake, warehouse.read("stg_tickers", split_on="last_updated_utc"))
+
+    _publish(lake, run_date, target, database)
+
+
+def _publish(lake: Lake, run_date: date, target: str, database: str) -> None:
     log.info("Run of %s: exporting and publishing snapshots", run_date)
     publishers = {
         "fact_daily_price": partial(_publish_loads, lake, lake.facts, "fact_daily_price", target),
         "dim_date": partial(_publish_loads, lake, lake.dim_date, "dim_date", target),
         "dim_ticker": partial(_publish_tickers, lake, f"{target}/dim_ticker"),
     }
-    publish_each(spark, publishers)
-    register_external_tables(spark, database, target, PUBLISHED_SCHEMAS)
+    publish_each(lake.spark, publishers)
+    register_external_tables(lake.spark, database, target, PUBLISHED_SCHEMAS)
     log.info("Run of %s: done", run_date)
-    return NightlyRun(tickers, bars, star)
 
 
 def _unpublished(table: Table, folder: str) -> list[Commit]:

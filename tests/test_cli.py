@@ -50,8 +50,14 @@ def test_nightly_stream_upkeep_and_report(spark, on_lake, tmp_path):
     assert pq.read_table(tmp_path / "trend")["close"].to_pylist() == [42]
 
 
-def test_database(spark, on_lake, tmp_path):
+def test_nightly_in_a_database(spark, on_lake, tmp_path, stop_at):
     with embedded_database(spark) as database:
         (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
-        main(["database", *on_lake, "--connection", f"{tmp_path}/connection.json"])
+        nightly = ["nightly", *on_lake, "--target", f"{tmp_path}/out", "--connection", f"{tmp_path}/connection.json"]
+        with stop_at("dim_date"):
+            main([*nightly, "--run-date", "2026-02-14"])
+        main([*nightly, "--run-date", "2026-02-15"])
         assert rows_of(database.read("fact_daily_price"), "close") == [42]
+    assert rows_of(spark.table("closebell.fact_daily_price"), "date", "close") == [("2026-02-13", 42)]
+    assert rows_of(spark.table("closebell.dim_date"), "date") == ["2026-02-13"]
+    assert rows_of(spark.table("closebell.dim_ticker"), "ticker") == ["A"]
