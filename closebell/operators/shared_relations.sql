@@ -86,7 +86,8 @@ landed_records AS (
     FROM (SELECT *, json_extract(document, '$.results[*]') AS records FROM landed_files)
 ),
 trading_day_files AS (
-    SELECT named_day AS trade_date, file_name, try_cast((document -> 'resultsCount')::VARCHAR AS BIGINT) AS results_count
+    SELECT named_day AS trade_date, file_name,
+        try_cast((document -> 'resultsCount')::VARCHAR AS BIGINT) AS results_count
     FROM landed_files
     WHERE feed = 'bars' AND isodow(named_day) <= 5 AND named_day < DATE '2026-02-17' AND results_count > 0
 ),

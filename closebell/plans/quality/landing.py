@@ -15,8 +15,8 @@ from closebell.sources.tables import read_table, read_tables
 
 MALFORMED_FILES = struct(feed=TEXT, file_name=TEXT, body=TEXT)
 
-# The first character of a JSON value tells its kind; any other starts a number.
-_JSON_KINDS = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+# The JSON kind of each type that Spark gives a parsed value; all other types are numbers.
+_JSON_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
 
 def both_feeds(bar_files: DataFrame, ticker_files: DataFrame) -> DataFrame:
@@ -77,12 +77,14 @@ def file_ledger_reconcile(ticker_files: DataFrame, loaded_files: DataFrame) -> D
     )
 
 
-def _kind_number(value: str) -> Column:
-    return F.instr(F.lit("".join(_JSON_KINDS)), F.substring(F.to_json(value), 1, 1))
+def _type_name(value: str) -> Column:
+    """A variant's type without its elements, fields or precision."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
 
 
-def _kind_name(number: str) -> Column:
-    return F.get(F.lit(["number", *_JSON_KINDS.values()]), number)
+def _json_kind(type_name: str) -> Column:
+    kinds = F.create_map(*(F.lit(text) for entry in _JSON_KINDS.items() for text in entry))
+    return F.coalesce(F.try_element_at(kinds, type_name), F.lit("number"))
 
 
 def schema_drift_report(files: DataFrame) -> DataFrame:
@@ -107,10 +109,10 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
             "file_name",
             F.when(F.col("place") == 0, "envelope").otherwise("record").alias("level"),
             "field",
-            _kind_number("value").alias("kind"),
+            _type_name("value").alias("type_name"),
         )
         .count()
-        .groupBy("feed", "level", "field", _kind_name("kind").alias("kind"))
+        .groupBy("feed", "level", "field", _json_kind("type_name").alias("kind"))
         .agg(F.sum("count").alias("occurrences"), F.count_distinct("file_name").alias("files"))
         .withColumn("declared", F.concat_ws("/", "feed", "level", "field").isin(declared))
     )

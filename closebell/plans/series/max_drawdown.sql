@@ -2,7 +2,8 @@ WITH peaks AS (
     SELECT *, max(close) OVER (PARTITION BY ticker ORDER BY date) AS peak FROM daily_bars
 ),
 troughs AS (
-    SELECT ticker, peak, 100 * (peak - close) / peak AS drawdown_pct, CASE WHEN close < peak THEN date END AS trough_date
+    SELECT ticker, peak, 100 * (peak - close) / peak AS drawdown_pct,
+        CASE WHEN close < peak THEN date END AS trough_date
     FROM peaks
     QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY close / peak, date) = 1
 )

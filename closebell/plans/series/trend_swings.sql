@@ -9,7 +9,8 @@ WITH RECURSIVE walk AS (
     FROM (
         SELECT bar.*, rising, candidate,
             if(rising, bar.close > candidate.close, bar.close < candidate.close) AS extends,
-            if(rising, bar.close <= 0.9::DOUBLE * candidate.close, bar.close >= 1.1::DOUBLE * candidate.close) AS reverses
+            if(rising, bar.close <= 0.9::DOUBLE * candidate.close,
+                bar.close >= 1.1::DOUBLE * candidate.close) AS reverses
         FROM walk JOIN bar_series AS bar ON bar.ticker = walk.ticker AND bar.bar_number = walk.bar_number + 1
     )
 )

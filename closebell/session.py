@@ -16,8 +16,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot key's side of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches per date and series per ticker have far more groups than the default, beyond which Spark sorts.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Sketches per date have more groups than the default allows, beyond which Spark sorts their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams run in sessions of their own, which would otherwise compile all generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
