@@ -14,7 +14,8 @@ walk (start_url, address, visited, records) AS (
     WHERE NOT list_contains(visited, address)
 )
 SELECT start_url,
-    CASE WHEN address IS NULL THEN 'complete' WHEN list_contains(visited, address) THEN 'loop' ELSE 'broken' END AS state,
+    CASE WHEN address IS NULL THEN 'complete' WHEN list_contains(visited, address) THEN 'loop'
+        ELSE 'broken' END AS state,
     len(visited) AS pages, records, CASE WHEN state = 'broken' THEN address END AS resume_url
 FROM walk
 QUALIFY len(visited) = max(len(visited)) OVER (PARTITION BY start_url)

@@ -10,7 +10,8 @@ pulls AS (
     QUALIFY prior_date IS NOT NULL
 )
 SELECT pull_date, prior_date, ticker,
-    CASE WHEN older.named_day IS NULL THEN 'added' WHEN newer.named_day IS NULL THEN 'removed' ELSE 'changed' END AS change
+    CASE WHEN older.named_day IS NULL THEN 'added' WHEN newer.named_day IS NULL THEN 'removed'
+        ELSE 'changed' END AS change
 FROM (FROM pulls JOIN listed ON named_day = pull_date) AS newer
 FULL JOIN (FROM pulls JOIN listed ON named_day = prior_date) AS older USING (pull_date, prior_date, ticker)
 WHERE newer.tracked IS DISTINCT FROM older.tracked

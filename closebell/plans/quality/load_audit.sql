@@ -16,5 +16,6 @@ SELECT target, coalesce(sum(copies), 0)::BIGINT AS rows_read,
     count(*) FILTER (NOT is_null AND present) AS already_present,
     count(*) FILTER (NOT is_null AND NOT present AND NOT known) AS rejected,
     count(*) FILTER (NOT is_null AND NOT present AND known) AS loaded
-FROM (VALUES ('dim_ticker'), ('dim_date'), ('fact_daily_price')) AS targets (target) LEFT JOIN source_keys USING (target)
+FROM (VALUES ('dim_ticker'), ('dim_date'), ('fact_daily_price')) AS targets (target)
+LEFT JOIN source_keys USING (target)
 GROUP BY target

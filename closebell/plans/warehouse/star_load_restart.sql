@@ -1,5 +1,7 @@
 WITH dates AS (
-    SELECT date, count(*) AS date_rows FROM (FROM dim_date UNION ALL FROM new_dates) WHERE date IS NOT NULL GROUP BY date
+    SELECT date, count(*) AS date_rows FROM (FROM dim_date UNION ALL FROM new_dates)
+    WHERE date IS NOT NULL
+    GROUP BY date
 ),
 facts AS (
     SELECT date, count(*) AS fact_rows, count(DISTINCT ticker) AS tickers
