@@ -1,40 +1,37 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 import itertools
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.sources.scratch import materialize, materialize_measured
 
-# A graph of this many edges takes one task about a second and some tens of megabytes.
-SMALL_GRAPH_EDGES = 250_000
+# Under one order, a hub and all its neighbours become one node within two steps.
+_STEPS_PER_ORDER = 3
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Each ``node`` of the undirected text edges ``a``-``b`` with its ``component``, named by one member.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the undirected edges ``a``-``b`` with its ``component``, named by one member.
 
-    Each step merges every node into the neighbour with the least hash. Whatever the graph's shape, that
-    removes a constant share of the nodes, so a chain takes steps logarithmic in its length, each smaller
-    than the last. Once the remainder is counted at ``small_graph_edges`` or fewer, one task finishes it.
+    Each step merges every node into its least neighbour, until no edge is left. Nodes are first ordered by value,
+    which settles shallow graphs at once, and then by changing hashes. Those remove a constant share of the nodes
+    whatever the graph's shape, so a chain takes steps logarithmic in its length, each smaller than the last.
     Edges from a node to itself are ignored.
     """
     merges = []
+    edges = materialize(_simple(edges))
     for step in itertools.count():
-        edges, found = materialize_measured(_simple(edges), edges=F.count("*"))
-        if found["edges"] <= small_graph_edges:
+        merges.append(materialize(_least_neighbours(edges, step // _STEPS_PER_ORDER)))
+        contracted = _simple(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]))
+        edges, left = materialize_measured(contracted, edges=F.count("*"))
+        if not left["edges"]:
             break
-        merges.append(materialize(_least_hashed_neighbours(edges, step)))
-        edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
 
-    components = materialize(_small_graph_components(edges))
+    components = merges.pop()
     for merge in reversed(merges):
-        components = materialize(_renamed(merge, "component", components))
-    return components
+        components = _renamed(merge, "component", components)
+    return materialize(components) if merges else components
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -42,9 +39,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _least_hashed_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(step)).alias("hash"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+def _least_neighbours(edges: DataFrame, order: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        return F.struct((F.xxhash64(end, F.lit(order)) if order else F.lit(0)).alias("hash"), F.col(end).alias("node"))
+
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
@@ -53,18 +52,3 @@ def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     names = components.select(F.col("node").alias(column), F.col("component").alias("new_name"))
     joined = rows.join(names, column, "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
-
-
-def _small_graph_components(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        graph = pa.Table.from_batches(batches, pa.schema({"a": pa.string(), "b": pa.string()}))
-        nodes = pc.unique(pa.chunked_array(graph["a"].chunks + graph["b"].chunks, pa.string()))
-        a, b = (pc.index_in(graph[end], nodes).to_numpy() for end in "ab")
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")

@@ -39,8 +39,7 @@ def test_null_and_repeated_known_keys_block_nothing_else(spark):
     assert rows_of(absent_from(rows, known, "value")) == ["A", "A", "a "]
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 20, 1_000])
-def test_connected_components_of_a_long_chain_a_hub_and_random_edges(spark, small_graph_edges):
+def test_connected_components_of_a_long_chain_a_hub_and_random_edges(spark):
     random = Random(3)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(60)] + [("hub", f"spoke{n}") for n in range(40)]
     edges += [tuple(map(str, random.sample(range(80), 2))) for _ in range(45)] * 2
@@ -48,7 +47,7 @@ def test_connected_components_of_a_long_chain_a_hub_and_random_edges(spark, smal
     for a, b in edges:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
 
-    found = connected_components(spark.createDataFrame(edges, "a string, b string"), small_graph_edges)
+    found = connected_components(spark.createDataFrame(edges, "a string, b string"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert rows_of(members, "nodes") == sorted(map(sorted, set(groups.values())))
 
