@@ -5,9 +5,8 @@ Vectors with one signature are compared by a matrix product that yields only eac
 signature grows with the number of vectors, so buckets stay small, and it is drawn as many times as it takes
 to reach the wanted recall. A crowded bucket is cut into tiles for several tasks, and none of it is skipped.
 
-No hyperplane parts copies, so a large group of them would crowd a bucket in every draw. A first pass therefore
-looks only within each part of one draw's buckets. Whoever finds an all but perfect match there stops seeking,
-though others can still find it, and the group costs work in proportion to its size.
+No hyperplane parts equal vectors, so they would crowd a bucket in every draw. They are each other's best match, and
+only one of them stands in the buckets, for others to find.
 """
 
 import math
@@ -22,23 +21,19 @@ from closebell.operators.dedupe import keep_greatest
 from closebell.operators.keys import as_lookup
 from closebell.sources.scratch import materialize, materialize_measured
 
-# No other neighbour could beat a match this similar by more than 0.01.
-ALL_BUT_PERFECT = 0.99
-
+_FEWEST_BITS = 3
 _MATCHES = "id string, neighbour string, similarity double"
 
 
 def hashing_plan(vectors: int, tile_size: int, similarity: float, recall: float) -> tuple[int, int]:
     """Bits per signature and signatures per vector, so that a pair this similar meets with chance ``recall``."""
-    if vectors <= tile_size:
-        return 0, 1
-    bits = math.ceil(math.log2(2 * vectors / tile_size))
+    bits = max(_FEWEST_BITS, (2 * vectors // tile_size).bit_length())
     meets = (1 - math.acos(similarity) / math.pi) ** bits
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
 def nearest_by_cosine(
-    vectors: DataFrame, similarity: float = 0.8, recall: float = 0.98, tile_size: int = 2_000, seed: int = 7
+    vectors: DataFrame, similarity: float = 0.8, recall: float = 0.99, tile_size: int = 2_000, seed: int = 7
 ) -> DataFrame:
     """Each ``id`` with the most similar ``neighbour`` found and their ``similarity`` to within 1e-6, or nulls.
 
@@ -51,19 +46,20 @@ def nearest_by_cosine(
     planes = np.random.default_rng(seed).standard_normal((len(axes), draws, bits))
     signed = materialize(_signed(vectors, axes, planes))
 
-    first_pass = _best_in_tiles(_own_parts(signed.withColumn("bucket", F.col("buckets")[0]), tile_size))
-    if bits == 0:
-        return first_pass
-    first_pass = materialize(first_pass)
-    seeking = ~(F.col("similarity") >= ALL_BUT_PERFECT).eqNullSafe(True)
-    members = signed.join(first_pass.select("id", seeking.alias("seeking")), "id")
-    second_pass = _best_in_tiles(_all_tiles(members.withColumn("bucket", F.explode("buckets")), tile_size))
-    best = keep_greatest(first_pass.union(second_pass), ["id"], ["similarity", "neighbour"])
+    kinds = signed.groupBy("digest", "buckets").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    other = F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    shared = as_lookup(kinds.where(F.col("first") != F.col("last")).drop("buckets"))
+    twins = signed.join(shared, "digest").select("id", other.alias("neighbour"), F.lit(1.0).alias("similarity"))
+
+    # Buckets are sized on ids alone. A vector is copied only for the last shuffle, into its tiles.
+    tiles = _tiles(kinds.select(F.col("first").alias("id"), F.explode("buckets").alias("bucket")), tile_size)
+    searched = _best_in_tiles(signed.join(tiles, "id").select("id", "vector", F.inline("tiles")))
+    best = keep_greatest(twins.union(searched), ["id"], ["similarity", "neighbour"])
     return best.select("id", "neighbour", "similarity")
 
 
 def _signed(vectors: DataFrame, axes: np.ndarray, planes: np.ndarray) -> DataFrame:
-    """Each id with its dense unit ``vector`` as single-precision bytes, and its bucket in every draw."""
+    """Each id with its dense unit ``vector`` as single-precision bytes, their ``digest``, and a bucket per draw."""
     _, draws, bits = planes.shape
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,65 +74,39 @@ def _signed(vectors: DataFrame, axes: np.ndarray, planes: np.ndarray) -> DataFra
             buckets = list(signatures * draws + np.arange(draws))
             yield pa.record_batch({"id": batch["id"], "vector": packed, "buckets": buckets})
 
-    return vectors.mapInArrow(sign, "id string, vector binary, buckets array<long>")
-
-
-def _with_parts(members: DataFrame, tile_size: int, **sizes: Column) -> DataFrame:
-    """Add, for each aggregate that counts some of a bucket's members, how many parts of ``tile_size`` they fill."""
-    parts = (F.ceil(size / tile_size).alias(name) for name, size in sizes.items())
-    return members.join(as_lookup(members.groupBy("bucket").agg(*parts)), "bucket")
-
-
-def _own_part(parts: str) -> Column:
-    return F.pmod(F.xxhash64("id"), parts)
-
-
-def _own_parts(members: DataFrame, tile_size: int) -> DataFrame:
-    """One tile per part of a bucket, whose members seek each other only."""
-    roles = {"tile": _own_part("parts"), "seeks": F.lit(True), "is_sought": F.lit(True)}
-    return _with_parts(members, tile_size, parts=F.count("*")).withColumns(roles)
+    signed = vectors.mapInArrow(sign, "id string, vector binary, buckets array<long>")
+    return signed.withColumn("digest", F.unhex(F.sha2("vector", 256)))
 
 
-def _all_tiles(members: DataFrame, tile_size: int) -> DataFrame:
-    """One tile for each part of a bucket's ``seeking`` members with each part of all its members."""
+def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Each id's ``tiles``. A bucket is cut into parts of about ``tile_size``, and every two parts share a tile."""
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), "parts")
 
-    def each_of(parts: str) -> Column:
-        return F.sequence(F.lit(0), F.col(parts) - 1)
+    def tile(other: Column) -> Column:
+        return F.struct("bucket", F.array(F.least(part, other), F.greatest(part, other)).alias("tile"))
 
-    part, seeker_part = _own_part("parts"), _own_part("seeker_parts")
-    sought_in = F.transform(each_of("seeker_parts"), lambda other: F.array(other, part))
-    seeks_in = F.transform(each_of("parts"), lambda other: F.array(seeker_part, other))
-    tiles = F.when(F.col("seeking"), F.array_union(sought_in, seeks_in)).otherwise(sought_in)
-    return (
-        _with_parts(members, tile_size, parts=F.count("*"), seeker_parts=F.count_if("seeking"))
-        .where(F.col("seeker_parts") > 0)
-        .withColumn("tile", F.explode(tiles))
-        .withColumn("seeks", F.col("seeking") & (F.col("tile")[0] == seeker_part))
-        .withColumn("is_sought", F.col("tile")[1] == part)
-    )
+    tiles = F.flatten(F.collect_list(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), tile)))
+    return members.join(as_lookup(sizes), "bucket").groupBy("id").agg(tiles.alias("tiles"))
 
 
 def _best_in_tiles(tiles: DataFrame) -> DataFrame:
-    """For each member that ``seeks`` in a tile, its best match among the others that are sought there."""
+    """For each member of a tile, its best match among the others."""
 
     def best_matches(tile: pa.Table) -> pa.Table:
         # In a fixed order, ties go the same way on every run.
         tile = tile.sort_by("id")
         dense = np.frombuffer(b"".join(tile["vector"].to_pylist()), np.float32).reshape(len(tile), -1)
-        seekers = np.flatnonzero(tile["seeks"].to_numpy())
-        cosines = dense[seekers] @ dense.T
-        cosines[:, ~tile["is_sought"].to_numpy()] = -np.inf
-        cosines[np.arange(len(seekers)), seekers] = -np.inf
-        best = cosines.argmax(axis=1)
-        alone = np.isinf(cosines[np.arange(len(seekers)), best])
-        similarities = np.einsum("ij,ij->i", dense[seekers], dense[best], dtype=np.float64).clip(-1, 1)
+        cosines = dense @ dense.T
+        np.fill_diagonal(cosines, -np.inf)
+        best, alone = cosines.argmax(axis=1), np.full(len(tile), len(tile) == 1)
+        similarities = np.einsum("ij,ij->i", dense, dense[best], dtype=np.float64).clip(-1, 1)
         return pa.table(
             {
-                "id": tile["id"].take(seekers),
+                "id": tile["id"],
                 "neighbour": tile["id"].take(pa.array(best, mask=alone)),
                 "similarity": pa.array(similarities, mask=alone),
             }
         )
 
-    roles = tiles.select("bucket", "tile", "id", "vector", "seeks", "is_sought")
-    return roles.groupBy("bucket", "tile").applyInArrow(best_matches, _MATCHES)
+    return tiles.groupBy("bucket", "tile").applyInArrow(best_matches, _MATCHES)

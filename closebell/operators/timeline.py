@@ -12,30 +12,26 @@ from pyspark.sql import functions as F
 
 from closebell.functions.measures import before_current, through_current
 from closebell.operators.keys import has_key
+from closebell.sources.scratch import materialize
 
-# The shortest has room for a million distinct instants.
-_SLICE_LENGTHS = (timedelta(weeks=1), timedelta(hours=1), timedelta(minutes=1), timedelta(seconds=1))
+# A slice holds at most 3,600 of a ticker's bars, and the calendar bounds a key's slices.
+SLICE_LENGTH = timedelta(hours=1)
 
 
 def _slice_of(time: str, length: timedelta) -> Column:
     return F.floor(F.unix_seconds(time) / length.total_seconds())
 
 
-def fitting_slice_length(rows: DataFrame, key: str, time: str, times_per_task: int = 100_000) -> timedelta:
-    """The longest slice in which no key has much more than ``times_per_task`` distinct times."""
-    times = F.approx_count_distinct(time, rsd=0.2).alias("times")
-    for length in _SLICE_LENGTHS[:-1]:
-        if rows.groupBy(key, _slice_of(time, length)).agg(times).where(F.col("times") > times_per_task).isEmpty():
-            return length
-    return _SLICE_LENGTHS[-1]
-
-
 def in_slices(rows: DataFrame, *order: str) -> DataFrame:
     """Add a ``slice`` that rises with the ``order`` columns and holds about a task's share of the rows.
 
-    The borders come from a sample, so store the result before using it twice.
+    Only the order columns are shuffled, to find one border per task. The rows stay where they are.
     """
-    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    place = F.struct(*order)
+    ranges = rows.select(*order).repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    borders = materialize(ranges.groupBy("slice").agg(F.min(place).alias("border")).agg(F.collect_list("border")))
+    passed = F.size(F.filter("borders", lambda border: border <= place))
+    return rows.withColumn("borders", borders.scalar()).withColumn("slice", passed).drop("borders")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -51,15 +47,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     )
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, slice_length: timedelta | None
-) -> DataFrame:
-    """Add as ``previous`` the ``value`` at the key's preceding time. Keys, times and values are not null.
-
-    Pass no ``slice_length`` only where each key's rows are known to fit a task.
-    """
-    if slice_length is None:
-        return rows.withColumn("previous", F.lag(value).over(Window.partitionBy(*keys).orderBy(time)))
+def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: str, slice_length: timedelta) -> DataFrame:
+    """Add as ``previous`` the ``value`` at the key's preceding time. Keys, times and values are not null."""
     sliced = rows.withColumn("slice", _slice_of(time, slice_length))
     carried_in = (
         sliced.groupBy(*keys, "slice")
@@ -69,7 +58,8 @@ def with_previous(
     )
     # A carried value has no time, which sorts it first in its slice.
     timeline = sliced.unionByName(carried_in, allowMissingColumns=True)
-    return with_previous(timeline, [*keys, "slice"], time, value, None).where(F.isnotnull(time)).drop("slice")
+    previous = F.lag(value).over(Window.partitionBy(*keys, "slice").orderBy(time))
+    return timeline.withColumn("previous", previous).where(F.isnotnull(time)).drop("slice")
 
 
 def as_of(moments: DataFrame, versions: DataFrame, key: str, time: str, slice_length: timedelta) -> DataFrame:

@@ -1,11 +1,13 @@
 """The changes to a listing that the ticker dimension forgets."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.bars import BAR_KEY, keyed_bars
 from closebell.operators.listings import TRACKED, latest_listings, with_lower_segment
-from closebell.operators.timeline import as_of, fitting_slice_length, validity_periods
+from closebell.operators.timeline import SLICE_LENGTH, as_of, validity_periods
 from closebell.sources.tables import read_table, read_tables
 
 VERSION_KEY = ("ticker", "last_updated_utc")
@@ -15,19 +17,18 @@ def _listing_versions(listings: DataFrame) -> DataFrame:
     return with_lower_segment(latest_listings(listings, VERSION_KEY))
 
 
-def ticker_history(listings: DataFrame) -> DataFrame:
+def ticker_history(listings: DataFrame, slice_length: timedelta = SLICE_LENGTH) -> DataFrame:
     """Each ticker's validity periods; one starts whenever its name, segment, exchange or status changes."""
-    slice_length = fitting_slice_length(listings, *VERSION_KEY)
     return validity_periods(_listing_versions(listings), *VERSION_KEY, TRACKED, slice_length)
 
 
-def bars_with_listing_as_of(prices: DataFrame, listings: DataFrame) -> DataFrame:
+def bars_with_listing_as_of(
+    prices: DataFrame, listings: DataFrame, slice_length: timedelta = SLICE_LENGTH
+) -> DataFrame:
     """Each staged bar with the exchange, type and active flag that its ticker had at the bar's time."""
     updated = F.col("last_updated_utc")
     version = F.struct(updated.alias("listed_at"), "primary_exchange", "type", "active")
     versions = _listing_versions(listings).select("ticker", updated.alias("timestamp"), version.alias("version"))
-    times = prices.select(*BAR_KEY).union(listings.select(*VERSION_KEY))
-    slice_length = fitting_slice_length(times, *BAR_KEY)
     return as_of(keyed_bars(prices), versions, *BAR_KEY, slice_length).select(*BAR_KEY, "version.*")
 
 

@@ -9,7 +9,7 @@ from closebell.defaults import EXCHANGE_ZONE
 from closebell.functions.dates import date_of, hour_of
 from closebell.operators.bars import BAR_KEY, DAY_KEY, keyed_bars
 from closebell.operators.dedupe import keep_greatest
-from closebell.operators.timeline import fitting_slice_length, with_previous
+from closebell.operators.timeline import SLICE_LENGTH, with_previous
 from closebell.sources.tables import read_table
 
 
@@ -32,19 +32,17 @@ def exchange_day_bars(prices: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame
     )
 
 
-def intraday_volume_profile(prices: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
-    """The volume that each ticker gains per hour of the exchange's day, from one version of a bar to the next.
-
-    Days are cut into shorter slices only if some ticker has too many versions for one task.
-    """
-    length = fitting_slice_length(keyed_bars(prices), *BAR_KEY)
+def intraday_volume_profile(
+    prices: DataFrame, zone: str = EXCHANGE_ZONE, slice_length: timedelta = SLICE_LENGTH
+) -> DataFrame:
+    """The volume that each ticker gains per hour of the exchange's day, from one version of a bar to the next."""
     versions = (
         keep_greatest(keyed_bars(prices), BAR_KEY, ("loaded_at", "volume"))
         .where(F.col("volume") >= 0)
         .select(*BAR_KEY, date_of("timestamp", zone).alias("date"), "volume")
     )
     return (
-        with_previous(versions, DAY_KEY, "timestamp", "volume", length if length < timedelta(days=1) else None)
+        with_previous(versions, DAY_KEY, "timestamp", "volume", slice_length)
         .withColumn("gain", F.col("volume") - F.col("previous"))
         .where(F.isnotnull("gain"))
         .groupBy("ticker", "date", hour_of("timestamp", zone).alias("hour"))

@@ -13,7 +13,7 @@ from closebell.plans.market.sketches import (
     run_approx_heavy_tickers,
     run_approx_volume_quantiles,
 )
-from tests.builders import rows_of
+from tests.builders import rows_of, series, write_folder
 from tests.comparison import shared_relation
 
 each_folder = pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
@@ -80,6 +80,21 @@ def test_closest_peer(spark, folders, folder):
     cosines = pd.DataFrame(unit @ unit.T, vectors.index, vectors.index)
     peers = rows_of(run_approx_closest_peer(spark, folders[folder]))
     assert [ticker for ticker, _, _ in peers] == sorted(vectors.index)
+    is_close = []
     for ticker, peer, similarity in peers:
-        assert similarity == pytest.approx(cosines[ticker][peer], abs=1e-6)
-        assert similarity == pytest.approx(cosines[ticker].drop(ticker).max(), abs=0.02)
+        assert peer != ticker
+        assert similarity == (peer if peer is None else pytest.approx(cosines[ticker][peer], abs=1e-6))
+        if (best := cosines[ticker].drop(ticker).max()) >= 0.8:
+            is_close.append(similarity == pytest.approx(best, abs=0.02))
+    assert sum(is_close) >= int(0.9 * len(is_close))
+
+
+def test_closest_peer_finds_nine_in_ten_of_the_barely_similar_pairs(spark, tmp_path):
+    own, noise = np.random.default_rng(5).standard_normal((2, 300, 60)) / 100
+    moves = np.vstack([own, 0.82 * own + 0.57 * noise])
+    facts = [row for n, returns in enumerate(moves) for row in series(f"{n:03d}", np.cumprod([100, *1 + returns]))]
+    unit = moves / np.linalg.norm(moves, axis=1, keepdims=True)
+    best = (unit @ unit.T - np.eye(len(unit))).max(axis=1)
+    peers = rows_of(run_approx_closest_peer(spark, write_folder(tmp_path, fact_daily_price=facts)))
+    is_close = np.array([similarity for _, _, similarity in peers]) >= best - 0.02
+    assert np.sum(best >= 0.8) > 300 and is_close[best >= 0.8].mean() >= 0.9

@@ -14,14 +14,7 @@ from closebell.operators.dedupe import keep_greatest
 from closebell.operators.keys import absent_from
 from closebell.operators.median import count_sum_median
 from closebell.operators.neighbours import nearest_by_cosine
-from closebell.operators.timeline import (
-    as_of,
-    fitting_slice_length,
-    in_slices,
-    number_rows,
-    validity_periods,
-    with_previous,
-)
+from closebell.operators.timeline import as_of, in_slices, number_rows, validity_periods, with_previous
 from closebell.sources.scratch import materialize
 from tests.builders import at, rows_of
 
@@ -94,15 +87,7 @@ def _random_times(random: Random, count: int) -> list[tuple]:
     return sorted({(key, at("2025-01-01") + timedelta(hours=hour)) for key, hour in hours})
 
 
-@pytest.mark.parametrize(
-    ("micros_apart", "length"), [(0, WEEK), (10**10, WEEK), (10**6, timedelta(minutes=1)), (1, timedelta(seconds=1))]
-)
-def test_slices_shorten_with_a_keys_distinct_times_but_not_with_its_copies(spark, micros_apart, length):
-    rows = spark.range(2_000).selectExpr("'hot' AS key", f"timestamp_micros(id * {micros_apart}) AS time")
-    assert fitting_slice_length(rows, "key", "time", times_per_task=200) == length
-
-
-@pytest.mark.parametrize("slice_length", [None, WEEK, timedelta(seconds=1)])
+@pytest.mark.parametrize("slice_length", [timedelta(days=1000), WEEK, timedelta(seconds=1)])
 def test_with_previous_reaches_across_slices(spark, slice_length):
     rows = [(*moment, number) for number, moment in enumerate(_random_times(Random(9), 60))]
     expected = [(key, time, n, n - 1 if n and rows[n - 1][0] == key else None) for key, time, n in rows]
@@ -162,5 +147,12 @@ def test_nearest_by_cosine_finds_close_pairs_among_a_crowd_of_copies(spark):
     assert np.mean((similarities >= best - 0.02)[:400][best[:400] >= 0.8]) >= 0.95
 
 
+def test_a_crowd_of_nearly_equal_vectors_is_searched_whole(spark):
+    dense = 1 + np.random.default_rng(19).standard_normal((150, 40)) / 50
+    unit = dense / np.linalg.norm(dense, axis=1, keepdims=True)
+    found = rows_of(nearest_by_cosine(_vectors(spark, dense), tile_size=40), "id", "similarity")
+    assert [cosine for _, cosine in found] == pytest.approx((unit @ unit.T - np.eye(150)).max(axis=1), abs=1e-6)
+
+
 def test_a_lone_vector_has_no_neighbour(spark):
     assert rows_of(nearest_by_cosine(_vectors(spark, np.ones((1, 3))))) == [("0000", None, None)]
