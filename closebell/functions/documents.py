@@ -1,14 +1,19 @@
 """Strict JSON parsing, and what a landed file's name says."""
 
 import re
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from closebell.schemas import BOOLEAN, struct
+
 JSON_SUFFIX = ".json"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No text can hold this key, as it is drawn anew in every run.
+_END_MARKER = f"end_{uuid.uuid4().hex}"
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -17,15 +22,20 @@ def parse_object(text: Column, schema: StructType) -> Column:
     A value of the wrong kind becomes null and leaves its neighbours intact. Keys match by exact case.
 
     Spark's JSON readers stop after the first value and overlook whatever follows it. Parsing the text as the
-    first element of an array that ends in a null makes them read all of it, in the same single pass.
+    first element of an array that ends in a marker makes them read all of it, in the same single pass.
     """
 
     def if_whole(elements: Column) -> Column:
-        return F.when((F.array_size(elements) == 2) & F.get(elements, 1).isNull(), F.get(elements, 0))
-
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT_JSON)
+        first, marked = F.get(elements, 0), F.get(elements, 1)[_END_MARKER]
+        is_whole = (F.array_size(elements) == 2) & first.isNotNull() & marked
+        return F.when(is_whole, F.struct(*(first[name].alias(name) for name in numbered.names)).cast(schema))
+
+    # Fields are told apart by number, since names such as T and t are one to a case-insensitive session.
+    numbered = struct(**{f"field_{number}": field.dataType for number, field in enumerate(schema)})
+    with_names, with_numbers = (ArrayType(struct(fields, **{_END_MARKER: BOOLEAN})) for fields in (schema, numbered))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARKER}":true}}]'))
     # As a lambda's argument the array is computed once, however often it is used.
-    return F.transform(F.array(parsed), if_whole)[0]
+    return F.transform(F.array(F.from_json(wrapped, with_names, _STRICT_JSON).cast(with_numbers)), if_whole)[0]
 
 
 def is_json_object(text: Column) -> Column:

@@ -1,19 +1,17 @@
 """Recognising a stock split from the jump that it leaves in prices that were not restated."""
 
-import itertools
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shares after a split per share before, in rising order; a reverse split is the inverse.
-SPLIT_RATIOS = (1.5, 2.0, 3.0, 4.0, 5.0, 8.0, 10.0, 20.0)
 
+def nearest_split_ratio(price_before: Column, price_after: Column, tolerance: Column | float) -> Column:
+    """The shares after a split per share before that explain the move between two positive prices, or null.
 
-def nearest_split_ratio(price_before: Column, price_after: Column) -> Column:
-    """The usual split ratio, or its inverse, that best explains the move between two positive prices."""
-    jump = F.greatest(price_before / price_after, price_after / price_before)
-    ratio = F.when(jump.isNotNull(), SPLIT_RATIOS[0])
-    for lesser, greater in itertools.pairwise(SPLIT_RATIOS):
-        ratio = F.when(jump > math.sqrt(lesser * greater), greater).otherwise(ratio)
-    return F.pow(ratio, F.when(price_before >= price_after, 1).otherwise(-1))
+    The ratio, or its inverse, is the roundest number whose logarithm is within ``tolerance`` of the move's: one of a
+    single significant digit, then a multiple of five, a whole number, and last three or five for two.
+    """
+    jump = F.greatest(F.try_divide(price_before, price_after), F.try_divide(price_after, price_before))
+    steps = F.pow(10, F.floor(F.log10(jump))), 5, 1, F.when(jump < 3, 0.5)
+    ratios = [F.rint(jump / step) * step for step in steps]
+    fitting = [F.when((ratio > 1) & (F.abs(F.log(jump) - F.log(ratio)) <= tolerance), ratio) for ratio in ratios]
+    return F.pow(F.coalesce(*fitting), F.when(price_before >= price_after, 1).otherwise(-1))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.defaults import UTC
 from closebell.functions.dates import date_of
-from closebell.functions.measures import following, previous
+from closebell.functions.measures import before_current, previous, ticker_days
 from closebell.functions.splits import nearest_split_ratio
 from closebell.operators.bars import DAY_KEY, daily_closes, dated_bars, latest_deliveries
 from closebell.sources.tables import read_tables
@@ -18,6 +18,8 @@ _USUAL_WEIGHT_DAYS = 10
 _QUARTILE_DISTANCE = 1.349
 # A move counts as a split's if it is within this many spreads of the split's ratio.
 _SPLIT_SPREADS = 3
+# A close is held against the median of this many before it, which a few bad ones cannot move.
+_RECENT_DAYS = 7
 
 
 def _ticker_days(prices: DataFrame, facts: DataFrame, zone: str) -> DataFrame:
@@ -39,15 +41,21 @@ def _ticker_days(prices: DataFrame, facts: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def _expectations(ticker_days: DataFrame) -> DataFrame:
-    """For each staged date, the closes around it and its ticker's usual moves and volume in the stored history.
+def _expectations(days: DataFrame, threshold: float) -> DataFrame:
+    """For each staged date, its ``expected_close`` and its ticker's usual moves and volume in the stored history.
 
-    The spreads come from quartiles, so that the bad values and splits in the history do not widen them.
+    The spreads come from quartiles, so that the bad values and splits in the history do not widen them. A day
+    ``shifts`` the level if it leaves a settled one and the next two closes, where known, stay with it. Earlier closes
+    are restated for such shifts before their median is taken, so the days after a split are held to the new level.
     """
     ticker = Window.partitionBy("ticker")
 
-    def close_before(days: int) -> Column:
-        return F.expr(f"lag(close, {days}) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY date)")
+    def close_at(function: str, distance: int) -> Column:
+        return F.expr(f"{function}(close, {distance}) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY date)")
+
+    def recent_median(closes: Column) -> Column:
+        recent = F.sort_array(F.collect_list(closes).over(ticker_days().rowsBetween(-_RECENT_DAYS, -1)))
+        return F.get(recent, (F.size(recent) / 2).cast("int"))
 
     def summary(values: Column | str) -> Column:
         quartiles = F.percentile(values, [0.25, 0.5, 0.75]).over(ticker)
@@ -58,39 +66,52 @@ def _expectations(ticker_days: DataFrame) -> DataFrame:
         learned = F.coalesce((quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE, F.lit(usual))
         return (days * learned + _USUAL_WEIGHT_DAYS * usual) / (days + _USUAL_WEIGHT_DAYS)
 
-    closes_around = {"prior_close": close_before(1), "earlier_close": close_before(2), "next_close": following("close")}
+    closes_around = {"prior_close": close_at("lag", 1), "earlier": close_at("lag", 2)}
+    closes_around |= {"next": close_at("lead", 1), "later": close_at("lead", 2)}
+    unrest = [("prior_close", "level"), ("prior_close", "earlier"), ("close", "next"), ("close", "later")]
+    is_settled = F.greatest(*(_spreads_apart(*closes) for closes in unrest)) < threshold
+    shift = F.when(F.col("shifts"), F.col("prior_close") / F.col("close"))
+    expected = F.try_divide(recent_median(F.col("close") * F.col("factor")), "factor")
     return (
-        ticker_days.withColumns(closes_around | {"log_return": F.log(F.col("stored_close") / previous("stored_close"))})
+        days.withColumns(closes_around | {"level": recent_median(F.col("close"))})
+        .withColumn("log_return", F.log(F.col("stored_close") / previous("stored_close")))
         .withColumns({"returns": summary("log_return"), "volumes": summary(F.log("stored_volume"))})
+        .withColumn("return_spread", spread("returns", _USUAL_RETURN_SPREAD))
+        .withColumn("shifts", is_settled & (_spreads_apart("close", "prior_close") >= threshold))
+        .withColumn("factor", F.coalesce(F.product(shift).over(before_current(ticker_days())), F.lit(1.0)))
+        .withColumn("expected_close", F.coalesce(expected, "prior_close"))
         .where(F.isnotnull("last_timestamp"))
         .select(
             *DAY_KEY,
             "last_timestamp",
-            *closes_around,
-            spread("returns", _USUAL_RETURN_SPREAD).alias("return_spread"),
+            "prior_close",
+            "expected_close",
+            "shifts",
+            "return_spread",
             spread("volumes", _USUAL_LOG_VOLUME_SPREAD).alias("log_volume_spread"),
             F.col("volumes.quartiles")[1].alias("usual_log_volume"),
         )
     )
 
 
+def _spreads_apart(price: str | Column, other: str | Column) -> Column:
+    return F.abs(F.log(price) - F.log(other)) / F.col("return_spread")
+
+
 def bar_anomaly_scores(prices: DataFrame, facts: DataFrame, threshold: float = 8.0, zone: str = UTC) -> DataFrame:
     """Each staged bar with how many of its ticker's usual spreads its prices and volume are off, and a finding.
 
-    ``price_score`` takes the close against the nearer of the last two closes, so that neither the day after
-    a bad price nor the day after a split is flagged again, and the other prices against that move.
+    ``price_score`` takes the close against the median of the recent ones, so that no bad price excuses another, and
+    the other prices against the close or that median.
     ``volume_score`` holds low volume only against a day's last version. A score is null without history.
     ``finding`` is the first that applies: invalid_price, likely_split, bad_price, invalid_volume,
     odd_volume, no_history or normal.
     """
     close, prior, volume = F.col("close"), F.col("prior_close"), F.col("volume")
 
-    def spreads_apart(price: str | Column, other: str | Column) -> Column:
-        return F.abs(F.log(F.try_divide(price, other))) / F.col("return_spread")
-
-    jump = F.least(spreads_apart(close, prior), spreads_apart(close, "earlier_close"))
+    jump = _spreads_apart(close, "expected_close")
     extremes = (extreme("open", "high", "low", "vwap") for extreme in (F.least, F.greatest))
-    strays = [F.least(spreads_apart(price, close), spreads_apart(price, prior)) for price in extremes]
+    strays = [F.least(_spreads_apart(price, close), _spreads_apart(price, "expected_close")) for price in extremes]
     excess = (F.log1p(volume) - F.col("usual_log_volume")) / F.col("log_volume_spread")
     is_final = F.col("timestamp") == F.col("last_timestamp")
     scores = {
@@ -98,12 +119,12 @@ def bar_anomaly_scores(prices: DataFrame, facts: DataFrame, threshold: float = 8
         "volume_score": F.when(is_final | (excess > 0), F.abs(excess)).when(excess.isNotNull(), 0.0),
     }
 
-    fits_a_ratio = spreads_apart(close * nearest_split_ratio(prior, close), prior) <= _SPLIT_SPREADS
-    stays_there = F.greatest(spreads_apart(close, "open"), spreads_apart(close, "next_close")) < threshold
+    ratio = nearest_split_ratio(prior, close, _SPLIT_SPREADS * F.col("return_spread"))
+    is_split = F.col("shifts") & ratio.isNotNull() & (_spreads_apart(close, "open") < threshold)
     is_valid = F.least(*((F.col(price) > 0).eqNullSafe(True) for price in ("open", "close", "high", "low")))
     finding = (
         F.when(~is_valid | (F.col("high") < F.col("low")), "invalid_price")
-        .when((F.col("jump") >= threshold) & fits_a_ratio & stays_there, "likely_split")
+        .when((F.col("jump") >= threshold) & is_split, "likely_split")
         .when(F.col("price_score") >= threshold, "bad_price")
         .when(volume.isNull() | (volume < 0), "invalid_volume")
         .when(F.col("volume_score") >= threshold, "odd_volume")
@@ -113,7 +134,7 @@ def bar_anomaly_scores(prices: DataFrame, facts: DataFrame, threshold: float = 8
     return (
         latest_deliveries(prices)
         .withColumn("date", date_of("timestamp", zone))
-        .join(_expectations(_ticker_days(prices, facts, zone)), list(DAY_KEY))
+        .join(_expectations(_ticker_days(prices, facts, zone), threshold), list(DAY_KEY))
         .withColumn("jump", jump)
         .withColumns(scores)
         .withColumn("score", F.greatest(*scores))

@@ -7,43 +7,68 @@ again. A later split therefore shows as a crash in every chart, average and retu
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.measures import before_current, following, previous
+from closebell.functions.measures import before_current, following, previous, ticker_days
 from closebell.functions.splits import nearest_split_ratio
 from closebell.operators.bars import DAY_KEY, daily_bars
 from closebell.sources.tables import read_facts
 
 _PRICES = ("open", "high", "low", "close", "vwap")
 
+# A split day's own move may be this many of the ticker's median moves, within limits that keep 9:1 apart from 10:1.
+_MEDIAN_MOVES = 4
+_LEAST_TOLERANCE, _MOST_TOLERANCE = 0.03, 0.08
+_VOLUME_BARS = 10
 
-def with_split_ratio(bars: DataFrame, tolerance: float = 0.12) -> DataFrame:
-    """Add ``split_ratio`` to the first bar after each split, and null to all others.
 
-    A split moves the close by a usual ratio, overnight and for good: the level held on the two bars before,
-    and the new one holds at this bar's open and the next bar's close. One bad price fails these tests.
-    Two prices are level if their logarithms differ by at most ``tolerance``.
+def with_split_ratio(bars: DataFrame) -> DataFrame:
+    """Add ``split_ratio`` to the first bar after each split, and ``suspected_ratio`` where only prices suggest one.
+
+    A split moves the close by a round ratio, give or take the ticker's usual move. It does so overnight and for good:
+    the old level held on the two bars before, and the new one holds at this bar's open and at the next close, if there
+    is one yet. One bad price fails these tests, but a crash may pass. So the volume must also shift in step with the
+    number of shares, by between half and twice the ratio's logarithm.
     """
 
-    def level(price: Column | str, other: Column | str) -> Column:
-        return F.abs(F.log(price) - F.log(other)) <= tolerance
+    def apart(price: Column | str, other: Column | str) -> Column:
+        return F.abs(F.log(price) - F.log(other))
+
+    def log_volume(first: int, last: int) -> Column:
+        between_jumps = Window.partitionBy("ticker", "jumps").orderBy("date")
+        return F.avg(F.log("volume")).over(between_jumps.rowsBetween(first, last))
 
-    close, ratio = F.col("close"), F.col("split_ratio")
-    is_split = level("prior", close * ratio) & level("prior", "earlier") & level("open", close) & level("next", close)
+    usual = _MEDIAN_MOVES * F.median("move").over(Window.partitionBy("ticker"))
+    unrest = F.greatest(apart("prior", "earlier"), apart("open", "close"), apart("next", "close"))
+    is_lasting = F.isnotnull("earlier") & (unrest <= F.col("move") / 3)
+    ratio = F.when(is_lasting, nearest_split_ratio(F.col("prior"), F.col("close"), F.col("tolerance")))
+    volume_agrees = (F.col("volume_shift") / F.log("ratio")).between(0.5, 2).eqNullSafe(True)
     return (
         bars.withColumns({"prior": previous("close"), "earlier": previous("close", 2), "next": following("close")})
-        .withColumn("split_ratio", nearest_split_ratio(F.col("prior"), close))
-        .select(*bars.columns, F.when(is_split, ratio).alias("split_ratio"))
+        .withColumn("move", apart("prior", "close"))
+        .withColumn("tolerance", F.least(F.greatest(usual, F.lit(_LEAST_TOLERANCE)), F.lit(_MOST_TOLERANCE)))
+        .withColumn("ratio", ratio)
+        .withColumn("jumps", F.count("ratio").over(ticker_days()))
+        .withColumns({"volume_from": log_volume(0, _VOLUME_BARS - 1), "volume_until": log_volume(1 - _VOLUME_BARS, 0)})
+        .withColumn("volume_shift", F.col("volume_from") - previous("volume_until"))
+        .select(
+            *bars.columns,
+            F.when(volume_agrees, F.col("ratio")).alias("split_ratio"),
+            F.when(~volume_agrees, F.col("ratio")).alias("suspected_ratio"),
+        )
     )
 
 
 def split_adjusted_bars(facts: DataFrame) -> DataFrame:
-    """Each daily bar in today's shares: prices divided and volume multiplied by the ``factor`` of later splits."""
+    """Each daily bar in today's shares: prices divided and volume multiplied by the ``factor`` of later splits.
+
+    A suspected split is flagged and restates nothing.
+    """
     later_bars = before_current(Window.partitionBy("ticker").orderBy(F.desc("date")))
     factor = F.col("factor")
     return (
         with_split_ratio(daily_bars(facts))
         .withColumn("factor", F.coalesce(F.product("split_ratio").over(later_bars), F.lit(1.0)))
         .withColumns({price: F.col(price) / factor for price in _PRICES} | {"volume": F.col("volume") * factor})
-        .select(*DAY_KEY, *_PRICES, "volume", "split_ratio", factor)
+        .select(*DAY_KEY, *_PRICES, "volume", "split_ratio", "suspected_ratio", factor)
     )
 
 

@@ -30,6 +30,7 @@ def evaluate(spark):
 def test_only_one_complete_object_counts_as_a_document(evaluate):
     # The damaged texts are made up for this test.
     damaged = ["", " ", "null", "7", "[{}]", "{", '{"a": [1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
+    damaged += ['{"results":[]},null] junk', "{},{}] junk", "{},null"]
     expected = dict.fromkeys(damaged, False) | dict.fromkeys(["{}", ' \n{"a": [1, {"b": "]"}]}\n'], True)
     assert evaluate(is_json_object(value()), expected) == expected
 
@@ -79,5 +80,6 @@ def test_the_week_is_the_iso_week_but_the_year_is_the_calendar_year(evaluate):
 
 
 def test_nearest_split_ratio(evaluate):
-    expected = {66.0: 1.5, 51.0: 2.0, 33.0: 3.0, 1.0: 20.0, 990.0: 0.1, None: None}
-    assert evaluate(nearest_split_ratio(F.lit(100.0), value()), expected, "double") == expected
+    expected = {66.0: 1.5, 51.0: 2.0, 33.0: 3.0, 11.0: 9.0, 2.04: 50.0, 1.0: 100.0, 990.0: 0.1, 1480.0: 1 / 15}
+    expected |= dict.fromkeys([100.0, 73.0, 135.0, None])
+    assert evaluate(nearest_split_ratio(F.lit(100.0), value(), 0.05), expected, "double") == expected

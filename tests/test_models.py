@@ -147,6 +147,18 @@ def test_anomaly_scores_name_planted_faults_and_spare_the_days_after(spark):
     assert found == sorted(expected, key=lambda row: row[0])
 
 
+def test_one_bad_price_does_not_excuse_the_next(spark):
+    staged = {"APART": [100, 10_000, 100, 10_000], "TWICE": [100, 10_000, 10_000, 100, 100], "SPLIT": [100] + [25] * 8}
+    facts = frame(spark, "fact_daily_price", [row for ticker in staged for row in series(ticker, [100, 101] * 20)])
+    prices = [bar(t, f"2025-03-0{n + 1} 21:00", float(close)) for t in staged for n, close in enumerate(staged[t])]
+    flagged = bar_anomaly_scores(frame(spark, "stg_prices", prices), facts).where("finding != 'normal'")
+    assert rows_of(flagged, "ticker", "close", "finding") == [
+        *[("APART", 10_000, "bad_price")] * 2,
+        ("SPLIT", 25, "likely_split"),
+        *[("TWICE", 10_000, "bad_price")] * 2,
+    ]
+
+
 @each_folder
 def test_every_staged_bar_is_scored_once_and_few_sample_bars_are_flagged(spark, folders, folder):
     scored = in_order(run_bar_anomaly_scores(spark, folders[folder]), "ticker", "timestamp")
