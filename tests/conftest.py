@@ -34,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Data folders by kind: a sample warehouse, a small one full of ties and bad values, and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return {
         "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
         "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
