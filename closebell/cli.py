@@ -13,6 +13,7 @@ from closebell import catalog
 from closebell.defaults import UTC
 from closebell.plans.dashboard import refresh_charts
 from closebell.plans.ingest.extract import backfill_days, extract_latest_day
+from closebell.plans.ingest.retention import archive_held_bars
 from closebell.plans.ingest.staging import compact_staging
 from closebell.plans.nightly import nightly_run, nightly_run_in_database
 from closebell.plans.quality.staging import check_bar_values
@@ -20,6 +21,7 @@ from closebell.plans.series.average_refresh import refresh_averages, store_avera
 from closebell.plans.series.board import refresh_dashboard
 from closebell.plans.warehouse.dimensions import upsert_dim_ticker
 from closebell.plans.warehouse.facts import load_late_bars, rebuild_facts, upsert_corrections
+from closebell.plans.warehouse.repair import repair_warehouse
 from closebell.schemas import TABLES
 from closebell.session import build_session
 from closebell.sources.database import Database
@@ -34,6 +36,8 @@ UPKEEP = {
     "rebuild_facts": lambda lake, options: rebuild_facts(lake, options.zone),
     "upsert_dim_ticker": lambda lake, _: upsert_dim_ticker(lake),
     "compact_staging": lambda lake, _: compact_staging(lake),
+    "archive_staging": lambda lake, options: archive_held_bars(lake, options.zone),
+    "repair_warehouse": lambda lake, _: repair_warehouse(lake),
     "check_bar_values": lambda lake, _: check_bar_values(lake),
     "store_averages": lambda lake, _: store_averages(lake),
     "refresh_averages": lambda lake, options: refresh_averages(lake, options.zone),
@@ -44,10 +48,10 @@ UPKEEP = {
 STREAMS = {
     "bar_files": lambda lake, _, pace: stream_bar_files(lake, pace),
     "ticker_files": lambda lake, _, pace: stream_ticker_files(lake, pace),
-    "facts": lambda lake, zone, pace: stream_facts(lake, lake.stg_prices.appends_pattern(), zone, pace),
-    "market_totals": lambda lake, zone, pace: stream_market_totals(lake, lake.stg_prices.appends_pattern(), zone, pace),
-    "ticker_board": lambda lake, zone, pace: stream_ticker_board(lake, lake.stg_prices.appends_pattern(), zone, pace),
-    "trading_spells": lambda lake, _, pace: stream_trading_spells(lake, lake.stg_prices.appends_pattern(), pace=pace),
+    "facts": lambda lake, zone, pace: stream_facts(lake, lake.stg_prices, zone, pace),
+    "market_totals": lambda lake, zone, pace: stream_market_totals(lake, lake.stg_prices, zone, pace),
+    "ticker_board": lambda lake, zone, pace: stream_ticker_board(lake, lake.stg_prices, zone, pace),
+    "trading_spells": lambda lake, _, pace: stream_trading_spells(lake, lake.stg_prices, pace=pace),
 }
 
 
@@ -60,6 +64,10 @@ def _lake(options: argparse.Namespace) -> Lake:
     return Lake(_session(options), options.lake, options.seed, **landing)
 
 
+def _warehouse(options: argparse.Namespace) -> Database:
+    return Database(_session(options), **json.loads(options.connection.read_text()))
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -82,15 +90,15 @@ def _extract(options: argparse.Namespace) -> None:
     """Land the feed's latest trading day, or all days that the day ledger lacks, and enter them."""
     lake = _lake(options)
     feed = lake.spark.read.schema(TABLES["bar_files"]).parquet(options.feed)
-    (backfill_days if options.backfill else extract_latest_day)(lake, feed, options.run_date)
+    ledger = _warehouse(options).table("loaded_days") if options.connection else lake.loaded_days
+    (backfill_days if options.backfill else extract_latest_day)(lake, feed, options.run_date, ledger)
 
 
 def _nightly(options: argparse.Namespace) -> None:
     """Take the landed files through staging and the star schema to published external tables."""
     arguments = (_lake(options), options.run_date, options.target, options.database, options.zone)
     if options.connection:
-        warehouse = Database(_session(options), **json.loads(options.connection.read_text()))
-        nightly_run_in_database(warehouse, *arguments)
+        nightly_run_in_database(_warehouse(options), *arguments)
     else:
         nightly_run(*arguments)
 
@@ -106,7 +114,7 @@ def _report(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Keep a table current from a lake's landing folder or from the appends to its price staging."""
+    """Keep a table current from a lake's landing folder or from its price staging."""
     pace = Pace(max_files=options.max_files, interval=options.interval)
     STREAMS[options.stream](_lake(options), options.zone, pace).awaitTermination()
 
@@ -138,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     extract = command("extract", _extract, on_lake, dated)
     extract.add_argument("--feed", required=True, help="Parquet table of fetched documents: file_name, landed_at, body")
     extract.add_argument("--backfill", action="store_true", help="fill older gaps too")
+    extract.add_argument("--connection", type=Path, help="JSON file naming the database that holds the day ledger")
     nightly = command("nightly", _nightly, on_lake, dated)
     nightly.add_argument("--target", required=True, help="folder to publish to")
     nightly.add_argument("--database", default="closebell", help="catalog database of the external tables")

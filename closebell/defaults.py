@@ -7,3 +7,5 @@ TRAINING_CUTOFF = date(2025, 7, 1)
 
 UTC = "UTC"
 EXCHANGE_ZONE = "America/New_York"
+
+TICKER_BUCKETS = 32

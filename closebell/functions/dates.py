@@ -1,7 +1,7 @@
 """Dates and instants. None of these expressions depends on the session's time zone."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +66,11 @@ def within_utc_days(instant: str, first: date, last: date) -> Column:
     return (F.col(instant) >= start) & (F.col(instant) < end)
 
 
+def overlapping_days(day: date, zone: str) -> set[date]:
+    """The UTC dates that can overlap a date in ``zone``, or the other way around."""
+    return {day} if zone == UTC else {day + timedelta(days=shift) for shift in (-1, 0, 1)}
+
+
 def is_weekday(day: Column | str) -> Column:
     """Monday to Friday."""
     return F.weekday(day) < 5

@@ -1,6 +1,7 @@
-"""Publishing datasets as plain Parquet folders, and exposing those as external tables."""
+"""Publishing prepared Parquet datasets, file by file, to plain folders."""
 
 import logging
+import re
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
@@ -9,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell.functions.measures import total
-from closebell.operators.listings import SEGMENT, with_segment
 from closebell.schemas import TABLES
 from closebell.session import concurrently
-from closebell.sources.filesystem import ensure_folder
+from closebell.sources.filesystem import hadoop_path
 from closebell.sources.scratch import scratch_folder
 from closebell.sources.tables import table_path
 
@@ -25,13 +25,8 @@ class PublishError(ExceptionGroup):
     """Some datasets could not be published; all the others were."""
 
 
-def publish_rows(rows: DataFrame, folder: str) -> None:
-    """Write the rows of each ``source`` to a subfolder, replacing that source's earlier copy and nothing else."""
-    rows.write.partitionBy("source").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
-
-
 def read_published(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
 def publish_each(spark: SparkSession, publishers: Mapping[str, Callable[[], None]]) -> None:
@@ -53,32 +48,26 @@ def publish_each(spark: SparkSession, publishers: Mapping[str, Callable[[], None
 
 
 def publish_prepared(spark: SparkSession, prepared: Mapping[str, str], target: str) -> None:
-    """Publish each dataset's prepared Parquet files to ``<target>/<dataset>``, with each file as a source."""
+    """Publish each dataset's prepared Parquet files to ``<target>/<dataset>``, in the same partition folders.
+
+    A file's rows go to a ``source`` folder named by its path below the dataset. They replace that path's earlier copy
+    and nothing else.
+    """
 
     def publish(dataset: str) -> None:
-        rows = spark.read.parquet(prepared[dataset]).withColumn("source", F.col("_metadata.file_name"))
-        publish_rows(rows, f"{target}/{dataset}")
+        rows = spark.read.parquet(prepared[dataset])
+        filesystem, root = hadoop_path(spark, prepared[dataset])
+        above = rf"^\w+:(?://[^/]*)?(?:/[^/]+){{{filesystem.makeQualified(root).depth()}}}/?"
+        *folders, _ = re.sub(above, "", rows.inputFiles()[0]).split("/")
+        partitions = [folder.partition("=")[0] for folder in folders]
+        below = F.nullif(F.regexp_replace("_metadata.file_path", above, ""), F.lit(""))
+        writer = rows.withColumn("source", F.coalesce(below, "_metadata.file_name")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "source")
+        writer.parquet(f"{target}/{dataset}")
 
     publish_each(spark, {dataset: partial(publish, dataset) for dataset in prepared})
 
 
-def register_external_tables(
-    spark: SparkSession, database: str, target: str, schemas: Mapping[str, StructType]
-) -> None:
-    """Point the external table ``<database>.<dataset>`` at each published folder. Dropping one keeps its files."""
-    name, home = (F.lit(text) for text in (database, f"{target}/_database"))
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :home", {"name": name, "home": home})
-    for dataset, schema in schemas.items():
-        table, folder = f"{database}.{dataset}", f"{target}/{dataset}"
-        if spark.catalog.tableExists(table):
-            if spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table")
-            spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
-        ensure_folder(spark, folder)
-        spark.catalog.createTable(table, folder, "parquet", schema, recursiveFileLookup="true")
-        log.info("Registered %s over %s", table, folder)
-
-
 def dataset_profile(dataset: str, rows: DataFrame) -> DataFrame:
     """One row with the dataset's rows, distinct rows, distinct tickers and date range, where it has them."""
     has_tickers = "ticker" in rows.columns
@@ -97,52 +86,11 @@ def dataset_profile(dataset: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def monthly_summary(facts: DataFrame, dim_ticker: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The dashboard's summary per month and segment: fact rows, tickers, trading days, high and low.
-
-    The fact is first reduced to one row per ticker and month, which holds that month's set of dates.
-    """
-    # One row per date, so the calendar bounds the broadcast.
-    calendar = F.broadcast(dim_date.select("date", "year", "month").distinct())
-    high, low = F.max("high").alias("high"), F.min("low").alias("low")
-    ticker_months = (
-        facts.join(calendar, "date")
-        .groupBy("ticker", "year", "month")
-        .agg(F.count("*").alias("fact_rows"), F.sort_array(F.collect_set("date")).alias("dates"), high, low)
-    )
-    once = F.col("place") == 0
-    return (
-        with_segment(ticker_months, dim_ticker)
-        .select("*", F.posexplode("dates").alias("place", "date"))
-        .groupBy("year", "month", *SEGMENT)
-        .agg(
-            F.sum(F.when(once, F.col("fact_rows"))).alias("fact_rows"),
-            F.count_if(once).alias("tickers"),
-            F.count_distinct("date").alias("trading_days"),
-            high,
-            low,
-        )
-    )
-
-
-def _publish_data_folder(spark: SparkSession, data_dir: str, target: str) -> None:
-    publish_prepared(spark, {dataset: table_path(data_dir, dataset) for dataset in DATASETS}, target)
-
-
 def run_warehouse_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the fact and both dimensions, publish them again, and profile what the target then holds."""
     target = target or f"{scratch_folder(spark)}/published"
-    _publish_data_folder(spark, data_dir, target)
-    _publish_data_folder(spark, data_dir, target)
+    prepared = {dataset: table_path(data_dir, dataset) for dataset in DATASETS}
+    publish_prepared(spark, prepared, target)
+    publish_prepared(spark, prepared, target)
     profiles = (dataset_profile(name, read_published(spark, f"{target}/{name}", TABLES[name])) for name in DATASETS)
     return reduce(DataFrame.union, profiles)
-
-
-def run_external_table_report(
-    spark: SparkSession, data_dir: str, target: str | None = None, database: str = "closebell_trial_report"
-) -> DataFrame:
-    """Expose the published star schema as external tables, and answer the monthly summary through them."""
-    target = target or f"{scratch_folder(spark)}/published"
-    _publish_data_folder(spark, data_dir, target)
-    register_external_tables(spark, database, target, {dataset: TABLES[dataset] for dataset in DATASETS})
-    return monthly_summary(*(spark.table(f"{database}.{dataset}") for dataset in DATASETS))

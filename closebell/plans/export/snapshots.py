@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebell.defaults import RUN_DATE, UTC
 from closebell.operators.keys import known_tickers
 from closebell.operators.listings import dimension_rows
-from closebell.plans.warehouse.dimensions import calendar_rows, unloaded_dates
+from closebell.plans.warehouse.dimensions import calendar_rows, loaded_dates, unloaded_dates
 from closebell.plans.warehouse.star import facts_of_dates
 from closebell.schemas import DATE, TABLES, TEXT, struct
 from closebell.session import concurrently
@@ -22,10 +22,27 @@ def dated_snapshots(lake: Lake, dataset: str) -> Table:
     return lake.table(f"{dataset}_snapshots", schema, Partitioning("load_date", F.col("load_date"), one_per_write=True))
 
 
-def export_snapshot(lake: Lake, dataset: str, rows: DataFrame, run_date: date) -> Written:
+def export_snapshot(lake: Lake, dataset: str, rows: DataFrame, run_date: date, label: str = "") -> Written:
     """Make the rows the run date's snapshot. Other run dates stay, and without rows so does this one."""
     labelled = rows.withColumns({"date": F.col("date").cast("string"), "load_date": F.lit(run_date)})
-    return dated_snapshots(lake, dataset).replace_partitions(labelled)
+    return dated_snapshots(lake, dataset).replace_partitions(labelled, label)
+
+
+def export_loads(lake: Lake) -> None:
+    """Export the snapshots of each run date that has marked dates as loaded since it was last exported.
+
+    A fact snapshot holds the facts that the lake gained on those dates, whichever job wrote them. The date snapshot
+    goes last, and its label says which write to the calendar both cover.
+    """
+    exported = dated_snapshots(lake, "dim_date").labels()
+    last_writes = {commit.label: str(commit.number) for commit in lake.dim_date.appends() if commit.label}
+    for label, write in last_writes.items():
+        if write not in exported:
+            dates, run_date = lake.dim_date.read_labelled(label).distinct(), date.fromisoformat(label)
+            days = loaded_dates(dates)
+            facts, given = lake.facts.read(days), lake.facts.read_seed(days)
+            export_snapshot(lake, "fact_daily_price", facts if given.isEmpty() else facts.exceptAll(given), run_date)
+            export_snapshot(lake, "dim_date", dates, run_date, write)
 
 
 def export_unloaded(lake: Lake, run_date: date, zone: str = UTC) -> None:

@@ -13,30 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.defaults import RUN_DATE, UTC
-from closebell.plans.export.publish import publish_each, publish_rows, register_external_tables
-from closebell.plans.export.snapshots import export_snapshot, merge_ticker_snapshot
-from closebell.plans.ingest.files import FileLoad, load_bar_files, load_ticker_files
+from closebell.plans.export.external import publish_tables, star_tables, trial_database
+from closebell.plans.export.snapshots import dated_snapshots, export_loads, merge_ticker_snapshot
+from closebell.plans.ingest.files import FileLoad, land_both_feeds, load_bar_files, load_ticker_files
 from closebell.plans.warehouse.relational import copy_loaded_dates, load_files_into_database, load_star_in_database
 from closebell.plans.warehouse.star import StarLoad, load_star
-from closebell.schemas import DIM_DATE, DIM_TICKER, FACT_DAILY_PRICE, TEXT, struct
+from closebell.schemas import TEXT
 from closebell.session import concurrently
 from closebell.sources.database import Database
-from closebell.sources.filesystem import find, touch
 from closebell.sources.lake import Lake
-from closebell.sources.store import Commit, Table
-from closebell.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-PUBLISHED_SCHEMAS = {
-    "fact_daily_price": struct(FACT_DAILY_PRICE, date=TEXT),
-    "dim_date": struct(DIM_DATE, date=TEXT),
-    "dim_ticker": DIM_TICKER,
-}
-
-# An empty file in this subfolder of a published dataset marks each commit that has reached it.
-_MARKS = "_published_commits"
-
 
 @dataclass(frozen=True)
 class NightlyRun:
@@ -48,7 +36,8 @@ class NightlyRun:
 def nightly_run(lake: Lake, run_date: date, target: str, database: str, zone: str = UTC) -> NightlyRun:
     """Load all landed files and publish the result under ``target`` as the external tables of ``database``.
 
-    Bars are dated in ``zone``, which must stay the same over a lake's life.
+    The tables hold the whole history with its corrections, every ticker ever seen, and each run date's snapshots, all
+    with dates as text. Bars are dated in ``zone``, which must stay the same over a lake's life.
     """
     spark = lake.spark
     log.info("Run of %s: loading landed files into staging", run_date)
@@ -71,56 +60,24 @@ def nightly_run_in_database(
 
     log.info("Run of %s: copying the new dates and the tickers out of the database", run_date)
     copy_loaded_dates(warehouse, lake, run_date)
-    merge_ticker_snapshot(lake, warehouse.read("stg_tickers", split_on="last_updated_utc"))
+    merge_ticker_snapshot(lake, warehouse.read("stg_tickers"))
 
     _publish(lake, run_date, target, database)
 
 
 def _publish(lake: Lake, run_date: date, target: str, database: str) -> None:
-    log.info("Run of %s: exporting and publishing snapshots", run_date)
-    publishers = {
-        "fact_daily_price": partial(_publish_loads, lake, lake.facts, "fact_daily_price", target),
-        "dim_date": partial(_publish_loads, lake, lake.dim_date, "dim_date", target),
-        "dim_ticker": partial(_publish_tickers, lake, f"{target}/dim_ticker"),
-    }
-    publish_each(lake.spark, publishers)
-    register_external_tables(lake.spark, database, target, PUBLISHED_SCHEMAS)
+    log.info("Run of %s: exporting snapshots and publishing", run_date)
+    export_loads(lake)
+    snapshots = {f"{name}_snapshots": dated_snapshots(lake, name) for name in ("fact_daily_price", "dim_date")}
+    tables = star_tables(lake) | {"dim_ticker": lake.ticker_snapshot} | snapshots
+    publish_tables(lake.spark, tables, target, database, date_type=TEXT)
     log.info("Run of %s: done", run_date)
 
 
-def _unpublished(table: Table, folder: str) -> list[Commit]:
-    marked = {name for (name,) in find(table.spark, f"{folder}/{_MARKS}", "*")}
-    return [commit for commit in table.commits() if commit.name not in marked]
-
-
-def _mark_published(spark: SparkSession, commits: list[Commit], folder: str) -> None:
-    for commit in commits:
-        touch(spark, f"{folder}/{_MARKS}/{commit.name}")
-
-
-def _publish_loads(lake: Lake, table: Table, dataset: str, target: str) -> None:
-    """Export and publish the snapshot of each run date that has loaded rows since it was last published."""
-    folder = f"{target}/{dataset}"
-    loads = [commit for commit in _unpublished(table, folder) if commit.label]
-    for run_date in sorted({commit.label for commit in loads}):
-        snapshot = export_snapshot(lake, dataset, table.read_labelled(run_date), date.fromisoformat(run_date))
-        publish_rows(snapshot.read().withColumnRenamed("load_date", "source"), folder)
-    _mark_published(lake.spark, loads, folder)
-
-
-def _publish_tickers(lake: Lake, folder: str) -> None:
-    if merges := _unpublished(lake.ticker_snapshot, folder):
-        publish_rows(lake.ticker_snapshot.read().withColumn("source", F.lit("cumulative")), folder)
-        _mark_published(lake.spark, merges, folder)
-
-
 def run_end_to_end_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, zone: str = UTC) -> DataFrame:
-    """Take the landed files through staging and the star schema to published tables, and give the published facts."""
-    lake, database = Lake.sandbox(spark, data_dir), "closebell_trial_run"
-    concurrently(
-        spark,
-        partial(lake.ticker_landing.land, read_table(spark, data_dir, "ticker_files")),
-        partial(lake.bar_landing.land, read_table(spark, data_dir, "bar_files")),
-    )
+    """Take the landed files through staging and the star schema to published tables, and give this run's facts."""
+    lake, database = Lake.sandbox(spark, data_dir), trial_database()
+    land_both_feeds(lake, data_dir)
     nightly_run(lake, run_date, f"{lake.root}/published", database, zone)
-    return spark.table(f"{database}.fact_daily_price")
+    snapshots = spark.table(f"{database}.fact_daily_price_snapshots")
+    return snapshots.where(F.col("load_date") == str(run_date)).drop("load_date")

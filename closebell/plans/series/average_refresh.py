@@ -1,22 +1,30 @@
 """Keep stored rolling averages current without recomputing the whole history."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.defaults import UTC
-from closebell.functions.measures import LONG_SPAN, average_closes, bar_number, through_current, ticker_days
+from closebell.functions.dates import date_of
+from closebell.functions.measures import LONG_SPAN, average_closes, last_bars
 from closebell.operators.bars import DAY_KEY, daily_closes, staged_closes
+from closebell.operators.keys import distinct_dates
 from closebell.schemas import DATE, DOUBLE, TEXT, struct
-from closebell.sources.lake import Lake
+from closebell.sources.lake import Lake, by_month
 from closebell.sources.merge import upsert
-from closebell.sources.store import Partitioning, Table
+from closebell.sources.scratch import materialize_measured
+from closebell.sources.store import Table
 
 AVERAGES = struct(ticker=TEXT, date=DATE, close=DOUBLE, avg_7=DOUBLE, avg_30=DOUBLE)
 
+# Most tickers have a long span's bars within this time.
+_USUAL_REACH = timedelta(days=60)
+
 
 def averages_table(lake: Lake) -> Table:
     """The stored averages, by month: one late bar changes up to 30 neighbouring dates."""
-    return lake.table("rolling_averages", AVERAGES, Partitioning("month", F.trunc("date", "month")))
+    return lake.table("rolling_averages", AVERAGES, by_month())
 
 
 def store_averages(lake: Lake) -> None:
@@ -25,34 +33,45 @@ def store_averages(lake: Lake) -> None:
     averages_table(lake).replace(closes.withColumns(average_closes()))
 
 
-def refreshed_averages(stored: DataFrame, prices: DataFrame, zone: str = UTC) -> DataFrame:
-    """The averages of every bar that is new, or has a new bar among the 29 before it.
+def refreshed_averages(stored: DataFrame, new_bars: DataFrame) -> DataFrame:
+    """The averages of every bar that is new, or has a new bar among the 29 before it, for tickers with stored bars."""
+    bars = stored.select(*DAY_KEY, "close", F.lit(False).alias("is_new"))
+    bars = bars.union(new_bars.select(*DAY_KEY, "close", F.lit(True)))
+    has_stored_bars = ~F.bool_and("is_new").over(Window.partitionBy("ticker"))
+    is_affected = F.bool_or("is_new").over(last_bars(LONG_SPAN)) & has_stored_bars
+    return bars.withColumns(average_closes() | {"affected": is_affected}).where("affected").drop("affected")
+
+
+def refresh_averages(lake: Lake, zone: str = UTC) -> DataFrame:
+    """Merge the averages that newly staged and late bars affect into the stored ones, and return them.
 
-    A staged bar is new if its ticker has stored bars, but none on its date. Nothing is averaged for a ticker
-    without new bars, nor more than 29 bars before its first.
+    A staged bar is new if no bar is stored for its ticker and date. The merge is labelled with staging's version, so
+    the next one looks only at the days that have had rows since.
     """
-    staged = staged_closes(prices.where(F.col("close") > 0), zone)
-    ticker = Window.partitionBy("ticker")
-    in_order = ticker.orderBy("date", "is_new")
-    bar, new_bar = F.col("bar"), F.when(F.col("is_new"), F.col("bar"))
-    return (
-        stored.select(*DAY_KEY, "close", F.lit(False).alias("is_new"))
-        .union(staged.select(*DAY_KEY, "close", F.lit(True)))
-        .withColumn("repeats_date", F.lag("date").over(in_order).eqNullSafe(F.col("date")))
-        .where(~F.col("repeats_date"))
-        .withColumn("bar", bar_number())
-        .withColumns({"first_new": F.min(new_bar).over(ticker), "only_new": F.bool_and("is_new").over(ticker)})
-        .where(~F.col("only_new") & (F.col("first_new") - bar < LONG_SPAN))
-        .withColumns(average_closes() | {"last_new": F.max(new_bar).over(through_current(ticker_days()))})
-        .where(bar - F.col("last_new") < LONG_SPAN)
-        .select(*DAY_KEY, "close", "is_new", "avg_7", "avg_30")
-    )
+    averages, staging = averages_table(lake), lake.stg_prices
+    version, writes = staging.version(), averages.commits()
+    unseen = staging.read_after(int(writes[-1].label)) if writes and writes[-1].label else staging.read()
+    days = distinct_dates(unseen, date_of("timestamp", zone))
+    staged = staged_closes(lake.staged_on(days, zone).where(F.col("close") > 0), zone)
+    new_bars = staged.join(averages.read({day.replace(day=1) for day in days}), list(DAY_KEY), "left_anti")
+    new_bars, found = materialize_measured(new_bars.select(*DAY_KEY, "close"), first=F.min("date"))
+    stored = _bars_around(averages, new_bars, found["first"]) if found["first"] else averages.read([])
+    return upsert(averages, refreshed_averages(stored, new_bars), DAY_KEY, str(version))
 
 
-def refresh_averages(lake: Lake, zone: str = UTC) -> DataFrame:
-    """Merge the averages that newly staged and late bars affect into the stored ones, and return them."""
-    averages = averages_table(lake)
-    return upsert(averages, refreshed_averages(averages.read(), lake.stg_prices.read(), zone), DAY_KEY)
+def _bars_around(averages: Table, new_bars: DataFrame, first_day: date) -> DataFrame:
+    """The stored bars of the new bars' tickers, from at least a long span before each one's first new bar.
+
+    Older months are read only if some ticker has too few bars in the recent ones, and only for those tickers.
+    """
+    since = (first_day - _USUAL_REACH).replace(day=1)
+    months = {folder.partition for folder in averages.folders() if folder.partition >= since}
+    tickers = new_bars.groupBy("ticker").agg(F.min("date").alias("first_new"))
+    recent = averages.read(months).join(tickers, "ticker")
+    earlier = recent.where(F.col("date") < F.col("first_new")).groupBy("ticker").count()
+    short = tickers.join(earlier.where(F.col("count") >= LONG_SPAN - 1), "ticker", "left_anti")
+    short, found = materialize_measured(short, tickers=F.count("*"))
+    return recent.union(averages.read_except(months).join(short, "ticker")) if found["tickers"] else recent
 
 
 def run_incremental_average_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,8 @@ def day_grain_facts(prices: DataFrame, listings: DataFrame, zone: str = UTC) ->
 
 
 def rebuild_facts(lake: Lake, zone: str = UTC) -> Written:
-    """Replace the whole fact with the day-grain facts of all of staging."""
-    return lake.facts.replace(day_grain_facts(lake.stg_prices.read(), lake.stg_tickers.read(), zone))
+    """Replace the whole fact with the day-grain facts of all that was ever staged."""
+    return lake.facts.replace(day_grain_facts(lake.ever_staged(), lake.stg_tickers.read(), zone))
 
 
 def fact_corrections(prices: DataFrame, dim_ticker: DataFrame, facts: DataFrame, zone: str = UTC) -> DataFrame:

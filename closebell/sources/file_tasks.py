@@ -1,4 +1,4 @@
-"""What Spark's file sources cannot do, done in its tasks: write named files, move them, list empty ones.
+"""What Spark's file sources cannot do, done in its tasks: write named files and move them.
 
 Each function is the body of a ``mapInArrow``, takes folders as URIs, and can be retried at any point.
 """
@@ -40,12 +40,12 @@ def write_files(folder_uri: str, batches: Batches) -> Batches:
 
 
 def move_files(folder_uri: str, target_uris: dict[str, str], batches: Batches) -> Batches:
-    """Move each (name, target) row's file, if it is still there. A name already taken gets a number."""
+    """Move each (name, target, new_name) row's file, if it is still there. A name already taken gets a number."""
     filesystem, folder = _open_folder(folder_uri)
     targets = {target: _open_folder(uri)[1] for target, uri in target_uris.items()}
     for batch in batches:
-        for name, target in zip(batch["name"].to_pylist(), batch["target"].to_pylist(), strict=True):
-            source, wanted = f"{folder}/{name}", f"{targets[target]}/{name}"
+        for move in batch.to_pylist():
+            source, wanted = f"{folder}/{move['name']}", f"{targets[move['target']]}/{move['new_name']}"
             choices = itertools.chain([wanted], (f"{wanted}.{copy}" for copy in itertools.count(2)))
             try:
                 filesystem.move(source, next(path for path in choices if not _exists(filesystem, path)))
@@ -54,12 +54,3 @@ def move_files(folder_uri: str, target_uris: dict[str, str], batches: Batches) -
                 if _exists(filesystem, source):
                     raise
         yield batch.select(["name"])
-
-
-def list_empty_files(folder_uri: str, _: Batches) -> Batches:
-    """The name and modification time of each file of no bytes directly in the folder."""
-    filesystem, folder = _open_folder(folder_uri)
-    empty = [file for file in filesystem.get_file_info(fs.FileSelector(folder)) if file.size == 0]
-    names = pa.array([file.base_name for file in empty], pa.string())
-    times = pa.array([file.mtime_ns // 1000 for file in empty], pa.timestamp("us", "UTC"))
-    yield pa.record_batch({"name": names, "modified_at": times})

@@ -1,15 +1,21 @@
 """Folder metadata through Hadoop's file system API, so that any location Spark can read will do."""
 
 import re
+from collections.abc import Collection
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
 
 
+def _as_list(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(array).toList()
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds ``path``, and the path as that system's API takes it."""
     location = _hadoop_class(spark, "fs.Path")(path)
@@ -21,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, so that it means the same to every reader."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def ensure_folder(spark: SparkSession, path: str) -> str:
     """Create the folder unless it exists, and return its full URI."""
     filesystem, location = hadoop_path(spark, path)
@@ -40,8 +52,38 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     filesystem, location = hadoop_path(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    matches = filesystem.globStatus(location) or []
-    return sorted(match.getPath().toString().split("/")[-depth:] for match in matches)
+    paths = _hadoop_class(spark, "fs.FileUtil").stat2Paths(filesystem.globStatus(location))
+    if not paths:
+        return []
+    # Fetching all paths as one text takes one call to the JVM, not several for each.
+    return sorted(path.split("/")[-depth:] for path in _as_list(spark, paths).mkString("\0").split("\0"))
+
+
+def listed_paths(files: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark listed for a frame, empty ones included. Nothing is listed again."""
+    spark = files.sparkSession
+    uris, as_text = _as_list(spark, files._jdf.inputFiles()), spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return listed.select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
+
+
+def one_of(values: Collection[object]) -> str:
+    """A pattern for any of some plain values. A single one is looked up without listing its folder."""
+    listed = ",".join(map(str, values))
+    return listed if len(values) == 1 else f"{{{listed}}}"
+
+
+def write_file(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Write a small new file, which appears under its name only when it is complete."""
+    folder, _, name = path.rpartition("/")
+    filesystem, unfinished = hadoop_path(spark, f"{folder}/.{name}.tmp")
+    file = filesystem.create(unfinished)
+    try:
+        file.write(contents)
+    finally:
+        file.close()
+    if not filesystem.rename(unfinished, hadoop_path(spark, path)[1]):
+        raise OSError(f"Could not write {path}")
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -1,7 +1,7 @@
 """The folders and tables that the loads read and write."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell import schemas
-from closebell.defaults import UTC
-from closebell.functions.dates import date_of, is_among, within_utc_days
+from closebell.defaults import TICKER_BUCKETS
+from closebell.functions.dates import date_of, is_among, overlapping_days, within_utc_days
 from closebell.operators.keys import distinct_dates
 from closebell.sources.filesystem import exists
 from closebell.sources.landing import RECEIPTS, LandingFolder
@@ -27,9 +27,13 @@ def by_utc_date() -> Partitioning:
     return Partitioning("utc_date", date_of("timestamp"), span=partial(within_utc_days, "timestamp"))
 
 
-def _overlapping_days(day: date, zone: str) -> set[date]:
-    """The UTC dates that can overlap a date in ``zone``, or the other way around."""
-    return {day} if zone == UTC else {day + timedelta(days=shift) for shift in (-1, 0, 1)}
+def by_month() -> Partitioning:
+    return Partitioning("month", F.trunc("date", "month"))
+
+
+def by_ticker(buckets: int = TICKER_BUCKETS) -> Partitioning:
+    """Buckets of tickers, for tables of which a change touches few tickers. A table keeps its number for life."""
+    return Partitioning("bucket", F.pmod(F.hash("ticker"), F.lit(buckets)), kind=schemas.INT)
 
 
 class Lake:
@@ -64,6 +68,7 @@ class Lake:
         self.facts = self._seeded_table("fact_daily_price", by_date())
         self.ticker_snapshot = self._seeded_table("ticker_snapshot")
         self.rejected_bars = self.table("rejected_bars", schemas.REJECTED_BARS)
+        self.archived_prices = self.table("archived_prices", schemas.STG_PRICES, by_utc_date())
 
     @classmethod
     def sandbox(cls, spark: SparkSession, data_dir: str) -> "Lake":
@@ -81,15 +86,19 @@ class Lake:
             prices = prices.where(within_utc_days("loaded_at", arrived_since, date.max))
         return distinct_dates(prices, date_of("timestamp", zone))
 
+    def ever_staged(self, utc_days: Collection[date] | None = None) -> DataFrame:
+        """The staged rows together with those that moved on to the archive, which may still outrank later ones."""
+        return self.stg_prices.read(utc_days).union(self.archived_prices.read(utc_days))
+
     def staged_on(self, days: Collection[date], zone: str) -> DataFrame:
-        """The staged rows of the days, as ``zone`` counts them. Other days' partitions are not read."""
-        nearby = self.stg_prices.read({near for day in days for near in _overlapping_days(day, zone)})
+        """The rows ever staged for the days, as ``zone`` counts them. Other days' partitions are not read."""
+        nearby = self.ever_staged({near for day in days for near in overlapping_days(day, zone)})
         return nearby.withColumn("date", date_of("timestamp", zone)).where(is_among("date", days)).drop("date")
 
     def staged_beyond(self, days: Collection[date], zone: str) -> DataFrame:
         """The staging partitions that can hold bars of any other day, as ``zone`` counts them."""
         days = set(days)
-        return self.stg_prices.read_except({day for day in days if _overlapping_days(day, zone) <= days})
+        return self.stg_prices.read_except({day for day in days if overlapping_days(day, zone) <= days})
 
     def _seeded_table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         seed = table_path(self.seed, name) if self.seed else None
@@ -99,6 +108,7 @@ class Lake:
         return LandingFolder(
             self.spark,
             path or f"{self.root}/landing/{feed}",
+            inbox=f"{self.root}/inbox/{feed}",
             archive=f"{self.root}/archive/{feed}",
             quarantine=f"{self.root}/quarantine/{feed}",
             receipts=self.table(f"{feed}_receipts", RECEIPTS),

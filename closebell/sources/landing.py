@@ -1,5 +1,6 @@
 """A landing folder of JSON documents, with its archive and its quarantine."""
 
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -7,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from closebell.functions.documents import JSON_SUFFIX, has_json_name
+from closebell.functions.documents import JSON_SUFFIX
 from closebell.operators.keys import absent_from
 from closebell.schemas import INSTANT, TEXT, struct
 from closebell.sources import file_tasks
-from closebell.sources.filesystem import ensure_folder, files_and_bytes
+from closebell.sources.filesystem import ensure_folder, files_and_bytes, listed_paths
+from closebell.sources.scratch import materialize_measured
 from closebell.sources.store import Table
 
 RECEIPTS = struct(file_name=TEXT, landed_at=INSTANT)
@@ -20,6 +22,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 _BYTES_PER_TASK = 32 * 2**20
 _FILES_PER_TASK = 1_000
 
+# A name in the inbox: a token of its claim, its arrival in epoch microseconds, and its name in the landing folder.
+_CLAIMED_NAME = r"(?s)\A\w+@(-?\d+)@(.*\.json)"
+
 # Stored names have percent escapes for these. Hadoop cannot address a colon, Spark hides names that start with
 # an underscore or a dot, and one name with a pattern character makes its file stream repeat the rest of a batch.
 _UNSAFE, _UNSAFE_FIRST = "%:*?[]{}\\", "_."
@@ -43,12 +48,12 @@ def _delivered_name(stored_name: Column) -> Column:
     return stored_name
 
 
-def _file_columns(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -1).alias("stored_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+def _name_in(path: Column | str) -> Column:
+    return F.substring_index(path, "/", -1).alias("stored_name")
+
+
+def _body() -> Column:
+    return F.col("content").cast("string").alias("body")
 
 
 def _run_tasks(tasks: DataFrame) -> None:
@@ -66,6 +71,7 @@ class LandingFolder:
 
     spark: SparkSession
     path: str
+    inbox: str
     archive: str
     quarantine: str
     receipts: Table
@@ -75,66 +81,85 @@ class LandingFolder:
         if "landed_at" in documents.columns:
             self.receipts.append(documents.select(*RECEIPTS.names))
         files = documents.select(_stored_name(F.col("file_name")).alias("name"), "body")
-        _run_tasks(files.mapInArrow(partial(file_tasks.write_files, self._uri()), "name string"))
+        write = partial(file_tasks.write_files, ensure_folder(self.spark, self.path))
+        _run_tasks(files.mapInArrow(write, "name string"))
 
     def documents(self) -> DataFrame:
         """The files that are in the folder now."""
-        return self._documents(self._files())
+        files = self._files()
+        return self._documents(files, self._arrivals(files))
 
     def documents_not_in(self, ledger: DataFrame) -> DataFrame:
         """The files whose name is no ``filename`` of the ledger. Files older than all of these are not opened."""
         files, ledger = self._files(), ledger.select(F.col("filename").alias("file_name"))
-        names = files.select(_delivered_name(F.col("stored_name")).alias("file_name"), "modified_at")
-        oldest = absent_from(names, ledger, "file_name").agg(F.unix_micros(F.min("modified_at"))).first()[0]
-        recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
-        return absent_from(self._documents(recent), ledger, "file_name")
+        arrivals = absent_from(self._arrivals(files), ledger, "file_name")
+        arrivals, found = materialize_measured(arrivals, oldest=F.unix_micros(F.min("modificationTime")))
+        recent = F.col("modificationTime") >= F.timestamp_micros(F.lit(found["oldest"]).cast("long"))
+        return self._documents(files.where(recent), arrivals)
+
+    def put_away(self, files: DataFrame) -> None:
+        """Move each ``stored_name`` to the archive if it is ``well_formed``, else to the quarantine."""
+        self._move(self.path, files, F.col("well_formed"), self.archive, F.col("stored_name"))
+
+    def claim(self) -> None:
+        """Move the landed files to the inbox for ``stream``, and those of no bytes to the quarantine.
+
+        A stream never looks at a path twice. Each delivery therefore gets a name of its own, which also carries its
+        arrival time.
+        """
+        arrivals, has_bytes = self._arrivals(self._files()), F.isnotnull("modificationTime")
+        claimed = F.concat_ws("@", F.lit(uuid.uuid4().hex[:12]), F.unix_micros("landed_at"), "stored_name")
+        new_name = F.when(has_bytes, claimed).otherwise(F.col("stored_name"))
+        self._move(self.path, arrivals, has_bytes, self.inbox, new_name)
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
-        """The files as they land. Pass each batch through ``documents_of``."""
-        reader = reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", f"*{JSON_SUFFIX}")
-        ensure_folder(self.spark, self.path)
-        return _file_columns(reader.load(self.path))
+        """The documents of the inbox, as they are claimed."""
+        ensure_folder(self.spark, self.inbox)
+        files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(self.inbox).select(_name_in("path"), _body())
+        micros, name = (F.regexp_extract("stored_name", _CLAIMED_NAME, part) for part in (1, 2))
+        landed_at = F.timestamp_micros(micros.cast("long")).alias("landed_at")
+        return files.select(_delivered_name(name).alias("file_name"), "stored_name", landed_at, "body")
 
     def documents_of(self, batch: DataFrame) -> DataFrame:
-        """The documents of one batch of ``stream``."""
-        return self._documents(self._packed(batch))
+        """One batch of ``stream``, in tasks of a fitting size."""
+        return self._packed(batch, self.inbox)
 
-    def put_away(self, files: DataFrame) -> None:
-        """Move each ``stored_name`` to the archive if it is ``well_formed``, else to the quarantine."""
-        targets = {folder: ensure_folder(self.spark, folder) for folder in (self.archive, self.quarantine)}
-        target = F.when(F.col("well_formed"), self.archive).otherwise(self.quarantine)
-        moves = files.select(F.col("stored_name").alias("name"), target.alias("target"))
-        _run_tasks(moves.mapInArrow(partial(file_tasks.move_files, self._uri(), targets), "name string"))
-
-    def _documents(self, files: DataFrame) -> DataFrame:
-        """The files and the folder's empty ones, each with its delivered name and its arrival time."""
-        receipts = self.receipts.read().groupBy("file_name").agg(F.max("landed_at").alias("received_at"))
-        landed_at = F.coalesce("received_at", "modified_at").alias("landed_at")
-        return (
-            files.unionByName(self._empty_files())
-            .withColumn("file_name", _delivered_name(F.col("stored_name")))
-            .join(receipts, "file_name", "left")
-            .select("file_name", "stored_name", landed_at, "body")
-        )
-
-    def _empty_files(self) -> DataFrame:
-        """The files of no bytes, which Spark's readers pass over although they are failed deliveries."""
-        lister = partial(file_tasks.list_empty_files, self._uri())
-        files = self.spark.range(0, 1, 1, 1).mapInArrow(lister, "name string, modified_at timestamp")
-        return files.where(has_json_name(F.col("name"))).select(
-            F.col("name").alias("stored_name"), "modified_at", F.lit("").alias("body")
-        )
+    def put_away_claimed(self, files: DataFrame) -> None:
+        """Like ``put_away`` for files of the inbox, which get their delivered names back."""
+        name = F.regexp_extract("stored_name", _CLAIMED_NAME, 2)
+        self._move(self.inbox, files, F.col("well_formed"), self.archive, name)
+
+    def _move(self, folder: str, files: DataFrame, is_sound: Column, target: str, new_name: Column) -> None:
+        targets = {path: ensure_folder(self.spark, path) for path in (target, self.quarantine)}
+        moves = files.select("stored_name", F.when(is_sound, target).otherwise(self.quarantine), new_name)
+        move = partial(file_tasks.move_files, ensure_folder(self.spark, folder), targets)
+        _run_tasks(moves.toDF("name", "target", "new_name").mapInArrow(move, "name string"))
 
     def _files(self) -> DataFrame:
         ensure_folder(self.spark, self.path)
         reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"*{JSON_SUFFIX}")
-        return self._packed(_file_columns(reader.load(self.path)))
-
-    def _packed(self, files: DataFrame) -> DataFrame:
+        return self._packed(reader.load(self.path), self.path)
+
+    def _arrivals(self, files: DataFrame) -> DataFrame:
+        """Each listed file's names and arrival time, without opening it.
+
+        Spark's readers pass over files of no bytes, although they are failed deliveries. Those have no modification
+        time here.
+        """
+        names = listed_paths(files).select(_name_in("path"))
+        found = names.join(files.select(_name_in("path"), "modificationTime"), "stored_name", "left")
+        receipts = self.receipts.read().groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+        found = found.withColumn("file_name", _delivered_name(F.col("stored_name"))).join(receipts, "file_name", "left")
+        return found.withColumn("landed_at", F.coalesce("landed_at", "modificationTime"))
+
+    def _documents(self, files: DataFrame, arrivals: DataFrame) -> DataFrame:
+        # Spark already holds the folder's listing in one place, and that bounds the broadcast. No body is shuffled.
+        filled = files.select(_name_in("path"), _body()).join(F.broadcast(arrivals), "stored_name")
+        empty = arrivals.where(F.isnull("modificationTime")).withColumn("body", F.lit(""))
+        return filled.unionByName(empty).select("file_name", "stored_name", "landed_at", "body")
+
+    def _packed(self, files: DataFrame, folder: str) -> DataFrame:
         """Spark gives a task at most 32 files however small they are. Size the tasks by the folder's bytes."""
-        count, size = files_and_bytes(self.spark, self.path)
+        count, size = files_and_bytes(self.spark, folder)
         tasks = max(size // _BYTES_PER_TASK, count // _FILES_PER_TASK, self.spark.sparkContext.defaultParallelism)
         return files.coalesce(tasks)
-
-    def _uri(self) -> str:
-        return ensure_folder(self.spark, self.path)

@@ -5,27 +5,32 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.operators.keys import as_lookup, distinct_dates
+from closebell.operators.keys import as_lookup
 from closebell.sources.scratch import materialize_measured
 from closebell.sources.store import Table, Written
 
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(table: Table, changes: DataFrame, keys: Sequence[str], label: str = "") -> DataFrame:
     """Let each change replace all stored rows of its key, and return the changes as they were applied."""
     changes, found = materialize_measured(changes, partitions=F.collect_set(table.partitioning.value))
     if found["partitions"]:
         kept = table.read(found["partitions"]).join(changes, list(keys), "left_anti")
-        table.replace_partitions(kept.unionByName(changes.select(*table.schema.names)))
+        table.replace_partitions(kept.unionByName(changes.select(*table.schema.names)), label)
     return changes
 
 
-def fold_into(table: Table, arrivals: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> Written:
+def stored_beside(table: Table, arrivals: DataFrame) -> DataFrame:
+    """The stored rows of the partitions in which the arrivals fall. The calendar or the buckets bound their number."""
+    return table.read([row[0] for row in arrivals.select(table.partitioning.value).dropna().distinct().collect()])
+
+
+def fold_into(table: Table, arrivals: DataFrame, settle: Callable[[DataFrame], DataFrame], label: str = "") -> Written:
     """Rewrite the arrivals' partitions as ``settle`` of their stored rows and the arrivals together.
 
     If ``settle`` keeps the greatest row of each key, arrivals may come in any order and any number of times.
     """
-    stored = table.read(distinct_dates(arrivals, table.partitioning.value))
-    return table.replace_partitions(settle(stored.unionByName(arrivals.select(*table.schema.names))))
+    together = stored_beside(table, arrivals).unionByName(arrivals.select(*table.schema.names))
+    return table.replace_partitions(settle(together), label)
 
 
 def append_missing(table: Table, rows: DataFrame) -> Written:

@@ -13,6 +13,8 @@ from closebell.sources.filesystem import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_this_run: set[str] = set()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -29,9 +31,22 @@ def scratch_folder(spark: SparkSession) -> str:
     filesystem, location = hadoop_path(spark, folder)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    _made_in_this_run.add(folder)
     return folder
 
 
+def discard(spark: SparkSession, path: str) -> bool:
+    """Delete the path if it lies in a scratch folder that this run made, and say so. Anything else is left alone."""
+    names = path.split("/")
+    if ".." in names or _made_in_this_run.isdisjoint("/".join(names[:depth]) for depth in range(len(names) + 1)):
+        return False
+    filesystem, location = hadoop_path(spark, path)
+    filesystem.delete(location, True)
+    filesystem.cancelDeleteOnExit(location)
+    _made_in_this_run.discard(path)
+    return True
+
+
 @contextmanager
 def short_lived_folder(spark: SparkSession) -> Iterator[str]:
     """A scratch folder that goes when the context ends, for applications that run on and on."""
@@ -39,9 +54,7 @@ def short_lived_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        filesystem, just_made = hadoop_path(spark, folder)
-        filesystem.delete(just_made, True)
-        filesystem.cancelDeleteOnExit(just_made)
+        discard(spark, folder)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

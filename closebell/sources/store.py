@@ -6,7 +6,7 @@ every write goes to a new numbered folder, which counts only once Spark has put
     fact_daily_price/commit=00000001-append-2026-02-17/date=2026-02-13/part-....parquet
 
 Committed files never change. A stopped write therefore loses nothing, and a frame read before a write keeps
-its rows after it. A read hands Spark only the folders that it needs. A table takes one writer at a time.
+its rows after it. A read looks up only the folders that it needs. A table takes one writer at a time.
 """
 
 import re
@@ -16,13 +16,15 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from closebell.functions.dates import is_among
 from closebell.schemas import DATE, TEXT, struct
-from closebell.sources.filesystem import exists, find, hadoop_path
+from closebell.sources.filesystem import ensure_folder, exists, find, hadoop_path, one_of
 from closebell.sources.tables import no_rows
 
+Partition = date | int
+
 _APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
 
 
@@ -54,7 +56,7 @@ class Written:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The date-valued column that splits a table into folders, and how a row gives it.
+    """The column of dates or bucket numbers that splits a table into folders, and how a row gives it.
 
     ``span`` restates a first and last partition on a row's own columns, for skipping rows of an unpartitioned
     seed. ``one_per_write`` says that a write never spans partitions, so that its rows need no shuffle.
@@ -64,21 +66,29 @@ class Partitioning:
     value: Column
     span: Callable[[date, date], Column] | None = None
     one_per_write: bool = False
+    kind: DataType = DATE
+
+    def within(self, partitions: Collection[Partition]) -> Column:
+        listed = self._is_among(partitions)
+        return listed & self.span(min(partitions), max(partitions)) if partitions and self.span else listed
 
-    def within(self, days: Collection[date]) -> Column:
-        listed = is_among(self.column, days)
-        return listed & self.span(min(days), max(days)) if days and self.span else listed
+    def outside(self, partitions: Collection[Partition]) -> Column:
+        return F.isnull(self.column) | ~self._is_among(partitions)
 
-    def outside(self, days: Collection[date]) -> Column:
-        return F.isnull(self.column) | ~is_among(self.column, days)
+    def of_folder(self, name: str) -> Partition | None:
+        value = name.partition("=")[2]
+        return (date.fromisoformat if self.kind == DATE else int)(value) if value[0].isdigit() else None
+
+    def _is_among(self, partitions: Collection[Partition]) -> Column:
+        return is_among(self.column, partitions) if self.kind == DATE else F.col(self.column).isin(list(partitions))
 
 
 @dataclass(frozen=True)
-class _Folder:
+class Folder:
     """The files that one commit wrote to one partition, or to an unpartitioned table."""
 
     commit: Commit
-    day: date | None
+    partition: Partition | None
     path: str
 
 
@@ -95,27 +105,30 @@ class Table:
     partitioning: Partitioning | None = None
     seed: str | None = None
 
-    def read(self, partitions: Collection[date] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows as of now, or only those of some partitions."""
-        if partitions is None:
-            return self._current_rows(lambda _: True, F.lit(True))
-        return self._current_rows(lambda day: day in partitions, self.partitioning.within(partitions))
+        is_wanted = F.lit(True) if partitions is None else self.partitioning.within(partitions)
+        return self._with_seed(self.folders(partitions), is_wanted)
 
-    def read_except(self, partitions: Collection[date]) -> DataFrame:
+    def read_except(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows as of now, without those of some partitions."""
-        return self._current_rows(lambda day: day not in partitions, self.partitioning.outside(partitions))
+        folders = [folder for folder in self.folders() if folder.partition not in partitions]
+        return self._with_seed(folders, self.partitioning.outside(partitions))
 
     def read_after(self, version: int) -> DataFrame:
         """The current rows that the writes after a ``version`` stored, for a reader that has seen the rest."""
-        return self._scan(folder.path for folder in _live(self._folders()) if folder.commit.number > version)
+        return self._scan(folder.path for folder in self.folders(after=version))
+
+    def read_commits(self, commits: Iterable[Commit]) -> DataFrame:
+        """The rows that these writes stored, even if they were replaced since."""
+        return self._scan(map(self.path_of, commits))
 
-    def read_written(self, partitions: Collection[date]) -> DataFrame:
-        """The current rows of some partitions that were written here, as opposed to those of the seed."""
-        return self._scan(folder.path for folder in _live(self._folders()) if folder.day in partitions)
+    def read_labelled(self, *labels: str) -> DataFrame:
+        return self.read_commits(commit for commit in self.commits() if commit.label in labels)
 
-    def read_labelled(self, label: str) -> DataFrame:
-        """The rows that the writes with this label stored, even if they were replaced since."""
-        return self._scan(self._path_of(commit) for commit in self.commits() if commit.label == label)
+    def read_seed(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows that some partitions started from; none once the whole table has been replaced."""
+        return self._seed_rows(self.partitioning.within([] if self.replaced_at() else partitions))
 
     def append(self, rows: DataFrame, label: str = "") -> Written:
         """Add the rows. Without rows, nothing is committed."""
@@ -125,67 +138,94 @@ class Table:
         """Make the rows the whole table. They may be derived from the table itself."""
         return self._commit(rows, _REPLACE, label)
 
-    def replace_partitions(self, rows: DataFrame, label: str = "") -> Written:
-        """Replace the partitions in which the rows fall, and leave all others untouched."""
+    def replace_partitions(self, rows: DataFrame, label: str = "", also: Collection[Partition] = ()) -> Written:
+        """Replace the partitions in which the rows fall, and ``also`` those named, even by nothing. Others stay."""
         if self.partitioning is None:
             raise ValueError(f"{self.path} has no partitions")
-        return self._commit(rows, _PATCH, label)
+        return self._commit(rows, _PATCH, label, also)
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         return [Commit.from_folder(folder) for folder, _ in find(self.spark, self.path, "commit=*/_SUCCESS")]
 
+    def appends(self, after: int = 0) -> list[Commit]:
+        """The finished writes that brought new rows, as opposed to rewriting old ones."""
+        return [commit for commit in self.commits() if commit.kind == _APPEND and commit.number > after]
+
     def version(self) -> int:
         """The number of the last finished write; 0 before any."""
         return max((commit.number for commit in self.commits()), default=0)
 
+    def replaced_at(self) -> int:
+        """The number of the last write that replaced the whole table; 0 before any."""
+        return _replaced_at(self.commits())
+
     def labels(self) -> set[str]:
         return {commit.label for commit in self.commits() if commit.label}
 
-    def appends_pattern(self) -> str:
-        """A path pattern for streaming appended rows. It also matches stopped writes, so rows may come twice."""
-        return f"{self.path}/commit=*-{_APPEND}*"
+    def folders(self, partitions: Collection[Partition] | None = None, after: int = 0) -> list[Folder]:
+        """The folders of the current rows, or only those of some partitions or of the writes after a version."""
+        commits = self.commits()
+        first = max(_replaced_at(commits), after + 1)
+        folders = self._folders_of([commit for commit in commits if commit.number >= first], partitions)
+        patched = {folder.partition: folder.commit.number for folder in folders if folder.commit.kind == _PATCH}
+        return [folder for folder in folders if folder.commit.number >= patched.get(folder.partition, 0)]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that later writes made obsolete. Removing them is left to the operator."""
-        folders = self._folders()
-        return sorted(folder.path for folder in set(folders) - set(_live(folders)))
+        """Folders that later writes made obsolete, stopped writes among them. Removing them is left to the operator."""
+        commits, version = self.commits(), self.version()
+        stopped = {attempt for attempt in self._attempts() if attempt.number < version} - set(commits)
+        replaced = set(self._folders_of(commits)) - set(self.folders())
+        return sorted([*map(self.path_of, stopped), *(folder.path for folder in replaced)])
 
-    def _folders(self) -> list[_Folder]:
-        commits = self.commits()
-        partitions: dict[Commit, list[_Folder]] = {}
-        for parent, name in find(self.spark, self.path, "commit=*/*=*") if self.partitioning else []:
-            commit, value = Commit.from_folder(parent), name.partition("=")[2]
-            day = date.fromisoformat(value) if value[0].isdigit() else None
-            partitions.setdefault(commit, []).append(_Folder(commit, day, f"{self.path}/{parent}/{name}"))
-        whole = {commit: [_Folder(commit, None, self._path_of(commit))] for commit in commits}
-        return [folder for commit in commits for folder in partitions.get(commit, whole[commit])]
-
-    def _current_rows(self, is_wanted: Callable[[date | None], bool], is_wanted_row: Column) -> DataFrame:
-        folders = self._folders()
-        rows = self._scan(folder.path for folder in _live(folders) if is_wanted(folder.day))
-        replaced = any(folder.commit.kind == _REPLACE for folder in folders)
-        if replaced or not self.seed or not exists(self.spark, self.seed):
+    def path_of(self, commit: Commit) -> str:
+        return f"{self.path}/commit={commit.name}"
+
+    def _attempts(self) -> list[Commit]:
+        return [Commit.from_folder(folder) for (folder,) in find(self.spark, self.path, "commit=*")]
+
+    def _folders_of(self, commits: list[Commit], partitions: Collection[Partition] | None = None) -> list[Folder]:
+        if not self.partitioning:
+            return [Folder(commit, None, self.path_of(commit)) for commit in commits]
+        if not commits or (partitions is not None and not partitions):
+            return []
+        values = "*" if partitions is None else one_of(partitions)
+        pattern = f"commit={one_of([commit.name for commit in commits])}/{self.partitioning.column}={values}"
+        return [
+            Folder(Commit.from_folder(parent), self.partitioning.of_folder(name), f"{self.path}/{parent}/{name}")
+            for parent, name in find(self.spark, self.path, pattern)
+        ]
+
+    def _with_seed(self, folders: list[Folder], is_wanted: Column) -> DataFrame:
+        rows = self._scan(folder.path for folder in folders)
+        if not self.seed or self.replaced_at():
             return rows
-        seeded = self._with_partition(self.spark.read.schema(self.schema).parquet(self.seed)).where(is_wanted_row)
-        if patched := {folder.day for folder in folders if folder.commit.kind == _PATCH}:
-            seeded = seeded.where(self.partitioning.outside(patched))
-        return rows.union(seeded.select(*self.schema.names))
+        if patched := {folder.partition for folder in folders if folder.commit.kind == _PATCH}:
+            is_wanted &= self.partitioning.outside(patched)
+        return rows.union(self._seed_rows(is_wanted))
+
+    def _seed_rows(self, is_wanted: Column) -> DataFrame:
+        if not self.seed or not exists(self.spark, self.seed):
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(self.seed)
+        return self._with_partition(rows).where(is_wanted).select(*self.schema.names)
 
     def _scan(self, paths: Iterable[str], schema: StructType | None = None) -> DataFrame:
         paths, schema = list(paths), schema or self.schema
         if not paths:
             return no_rows(self.spark, schema)
-        partition = {self.partitioning.column: DATE} if self.partitioning else {}
+        partition = {self.partitioning.column: self.partitioning.kind} if self.partitioning else {}
         reader = self.spark.read.schema(struct(schema, commit=TEXT, **partition)).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> Written:
+    def _commit(self, rows: DataFrame, kind: str, label: str, also: Collection[Partition] = ()) -> Written:
         self._check(rows, label)
-        attempts = [Commit.from_folder(folder) for (folder,) in find(self.spark, self.path, "commit=*")]
-        path = self._path_of(Commit(attempts[-1].number + 1 if attempts else 1, kind, label))
+        attempts = self._attempts()
+        path = self.path_of(Commit(attempts[-1].number + 1 if attempts else 1, kind, label))
+        for partition in also:
+            ensure_folder(self.spark, f"{path}/{self.partitioning.column}={partition}")
         count = self._write(rows, path)
-        if count == 0 and kind != _REPLACE:
+        if count == 0 and kind != _REPLACE and not also:
             filesystem, just_made = hadoop_path(self.spark, path)
             filesystem.delete(just_made, True)
         return Written(count, lambda: self._scan([path] if count else [], rows.schema))
@@ -204,7 +244,7 @@ class Table:
         if columns and not self.partitioning.one_per_write:
             # Rebalancing merges small partitions into one task and splits large ones over many.
             rows = rows.hint("rebalance", *columns)
-        writer = rows.observe(counted, F.count("*").alias("rows")).write.partitionBy(*columns)
+        writer = rows.observe(counted, F.count("*").alias("rows")).write.partitionBy(*columns).mode("append")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return counted.get["rows"]
 
@@ -213,12 +253,6 @@ class Table:
             return rows
         return rows.withColumn(self.partitioning.column, self.partitioning.value)
 
-    def _path_of(self, commit: Commit) -> str:
-        return f"{self.path}/commit={commit.name}"
-
 
-def _live(folders: list[_Folder]) -> list[_Folder]:
-    """Of folders in the order of their commits, those whose table and partition no later commit replaced."""
-    replaced = max((folder.commit.number for folder in folders if folder.commit.kind == _REPLACE), default=0)
-    patched = {folder.day: folder.commit.number for folder in folders if folder.commit.kind == _PATCH}
-    return [folder for folder in folders if folder.commit.number >= max(replaced, patched.get(folder.day, 0))]
+def _replaced_at(commits: list[Commit]) -> int:
+    return max((commit.number for commit in commits if commit.kind == _REPLACE), default=0)

@@ -1,12 +1,15 @@
-"""Tables kept current from the stream of staged bars. Each job takes the path of the staged Parquet files."""
+"""Tables kept current from the stream of staged bars. Each job takes the staging table, or a Parquet path."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from closebell.defaults import UTC
-from closebell.functions.measures import LONG_SPAN, SPANS, pct_change, traded_volume
+from closebell.functions.measures import LONG_SPAN, SPANS, before_current, pct_change, traded_volume
 from closebell.operators.bars import (
     BAR_KEY,
     DAY_KEY,
@@ -19,16 +22,20 @@ from closebell.operators.bars import (
 from closebell.operators.keys import known_tickers
 from closebell.schemas import DATE, DOUBLE, FACT_DAILY_PRICE, INSTANT, LONG, REJECTED_BARS, TEXT, struct
 from closebell.session import concurrently
-from closebell.sources.lake import Lake, by_date
-from closebell.sources.merge import fold_into
+from closebell.sources.lake import Lake, by_date, by_ticker
+from closebell.sources.merge import fold_into, stored_beside
 from closebell.sources.store import Table
 from closebell.sources.tables import table_path
-from closebell.streaming.runner import UNTIL_DONE, Pace, staged_bar_stream, start
+from closebell.streaming.runner import UNTIL_DONE, Pace, Staged, follow_staged
 
 DAY_CLOSE = struct(timestamp=INSTANT, loaded_at=INSTANT, volume=DOUBLE, close=DOUBLE)
 BOARD = struct(
     ticker=TEXT, last_date=DATE, close=DOUBLE, prior_close=DOUBLE, pct_change=DOUBLE, avg_7=DOUBLE, avg_30=DOUBLE
 )
+SPELLS = struct(ticker=TEXT, first_bar=INSTANT, last_bar=INSTANT, deliveries=LONG)
+
+# This outlasts a long weekend.
+SPELL_GAP = timedelta(hours=120)
 
 
 def live_facts_table(lake: Lake) -> Table:
@@ -46,14 +53,14 @@ def market_totals_table(lake: Lake) -> Table:
 
 def ticker_board_table(lake: Lake) -> Table:
     """The board, where each ticker also keeps the ``recent`` daily closes that its measures need."""
-    return lake.table("ticker_board", struct(BOARD, recent=ArrayType(DAY_CLOSE)))
+    return lake.table("ticker_board", struct(BOARD, recent=ArrayType(DAY_CLOSE)), by_ticker())
 
 
 def trading_spells_table(lake: Lake) -> Table:
-    return lake.table("trading_spells", struct(ticker=TEXT, first_bar=INSTANT, last_bar=INSTANT, deliveries=LONG))
+    return lake.table("trading_spells", SPELLS, by_ticker())
 
 
-def stream_facts(lake: Lake, staged: str, zone: str = UTC, pace: Pace = UNTIL_DONE) -> StreamingQuery:
+def stream_facts(lake: Lake, staged: Staged, zone: str = UTC, pace: Pace = UNTIL_DONE) -> StreamingQuery:
     """Merge each batch into the live facts of its days, and record the bars that the dimension rejects."""
     facts, rejects = live_facts_table(lake), live_rejects_table(lake)
 
@@ -68,10 +75,10 @@ def stream_facts(lake: Lake, staged: str, zone: str = UTC, pace: Pace = UNTIL_DO
             writes.append(lambda: rejects.append(rejected_bars(batch, tickers), label))
         concurrently(lake.spark, *writes)
 
-    return start(lake, "live_facts", staged_bar_stream(lake.spark, staged, pace), apply, pace)
+    return follow_staged(lake, "live_facts", staged, apply, pace)
 
 
-def stream_market_totals(lake: Lake, staged: str, zone: str = UTC, pace: Pace = UNTIL_DONE) -> StreamingQuery:
+def stream_market_totals(lake: Lake, staged: Staged, zone: str = UTC, pace: Pace = UNTIL_DONE) -> StreamingQuery:
     """Keep each day's exact distinct bars, distinct tickers and volume, recounting only the days in a batch.
 
     Exact counts need every bar ever seen. These are kept in a table by date instead of in executor memory.
@@ -93,7 +100,7 @@ def stream_market_totals(lake: Lake, staged: str, zone: str = UTC, pace: Pace =
         )
         totals.replace(recounted.unionByName(totals.read().join(recounted, "date", "left_anti")))
 
-    return start(lake, "market_totals", staged_bar_stream(lake.spark, staged, pace), apply, pace)
+    return follow_staged(lake, "market_totals", staged, apply, pace)
 
 
 def updated_board(board: DataFrame, prices: DataFrame, zone: str = UTC) -> DataFrame:
@@ -117,32 +124,52 @@ def updated_board(board: DataFrame, prices: DataFrame, zone: str = UTC) -> DataF
     )
 
 
-def stream_ticker_board(lake: Lake, staged: str, zone: str = UTC, pace: Pace = UNTIL_DONE) -> StreamingQuery:
+def stream_ticker_board(lake: Lake, staged: Staged, zone: str = UTC, pace: Pace = UNTIL_DONE) -> StreamingQuery:
     """Keep each ticker's latest close, prior close and rolling averages current; late bars and corrections count."""
     board = ticker_board_table(lake)
 
     def apply(batch: DataFrame, _: str) -> None:
-        board.replace(updated_board(board.read(), batch, zone))
+        board.replace_partitions(updated_board(stored_beside(board, batch), batch, zone))
 
-    return start(lake, "ticker_board", staged_bar_stream(lake.spark, staged, pace), apply, pace)
+    return follow_staged(lake, "ticker_board", staged, apply, pace)
 
 
-def stream_trading_spells(lake: Lake, staged: str, gap: str = "120 hours", pace: Pace = UNTIL_DONE) -> StreamingQuery:
-    """Keep each ticker's spells of bars no more than ``gap`` apart. The default outlasts a long weekend.
+def spell_pieces(prices: DataFrame, gap: timedelta) -> DataFrame:
+    """Each ticker's bars per stretch of time as long as the gap. No spell breaks within such a piece."""
+    stretch = F.floor(F.unix_seconds("timestamp") / gap.total_seconds())
+    extent = F.min("timestamp").alias("first_bar"), F.max("timestamp").alias("last_bar")
+    return keyed_bars(prices).groupBy("ticker", stretch).agg(*extent, F.count("*").alias("deliveries"))
 
-    The state is one row per spell and never expires, so that a late bar can still unite two spells.
-    """
-    spells = (
-        keyed_bars(staged_bar_stream(lake.spark, staged, pace))
-        .groupBy("ticker", F.session_window("timestamp", gap))
-        .agg(
-            F.min("timestamp").alias("first_bar"),
-            F.max("timestamp").alias("last_bar"),
-            F.count("*").alias("deliveries"),
-        )
-        .drop("session_window")
+
+def united_spells(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Spells and pieces made one where they are at most ``gap`` apart. The calendar bounds a ticker's rows."""
+    in_order = Window.partitionBy("ticker").orderBy("first_bar", "last_bar")
+    reach = F.max("last_bar").over(before_current(in_order))
+    breaks = F.unix_micros("first_bar") - F.unix_micros(reach) > gap // timedelta(microseconds=1)
+    return (
+        pieces.withColumn("breaks", breaks)
+        .withColumn("spell", F.count_if("breaks").over(in_order))
+        .groupBy("ticker", "spell")
+        .agg(F.min("first_bar"), F.max("last_bar"), F.sum("deliveries"))
+        .drop("spell")
+        .toDF(*SPELLS.names)
     )
-    return start(lake, "trading_spells", spells, trading_spells_table(lake).replace, pace, mode="complete")
+
+
+def stream_trading_spells(
+    lake: Lake, staged: Staged, gap: timedelta = SPELL_GAP, pace: Pace = UNTIL_DONE
+) -> StreamingQuery:
+    """Keep each ticker's spells of bars no more than ``gap`` apart; a late bar may unite two.
+
+    A batch rewrites only the buckets of its tickers. Counts must not be added twice, so each is merged once.
+    """
+    spells = trading_spells_table(lake)
+
+    def apply(batch: DataFrame, label: str) -> None:
+        if label not in spells.labels():
+            fold_into(spells, spell_pieces(batch, gap), partial(united_spells, gap=gap), label)
+
+    return follow_staged(lake, "trading_spells", staged, apply, pace)
 
 
 def run_stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:

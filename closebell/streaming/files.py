@@ -11,8 +11,9 @@ from closebell.operators.bars import latest_deliveries
 from closebell.operators.listings import SEGMENT, latest_listings, with_lower_segment
 from closebell.schemas import BAR, INSTANT, STG_PRICES, STG_TICKERS, struct
 from closebell.sources.feeds import BARS, TICKERS, Feed, Intake, take_in
-from closebell.sources.lake import Lake, by_utc_date
+from closebell.sources.lake import Lake, by_ticker, by_utc_date
 from closebell.sources.landing import LandingFolder
+from closebell.sources.merge import fold_into
 from closebell.sources.scratch import short_lived_folder
 from closebell.sources.store import Table
 from closebell.sources.tables import read_table
@@ -28,7 +29,7 @@ def current_bars_table(lake: Lake) -> Table:
 
 def current_listings_table(lake: Lake) -> Table:
     """One row per ticker: its latest listing so far, whole and as sent, since any field may settle a later tie."""
-    return lake.table("current_listings", struct(STG_TICKERS, last_seen=INSTANT))
+    return lake.table("current_listings", struct(STG_TICKERS, last_seen=INSTANT), by_ticker())
 
 
 def current_ticker_dimension(lake: Lake) -> DataFrame:
@@ -44,9 +45,10 @@ def _follow(
         with short_lived_folder(lake.spark) as scratch:
             intake = take_in(feed, folder.documents_of(files), scratch)
             merge(intake)
+            folder.put_away_claimed(intake.files)
         log.info("Batch %s of %s: %s", label, feed.name, intake.counts)
 
-    return start(lake, f"landed_{feed.name}", folder.stream(file_reader(lake.spark, pace)), apply, pace)
+    return start(lake, f"landed_{feed.name}", folder.stream(file_reader(lake.spark, pace)), apply, pace, folder.claim)
 
 
 def stream_bar_files(lake: Lake, pace: Pace = UNTIL_DONE) -> StreamingQuery:
@@ -56,20 +58,17 @@ def stream_bar_files(lake: Lake, pace: Pace = UNTIL_DONE) -> StreamingQuery:
     def merge(intake: Intake) -> None:
         landed = intake.keyed.select(*BAR.names, F.col("landed_at").alias("loaded_at"))
         bars.replace_partitions(latest_deliveries(landed.unionByName(bars.read(intake.days))))
-        lake.bar_landing.put_away(intake.files)
 
     return _follow(lake, BARS, lake.bar_landing, merge, pace)
 
 
 def stream_ticker_files(lake: Lake, pace: Pace = UNTIL_DONE) -> StreamingQuery:
-    """Merge each batch of ticker files into the current listings, and quarantine the malformed files."""
+    """Merge each batch of ticker files into its tickers' current listings, then archive or quarantine the files."""
     listings = current_listings_table(lake)
 
     def merge(intake: Intake) -> None:
         landed = intake.keyed.select(*STG_TICKERS.names, F.col("landed_at").alias("last_seen"))
-        listings.replace(latest_listings(landed.unionByName(listings.read()), last_seen=F.max("last_seen")))
-        if intake.counts.malformed_files:
-            lake.ticker_landing.put_away(intake.malformed_files)
+        fold_into(listings, landed, lambda rows: latest_listings(rows, last_seen=F.max("last_seen")))
 
     return _follow(lake, TICKERS, lake.ticker_landing, merge, pace)
 

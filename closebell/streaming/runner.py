@@ -1,21 +1,30 @@
 """Starting a stream so that it resumes where it stopped.
 
 Spark's checkpoint remembers which files each batch held, and replays an unfinished batch after a restart.
-The jobs' merges give the same table however often, and in whatever order, rows arrive. No job has a
-watermark, because no bar is too late to count.
+A job's merge either gives the same table however often rows arrive, or is labelled with its batch and made
+once. No job has a watermark, because no bar is too late to count.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from closebell.schemas import STG_PRICES
 from closebell.session import fork_session
+from closebell.sources.filesystem import ensure_folder, exists, find, write_file
 from closebell.sources.lake import Lake
+from closebell.sources.store import Table
+
+log = logging.getLogger(__name__)
 
 Apply = Callable[[DataFrame, str], object]
+Staged = Table | str
+
+_SUPPLY_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -39,28 +48,66 @@ def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     settings = {
         # Spark looks a batch's files up again, by default with one task per file.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        # Merge a hot ticker's sessions in every task before they are shuffled.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
     # By default Spark would pass over files a week older than the newest.
     return fork_session(spark, settings).readStream.options(maxFileAge="36500d", **limit)
 
 
-def staged_bar_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """The staged bars in a Parquet file, or in the files that appear under a folder or a pattern of folders."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    # A stream accepts a single file only when a pattern names it.
-    return file_reader(spark, pace).schema(STG_PRICES).parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
-
+def start(
+    lake: Lake, name: str, stream: DataFrame, apply: Apply, pace: Pace, supply: Callable[[], None] | None = None
+) -> StreamingQuery:
+    """Call ``apply`` with each batch and a label that is the same when, and only when, the batch is replayed.
 
-def start(lake: Lake, name: str, stream: DataFrame, apply: Apply, pace: Pace, mode: str = "append") -> StreamingQuery:
-    """Call ``apply`` with each batch and a label that is the same when, and only when, the batch is replayed."""
+    ``supply`` puts new input where the stream sees it. It is called first, and again while a lasting stream runs.
+    """
 
     def apply_labelled(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch, f"{stream_id}.{number}")
 
+    if supply:
+        supply()
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_labelled).outputMode(mode).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{lake.root}/checkpoints/{name}").start()
+    writer = stream.writeStream.foreachBatch(apply_labelled).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{lake.root}/checkpoints/{name}").start()
+    if supply and pace.interval:
+        Thread(target=_keep_supplied, args=(query, supply), daemon=True).start()
+    return query
+
+
+def _keep_supplied(query: StreamingQuery, supply: Callable[[], None]) -> None:
+    while not query.awaitTermination(_SUPPLY_SECONDS):
+        try:
+            supply()
+        except Exception:
+            log.exception("Could not supply stream %s; trying again", query.id)
+
+
+def follow_staged(lake: Lake, name: str, staged: Staged, apply: Apply, pace: Pace) -> StreamingQuery:
+    """Like ``start``, over the staged bars of a table, of a Parquet file, or of the files that appear in a folder.
+
+    A table's folders also hold stopped writes. Its stream therefore follows notes, one for the seed and one for each
+    finished append, and ``max_files`` counts those.
+    """
+    spark, reader = lake.spark, file_reader(lake.spark, pace)
+    if isinstance(staged, str):
+        parent, _, last = staged.rstrip("/").rpartition("/")
+        # A stream accepts a single file only when a pattern names it.
+        bars = reader.schema(STG_PRICES).parquet(f"{parent}/{{{last}}}", recursiveFileLookup=True)
+        return start(lake, name, bars, apply, pace)
+
+    notes = f"{lake.root}/checkpoints/{name}_input"
+
+    def write_notes() -> None:
+        paths = {"seed": staged.seed} if staged.seed and exists(spark, staged.seed) else {}
+        paths |= {commit.name: staged.path_of(commit) for commit in staged.appends()}
+        for note in sorted(paths.keys() - {note for (note,) in find(spark, notes, "*")}):
+            write_file(spark, f"{notes}/{note}", paths[note].encode())
+
+    def apply_to_noted(batch: DataFrame, label: str) -> None:
+        paths = [note.value for note in batch.collect()]
+        apply(spark.read.schema(STG_PRICES).parquet(*paths, recursiveFileLookup=True), label)
+
+    ensure_folder(spark, notes)
+    return start(lake, name, reader.text(notes), apply_to_noted, pace, write_notes)

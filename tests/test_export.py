@@ -1,20 +1,22 @@
 """Snapshots, published folders and external tables."""
 
 import logging
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from closebell.plans.export.publish import PublishError, publish_prepared, read_published, register_external_tables
+from closebell.plans.export.external import publish_tables, star_tables
+from closebell.plans.export.publish import PublishError, publish_prepared, read_published
 from closebell.plans.export.snapshots import dated_snapshots, export_snapshot, merge_ticker_snapshot
-from closebell.schemas import DIM_TICKER
+from closebell.schemas import DATE, DIM_TICKER, struct
 from closebell.sources.lake import Lake
 from tests.builders import arrow_table, day, fact, files_under, frame, listing, rows_of
 
 
 def prepare(folder: Path, **files: list[str]) -> str:
-    folder.mkdir()
+    folder.mkdir(parents=True)
     for name, tickers in files.items():
         pq.write_table(arrow_table("dim_ticker", [{"ticker": t} for t in tickers]), folder / f"{name}.parquet")
     return str(folder)
@@ -60,19 +62,45 @@ def test_one_failing_dataset_does_not_hold_back_the_others(spark, tmp_path, capl
     assert "Published tickers" in caplog.text and "Could not publish lost" in caplog.text
 
 
-def test_external_tables_can_be_registered_again_and_dropped_without_loss(spark, tmp_path):
-    target = f"{tmp_path}/target"
-    publish_prepared(spark, {"tickers": prepare(tmp_path / "prepared", monday=["A"])}, target)
+def test_files_of_one_name_in_different_partitions_are_different_files(spark, tmp_path):
+    for ticker, on in ("A", "2025-01-06"), ("B", "2025-01-07"), ("C", "2025-01-07"):
+        prepare(tmp_path / f"night {ticker}" / f"date={on}", part=[ticker])
+        publish_prepared(spark, {"tickers": f"{tmp_path}/night {ticker}/"}, f"{tmp_path}/target")
+    published = read_published(spark, f"{tmp_path}/target/tickers", struct(DIM_TICKER, date=DATE))
+    assert rows_of(published, "ticker", "date") == [("A", day("2025-01-06")), ("C", day("2025-01-07"))]
+    assert (tmp_path / "target" / "tickers" / "date=2025-01-06").is_dir()
+
+
+def test_external_tables_can_be_registered_again_and_dropped_without_loss(spark, lake_of, tmp_path):
+    tables, target = {"tickers": lake_of(dim_ticker=[{"ticker": "A"}]).dim_ticker}, f"{tmp_path}/it's here"
+    publish_tables(spark, tables, target, "exported")
     published = files_under(target)
-    for _ in range(2):
-        register_external_tables(spark, "exported", target, {"tickers": DIM_TICKER})
+    publish_tables(spark, tables, target, "exported")
     assert rows_of(spark.sql("SELECT ticker FROM exported.tickers")) == ["A"]
     spark.sql("DROP TABLE exported.tickers")
     assert files_under(target) == published
 
 
-def test_a_managed_table_is_never_dropped_to_make_room(spark, tmp_path):
+def test_a_refresh_writes_only_changed_dates_and_survives_a_stop(spark, lake_of, tmp_path, stop_at, capsys):
+    lake, target = lake_of(fact_daily_price=[fact("A", "2025-01-06"), fact("A", "2025-01-07")]), f"{tmp_path}/a b"
+    publish_tables(spark, star_tables(lake), target, "refreshed")
+    first = files_under(target)
+    lake.facts.replace_partitions(frame(spark, "fact_daily_price", [fact("B", "2025-01-07"), fact("C", "2025-01-08")]))
+    with stop_at("fact_daily_price"):
+        publish_tables(spark, star_tables(lake), target, "refreshed")
+    assert rows_of(spark.table("refreshed.fact_daily_price"), "ticker") == ["A", "A"]
+    publish_tables(spark, star_tables(lake), target, "refreshed")
+
+    published, written = spark.table("refreshed.fact_daily_price"), files_under(target).items() - first.items()
+    assert rows_of(published, *lake.facts.schema.names) == rows_of(lake.facts.read())
+    assert not [path for path, _ in written if "2025-01-06" in path or "/dim_" in path]
+    published.where("date = '2025-01-07'").explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*date#\d+ = 2025-01-07", capsys.readouterr().out)
+
+
+def test_a_managed_table_is_never_dropped_to_make_room(spark, lake_of, tmp_path):
     spark.range(1).write.saveAsTable("default.precious")
-    with pytest.raises(ValueError, match="not an external table"):
-        register_external_tables(spark, "default", str(tmp_path), {"precious": DIM_TICKER})
+    with pytest.raises(PublishError) as failure:
+        publish_tables(spark, {"precious": lake_of().dim_ticker}, str(tmp_path), "default")
+    assert failure.group_contains(ValueError, match="not an external table")
     assert spark.table("default.precious").count() == 1

@@ -26,14 +26,14 @@ def test_a_half_done_move_is_finished_without_copies(tmp_path):
     for name in "ab":
         (landing / name).touch()
     for names in (["a"], ["a", "b"]):
-        moves = pa.record_batch({"name": names, "target": ["archive"] * len(names)})
+        moves = pa.record_batch({"name": names, "target": ["archive"] * len(names), "new_name": names})
         list(move_files(landing.as_uri(), {"archive": archive.as_uri()}, [moves]))
     assert (names_in(landing), names_in(archive)) == ([], ["a", "b"])
 
 
 def test_a_file_that_cannot_be_moved_fails_the_task(tmp_path):
     (tmp_path / "a").touch()
-    moves = pa.record_batch({"name": ["a"], "target": ["archive"]})
+    moves = pa.record_batch({"name": ["a"], "target": ["archive"], "new_name": ["a"]})
     with pytest.raises(OSError):
         list(move_files(tmp_path.as_uri(), {"archive": (tmp_path / "missing").as_uri()}, [moves]))
 

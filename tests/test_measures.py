@@ -1,5 +1,6 @@
 """Measures on series small enough to work out by hand, and the tables that keep measures stored."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -60,13 +61,36 @@ def test_swings_alternate_and_the_last_stays_unconfirmed(facts):
     assert swings == [("A", january(2), 100, "peak", january(4)), ("A", january(5), 80, "trough", january(7))]
 
 
+def at_steady_turnover(rows: list[dict]) -> list[dict]:
+    return [row | {"volume": 4_000 / row["close"]} for row in rows]
+
+
+def test_splits_of_any_round_ratio_are_found_even_on_the_newest_bar(facts):
+    ratios = [1 / 15, 1.5, 6, 7, 9, 50]
+    history = [
+        row
+        for ratio in ratios
+        for later_bars in (0, 3)
+        for row in series(f"{ratio} {later_bars}", [100, 101, 100] + [101 / ratio] * (1 + later_bars))
+    ]
+    found = split_adjusted_bars(facts(at_steady_turnover(history))).dropna(subset="split_ratio")
+    assert rows_of(found, "split_ratio") == pytest.approx(sorted(ratios * 2))
+
+
+def test_lasting_moves_are_not_restated_and_a_round_one_without_volume_is_only_suspected(facts):
+    moves = at_steady_turnover(series("FALL", [100] * 3 + [73] * 3) + series("RISE", [100] * 3 + [135] * 3))
+    adjusted = split_adjusted_bars(facts(moves + series("HALVED", [100] * 3 + [50] * 3)))
+    assert set(rows_of(adjusted, "factor")) == {1}
+    assert rows_of(adjusted.dropna(subset="suspected_ratio"), "ticker", "suspected_ratio") == [("HALVED", 2)]
+
+
 def test_splits_restate_earlier_bars_but_one_bad_price_does_not(facts):
-    history = series("SPLIT", [40, 40, 20, 20, 200, 200]) + series("SPIKE", [40, 40, 20, 40, 40])
+    history = at_steady_turnover(series("SPLIT", [40, 40, 20, 20, 200, 200]) + series("SPIKE", [40, 40, 20, 40, 40]))
     adjusted = split_adjusted_bars(facts(history))
     split, spike = (adjusted.where(adjusted.ticker == ticker) for ticker in ("SPLIT", "SPIKE"))
     assert rows_of(split, "close") == pytest.approx([200] * 6)
-    assert rows_of(split, "volume") == pytest.approx([10, 10, 20, 20, 100, 100])
-    assert rows_of(split.dropna(), "date", "split_ratio") == [(january(3), 2), (january(5), 0.1)]
+    assert rows_of(split, "volume") == pytest.approx([20] * 6)
+    assert rows_of(split.dropna(subset="split_ratio"), "date", "split_ratio") == [(january(3), 2), (january(5), 0.1)]
     assert rows_of(spike, "factor") == [1] * 5
 
 
@@ -97,6 +121,19 @@ def test_refreshed_averages_equal_a_full_recomputation(lake_of, facts):
     assert_same_rows(averages_table(lake).read().toArrow(), recomputed.toArrow())
 
 
+def test_a_refresh_reads_old_months_only_for_a_ticker_that_needs_them(spark, lake_of):
+    lake = lake_of(fact_daily_price=series("A", [2] * 300) + series("THIN", [4]))
+    store_averages(lake)
+    lake.stg_prices.append(frame(spark, "stg_prices", [bar("THIN", "2025-11-03 21:00", 8.0)]))
+    assert rows_of(refresh_averages(lake), "ticker", "avg_30") == [("THIN", 6)]
+
+    # Made-up damage, which fails any read of the first months.
+    for file in Path(averages_table(lake).path).glob("*/month=2025-0[1-6]-01/*.parquet"):
+        file.write_bytes(b"unreadable")
+    lake.stg_prices.append(frame(spark, "stg_prices", [bar("A", "2025-11-04 21:00", 32.0)]))
+    assert rows_of(refresh_averages(lake), "ticker", "avg_30") == [("A", 3)]
+
+
 def test_a_refresh_replaces_the_stored_board(lake_of, facts):
     lake = lake_of(fact_daily_price=series("A", [1, 2]))
     schema = refresh_dashboard(lake).read().schema

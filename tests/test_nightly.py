@@ -3,8 +3,9 @@
 import pytest
 
 from closebell.plans.nightly import nightly_run
+from closebell.plans.warehouse.facts import upsert_corrections
 from closebell.sources.lake import Lake
-from tests.builders import day, document, files_under, frame, record, rows_of
+from tests.builders import bar, day, document, fact, files_under, frame, record, rows_of
 
 
 @pytest.fixture
@@ -55,3 +56,21 @@ def test_a_run_that_stops_at_one_write_after_another_loses_and_repeats_nothing(l
     assert published(lake, "dim_date", "date") == ["2026-02-12"]
     assert rows_of(lake.stg_prices.read(), "ticker") == ["A", "B", "X"]
     assert rows_of(lake.loaded_files.read()) == ["tickers_2026-02-12.json"]
+
+
+def test_history_and_corrections_made_before_the_night_are_published(lake_of):
+    staged = [bar("A", "2026-02-11 21:00", 2.0), bar("A", "2026-02-12 15:00", 3.0), bar("A", "2026-02-12 21:00", 4.0)]
+    lake = lake_of(
+        fact_daily_price=[fact("A", "2026-02-10", 1.0), fact("A", "2026-02-11", 99.0)],
+        dim_date=[{"date": day("2026-02-10")}, {"date": day("2026-02-11")}],
+        dim_ticker=[{"ticker": "A"}],
+        stg_prices=staged,
+    )
+    upsert_corrections(lake)
+    run(lake, "2026-02-13")
+    assert published(lake, "fact_daily_price", "close") == [1, 2, 3, 4]
+    assert published(lake, "fact_daily_price_snapshots", "load_date", "close") == [("2026-02-13", 3), ("2026-02-13", 4)]
+
+    upsert_corrections(lake)
+    run(lake, "2026-02-14")
+    assert published(lake, "fact_daily_price", "close") == rows_of(lake.facts.read(), "close") == [1, 2, 4]

@@ -19,7 +19,7 @@ from closebell.session import fork_session
 from closebell.sources.lake import Lake
 from closebell.sources.scratch import bucketed
 from closebell.sources.tables import read_facts
-from tests.builders import bar, day, frame
+from tests.builders import bar, day, document, frame
 
 
 @pytest.fixture
@@ -92,3 +92,11 @@ def test_a_load_skips_the_staging_partitions_of_other_days(spark, lake_of, plan_
     staged = lake.staged_on([day("2025-01-08")], UTC)
     assert re.findall(r"utc_date=([\d-]+)", " ".join(staged.inputFiles())) == ["2025-01-08"]
     assert "GreaterThanOrEqual(timestamp," in plan_of(staged, "formatted")
+
+
+def test_landed_bodies_are_never_shuffled(large, tmp_path, plan_of):
+    lake = Lake(large, str(tmp_path))
+    lake.bar_landing.land(frame(large, "bar_files", [document("day.json", [])]))
+    for documents in lake.bar_landing.documents(), lake.bar_landing.documents_not_in(lake.loaded_files.read()):
+        exchanged = re.findall(r"\) \w*Exchange\nInput .*", plan_of(documents, "formatted"))
+        assert exchanged and not re.search("body|content", " ".join(exchanged))

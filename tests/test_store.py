@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebell.operators.bars import DAY_KEY
+from closebell.sources import store
+from closebell.sources.filesystem import exists, find
 from closebell.sources.lake import Lake
 from closebell.sources.merge import append_missing, upsert
-from closebell.sources.scratch import SHARED_FOLDER_SETTING, materialize
+from closebell.sources.scratch import SHARED_FOLDER_SETTING, discard, materialize, scratch_folder
 from tests.builders import day, fact, files_under, frame, rows_of
 
 MONDAY, TUESDAY = day("2025-01-06"), day("2025-01-07")
@@ -51,6 +53,34 @@ def test_replacing_partitions_keeps_the_others_and_later_appends(table, facts):
     assert len(table.superseded_folders()) == 2
 
 
+def test_a_partition_can_be_replaced_by_nothing(table, facts):
+    table.append(facts(fact("B", MONDAY, 3.0)))
+    table.replace_partitions(facts(), also=[MONDAY])
+    assert rows_of(table.read(), "close") == [2]
+    assert table.read([MONDAY]).isEmpty()
+
+
+def test_reading_one_day_lists_neither_other_days_nor_replaced_writes(table, facts, monkeypatch):
+    for write in table.append, table.replace, table.append:
+        write(facts(fact("B", MONDAY), fact("B", TUESDAY)))
+    listed = []
+
+    def noting_find(*arguments) -> list[list[str]]:
+        listed.extend(found := find(*arguments))
+        return found
+
+    monkeypatch.setattr(store, "find", noting_find)
+    assert table.read([MONDAY]).count() == 2
+    partitions = [names for names in listed if names[-1].startswith("date=")]
+    assert partitions == [[f"commit=0000000{write}", f"date={MONDAY}"] for write in ("2-replace", "3-append")]
+
+
+def test_only_scratch_folders_of_this_run_can_be_discarded(spark, tmp_path):
+    own = scratch_folder(spark)
+    assert not discard(spark, str(tmp_path)) and not discard(spark, f"{own}/../elsewhere") and tmp_path.exists()
+    assert discard(spark, own) and not exists(spark, own)
+
+
 def test_only_a_replacement_commits_without_rows(table, facts):
     table.append(facts())
     table.replace_partitions(facts())

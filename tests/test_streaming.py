@@ -1,5 +1,6 @@
 """Streams give the rows of their SQL whatever the batch size and the order of arrival, and across a stop."""
 
+import time
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -11,7 +12,7 @@ from closebell.catalog import equivalent_sql, jobs
 from closebell.sources.lake import Lake
 from closebell.streaming import bars, files, runner
 from closebell.streaming.runner import Pace
-from tests.builders import arrow_table, at, bar, document, frame, names_in, rows_of
+from tests.builders import arrow_table, at, bar, document, frame, names_in, record, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
 STAGED_STREAMS = {
@@ -76,13 +77,14 @@ def test_bar_files_in_small_batches_with_a_stop(spark, lake, stop_at):
 
 
 def test_files_with_unusual_names_are_streamed_once_under_those_names(spark, lake):
-    names = sorted([".hidden.json", "_first.json", "a b:c%3A.json", "[*]{a,b}?\\.json", "plain.json", "ünï.json"])
+    names = sorted([".hidden.json", "_first.json", "a b+:c%3A@1@.json", "[*]{a,b}?\\.json", "plain.json", "ünï.json"])
     landing, seen = lake.bar_landing, []
     landing.land(frame(spark, "bar_files", [document(name, []) for name in names]))
 
     def note(batch, _) -> None:
         seen.extend(rows_of(landing.documents_of(batch), "file_name"))
 
+    landing.claim()
     runner.start(lake, "names", landing.stream(runner.file_reader(spark, Pace())), note, Pace()).awaitTermination()
     assert seen == names
 
@@ -114,6 +116,60 @@ def test_a_late_bar_appended_to_staging_unites_two_spells_exactly_the_gap_away(s
     lake, spells = lake_of(), []
     for times in (["2025-01-01", "2025-01-11"], ["2025-01-06"]):
         lake.stg_prices.append(frame(spark, "stg_prices", [bar("A", time) for time in times]))
-        bars.stream_trading_spells(lake, lake.stg_prices.appends_pattern()).awaitTermination()
+        bars.stream_trading_spells(lake, lake.stg_prices).awaitTermination()
         spells.append(rows_of(bars.trading_spells_table(lake).read(), "first_bar", "deliveries"))
     assert spells == [[(at("2025-01-01"), 1), (at("2025-01-11"), 1)], [(at("2025-01-01"), 3)]]
+
+
+def test_a_stream_of_staging_sees_the_seed_but_no_stopped_write(spark, lake_of, stop_at):
+    lake = lake_of(stg_prices=[bar("SEEDED", "2025-01-01")])
+    arrival = frame(spark, "stg_prices", [bar("A", "2025-01-01")])
+    with stop_at("stg_prices"):
+        lake.stg_prices.append(arrival)
+    lake.stg_prices.append(arrival)
+    bars.stream_trading_spells(lake, lake.stg_prices).awaitTermination()
+    for mark in Path(lake.root, "checkpoints", "trading_spells", "commits").iterdir():
+        mark.unlink()
+    bars.stream_trading_spells(lake, lake.stg_prices).awaitTermination()
+    assert rows_of(bars.trading_spells_table(lake).read(), "ticker", "deliveries") == [("A", 1), ("SEEDED", 1)]
+
+
+@pytest.mark.parametrize("job", ["stream_ticker_board", "stream_trading_spells"])
+def test_a_batch_of_one_ticker_rewrites_one_bucket(spark, lake_of, job):
+    stream, table = STAGED_STREAMS[job]
+    lake = lake_of(stg_prices=[bar(ticker, "2025-01-01") for ticker in "ABCDEFGH"])
+    stream(lake, lake.stg_prices).awaitTermination()
+    before = set(table(lake).read().inputFiles())
+    lake.stg_prices.append(frame(spark, "stg_prices", [bar("A", "2025-01-02")]))
+    stream(lake, lake.stg_prices).awaitTermination()
+    assert len(before) > 4 and len(before - set(table(lake).read().inputFiles())) == 1
+    assert table(lake).read().count() == 8
+
+
+def test_a_file_that_lands_again_under_its_name_is_loaded_by_both_streams(lake_of):
+    lake, records = lake_of(), [[record(ticker, "2026-02-13 21:00") | {"ticker": ticker}] for ticker in "AB"]
+    # The empty and the cut-off delivery are made up for this test.
+    deliveries = ["", '{"results": [', *(document("", results)["body"] for results in records)]
+    for landing, stream, table in (
+        (lake.bar_landing, files.stream_bar_files, files.current_bars_table(lake)),
+        (lake.ticker_landing, files.stream_ticker_files, files.current_listings_table(lake)),
+    ):
+        Path(landing.path).mkdir(parents=True)
+        for body in deliveries:
+            Path(landing.path, "same.json").write_text(body)
+            stream(lake).awaitTermination()
+        assert rows_of(table.read(), "ticker") == ["A", "B"]
+        assert names_in(landing.archive) == names_in(landing.quarantine) == ["same.json", "same.json.2"]
+
+
+def test_a_lasting_stream_picks_up_files_that_land_while_it_runs(spark, lake_of):
+    lake = lake_of()
+    query, deadline = files.stream_bar_files(lake, Pace(interval="1 second")), time.monotonic() + 90
+    try:
+        lake.bar_landing.land(frame(spark, "bar_files", [document("late.json", [record("A", "2026-02-13 21:00")])]))
+        while not names_in(lake.bar_landing.archive) and time.monotonic() < deadline:
+            query.awaitTermination(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(files.current_bars_table(lake).read(), "ticker") == ["A"]

@@ -3,6 +3,7 @@
 import pytest
 
 from closebell.defaults import EXCHANGE_ZONE, RUN_DATE
+from closebell.plans.ingest.staging import compact_staging
 from closebell.plans.warehouse.dimensions import load_dim_date, load_dim_ticker, upsert_dim_ticker
 from closebell.plans.warehouse.facts import load_late_bars, rebuild_facts, upsert_corrections
 from closebell.plans.warehouse.star import RowCounts, load_star
@@ -55,6 +56,31 @@ def test_star_load_stopped_at_any_write_is_finished_by_the_next(lake, stop_at, t
     assert_star_loaded(lake)
 
 
+def test_bars_staged_between_a_stop_and_the_restart_are_loaded_beside_the_given_rows(spark, lake_of, stop_at):
+    lake = lake_of(
+        stg_tickers=[listing("A"), listing("B")],
+        stg_prices=[bar("A", f"{NEW} 15:00", 2.0)],
+        fact_daily_price=[fact("A", NEW, 1.0), fact("C", NEW, 1.0)],
+    )
+    with stop_at("dim_date"):
+        load_star(lake, RUN_DATE)
+    corrected = bar("A", f"{NEW} 15:00", 3.0, loaded="2026-02-01")
+    closing = [bar("A", f"{NEW} 21:00", 4.0), bar("B", f"{NEW} 21:00", 5.0)]
+    lake.stg_prices.append(frame(spark, "stg_prices", [corrected, *closing]))
+    with stop_at("dim_date"):
+        load_star(lake, RUN_DATE)
+    load_star(lake, RUN_DATE)
+    assert rows_of(lake.facts.read(), "ticker", "close") == [("A", 1), ("A", 3), ("A", 4), ("B", 5), ("C", 1)]
+
+
+def test_an_equal_reject_in_a_later_append_is_kept_but_a_rewrite_of_staging_repeats_none(spark, lake):
+    load_star(lake, RUN_DATE)
+    lake.stg_prices.append(frame(spark, "stg_prices", [bar("b", f"{NEW} 21:00", 7.0)]))
+    compact_staging(lake)
+    load_star(lake, RUN_DATE)
+    assert rows_of(lake.rejected_bars.read(), "ticker") == ["A", "b", "b"]
+
+
 def test_star_load_in_the_exchange_zone_keeps_an_evening_bar_on_its_day(lake_of):
     evenings = [bar("A", f"{LOADED} 00:30", 1.0), bar("A", f"{NEW} 00:30", 2.0)]
     lake = lake_of(stg_tickers=[listing("A")], dim_date=[{"date": LOADED}], stg_prices=evenings)
@@ -106,10 +132,10 @@ def test_upkeep_can_be_held_to_the_days_with_recent_arrivals(spark, lake):
     assert rows_of(lake.dim_date.read(), "date") == [None, LOADED]
 
 
-def test_star_load_after_corrections_still_loads_the_other_tickers_of_a_new_date(lake):
+def test_star_load_after_corrections_still_loads_every_bar_of_a_new_date(lake):
     upsert_corrections(lake)
     load_star(lake, RUN_DATE)
-    assert rows_of(lake.facts.read([NEW]), "ticker", "close") == [("A", 5), ("B", 6)]
+    assert rows_of(lake.facts.read([NEW]), "ticker", "close") == [("A", 4), ("A", 5), ("B", 6)]
 
 
 def test_a_second_rebuild_replaces_the_first(lake):
