@@ -3,7 +3,7 @@
 A text's ids are one binary value of little-endian unsigned 32-bit integers, as training files hold them.
 """
 
-import hashlib
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,7 +18,7 @@ from closebell.llm.batches import Batches, Ragged, interleaved, slices, split_wo
 from closebell.llm.bpe import LONGEST_COMMON_WORD, TOKEN_ID, WordBpe
 from closebell.llm.documents import whole_text
 from closebell.llm.transducer import Transducer
-from closebell.sources.filesystem import hadoop_path
+from closebell.sources.filesystem import qualified, write_file
 from closebell.sources.scratch import scratch_folder
 
 LEXICON_WORDS = 2**17
@@ -38,8 +38,8 @@ def compile_lexicon(
 ) -> str:
     """Compile the corpus's most frequent ``words`` with their ids into a transducer file, and return its path.
 
-    The file goes to the shared ``folder``, or to scratch space, and is named by its contents. Ties in frequency fall
-    to the smaller word. A corpus without words gives a lexicon that knows none.
+    The file goes to the shared ``folder``, or to scratch space. Ties in frequency fall to the smaller word.
+    A corpus without words gives a lexicon that knows none.
     """
     spark = documents.sparkSession
     counts = word_counts(documents, tokenizer).where(F.length("word") <= LONGEST_COMMON_WORD)
@@ -47,14 +47,10 @@ def compile_lexicon(
     ids = [tuple(row.tolist()) for row in tokenizer.merge(frequent).rows()]
     contents = Transducer.compile(zip(frequent.to_pylist(), ids, strict=True)).to_bytes()
 
-    path = f"{folder or scratch_folder(spark)}/lexicon-{hashlib.sha256(contents).hexdigest()}"
-    filesystem, location = hadoop_path(spark, path)
-    file = filesystem.create(location)
-    try:
-        file.write(contents)
-    finally:
-        file.close()
-    return filesystem.makeQualified(location).toString()
+    # Spark ships files by name, and refuses a second path under a name that it knows.
+    path = f"{folder or scratch_folder(spark)}/lexicon-{uuid.uuid4().hex}"
+    write_file(spark, path, contents)
+    return qualified(spark, path)
 
 
 def encode(

@@ -69,6 +69,12 @@ def test_the_transducer_shares_suffixes_and_is_read_from_a_mapped_file(tmp_path)
     assert not lexicon.targets.flags.owndata and not lexicon.targets.flags.writeable
 
 
+def test_the_same_lexicon_can_be_compiled_and_used_twice_in_a_session(spark, tokenizer):
+    rows = documents(spark, [(1, "once more")])
+    first, second = (encode(rows, tokenizer, compile_lexicon(rows, tokenizer)).collect() for _ in range(2))
+    assert first == second
+
+
 def test_words_are_counted_over_all_documents(spark, tokenizer):
     counts = word_counts(documents(spark, [(1, "The cat, the hat."), (2, "THE cat's"), (3, None)]), tokenizer)
     assert dict(counts.collect()) == Counter(b"the cat , the hat . the cat 's".split())
