@@ -11,7 +11,7 @@ from closebell.session import fork_session
 from closebell.sources.filesystem import files_and_bytes
 from closebell.sources.lake import Lake, by_date, by_month
 from closebell.sources.scratch import discard
-from closebell.sources.store import Folder, Table
+from closebell.sources.store import Folder
 
 log = logging.getLogger(__name__)
 

@@ -54,10 +54,11 @@ def publish_tables(
 
 
 def _refresh(copy: Table, source: Table) -> None:
-    version, copied = source.version(), max(map(int, copy.labels()), default=-1)
+    version, writes = source.version(), copy.commits()
+    copied = int(writes[-1].label) if writes else -1
     if version == copied:
         return
-    if source.partitioning and source.replaced_at() <= copied:
+    if source.partitioning and source.replaced_at() <= copied < version:
         changed = {folder.partition for folder in source.folders(after=copied)}
         copy.replace_partitions(source.read(changed), str(version), also=changed)
     else:
