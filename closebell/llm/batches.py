@@ -77,6 +77,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 2**20) ->
     for batch in batches:
         cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(batch[column]).fill_null(0)) // size)) + 1
         yield from (batch.slice(start, end - start) for start, end in pairwise([0, *cuts, len(batch)]) if end > start)
+    # The worker outlives its task, and Arrow would hold on to all that it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def lower_ascii(texts: Ragged) -> Ragged:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.batches import Batches, Ragged
+from closebell.llm.batches import Batches, Ragged, slices
 from closebell.llm.bpe import TOKEN_ID, WordBpe
 from closebell.llm.documents import document_id
 from closebell.llm.tokens import encode, id_rows, packed_ids, token_count
@@ -132,7 +132,7 @@ class _Pool:
 
 
 def _pieces(batches: Batches, limits: Limits) -> Iterator[_Piece]:
-    for batch in batches:
+    for batch in slices(batches, "ids"):
         columns = batch["partition"].to_pylist(), batch["doc_id"].to_pylist(), id_rows(batch["ids"]).rows()
         for partition, doc_id, ids, mask in zip(*columns, Ragged.of_bytes(batch["loss_mask"]).rows(), strict=True):
             bears_loss = np.ones(len(ids), bool)
