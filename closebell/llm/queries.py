@@ -14,7 +14,7 @@ from closebell.llm.privacy import TERM_KIND, find_private
 from closebell.llm.quality import judge_quality
 from closebell.llm.repeats import find_repeats
 from closebell.llm.sharding import ShardTree, assign_shards
-from closebell.llm.tokens import compile_lexicon, decode, encode, token_count
+from closebell.llm.tokens import compile_lexicon, round_trip, token_count
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -47,10 +47,12 @@ def run_private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its token ids, and the digest of the text that they decode to."""
     documents, tokenizer = read_corpus(spark, data_dir), WordBpe()
-    encoded = encode(documents, tokenizer, compile_lexicon(documents, tokenizer))
-    encoded = encoded.withColumns({"n_tokens": token_count(F.col("ids")), "ids_sha256": F.sha2("ids", 256)})
-    kept = "doc_id", "n_tokens", "ids_sha256"
-    return decode(encoded, tokenizer, kept).select(*kept, F.sha2("text", 256).alias("decoded_sha256"))
+    return round_trip(documents, tokenizer, compile_lexicon(documents, tokenizer)).select(
+        "doc_id",
+        token_count(F.col("ids")).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def run_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ A text's ids are one binary value of little-endian unsigned 32-bit integers, as
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, DataType
 
 from closebell.llm.batches import Batches, Ragged, interleaved, slices, split_words
 from closebell.llm.bpe import LONGEST_COMMON_WORD, TOKEN_ID, WordBpe
 from closebell.llm.documents import whole_text
 from closebell.llm.transducer import Transducer
+from closebell.schemas import TEXT, struct
 from closebell.sources.filesystem import qualified, write_file
 from closebell.sources.scratch import scratch_folder
 
@@ -63,11 +64,8 @@ def encode(
     in a text keep their own. Each row gives one row, whatever its other columns hold and however long its text is.
     A null or empty text has no ids.
     """
-    if lexicon:
-        documents.sparkSession.sparkContext.addFile(lexicon)
-    rows = documents.select(F.struct(*keep).alias("row"), whole_text())
-    encoded = partial(_encode, tokenizer, lexicon and lexicon.rpartition("/")[2])
-    return rows.mapInArrow(encoded, rows.select("row").schema.add("ids", BinaryType())).select("row.*", "ids")
+    encoded = partial(_encode, tokenizer, _shipped(documents, lexicon))
+    return _mapped(documents, whole_text(), encoded, keep, ids=BinaryType())
 
 
 def decode(encoded: DataFrame, tokenizer: WordBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -75,9 +73,20 @@ def decode(encoded: DataFrame, tokenizer: WordBpe, keep: Sequence[str] = ("doc_i
 
     That is every token as the vocabulary spells it, special ones too. Null or empty ids give an empty text.
     """
-    rows = encoded.select(F.struct(*keep).alias("row"), "ids")
-    schema = rows.select("row").schema.add("text", StringType())
-    return rows.mapInArrow(partial(_decode, tokenizer), schema).select("row.*", "text")
+    return _mapped(encoded, F.col("ids"), partial(_decode, tokenizer), keep, text=TEXT)
+
+
+def round_trip(
+    documents: DataFrame, tokenizer: WordBpe, lexicon: str | None = None, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The ``ids`` of ``encode`` and the text ``decoded`` from them, in one pass: what a model sees of each document."""
+    name = _shipped(documents, lexicon)
+
+    def there_and_back(batches: Batches) -> Batches:
+        for batch in slices(_encode(tokenizer, name, batches), "ids"):
+            yield batch.append_column("decoded", tokenizer.spell(id_rows(batch["ids"])))
+
+    return _mapped(documents, whole_text(), there_and_back, keep, ids=BinaryType(), decoded=TEXT)
 
 
 def token_count(ids: Column) -> Column:
@@ -95,6 +104,20 @@ def id_rows(ids: pa.Array) -> Ragged:
     return Ragged(packed.values.view(TOKEN_ID), packed.offsets // TOKEN_ID.itemsize)
 
 
+def _shipped(rows: DataFrame, lexicon: str | None) -> str | None:
+    """Have Spark bring the file to every executor, and give the name under which tasks find it."""
+    if lexicon:
+        rows.sparkSession.sparkContext.addFile(lexicon)
+    return lexicon and lexicon.rpartition("/")[2]
+
+
+def _mapped(
+    rows: DataFrame, source: Column, task: Callable[[Batches], Batches], keep: Sequence[str], **results: DataType
+) -> DataFrame:
+    rows = rows.select(F.struct(*keep).alias("row"), source)
+    return rows.mapInArrow(task, struct(rows.select("row").schema, **results)).select("row.*", *results)
+
+
 def _count_words(tokenizer: WordBpe, batches: Batches) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         chunks, distinct_chunks = split_words(Ragged.of_bytes(batch["text"]))

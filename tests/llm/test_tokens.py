@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from closebell.llm.batches import Ragged, split_words
 from closebell.llm.bpe import PLAIN_LETTERS, TOKEN_ID, WordBpe
-from closebell.llm.tokens import compile_lexicon, decode, encode, word_counts
+from closebell.llm.tokens import compile_lexicon, decode, encode, round_trip, word_counts
 from closebell.llm.transducer import Transducer
 from tests.llm.rows import bag, documents, odd_rows, prose, with_clashing_columns
 
@@ -39,6 +39,7 @@ def test_ids_and_decoded_texts_equal_the_library(spark, tokenizer, library_token
     assert bag((row.doc_id, np.frombuffer(row.ids, TOKEN_ID).tolist(), row.text) for row in found) == bag(
         (doc_id, row, library_tokenizer.decode(row, skip_special_tokens=False)) for doc_id, row in ids
     )
+    assert bag(round_trip(given_rows, tokenizer, lexicon).collect()) == bag(found)
 
 
 @settings(max_examples=200, deadline=None, database=None)
