@@ -6,6 +6,7 @@ A text's ids are one binary value of little-endian unsigned 32-bit integers, as
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.types import BinaryType, DataType
 from closebell.llm.batches import Batches, Ragged, interleaved, slices, split_words
 from closebell.llm.bpe import LONGEST_COMMON_WORD, TOKEN_ID, WordBpe
 from closebell.llm.documents import whole_text
+from closebell.llm.storage import workspace
 from closebell.llm.transducer import Transducer
 from closebell.schemas import TEXT, struct
 from closebell.sources.filesystem import qualified, write_file
@@ -37,14 +39,19 @@ def word_counts(documents: DataFrame, tokenizer: WordBpe) -> DataFrame:
 def compile_lexicon(
     documents: DataFrame, tokenizer: WordBpe, words: int = LEXICON_WORDS, folder: str | None = None
 ) -> str:
-    """Compile the corpus's most frequent ``words`` with their ids into a transducer file, and return its path.
+    """Compile up to ``words`` of the corpus's most frequent words into a transducer file, and return its path.
 
-    The file goes to the shared ``folder``, or to scratch space. Ties in frequency fall to the smaller word.
+    The file goes to the shared ``folder``, or to scratch space. Equally frequent words are all taken or all left out.
     A corpus without words gives a lexicon that knows none.
     """
     spark = documents.sparkSession
-    counts = word_counts(documents, tokenizer).where(F.length("word") <= LONGEST_COMMON_WORD)
-    frequent = counts.orderBy(F.desc("count"), "word").limit(words).toArrow()["word"].combine_chunks()
+    with workspace(spark) as store:
+        counts = store(word_counts(documents, tokenizer).where(F.length("word") <= LONGEST_COMMON_WORD))
+        # Sorting for the top words would send every task's best to a single one. Their histogram gives the cut.
+        histogram = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(words + 1)
+        totals = accumulate(tied for _, tied in histogram)
+        too_rare = next((count for (count, _), total in zip(histogram, totals, strict=True) if total > words), 0)
+        frequent = counts.where(F.col("count") > too_rare).toArrow()["word"].combine_chunks()
     ids = [tuple(row.tolist()) for row in tokenizer.merge(frequent).rows()]
     contents = Transducer.compile(zip(frequent.to_pylist(), ids, strict=True)).to_bytes()
 

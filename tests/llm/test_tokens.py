@@ -76,6 +76,12 @@ def test_the_same_lexicon_can_be_compiled_and_used_twice_in_a_session(spark, tok
     assert first == second
 
 
+def test_the_lexicon_takes_the_most_frequent_words_that_fit(spark, tokenizer, tmp_path):
+    path = compile_lexicon(documents(spark, [(1, "a a a b b c c d e")]), tokenizer, words=4, folder=str(tmp_path))
+    known, _ = Transducer.mapped(path.removeprefix("file:")).look_up(Ragged.of_bytes(pa.array(list("abcde"))))
+    assert known.tolist() == [True, True, True, False, False]
+
+
 def test_words_are_counted_over_all_documents(spark, tokenizer):
     counts = word_counts(documents(spark, [(1, "The cat, the hat."), (2, "THE cat's"), (3, None)]), tokenizer)
     assert dict(counts.collect()) == Counter(b"the cat , the hat . the cat 's".split())
