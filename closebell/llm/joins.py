@@ -7,10 +7,9 @@ from closebell.llm.storage import stored
 
 BROADCAST_BYTES = 16 * 2**20
 
-# Every key beyond the heaviest so many has less than that share of the rows, and needs no salt.
-_SALTED_KEYS = 10_000
+# A key is heavy if it has more than one in so many of the rows. No more keys than that can be.
+_HEAVY_KEYS = 10_000
 _ROWS_PER_SALT = 100
-_MOST_SALTS = 10_000
 
 
 def salted_join(rows: DataFrame, table: DataFrame, loads: DataFrame) -> DataFrame:
@@ -20,9 +19,9 @@ def salted_join(rows: DataFrame, table: DataFrame, loads: DataFrame) -> DataFram
     It only steers the dealing. Rows are dealt by their partition, so a repeated task deals them alike.
     """
     key, load = loads.columns
-    heaviest = loads.where(F.col(load) > _ROWS_PER_SALT).orderBy(F.desc(load), key).limit(_SALTED_KEYS)
-    wanted = F.least(F.ceil(F.col(load) / _ROWS_PER_SALT), F.lit(_MOST_SALTS)).cast("int")
-    heavy = F.broadcast(heaviest.select(key, wanted.alias("_salts")))
+    per_salt = F.greatest(loads.agg(F.sum(load)).scalar() / _HEAVY_KEYS, F.lit(_ROWS_PER_SALT))
+    heavy = loads.select(key, F.ceil(F.col(load) / per_salt).cast("int").alias("_salts"))
+    heavy = F.broadcast(heavy.where(F.col("_salts") > 1))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(heavy, key, "left").withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
