@@ -13,11 +13,15 @@ TERM_LETTER = r"[\p{L}\p{M}\p{N}]"
 
 
 class Identifier(NamedTuple):
-    """A kind of identifier: its pattern, the test that a match must pass, and the entity that a match names."""
+    """A kind of identifier: its pattern, the test that a match must pass, and the entity that a match names.
+
+    Every match contains the ``marker``, so texts without it are not searched.
+    """
 
     pattern: str
     is_valid: Callable[[Column], Column] = F.isnotnull
     entity: Callable[[Column], Column] = F.lower
+    marker: str = ""
 
 
 def _digits(value: Column) -> Column:
@@ -46,10 +50,12 @@ def _is_phone(value: Column) -> Column:
 
 # Look-behinds and possessive repeats change no match. They keep time linear and the stack flat on very long runs.
 IDENTIFIERS = {
-    "email": Identifier(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    "email": Identifier(
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", marker="@"
+    ),
     "ip": Identifier(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     "card": Identifier(r"[0-9](?:[ -]?[0-9]){12,}+", _is_card, _digits),
-    "phone": Identifier(r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits),
+    "phone": Identifier(r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits, marker="+"),
 }
 
 
@@ -67,4 +73,4 @@ def mentions(text: Column, kind: str, identifier: Identifier) -> Column:
         entity = F.concat(F.lit(f"{kind}:"), identifier.entity(match["value"]))
         return span(match["start"], match["end"], kind=F.lit(kind), entity=entity)
 
-    return F.transform(valid, mention)
+    return F.when(text.contains(identifier.marker), F.transform(valid, mention)).otherwise(F.array())
