@@ -5,7 +5,7 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingled AS (
     SELECT doc_id, unnest(list_distinct(
-        list_transform(range(greatest(len(words) - 4, 1)), lambda place: array_to_string(words[place + 1:place + 5], ' '))
+        list_transform(range(greatest(len(words) - 4, 1)), lambda n: array_to_string(words[n + 1:n + 5], ' '))
     )) AS shingle
     FROM worded
     WHERE len(words) > 0

@@ -17,12 +17,8 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows and read them back. Spark frees the shuffle files that led to them as the write ends."""
     spark = rows.sparkSession
     path = path or f"{scratch_folder(spark)}/rows"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -32,3 +28,15 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     numbers = itertools.count()
     with short_lived_folder(spark) as folder:
         yield lambda rows: stored(rows, f"{folder}/{next(numbers)}")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Whoever turns the setting on turns it off again, so that overlapping writes leave the session as it was."""
+    if was_off := spark.conf.get(_RELEASE_SHUFFLES) == "false":
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")

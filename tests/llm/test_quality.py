@@ -29,8 +29,8 @@ def with_symbols(seed: int) -> str:
 
 def test_signals_equal_brute_force(spark):
     half_repeated = " ".join([f"a{n}" for n in range(13)] * 2 + [f"b{n}" for n in range(26)])
-    texts = ["a a a a", "a b", "c a b", "x y z\n \n \nx y z\nx y z\r\n", "é\u00a0ü 🙂 <b>#$\x1c", prose(1, 49), prose(2, 50)]
-    rows = [*enumerate([*texts, half_repeated, half_repeated[:-4]]), *odd_rows()]
+    texts = ["a a a a", "a b", "c a b", "x y z\n \n \nx y z\nx y z\r\n", "é\u00a0ü 🙂 <b>#$\x1c"]
+    rows = [*enumerate([*texts, prose(1, 49), prose(2, 50), half_repeated, half_repeated[:-4]]), *odd_rows()]
     found = judge_quality(with_clashing_columns(documents(spark, rows))).collect()
     names = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
     assert bag([row[name] for name in names] for row in found) == bag((key, *brute_force(text)) for key, text in rows)
