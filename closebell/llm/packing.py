@@ -1,6 +1,6 @@
 """Vector bin packing of examples into training sequences, by the dot-product heuristic (Panigrahy et al., 2011)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import count, islice
 from typing import NamedTuple
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from closebell.llm.batches import Batches, Ragged, slices
 from closebell.llm.bpe import TOKEN_ID, WordBpe
-from closebell.llm.documents import document_id
-from closebell.llm.tokens import encode, id_rows, packed_ids, token_count
+from closebell.llm.documents import document_id, whole_text
+from closebell.llm.tokens import encode, encode_batches, id_rows, packed_ids, token_count
 
 END_ID = 1
 POOL_PIECES = 1024
+# Running text may be cut anywhere, but a gap of fewer tokens is not worth cutting a document for.
+FILL_GAPS_FROM = 16
 
 _NUMBERS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")
 _SEQUENCES_PER_BATCH = 256
@@ -30,13 +32,6 @@ class Limits(NamedTuple):
     loss_tokens: int = 2048
 
 
-def document_examples(documents: DataFrame, tokenizer: WordBpe, end_id: int = END_ID) -> DataFrame:
-    """Each document as an example: its text's ids and then ``end_id``, all bearing loss."""
-    return encode(documents, tokenizer).select(
-        "doc_id", F.concat("ids", packed_ids(end_id)).alias("ids"), F.lit(None).cast("binary").alias("loss_mask")
-    )
-
-
 def instruction_examples(pairs: DataFrame, tokenizer: WordBpe, end_id: int = END_ID) -> DataFrame:
     """Each ``doc_id``'s ``prompt``, ``response`` and ``end_id`` as an example in which the prompt bears no loss."""
     prompts = encode(pairs.withColumn("text", F.col("prompt")), tokenizer, keep=("doc_id", "response"))
@@ -62,12 +57,23 @@ def pack(
     and ``loss_mask``. Sequence ids are unique but not dense. Every row is an example of its own, even with a null or
     repeated id. One with null or no ids gives no piece, and other columns are ignored.
     """
-    if min(*limits, pool_pieces) < 1:
-        raise ValueError("Every limit and the pool must be at least 1")
-    rows = examples.select(document_id(), "ids", "loss_mask").sortWithinPartitions("doc_id", "ids", "loss_mask")
-    schema = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary", "loss_mask binary"])
-    packed = partial(_pack_partition, limits, fill_gaps_from, pool_pieces)
-    return rows.withColumn("partition", F.spark_partition_id()).mapInArrow(packed, schema)
+    rows = examples.select(document_id(), "ids", "loss_mask")
+    return _packed(rows, _examples, limits, fill_gaps_from, pool_pieces)
+
+
+def pack_documents(
+    documents: DataFrame,
+    tokenizer: WordBpe,
+    limits: Limits = Limits(),
+    fill_gaps_from: int | None = FILL_GAPS_FROM,
+    end_id: int = END_ID,
+) -> DataFrame:
+    """``pack`` with each document as an example: its text's ids and then ``end_id``, all bearing loss.
+
+    Texts are encoded in the same pass. A null or empty one is an example of one token.
+    """
+    rows = documents.select(document_id(), whole_text())
+    return _packed(rows, partial(_encoded_examples, tokenizer, end_id), limits, fill_gaps_from, POOL_PIECES)
 
 
 def sequences(pieces: DataFrame, tokens: int = Limits().tokens, padding_id: int = 0) -> DataFrame:
@@ -98,6 +104,12 @@ class _Piece(NamedTuple):
     ids: np.ndarray
     bears_loss: np.ndarray
 
+    @classmethod
+    def whole(cls, ids: np.ndarray, mask: Sequence[int], partition: int, doc_id: int | None) -> "_Piece":
+        bears_loss = np.ones(len(ids), bool)
+        bears_loss[: len(mask)] = mask[: len(ids)]
+        return cls(partition, doc_id, len(ids), 0, ids, bears_loss)
+
     def demand(self) -> tuple[int, int, int]:
         return len(self.ids), 1, int(np.count_nonzero(self.bears_loss))
 
@@ -131,16 +143,36 @@ class _Pool:
         return self.pieces.pop()
 
 
-def _pieces(batches: Batches, limits: Limits) -> Iterator[_Piece]:
+_Reader = Callable[[Batches], Iterator[_Piece]]
+
+
+def _packed(rows: DataFrame, read: _Reader, limits: Limits, fill_gaps_from: int | None, pool_pieces: int) -> DataFrame:
+    if min(*limits, pool_pieces) < 1:
+        raise ValueError("Every limit and the pool must be at least 1")
+    origin = F.struct(F.spark_partition_id().alias("partition"), "doc_id")
+    rows = rows.sortWithinPartitions(*rows.columns).withColumn("row", origin).drop("doc_id")
+    schema = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary", "loss_mask binary"])
+    return rows.mapInArrow(lambda batches: _pack_partition(read(batches), limits, fill_gaps_from, pool_pieces), schema)
+
+
+def _examples(batches: Batches) -> Iterator[_Piece]:
     for batch in slices(batches, "ids"):
-        columns = batch["partition"].to_pylist(), batch["doc_id"].to_pylist(), id_rows(batch["ids"]).rows()
-        for partition, doc_id, ids, mask in zip(*columns, Ragged.of_bytes(batch["loss_mask"]).rows(), strict=True):
-            bears_loss = np.ones(len(ids), bool)
-            bears_loss[: len(mask)] = mask[: len(ids)]
-            rest = _Piece(partition, doc_id, len(ids), 0, ids, bears_loss)
-            while len(rest.ids):
-                head, rest = rest.cut(limits)
-                yield head
+        masks = Ragged.of_bytes(batch["loss_mask"]).rows()
+        for origin, ids, mask in zip(batch["row"].to_pylist(), id_rows(batch["ids"]).rows(), masks, strict=True):
+            yield _Piece.whole(ids, mask, **origin)
+
+
+def _encoded_examples(tokenizer: WordBpe, end_id: int, batches: Batches) -> Iterator[_Piece]:
+    for batch in encode_batches(tokenizer, None, batches):
+        for origin, ids in zip(batch["row"].to_pylist(), id_rows(batch["ids"]).rows(), strict=True):
+            yield _Piece.whole(np.append(ids, TOKEN_ID.type(end_id)), [], **origin)
+
+
+def _within_limits(examples: Iterator[_Piece], limits: Limits) -> Iterator[_Piece]:
+    for rest in examples:
+        while len(rest.ids):
+            head, rest = rest.cut(limits)
+            yield head
 
 
 def _fill(pool: _Pool, room: Limits, fill_gaps_from: int | None) -> Iterator[_Piece]:
@@ -156,8 +188,10 @@ def _fill(pool: _Pool, room: Limits, fill_gaps_from: int | None) -> Iterator[_Pi
         room = Limits(*(left - taken for left, taken in zip(room, head.demand(), strict=True)))
 
 
-def _pack_partition(limits: Limits, fill_gaps_from: int | None, pool_pieces: int, batches: Batches) -> Batches:
-    waiting, pool, rows = _pieces(batches, limits), _Pool(limits, pool_pieces), []
+def _pack_partition(
+    examples: Iterator[_Piece], limits: Limits, fill_gaps_from: int | None, pool_pieces: int
+) -> Batches:
+    waiting, pool, rows = _within_limits(examples, limits), _Pool(limits, pool_pieces), []
     for number in count():
         for piece in islice(waiting, pool_pieces - len(pool.pieces)):
             pool.add(piece)

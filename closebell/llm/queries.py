@@ -9,7 +9,7 @@ from closebell.llm.identifiers import IDENTIFIERS
 from closebell.llm.jaccard import near_duplicates
 from closebell.llm.licences import scan_licences
 from closebell.llm.nearest import nearest_neighbours
-from closebell.llm.packing import document_examples, pack
+from closebell.llm.packing import pack_documents
 from closebell.llm.privacy import TERM_KIND, find_private
 from closebell.llm.quality import judge_quality
 from closebell.llm.repeats import find_repeats
@@ -20,8 +20,6 @@ NEIGHBOURS = 20
 QUERY_EVERY = 20
 SHARDS = 24
 ROW_HEADER_BYTES = 8
-# Running text may be cut anywhere, but a gap of fewer tokens is not worth cutting a document for.
-FILL_GAPS_FROM = 16
 
 
 def run_private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +61,7 @@ def run_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = pack(document_examples(documents, WordBpe()), fill_gaps_from=FILL_GAPS_FROM)
+    pieces = pack_documents(documents, WordBpe())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
 

@@ -71,7 +71,7 @@ def encode(
     in a text keep their own. Each row gives one row, whatever its other columns hold and however long its text is.
     A null or empty text has no ids.
     """
-    encoded = partial(_encode, tokenizer, _shipped(documents, lexicon))
+    encoded = partial(encode_batches, tokenizer, _shipped(documents, lexicon))
     return _mapped(documents, whole_text(), encoded, keep, ids=BinaryType())
 
 
@@ -90,7 +90,7 @@ def round_trip(
     name = _shipped(documents, lexicon)
 
     def there_and_back(batches: Batches) -> Batches:
-        for batch in slices(_encode(tokenizer, name, batches), "ids"):
+        for batch in slices(encode_batches(tokenizer, name, batches), "ids"):
             yield batch.append_column("decoded", tokenizer.spell(id_rows(batch["ids"])))
 
     return _mapped(documents, whole_text(), there_and_back, keep, ids=BinaryType(), decoded=TEXT)
@@ -111,6 +111,19 @@ def id_rows(ids: pa.Array) -> Ragged:
     return Ragged(packed.values.view(TOKEN_ID), packed.offsets // TOKEN_ID.itemsize)
 
 
+def encode_batches(tokenizer: WordBpe, lexicon_name: str | None, batches: Batches) -> Batches:
+    """The task of ``encode``, from batches of ``row`` and ``text`` to ``row`` and ``ids``, for others to build on."""
+    lexicon = Transducer.mapped(SparkFiles.get(lexicon_name)) if lexicon_name else Transducer.compile([])
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        chunks, distinct_chunks = split_words(Ragged.of_bytes(batch["text"]))
+        words, distinct_words = tokenizer.words(distinct_chunks)
+        known, known_ids = lexicon.look_up(Ragged.of_bytes(distinct_words))
+        ids = interleaved(known, known_ids, tokenizer.merge(distinct_words.filter(~known)))
+        for level in words, chunks:
+            ids = ids.take(level.values).joined(level.offsets)
+        yield pa.record_batch({"row": batch["row"], "ids": ids.to_binary()})
+
+
 def _shipped(rows: DataFrame, lexicon: str | None) -> str | None:
     """Have Spark bring the file to every executor, and give the name under which tasks find it."""
     if lexicon:
@@ -133,18 +146,6 @@ def _count_words(tokenizer: WordBpe, batches: Batches) -> Batches:
         yield pa.record_batch({"word": distinct_words, "count": counts.astype(np.int64)})
 
 
-def _encode(tokenizer: WordBpe, lexicon_name: str | None, batches: Batches) -> Batches:
-    lexicon = Transducer.mapped(SparkFiles.get(lexicon_name)) if lexicon_name else Transducer.compile([])
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        chunks, distinct_chunks = split_words(Ragged.of_bytes(batch["text"]))
-        words, distinct_words = tokenizer.words(distinct_chunks)
-        known, known_ids = lexicon.look_up(Ragged.of_bytes(distinct_words))
-        ids = interleaved(known, known_ids, tokenizer.merge(distinct_words.filter(~known)))
-        for level in words, chunks:
-            ids = ids.take(level.values).joined(level.offsets)
-        yield pa.record_batch({"row": batch["row"], "ids": ids.to_binary()})
-
-
 def _decode(tokenizer: WordBpe, batches: Batches) -> Batches:
     for batch in slices(batches, "ids"):
         yield pa.record_batch({"row": batch["row"], "text": tokenizer.spell(id_rows(batch["ids"]))})

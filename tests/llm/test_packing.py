@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from closebell.llm.bpe import TOKEN_ID
-from closebell.llm.packing import END_ID, Limits, document_examples, instruction_examples, pack, sequences
+from closebell.llm.packing import END_ID, Limits, instruction_examples, pack, pack_documents, sequences
 from tests.llm.rows import bag, documents, odd_rows, with_clashing_columns
 
 EXAMPLE_COLUMNS = "doc_id long, ids binary, loss_mask binary"
@@ -65,7 +65,7 @@ def test_gaps_are_filled_and_the_order_of_rows_does_not_matter(spark):
 
 
 def test_odd_documents_are_each_packed_whole(spark, tokenizer, library_tokenizer):
-    pieces = pack(document_examples(with_clashing_columns(documents(spark, odd_rows())), tokenizer)).collect()
+    pieces = pack_documents(with_clashing_columns(documents(spark, odd_rows())), tokenizer).collect()
     placed = [
         (piece.doc_id, piece.doc_tokens, piece.start + place, number)
         for piece in pieces
