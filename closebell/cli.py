@@ -26,6 +26,7 @@ from closebell.schemas import TABLES
 from closebell.session import build_session
 from closebell.sources.database import Database
 from closebell.sources.lake import Lake
+from closebell.sources.store import Table
 from closebell.streaming.bars import stream_facts, stream_market_totals, stream_ticker_board, stream_trading_spells
 from closebell.streaming.files import stream_bar_files, stream_ticker_files
 from closebell.streaming.runner import Pace
@@ -108,6 +109,13 @@ def _upkeep(options: argparse.Namespace) -> None:
     UPKEEP[options.task](_lake(options), options)
 
 
+def _obsolete(options: argparse.Namespace) -> None:
+    """List the folders of staging, the ledgers and the star schema that are no longer read, for you to remove."""
+    for table in vars(_lake(options)).values():
+        for folder in table.superseded_folders() if isinstance(table, Table) else []:
+            print(folder)
+
+
 def _report(options: argparse.Namespace) -> None:
     """Compute a measure, an audit or a model from a lake's current tables."""
     _deliver(catalog.reports()[options.report](_lake(options)), options.output)
@@ -154,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     upkeep = command("upkeep", _upkeep, on_lake, dated)
     upkeep.add_argument("task", choices=UPKEEP)
     upkeep.add_argument("--arrived-since", type=date.fromisoformat, help="skip earlier late bars and corrections")
+    command("obsolete", _obsolete, on_lake)
     command("report", _report, on_lake, with_output).add_argument("report", choices=catalog.reports(), metavar="JOB")
     stream = command("stream", _stream, on_lake)
     stream.add_argument("stream", choices=STREAMS)

@@ -67,6 +67,8 @@ class LandingFolder:
     Documents are rows of ``file_name``, ``stored_name``, ``landed_at`` and ``body``. A file landed when it
     was last modified, unless ``receipts`` has an arrival time for it: files copied in from a feed thereby
     keep their order on file systems whose times cannot be set.
+
+    No body is shuffled. Names are broadcast instead, and the listing that Spark already holds in one place bounds them.
     """
 
     spark: SparkSession
@@ -147,13 +149,14 @@ class LandingFolder:
         time here.
         """
         names = listed_paths(files).select(_name_in("path"))
-        found = names.join(files.select(_name_in("path"), "modificationTime"), "stored_name", "left")
-        receipts = self.receipts.read().groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-        found = found.withColumn("file_name", _delivered_name(F.col("stored_name"))).join(receipts, "file_name", "left")
+        names = names.withColumn("file_name", _delivered_name(F.col("stored_name")))
+        receipts = self.receipts.read().join(F.broadcast(names), "file_name", "left_semi")
+        receipts = receipts.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+        times = files.select(_name_in("path"), "modificationTime")
+        found = names.join(times, "stored_name", "left").join(receipts, "file_name", "left")
         return found.withColumn("landed_at", F.coalesce("landed_at", "modificationTime"))
 
     def _documents(self, files: DataFrame, arrivals: DataFrame) -> DataFrame:
-        # Spark already holds the folder's listing in one place, and that bounds the broadcast. No body is shuffled.
         filled = files.select(_name_in("path"), _body()).join(F.broadcast(arrivals), "stored_name")
         empty = arrivals.where(F.isnull("modificationTime")).withColumn("body", F.lit(""))
         return filled.unionByName(empty).select("file_name", "stored_name", "landed_at", "body")

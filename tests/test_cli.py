@@ -38,11 +38,13 @@ def test_run_shows_a_result_but_never_overwrites_a_folder(spark, folders, tmp_pa
         main(["run", "load_audit", "--data", folders["sample"], "--output", str(tmp_path)])
 
 
-def test_nightly_stream_upkeep_and_report(spark, on_lake, tmp_path):
+def test_nightly_stream_upkeep_and_report(spark, on_lake, tmp_path, capsys):
     main(["nightly", *on_lake, "--target", f"{tmp_path}/published", "--database", "from_cli"])
     main(["stream", "ticker_board", *on_lake])
     for task in UPKEEP:
         main(["upkeep", task, *on_lake])
+    main(["obsolete", *on_lake])
+    assert "/stg_prices/commit=00000001-append/utc_date=2026-02-13" in capsys.readouterr().out
     main(["report", "close_trend", *on_lake, "--output", f"{tmp_path}/trend"])
 
     assert rows_of(spark.table("from_cli.fact_daily_price"), "close") == [42]
