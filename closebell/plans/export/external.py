@@ -2,13 +2,15 @@
 
 A published table is a copy under the target, and each write to it is labelled with the version that it copied. A
 refresh, also after a stop, therefore knows which dates changed, and writes only those to new folders. The catalog then
-points each date at its latest folder, so a reader never sees half of a date, and a filter on dates opens no others.
+points those dates at their latest folders. The table stays readable throughout, a reader never sees half of a date, and
+a filter on dates opens no others.
 """
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,10 @@ from closebell.plans.warehouse.facts import upsert_corrections
 from closebell.schemas import DATE, struct
 from closebell.sources.filesystem import qualified
 from closebell.sources.lake import Lake
-from closebell.sources.store import Table
+from closebell.sources.store import Partition, Table
+
+# Properties of a catalog table: a digest of its folder and columns, and the version of the copy that it points at.
+_LAYOUT, _VERSION = "closebell.layout", "closebell.version"
 
 
 def star_tables(lake: Lake) -> dict[str, Table]:
@@ -44,9 +49,11 @@ def publish_tables(
         source = tables[name]
         schema = struct(source.schema, **{field.name: date_type for field in source.schema if field.dataType == DATE})
         copy = published_copy(source, f"{target}/{name}")
+        external = _ExternalTable(f"{database}.{name}", copy, schema)
+        registered = external.registered_version()
         # Folder names hold a partition's dates, and read as either type.
         _refresh(copy if copy.partitioning else replace(copy, schema=schema), source)
-        _register(f"{database}.{name}", copy, schema)
+        external.follow(registered)
 
     names = {"name": F.lit(database), "home": F.lit(f"{target}/_database")}
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :home", names)
@@ -65,22 +72,69 @@ def _refresh(copy: Table, source: Table) -> None:
         copy.replace(source.read().to(copy.schema), str(version))
 
 
-def _register(name: str, copy: Table, schema: StructType) -> None:
-    spark, folders = copy.spark, copy.folders()
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    table = f"IDENTIFIER({_quoted(name)})"
-    declared = f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet"
-    if copy.partitioning is None:
-        spark.sql(f"{declared} LOCATION {_quoted(qualified(spark, folders[0].path))}")
-        return
-    column, home = copy.partitioning.column, qualified(spark, copy.path)
-    spark.sql(f"{declared} PARTITIONED BY ({column}) LOCATION {_quoted(home)}")
-    places = {folder.partition: _quoted(home + folder.path.removeprefix(copy.path)) for folder in folders}
-    if partitions := " ".join(f"PARTITION ({column} = '{day}') LOCATION {place}" for day, place in places.items()):
-        spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+class _ExternalTable:
+    """The catalog's entry for a published copy."""
+
+    def __init__(self, name: str, copy: Table, schema: StructType) -> None:
+        self.spark, self.name, self.copy = copy.spark, name, copy
+        self.table, self.columns = f"IDENTIFIER({_quoted(name)})", schema.toDDL()
+        self.home = qualified(copy.spark, copy.path)
+        self.layout = sha256(f"{self.home} {self.columns}".encode()).hexdigest()
+
+    def registered_version(self) -> int:
+        """The version of the copy that the entry shows; 0 if there is no entry, or one for another copy."""
+        if not self.spark.catalog.tableExists(self.name):
+            return 0
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} exists and is not an external table")
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.table}").collect())
+        version = int(properties[_VERSION]) if properties.get(_LAYOUT) == self.layout else 0
+        return version if version <= self.copy.version() else 0
+
+    def follow(self, registered: int) -> None:
+        """Point the entry at the folders written since a version. That is noted last, so a stop only repeats work."""
+        version = self.copy.version()
+        if version == registered:
+            return
+        places = {
+            folder.partition: _quoted(self.home + folder.path.removeprefix(self.copy.path))
+            for folder in self.copy.folders(after=registered)
+        }
+        if not registered:
+            self._declare(places)
+        elif self.copy.partitioning:
+            self._point_partitions(places, drop_others=self.copy.replaced_at() > registered)
+        else:
+            self._alter(f"SET LOCATION {places[None]}")
+        self._alter(f"SET TBLPROPERTIES ('{_LAYOUT}' = '{self.layout}', '{_VERSION}' = '{version}')")
+
+    def _declare(self, places: Mapping[Partition | None, str]) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+        declared = f"CREATE TABLE {self.table} ({self.columns}) USING parquet"
+        if self.copy.partitioning:
+            self.spark.sql(f"{declared} PARTITIONED BY ({self.copy.partitioning.column}) LOCATION {_quoted(self.home)}")
+            self._add_partitions(places)
+        else:
+            self.spark.sql(f"{declared} LOCATION {places[None]}")
+
+    def _point_partitions(self, places: Mapping[Partition, str], drop_others: bool) -> None:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()
+        known = {self.copy.partitioning.of_folder(name) for (name,) in listed}
+        self._add_partitions({day: place for day, place in places.items() if day not in known})
+        for day in known & places.keys():
+            self._alter(f"{self._partition(day)} SET LOCATION {places[day]}")
+        if drop_others and (others := known - places.keys()):
+            self._alter(f"DROP {', '.join(map(self._partition, others))}")
+
+    def _add_partitions(self, places: Mapping[Partition, str]) -> None:
+        if places:
+            self._alter("ADD " + " ".join(f"{self._partition(day)} LOCATION {place}" for day, place in places.items()))
+
+    def _partition(self, day: Partition) -> str:
+        return f"PARTITION ({self.copy.partitioning.column} = '{day}')"
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.table} {change}")
 
 
 def _quoted(text: str) -> str:

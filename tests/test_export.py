@@ -2,6 +2,7 @@
 
 import logging
 import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -98,6 +99,47 @@ def test_a_refresh_writes_only_changed_dates_and_survives_a_stop(spark, lake_of,
     assert re.search(r"PartitionFilters: \[.*date#\d+ = 2025-01-07", capsys.readouterr().out)
 
 
+def test_the_catalog_is_told_only_of_changed_dates_and_catches_up_after_a_stop(spark, lake_of, tmp_path, monkeypatch):
+    facts = lake_of(fact_daily_price=[fact("A", "2025-01-06"), fact("A", "2025-01-07")]).facts
+    publish = partial(publish_tables, spark, {"facts": facts}, f"{tmp_path}/target", "followed")
+    publish()
+    facts.replace_partitions(frame(spark, "fact_daily_price", [fact("B", "2025-01-07"), fact("C", "2025-01-08")]))
+    run, changes = spark.sql, []
+
+    def stop_once(statement: str, *arguments):
+        if statement.startswith(("ALTER TABLE", "CREATE TABLE", "DROP TABLE")):
+            changes.append(statement)
+            if len(changes) == 2:
+                raise InterruptedError
+        return run(statement, *arguments)
+
+    monkeypatch.setattr(spark, "sql", stop_once)
+    with pytest.raises(PublishError):
+        publish()
+    assert rows_of(spark.table("followed.facts"), "ticker") == ["A", "A", "C"]
+    publish()
+    assert rows_of(spark.table("followed.facts"), "ticker") == ["A", "B", "C"]
+    assert all(change.startswith("ALTER") and "2025-01-06" not in change for change in changes)
+    changes.clear()
+    publish()
+    assert not changes
+
+
+def test_external_tables_follow_whole_replacements_and_a_new_target(spark, lake_of, tmp_path):
+    lake = lake_of(fact_daily_price=[fact("A", "2025-01-06"), fact("A", "2025-01-07")], dim_ticker=[{"ticker": "A"}])
+    tables = {"facts": lake.facts, "tickers": lake.dim_ticker}
+    publish_tables(spark, tables, f"{tmp_path}/first", "moved")
+    assert rows_of(spark.table("moved.tickers"), "ticker") == ["A"]
+    lake.facts.replace(frame(spark, "fact_daily_price", [fact("B", "2025-01-07")]))
+    lake.dim_ticker.replace(frame(spark, "dim_ticker", [{"ticker": "B"}]))
+    for target in f"{tmp_path}/first", f"{tmp_path}/second":
+        publish_tables(spark, tables, target, "moved")
+        for published in map(spark.table, ("moved.facts", "moved.tickers")):
+            assert rows_of(published, "ticker") == ["B"]
+            assert all(target in file for file in published.inputFiles())
+    assert any("2025-01-06" in path for path in files_under(f"{tmp_path}/first"))
+
+
 def test_a_managed_table_is_never_dropped_to_make_room(spark, lake_of, tmp_path):
     spark.range(1).write.saveAsTable("default.precious")
     with pytest.raises(PublishError) as failure:
