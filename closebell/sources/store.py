@@ -146,28 +146,32 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        return [Commit.from_folder(folder) for folder, _ in find(self.spark, self.path, "commit=*/_SUCCESS")]
+        return self._finished("*")
 
     def appends(self, after: int = 0) -> list[Commit]:
         """The finished writes that brought new rows, as opposed to rewriting old ones."""
-        return [commit for commit in self.commits() if commit.kind == _APPEND and commit.number > after]
+        names = [attempt.name for attempt in self._attempts() if attempt.kind == _APPEND and attempt.number > after]
+        return self._finished(one_of(names)) if names else []
 
     def version(self) -> int:
         """The number of the last finished write; 0 before any."""
-        return max((commit.number for commit in self.commits()), default=0)
+        return self._last_finished(self._attempts())
 
     def replaced_at(self) -> int:
         """The number of the last write that replaced the whole table; 0 before any."""
-        return _replaced_at(self.commits())
+        return self._last_finished(self._attempts(), _REPLACE)
 
     def labels(self) -> set[str]:
         return {commit.label for commit in self.commits() if commit.label}
 
     def folders(self, partitions: Collection[Partition] | None = None, after: int = 0) -> list[Folder]:
         """The folders of the current rows, or only those of some partitions or of the writes after a version."""
-        commits = self.commits()
-        first = max(_replaced_at(commits), after + 1)
-        folders = self._folders_of([commit for commit in commits if commit.number >= first], partitions)
+        attempts = self._attempts()
+        # The version is fixed first, so that a write which finishes meanwhile is not seen in part.
+        first, last = max(self._last_finished(attempts, _REPLACE), after + 1), self._last_finished(attempts)
+        folders = self._folders_of([attempt for attempt in attempts if first <= attempt.number <= last], partitions)
+        finished = set(self._finished(one_of({folder.commit.name for folder in folders}))) if folders else set()
+        folders = [folder for folder in folders if folder.commit in finished]
         patched = {folder.partition: folder.commit.number for folder in folders if folder.commit.kind == _PATCH}
         return [folder for folder in folders if folder.commit.number >= patched.get(folder.partition, 0)]
 
@@ -184,6 +188,14 @@ class Table:
     def _attempts(self) -> list[Commit]:
         return [Commit.from_folder(folder) for (folder,) in find(self.spark, self.path, "commit=*")]
 
+    def _finished(self, names: str) -> list[Commit]:
+        return [Commit.from_folder(folder) for folder, _ in find(self.spark, self.path, f"commit={names}/_SUCCESS")]
+
+    def _last_finished(self, attempts: list[Commit], kind: str | None = None) -> int:
+        """The number of the last attempt, or the last of a kind, that finished. Earlier ones are not looked into."""
+        wanted = (attempt for attempt in reversed(attempts) if kind in (None, attempt.kind))
+        return next((one.number for one in wanted if exists(self.spark, f"{self.path_of(one)}/_SUCCESS")), 0)
+
     def _folders_of(self, commits: list[Commit], partitions: Collection[Partition] | None = None) -> list[Folder]:
         if not self.partitioning:
             return [Folder(commit, None, self.path_of(commit)) for commit in commits]
@@ -252,7 +264,3 @@ class Table:
         if self.partitioning is None:
             return rows
         return rows.withColumn(self.partitioning.column, self.partitioning.value)
-
-
-def _replaced_at(commits: list[Commit]) -> int:
-    return max((commit.number for commit in commits if commit.kind == _REPLACE), default=0)

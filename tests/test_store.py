@@ -75,6 +75,17 @@ def test_reading_one_day_lists_neither_other_days_nor_replaced_writes(table, fac
     assert partitions == [[f"commit=0000000{write}", f"date={MONDAY}"] for write in ("2-replace", "3-append")]
 
 
+def test_following_a_table_looks_into_none_of_the_writes_already_seen(table, facts, monkeypatch):
+    for ticker in "BCD":
+        table.append(facts(fact(ticker, MONDAY)))
+    asked = []
+    for name, look_up in ("find", find), ("exists", exists):
+        monkeypatch.setattr(store, name, lambda *given, look_up=look_up: asked.append(given[-1]) or look_up(*given))
+    assert (table.version(), table.replaced_at(), len(table.appends(after=2))) == (3, 0, 1)
+    assert rows_of(table.read_after(2), "ticker") == ["D"]
+    assert all("commit=00000003-append/" in path for path in asked if path != "commit=*")
+
+
 def test_only_scratch_folders_of_this_run_can_be_discarded(spark, tmp_path):
     own = scratch_folder(spark)
     assert not discard(spark, str(tmp_path)) and not discard(spark, f"{own}/../elsewhere") and tmp_path.exists()
