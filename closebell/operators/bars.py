@@ -8,6 +8,7 @@ from closebell.functions.dates import date_of
 from closebell.functions.measures import previous
 from closebell.operators.dedupe import keep_greatest
 from closebell.operators.keys import has_key
+from closebell.operators.skew import salted_join
 
 BAR_KEY = ("ticker", "timestamp")
 DAY_KEY = ("ticker", "date")
@@ -73,12 +74,12 @@ def daily_returns(facts: DataFrame) -> DataFrame:
 
 
 def rejected_bars(prices: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The staged rows that cannot become facts, repeats kept, each with its first ``reason``."""
-    known = tickers.select(F.col("ticker").alias("known_ticker"))
-    loadable = (F.col("ticker") == F.col("known_ticker")) & F.isnotnull("timestamp")
+    """The staged rows that cannot become facts of the distinct ``tickers``, repeats kept, each with its ``reason``."""
+    known = tickers.select("ticker", F.lit(True).alias("known"))
     reason = (
         F.when(F.isnull("ticker"), "null_ticker")
         .when(F.isnull("timestamp"), "null_timestamp")
-        .otherwise("unknown_ticker")
+        .when(F.isnull("known"), "unknown_ticker")
     )
-    return prices.join(known, loadable, "left_anti").withColumn("reason", reason)
+    judged = salted_join(prices, known, prices.groupBy("ticker").count())
+    return judged.select(*prices.columns, reason.alias("reason")).where(F.isnotnull("reason"))

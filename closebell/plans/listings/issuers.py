@@ -1,14 +1,20 @@
 """Share classes and renamed symbols that belong together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.operators.components import connected_components
-from closebell.operators.keys import as_lookup
 from closebell.sources.tables import read_table
 
 ID_COLUMNS = ("cik", "composite_figi", "share_class_figi")
 
+# The tickers of one id or group are dealt over this many slices, which exchange one summary row each.
+_SLICES = 1024
+
+
+def _slice() -> Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(_SLICES))
+
 
 def ticker_links(listings: DataFrame) -> DataFrame:
     """Edges ``a``-``b`` from each holder of a shared id to its least holder: n edges for n holders."""
@@ -16,24 +22,30 @@ def ticker_links(listings: DataFrame) -> DataFrame:
         listings.where(F.isnotnull("ticker"))
         .unpivot("ticker", list(ID_COLUMNS), "id_column", "id")
         .where(F.trim("id") != "")
+        .withColumn("slice", _slice())
+        .distinct()
     )
+    whole_id = Window.partitionBy("id_column", "id")
     shared = (
-        holders.groupBy("id_column", "id")
-        .agg(F.min("ticker").alias("a"), F.max("ticker").alias("greatest"))
-        .where(F.col("a") != F.col("greatest"))
+        holders.groupBy("id_column", "id", "slice")
+        .agg(F.min(F.min("ticker")).over(whole_id).alias("a"), F.sum(F.count("*")).over(whole_id).alias("holders"))
+        .where(F.col("holders") > 1)
     )
-    return holders.join(as_lookup(shared), ["id_column", "id"]).select("a", F.col("ticker").alias("b"))
+    return holders.join(shared, ["id_column", "id", "slice"]).select("a", F.col("ticker").alias("b"))
 
 
 def ticker_issuer_groups(listings: DataFrame) -> DataFrame:
     """Each ticker's group of tickers that issuer or security ids link, directly or through others."""
     members = connected_components(ticker_links(listings)).withColumnRenamed("node", "ticker")
-    groups = members.groupBy("component").agg(F.min("ticker").alias("least"), F.count("*").alias("size"))
+    members, group = members.withColumn("slice", _slice()), Window.partitionBy("component")
+    groups = members.groupBy("component", "slice").agg(
+        F.min(F.min("ticker")).over(group).alias("least"), F.sum(F.count("*")).over(group).alias("size")
+    )
     return (
         listings.select("ticker")
         .dropna()
         .distinct()
-        .join(members.join(as_lookup(groups), "component"), "ticker", "left")
+        .join(members.join(groups, ["component", "slice"]), "ticker", "left")
         .select(
             "ticker",
             F.coalesce("least", "ticker").alias("group_ticker"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebell.operators.dedupe import keep_greatest
 from closebell.operators.keys import as_lookup
 from closebell.operators.listings import latest_listings
+from closebell.operators.skew import salted_join
 from closebell.sources.scratch import materialize_measured
 from closebell.sources.tables import read_table
 
@@ -46,6 +47,7 @@ def ticker_type_prediction(listings: DataFrame) -> DataFrame:
     candidate = F.col("known_type").alias("predicted_type")
     per_type = tickers.groupBy(candidate).agg(F.count("*").alias("of_type"))
     per_clue = clues.groupBy("clue", candidate).agg(F.count("*").alias("with_clue"))
+    model = per_clue.join(as_lookup(per_type), "predicted_type")
 
     own = F.col("known_type").eqNullSafe(F.col("predicted_type")).cast("int")
     others_with_clue = F.col("with_clue") - own
@@ -54,7 +56,7 @@ def ticker_type_prediction(listings: DataFrame) -> DataFrame:
         F.log1p(others_with_clue / (_PRIOR_WEIGHT * share))
     )
     scores = (
-        clues.join(per_clue.join(as_lookup(per_type), "predicted_type"), "clue")
+        salted_join(clues, model, per_clue.groupBy("clue").agg(F.sum("with_clue").alias("listings")), "inner")
         .where(others_with_clue > 0)
         .groupBy("ticker", "predicted_type")
         .agg(F.sum(F.floor(evidence / _EVIDENCE_UNIT)).alias("score"))

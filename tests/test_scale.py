@@ -1,6 +1,7 @@
 """Properties of the plans on which the jobs rely at a size that no test can reach."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from closebell.catalog import reports
 from closebell.defaults import UTC
-from closebell.operators.bars import DAY_KEY, daily_bars
+from closebell.operators.bars import DAY_KEY, daily_bars, rejected_bars
 from closebell.operators.keys import known_tickers
+from closebell.operators.skew import salted_join
+from closebell.plans.listings.issuers import ticker_links
 from closebell.plans.market.daily import top_movers
 from closebell.plans.series.averages import rolling_close_averages
 from closebell.plans.series.changes import close_trend
@@ -48,6 +51,16 @@ def large(spark):
     return fork_session(spark, settings)
 
 
+@pytest.fixture(scope="module")
+def unaided(large):
+    """The large session without adaptive execution, so that only a plan's own design can spread a hot key."""
+    return fork_session(large, {"spark.sql.adaptive.enabled": "false"})
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [count for _, count in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+
+
 @pytest.mark.parametrize("name", reports())
 def test_no_report_pairs_all_rows_or_calls_python_per_row(large, folders, plan_of, name):
     plan = plan_of(reports()[name](Lake.sandbox(large, folders["awkward"])))
@@ -86,6 +99,28 @@ def test_a_hot_tickers_rows_are_split_when_the_known_tickers_cannot_be_broadcast
     assert "skew=true" in plan_of(matched)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_changes_no_row_of_a_join(unaided, how):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 7)
+    rows = unaided.range(0, 3000, 1, 8).withColumn("key", key)
+    table = unaided.range(10).selectExpr("nullif(id % 5, 4) as key", "-id as value")
+    found = salted_join(rows, table, rows.groupBy("key").count(), how)
+    assert Counter(found.collect()) == Counter(rows.join(table, "key", how).collect())
+
+
+def test_neither_a_hot_nor_the_null_ticker_has_its_rejects_in_one_task(unaided):
+    ticker = "case id % 3 when 0 then 'HOT' when 1 then string(id) end as ticker"
+    prices = unaided.range(0, 30_000, 1, 32).selectExpr(ticker, "timestamp_seconds(id) as timestamp")
+    counts = rows_per_task(rejected_bars(prices, unaided.range(1, 2).selectExpr("string(id) as ticker")))
+    assert sum(counts) == 29_999 and max(counts) < 4_000
+
+
+def test_the_tickers_of_a_large_issuer_are_linked_in_many_tasks(unaided):
+    ids = "if(id % 3 = 0, 'large', string(id div 6)) as cik", "'' as composite_figi", "'' as share_class_figi"
+    counts = rows_per_task(ticker_links(unaided.range(30_000).selectExpr("string(id) as ticker", *ids)))
+    assert sum(counts) == 30_000 and max(counts) < 2_000
+
+
 def test_a_load_skips_the_staging_partitions_of_other_days(spark, lake_of, plan_of):
     lake = lake_of(stg_prices=[bar("A", "2025-01-06 21:00")])
     lake.stg_prices.append(frame(spark, "stg_prices", [bar("A", "2025-01-07 21:00"), bar("A", "2025-01-08 21:00")]))
