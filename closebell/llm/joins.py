@@ -1,32 +1,13 @@
-"""Left joins to a table of one row per key that stay balanced when one key holds much of the other side."""
+"""The left join to a table of one row per key, which is broadcast if it measures small and salted otherwise."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.storage import stored
+from closebell.operators.skew import salted_join
 
 BROADCAST_BYTES = 16 * 2**20
 
-# A key is heavy if it has more than one in so many of the rows. No more keys than that can be.
-_HEAVY_KEYS = 10_000
-_ROWS_PER_SALT = 100
-
-
-def salted_join(rows: DataFrame, table: DataFrame, loads: DataFrame) -> DataFrame:
-    """Left-join the rows to the table, dealing the rows of each heavy key over several tasks.
-
-    ``loads`` has two columns: the key, named as on both sides, and about how many of the rows have it.
-    It only steers the dealing. Rows are dealt by their partition, so a repeated task deals them alike.
-    """
-    key, load = loads.columns
-    per_salt = F.greatest(loads.agg(F.sum(load)).scalar() / _HEAVY_KEYS, F.lit(_ROWS_PER_SALT))
-    heavy = loads.select(key, F.ceil(F.col(load) / per_salt).cast("int").alias("_salts"))
-    heavy = F.broadcast(heavy.where(F.col("_salts") > 1))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(heavy, key, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copied = table.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], "left").drop("_salt")
-
 
 def lookup_join(rows: DataFrame, table: DataFrame, loads: DataFrame) -> DataFrame:
     """``salted_join`` for a table that tends to be small: up to ``BROADCAST_BYTES``, the rows stay where they are."""
