@@ -1,15 +1,18 @@
 """Intermediate tables in the cluster's shared folder. They cut lineage and outlive any executor."""
 
 import itertools
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebell.sources.filesystem import find
 from closebell.sources.scratch import scratch_folder, short_lived_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -18,10 +21,20 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or f"{scratch_folder(spark)}/rows"
     with _releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.option(_MARK_SUCCESS, "true").parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier run finished writing under ``folder``, or else those of ``compute``, stored there.
+
+    Each attempt has a subfolder of its own, so what a stopped one left is neither read nor removed.
+    """
+    if finished := find(spark, folder, "*/_SUCCESS"):
+        return spark.read.parquet(f"{folder}/{finished[0][0]}")
+    return stored(compute(), f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A function like ``stored`` whose tables go when the context ends."""
