@@ -4,6 +4,8 @@ Each stage is a function of the session, the documents that the stage before kep
 All but the last return documents in their own columns.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.llm.documents import read_corpus
@@ -12,7 +14,8 @@ from closebell.llm.privacy import sanitise
 from closebell.llm.quality import filter_quality
 from closebell.llm.queries import packed_pieces
 from closebell.llm.repeats import remove_repeats
-from closebell.llm.storage import stored
+from closebell.llm.storage import stored_once
+from closebell.sources.scratch import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +52,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written under ``work_dir`` and read back.
+
+    That is new scratch space in the shared folder by default. Name a shared folder, one for each corpus, and a run
+    after a stop goes on behind the last stage that finished.
+    """
+    docs, work_dir = read_corpus(spark, sf_dir), work_dir or scratch_folder(spark)
+    for name, stage in STAGES:
+        docs = stored_once(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
