@@ -62,3 +62,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, library_tokenizer):
     assert bag(docs.select("doc_id", "text", "n_chars").collect()) == bag((*row, len(row[1])) for row in expected)
     tokens = sum(len(library_tokenizer.encode(text).ids) + 1 for _, text in expected)
     assert sum(piece.length for piece in packing(spark, docs, "").collect()) == tokens
+
+
+def test_a_stopped_pipeline_goes_on_behind_its_last_finished_stage(spark, folders, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name: str, condition: str) -> tuple:
+        return name, lambda spark, docs, sf_dir: started.append(name) or docs.where(condition)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("even", "doc_id % 2 = 0"), stage("short", "n_chars < 900")])
+    unbroken = corpus_pipeline.run(spark, folders["sample"], str(tmp_path)).collect()
+    [mark] = tmp_path.glob("short/*/_SUCCESS")
+    mark.unlink()
+    assert unbroken and bag(corpus_pipeline.run(spark, folders["sample"], str(tmp_path)).collect()) == bag(unbroken)
+    assert started == ["even", "short", "short"]
