@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.expressions import cut, fixed_width, let, running, span
+from closebell.llm.joins import lookup_join
 
 TURNS_PER_ROW = 1024
 
@@ -98,12 +99,12 @@ def format_chats(
 
     Beside it stand the ``loss_spans`` of all that the ``trained_role`` says, the ``attachments`` in the order of their
     placeholders with ``type``, ``uri`` and ``tokens``, and the expanded ``n_tokens``. Places count code points, and
-    ends are exclusive. Every ``turns_per_row`` turn numbers start a new ``section`` in a row of its own, so that no
-    task has to hold an endless conversation. Texts of any length stay whole.
+    ends are exclusive. A conversation goes on in a further row after about ``turns_per_row`` turns, however they are
+    numbered, so that no task has to hold an endless one. Its rows sort by ``section``. Texts of any length stay whole.
 
-    Every row is a turn, repeated or not. Null turns come last, and ties fall to the role and then the parts. A null
-    role, text or list of parts is empty, and a null ``conv_id`` is a conversation like any other. Other columns are
-    ignored.
+    Every row is a turn, repeated or not. Null turns come last, and within a section ties fall to the role and then the
+    parts. A null role, text or list of parts is empty, and a null ``conv_id`` is a conversation like any other. Other
+    columns are ignored.
     """
     role = F.coalesce("role", F.lit(""))
     opening = _item("marker", F.concat(F.lit(_TURN_START), _escaped(role), F.lit(_ROLE_END)), F.lit(2))
@@ -111,9 +112,9 @@ def format_chats(
     items = F.concat(F.array(opening), content, F.array(_item("marker", F.lit(_TURN_END), F.lit(1))))
     items = F.transform(items, lambda item: item.withField("loss", (role == trained_role) & (item["type"] != "marker")))
 
-    section = F.expr(f"turn div {turns_per_row:d}").alias("section")
     turns = F.sort_array(F.collect_list(F.struct("turn", role, items.alias("items"))))
-    chats = messages.groupBy("conv_id", section).agg(F.flatten(turns["items"]).alias("items"))
+    sections = _with_sections(messages, turns_per_row).groupBy("conv_id", "section")
+    chats = sections.agg(F.flatten(turns["items"]).alias("items"))
     chats = chats.withColumn("items", let(_with_placeholders(F.col("items")), _with_places))
 
     trained = F.filter("items", lambda item: item["loss"])
@@ -147,6 +148,23 @@ def read_trained_text(text: Column, loss_spans: Column, attachments: Column) ->
     return _plain(F.array_join(let(fixed_width(text), pieces), ""), attachments)
 
 
+def _with_sections(messages: DataFrame, turns_per_row: int) -> DataFrame:
+    """The messages with their ``section``, which normally is a range of ``turns_per_row`` turn numbers.
+
+    Null or repeated numbers can crowd a range with over twice as many messages. Each of its numbers then stands alone,
+    and its messages are dealt into lots. A message is dealt by its rank among its partition's, so that copies spread
+    too and a repeated task deals them alike.
+    """
+    number = F.expr(f"turn div {turns_per_row:d}").alias("number")
+    rows = messages.select("conv_id", "turn", "role", "parts", F.struct("conv_id", number).alias("range"))
+    loads, lots = rows.groupBy("range").count(), F.ceil(F.col("count") / turns_per_row).alias("lots")
+    crowded = loads.where(F.col("count") > 2 * turns_per_row).select("range", lots)
+    rows = rows.sortWithinPartitions(*rows.columns).withColumn("rank", F.monotonically_increasing_id())
+    lot = F.when(F.isnotnull("lots"), F.array("turn", F.pmod(F.xxhash64("rank"), "lots"))).alias("lot")
+    section = F.struct(F.isnull("turn").alias("unnumbered"), F.col("range.number"), lot)
+    return lookup_join(rows, crowded, loads).withColumn("section", section)
+
+
 def _item(kind: str, text: Column, tokens: Column, uri: Column | None = None) -> Column:
     """A piece of the output. An attachment's text is null until it is given its placeholder."""
     return F.struct(

@@ -49,7 +49,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     text, attachments, shuffled = F.col("text"), F.col("attachments"), chance.sample(rows, len(rows))
     messages = spark.createDataFrame(shuffled, "conv_id long, turn long, role string, text string")
     chats = format_chats(with_clashing_columns(messages).withColumn("parts", parts_of_text(text)), turns_per_row=300)
-    read = chats.orderBy(F.asc_nulls_last("section")).select(
+    read = chats.orderBy("section").select(
         "conv_id", read_turns(text, attachments), read_trained_text(text, F.col("loss_spans"), attachments)
     )
     sections = read.collect()
@@ -59,3 +59,19 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
         assert [tuple(turn) for key, turns, _ in sections if key == conv_id for turn in turns] == said
         trained = "".join(words for role, words in said if role == "assistant")
         assert "".join(words for key, _, words in sections if key == conv_id) == trained
+
+
+def test_a_conversation_of_null_and_repeated_turn_numbers_is_cut_into_bounded_rows(spark):
+    rows = [(1, "first"), *[(2, "again")] * 600, (3, "then"), (70, "later"), *((None, f"n{n}") for n in range(600))]
+    messages = spark.createDataFrame(rows, "turn long, text string").selectExpr("*", "7 as conv_id", "'user' as role")
+    chats = format_chats(messages.withColumn("parts", parts_of_text(F.col("text"))), turns_per_row=50)
+    read = chats.select("section", read_turns(F.col("text"), F.col("attachments"))["text"]).orderBy("section")
+    sections = [texts for _, texts in read.collect()]
+    said, expected = [text for texts in sections for text in texts], [text for _, text in rows]
+    assert max(map(len, sections)) <= 100
+    assert said[:603] == expected[:603] and sorted(said[603:]) == sorted(expected[603:])
+
+
+def test_no_messages_give_no_chats(spark):
+    messages = spark.createDataFrame([], f"conv_id long, turn long, role string, parts {PARTS}")
+    assert format_chats(messages).collect() == []
