@@ -99,8 +99,9 @@ def format_chats(
 
     Beside it stand the ``loss_spans`` of all that the ``trained_role`` says, the ``attachments`` in the order of their
     placeholders with ``type``, ``uri`` and ``tokens``, and the expanded ``n_tokens``. Places count code points, and
-    ends are exclusive. A conversation goes on in a further row after about ``turns_per_row`` turns, however they are
-    numbered, so that no task has to hold an endless one. Its rows sort by ``section``. Texts of any length stay whole.
+    ends are exclusive. A conversation of up to ``turns_per_row`` turns is one row, with a null ``section``. A longer
+    one is cut into rows of at most about that many, however its turns are numbered, so that no task has to hold it all.
+    Those rows sort by ``section``. Texts of any length stay whole.
 
     Every row is a turn, repeated or not. Null turns come last, and within a section ties fall to the role and then the
     parts. A null role, text or list of parts is empty, and a null ``conv_id`` is a conversation like any other. Other
@@ -112,7 +113,7 @@ def format_chats(
     items = F.concat(F.array(opening), content, F.array(_item("marker", F.lit(_TURN_END), F.lit(1))))
     items = F.transform(items, lambda item: item.withField("loss", (role == trained_role) & (item["type"] != "marker")))
 
-    turns = F.sort_array(F.collect_list(F.struct("turn", role, items.alias("items"))))
+    turns = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, items.alias("items"))))
     sections = _with_sections(messages, turns_per_row).groupBy("conv_id", "section")
     chats = sections.agg(F.flatten(turns["items"]).alias("items"))
     chats = chats.withColumn("items", let(_with_placeholders(F.col("items")), _with_places))
@@ -149,20 +150,23 @@ def read_trained_text(text: Column, loss_spans: Column, attachments: Column) ->
 
 
 def _with_sections(messages: DataFrame, turns_per_row: int) -> DataFrame:
-    """The messages with their ``section``, which normally is a range of ``turns_per_row`` turn numbers.
+    """The messages, those of long conversations with a ``section``: normally a range of ``turns_per_row`` numbers.
 
     Null or repeated numbers can crowd a range with over twice as many messages. Each of its numbers then stands alone,
     and its messages are dealt into lots. A message is dealt by its rank among its partition's, so that copies spread
     too and a repeated task deals them alike.
     """
     number = F.expr(f"turn div {turns_per_row:d}").alias("number")
-    rows = messages.select("conv_id", "turn", "role", "parts", F.struct("conv_id", number).alias("range"))
-    loads, lots = rows.groupBy("range").count(), F.ceil(F.col("count") / turns_per_row).alias("lots")
-    crowded = loads.where(F.col("count") > 2 * turns_per_row).select("range", lots)
-    rows = rows.sortWithinPartitions(*rows.columns).withColumn("rank", F.monotonically_increasing_id())
-    lot = F.when(F.isnotnull("lots"), F.array("turn", F.pmod(F.xxhash64("rank"), "lots"))).alias("lot")
-    section = F.struct(F.isnull("turn").alias("unnumbered"), F.col("range.number"), lot)
-    return lookup_join(rows, crowded, loads).withColumn("section", section)
+    keys = F.struct("conv_id").alias("chat"), F.struct("conv_id", number).alias("range")
+    keyed = messages.select("conv_id", "turn", "role", "parts", *keys)
+    rows = keyed.sortWithinPartitions(*keyed.columns).withColumn("rank", F.monotonically_increasing_id())
+    for key, most in ("chat", turns_per_row), ("range", 2 * turns_per_row):
+        loads = keyed.groupBy(key).agg(F.count("*").alias(f"in_{key}"))
+        rows = lookup_join(rows, loads.where(F.col(f"in_{key}") > most), loads)
+    lots = F.ceil(F.col("in_range") / turns_per_row)
+    lot = F.when(lots.isNotNull(), F.array("turn", F.pmod(F.xxhash64("rank"), lots))).alias("lot")
+    section = F.struct(F.isnull("turn").alias("unnumbered"), number, lot)
+    return rows.withColumn("section", F.when(F.isnotnull("in_chat"), section))
 
 
 def _item(kind: str, text: Column, tokens: Column, uri: Column | None = None) -> Column:

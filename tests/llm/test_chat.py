@@ -72,6 +72,13 @@ def test_a_conversation_of_null_and_repeated_turn_numbers_is_cut_into_bounded_ro
     assert said[:603] == expected[:603] and sorted(said[603:]) == sorted(expected[603:])
 
 
+def test_a_short_conversation_is_one_row_however_far_apart_its_turn_numbers_are(spark):
+    rows = [(1, turn, "user", [{"text": str(turn)}]) for turn in (None, 10**12, 5000, -5000)]
+    chats = format_chats(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {PARTS}"))
+    read = chats.select("section", read_turns(F.col("text"), F.col("attachments"))["text"])
+    assert read.collect() == [(None, ["-5000", "5000", "1000000000000", "None"])]
+
+
 def test_no_messages_give_no_chats(spark):
     messages = spark.createDataFrame([], f"conv_id long, turn long, role string, parts {PARTS}")
     assert format_chats(messages).collect() == []
