@@ -62,7 +62,7 @@ class WordBpe:
 
     def words(self, chunks: pa.Array) -> tuple[Ragged, pa.Array]:
         """The normalised words of each chunk of text between white space, as numbers, and the distinct words."""
-        chunks = chunks.cast(pa.string())
+        chunks = _as_text(chunks)
         plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK).to_numpy(zero_copy_only=False)
         lowered = pc.utf8_lower(chunks.filter(plain))
         letters, lowered = pc.binary_length(pc.ascii_rtrim(lowered, string.punctuation)), Ragged.of_bytes(lowered)
@@ -147,6 +147,14 @@ class WordBpe:
         return [number for number in ids if number is not None]
 
 
+def _as_text(chunks: pa.Array) -> pa.Array:
+    """Spark's strings may hold any bytes. Those that are not UTF-8 read as U+FFFD."""
+    try:
+        return chunks.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([chunk.decode(errors="replace") for chunk in chunks.to_pylist()])
+
+
 def _is_supported(spec: dict) -> bool:
     model = spec["model"]
     special_options = ("normalized", "single_word", "lstrip", "rstrip")

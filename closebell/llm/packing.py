@@ -70,7 +70,7 @@ def pack_documents(
 ) -> DataFrame:
     """``pack`` with each document as an example: its text's ids and then ``end_id``, all bearing loss.
 
-    Texts are encoded in the same pass. A null or empty one is an example of one token.
+    Texts are encoded as by ``encode``, in the same pass. A null or empty one is an example of one token.
     """
     rows = documents.select(document_id(), whole_text())
     return _packed(rows, partial(_encoded_examples, tokenizer, end_id), limits, fill_gaps_from, POOL_PIECES)

@@ -69,7 +69,7 @@ def encode(
     Each executor fetches the ``lexicon``, a path from ``compile_lexicon``, once and maps it into memory. Words that it
     lacks are merged pair by pair, so it changes the time taken and never the ids. No ids are added, and special tokens
     in a text keep their own. Each row gives one row, whatever its other columns hold and however long its text is.
-    A null or empty text has no ids.
+    A null or empty text has no ids, and bytes that are not UTF-8 are encoded as U+FFFD.
     """
     encoded = partial(encode_batches, tokenizer, _shipped(documents, lexicon))
     return _mapped(documents, whole_text(), encoded, keep, ids=BinaryType())

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from closebell.llm.batches import Ragged, split_words
 from closebell.llm.bpe import PLAIN_LETTERS, TOKEN_ID, WordBpe
+from closebell.llm.packing import END_ID, pack_documents
 from closebell.llm.tokens import compile_lexicon, decode, encode, round_trip, word_counts
 from closebell.llm.transducer import Transducer
 from tests.llm.rows import bag, documents, odd_rows, prose, with_clashing_columns
@@ -42,6 +43,16 @@ def test_ids_and_decoded_texts_equal_the_library(spark, tokenizer, library_token
     assert bag(round_trip(given_rows, tokenizer, lexicon).collect()) == bag(found)
 
 
+def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(spark, tokenizer, library_tokenizer):
+    # A text corrupted on purpose for this test.
+    data = b"good \xff\xfe caf\xc3 \xed\xa0\x80 na\xc3\xafve"
+    rows = spark.createDataFrame([(1, data)], "doc_id long, data binary").selectExpr("doc_id", "string(data) as text")
+    ids = library_tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False).ids
+    encoded, packed = encode(rows, tokenizer, compile_lexicon(rows, tokenizer)), pack_documents(rows, tokenizer)
+    assert np.frombuffer(encoded.first().ids, TOKEN_ID).tolist() == ids
+    assert np.frombuffer(packed.first().ids, TOKEN_ID).tolist() == [*ids, END_ID]
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.one_of(st.text(), st.text("aeinrst'!. É1", max_size=150))))
 def test_any_text_is_encoded_like_the_library(tokenizer, library_tokenizer, texts):
