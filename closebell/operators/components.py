@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebell.operators.skew import salted_join
 from closebell.sources.scratch import materialize, materialize_measured
 
 # Under one order, a hub and all its neighbours become one node within two steps.
@@ -17,38 +18,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each step merges every node into its least neighbour, until no edge is left. Nodes are first ordered by value,
     which settles shallow graphs at once, and then by changing hashes. Those remove a constant share of the nodes
     whatever the graph's shape, so a chain takes steps logarithmic in its length, each smaller than the last.
-    Edges from a node to itself are ignored.
+    The edges of a hub are dealt over many tasks. Edges from a node to itself are ignored.
     """
     merges = []
     edges = materialize(_simple(edges))
     for step in itertools.count():
-        merges.append(materialize(_least_neighbours(edges, step // _STEPS_PER_ORDER)))
-        contracted = _simple(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]))
-        edges, left = materialize_measured(contracted, edges=F.count("*"))
+        merges.append(materialize(least_neighbours(edges, step // _STEPS_PER_ORDER)))
+        edges, left = materialize_measured(_simple(contracted(edges, merges[-1])), edges=F.count("*"))
         if not left["edges"]:
             break
 
     components = merges.pop()
     for merge in reversed(merges):
-        components = _renamed(merge, "component", components)
+        components = _renamed(merge, "component", components, merge.groupBy("component").count())
+    components = components.drop("degree")
     return materialize(components) if merges else components
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+def least_neighbours(edges: DataFrame, order: int = 0) -> DataFrame:
+    """Each ``node`` with its ``degree``, and the least of itself and its neighbours as its ``component``."""
 
-
-def _least_neighbours(edges: DataFrame, order: int) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct((F.xxhash64(end, F.lit(order)) if order else F.lit(0)).alias("hash"), F.col(end).alias("node"))
 
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), F.count("*").alias("degree"))
+
+
+def contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The edges with both ends replaced by their components in ``merges``, a result of ``least_neighbours``."""
+    degrees = merges.select("node", "degree")
+    return _renamed(_renamed(edges, "a", merges, degrees), "b", merges, degrees)
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its component. Adaptive execution splits the rows of a hub."""
+def _renamed(rows: DataFrame, column: str, components: DataFrame, loads: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its component. ``loads`` has each node and about how many rows name it."""
     names = components.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    joined = rows.join(names, column, "left")
+    joined = salted_join(rows, names, loads.toDF(column, "load"))
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closebell.catalog import reports
 from closebell.defaults import UTC
 from closebell.operators.bars import DAY_KEY, daily_bars, rejected_bars
+from closebell.operators.components import contracted, least_neighbours
 from closebell.operators.keys import known_tickers
 from closebell.operators.skew import salted_join
 from closebell.plans.listings.issuers import ticker_links
@@ -121,6 +122,13 @@ def test_the_tickers_of_a_large_issuer_are_linked_in_many_tasks(unaided):
     assert sum(counts) == 30_000 and max(counts) < 2_000
 
 
+@pytest.mark.parametrize("hub, spoke", ["ab", "ba"])
+def test_the_edges_of_a_hub_are_contracted_in_many_tasks(unaided, hub, spoke):
+    edges = unaided.range(1, 30_001, 1, 32).selectExpr(f"if(id % 3 = 0, 0, -id) as {hub}", f"id as {spoke}")
+    counts = rows_per_task(contracted(edges, least_neighbours(edges)).where("a = b"))
+    assert sum(counts) == 30_000 and max(counts) < 3_000
+
+
 def test_a_load_skips_the_staging_partitions_of_other_days(spark, lake_of, plan_of):
     lake = lake_of(stg_prices=[bar("A", "2025-01-06 21:00")])
     lake.stg_prices.append(frame(spark, "stg_prices", [bar("A", "2025-01-07 21:00"), bar("A", "2025-01-08 21:00")]))
