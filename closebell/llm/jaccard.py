@@ -5,16 +5,18 @@
    hold become one weighted element, and those of a single text only count toward its size.
 3. Similar texts share an element among their rarest ones. For each of those a text joins the bucket named after the
    element's first holder, so near copies meet in a few buckets however long they are.
-4. Jaccard distance is a metric, so the texts close to the centre of a crowded bucket are known to be linked. They
+4. The smaller text of a linked pair has that element among still fewer of its rarest: it hosts the bucket. The other
+   texts are guests, which never meet each other. So pages that are mostly one template cost linear work.
+5. Jaccard distance is a metric, so the texts close to the centre of a crowded bucket are known to be linked. They
    form a cluster, whose members are never compared with each other.
-5. A bucket is cut into bounded blocks, and blocks are joined in prefix trees. Pairs of texts are never listed: a task
+6. A bucket is cut into bounded blocks, and blocks are joined in prefix trees. Pairs of texts are never listed: a task
    reports each text's number of links and one edge, and the edges give the groups.
 """
 
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.llm.documents import distinct_texts, restored, with_text_results
@@ -28,6 +30,7 @@ from closebell.operators.skew import salted_join
 # A text takes one place in a block, and one more for every so many of its elements.
 _ELEMENTS_PER_PLACE = 256
 _ROUNDING = 1e-9
+_FOUND = "text_id long, links long, reach long"
 
 
 class Similarity(NamedTuple):
@@ -82,10 +85,11 @@ def _text_classes(documents: DataFrame, similarity: Similarity, count_links: boo
         screened = store(shingle_sets(texts, similarity.width, share=1.5 * (100 - similarity.percent) / 100))
         suspects = texts.join(store(_suspects(screened, similarity)), "text_id", "left_semi")
         suspects = store(shingle_sets(suspects, similarity.width))
-        sets = store(_ordered_sets(suspects, similarity, store))
+        sets = _with_buckets(store(_ordered_sets(suspects, similarity, store)), similarity, store)
         clustered = store(_clusters(sets, suspects, similarity, count_links, store))
         sets = sets.join(clustered.select("text_id", "cluster"), "text_id", "left")
-        found = store(_join_buckets(sets, similarity).union(clustered.select("text_id", "links", "reach")))
+        found = _tiles(sets, similarity).mapInArrow(partial(join_tiles, similarity.percent), _FOUND)
+        found = store(found.union(clustered.select(*found.columns)))
         classes = texts.join(screened.select("text_id", "size"), "text_id")
         classes = classes.join(_linked_texts(found, texts, store), "text_id", "left").select(
             "digest",
@@ -109,7 +113,10 @@ def _suspects(screened: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _ordered_sets(suspects: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Each text's shared ``elements``, and the ``buckets`` of those that are rare enough to decide a link."""
+    """Each text's shared ``elements``, and ``offers`` for those that are rare enough to decide a link.
+
+    An offer is the element's ``bucket``, and the greatest ``overlap`` with a text that shares no rarer element.
+    """
     postings = suspects.select("text_id", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.bit_xor(F.xxhash64("text_id")).alias("name"), F.min("text_id").alias("bucket")
@@ -121,12 +128,36 @@ def _ordered_sets(suspects: DataFrame, similarity: Similarity, store: Store) ->
 
     # The rarest element that two similar texts share has at least ``percent`` of either text at or before it.
     so_far = F.sum("weight").over(Window.partitionBy("text_id").orderBy(F.desc("holders"), "name"))
-    elements = elements.withColumn("decides", 100 * so_far >= similarity.percent * F.col("size"))
-    ordered = elements.groupBy("text_id", "copies", "size").agg(
+    decides = 100 * F.col("overlap") >= similarity.percent * F.col("size")
+    texts = elements.withColumn("overlap", so_far).groupBy("text_id", "copies", "size")
+    ordered = texts.agg(
         F.collect_list(F.struct("holders", "name", "weight")).alias("elements"),
-        F.collect_set(F.when(F.col("decides"), F.col("bucket"))).alias("buckets"),
+        F.collect_list(F.when(decides, F.struct("bucket", "overlap"))).alias("offers"),
     )
-    return ordered.where(F.size("buckets") > 0)
+    return ordered.where(F.size("offers") > 0)
+
+
+def _with_buckets(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The sets with the ``buckets`` of their offers, and those among them that are ``hosted``.
+
+    A text hosts a bucket if its overlap there could link it with a text as large as itself. An offer to a crowded
+    bucket is withdrawn if it is too little even for the smallest host.
+    """
+
+    def suffices(overlap: Column, other_size: Column) -> Column:
+        return (100 + similarity.percent) * overlap >= similarity.percent * (F.col("size") + other_size)
+
+    offers, size = sets.select("text_id", "size", F.inline("offers")), F.col("size")
+    smallest_host = F.min(F.when(suffices(F.col("overlap"), size), size)).alias("smallest_host")
+    loads = offers.groupBy("bucket").agg(F.count("*").alias("count"), smallest_host)
+    offers = lookup_join(offers, loads.where(F.col("count") > similarity.block_texts), loads.select("bucket", "count"))
+    futile = offers.where(~suffices(F.col("overlap"), F.col("smallest_host"))).groupBy("text_id")
+    futile = store(futile.agg(F.collect_list(F.struct("bucket", "overlap")).alias("futile")))
+
+    standing = F.array_except("offers", F.coalesce("futile", F.array()))
+    hosted = F.filter("offers", lambda offer: suffices(offer["overlap"], size))
+    buckets = {"buckets": F.array_distinct(standing["bucket"]), "hosted": F.array_distinct(hosted["bucket"])}
+    return sets.join(futile, "text_id", "left").withColumns(buckets).drop("offers", "futile")
 
 
 def _clusters(
@@ -161,37 +192,58 @@ def _clusters(
     return near.select("text_id", "cluster", links, F.col("hub.text_id").alias("reach"))
 
 
-def _join_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The result of ``join_tiles`` over all buckets.
+def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of every two blocks that must meet, as ``join_tiles`` takes them.
 
-    A crowded bucket's largest cluster has ``inner`` blocks, which meet only the ``outer`` blocks of its other texts.
-    Two texts are judged in the first bucket that they share, unless they share a cluster.
+    A crowded bucket has ``inner`` blocks of its largest cluster, and blocks of its other ``hosts`` and ``guests``.
+    Blocks of hosts meet all blocks; the others meet only those of another kind. Any other bucket is one block.
     """
     members = sets.withColumn("bucket", F.explode("buckets"))
-    blocks = F.sum(1 + F.size("elements") / _ELEMENTS_PER_PLACE) / similarity.block_texts
-    largest = F.max(F.when(F.col("cluster").isNotNull(), F.struct("blocks", "cluster"))).alias("largest")
-    loads = members.groupBy("bucket", "cluster").agg(blocks.alias("blocks"), F.count("*").alias("texts"))
-    loads = loads.groupBy("bucket").agg(F.sum("blocks").alias("blocks"), F.sum("texts").alias("texts"), largest)
-    clustered = F.coalesce("largest.blocks", F.lit(0))
-    crowded = loads.where(F.col("blocks") > 1).select(
+    members = members.withColumn("is_host", F.array_contains("hosted", F.col("bucket")))
+    loads = _blocks_per_bucket(members, similarity)
+    crowded = loads.where(F.col("blocks") > 1).drop("blocks", "texts")
+    dealt = lookup_join(members, crowded, loads.select("bucket", "texts")).fillna({"hosts": 1, "inner": 0, "guests": 0})
+
+    hosts, inner, guests = F.col("hosts"), F.col("inner"), F.col("guests")
+    is_inner, is_guest = F.col("cluster") == F.col("largest"), ~F.col("is_host") & (guests > 0)
+    first = F.when(is_inner, hosts).when(is_guest, hosts + inner).otherwise(0)
+    skipped = F.when(is_inner, inner).when(is_guest, guests).otherwise(0)
+    block = first + F.pmod(F.xxhash64("text_id"), F.when(skipped > 0, skipped).otherwise(hosts))
+    partners = hosts + inner + guests - skipped
+    dealt = dealt.where(partners > 0).withColumn("number", F.explode(F.sequence(F.lit(0), partners - 1)))
+    partner = F.col("number") + F.when(F.col("number") >= first, skipped).otherwise(0)
+    dealt = dealt.withColumns({"block": block, "partner": partner})
+
+    def earlier(buckets: str) -> Column:
+        before = F.filter(buckets, lambda bucket: bucket < F.col("bucket"))
+        return F.array_compact(F.array_append(before, F.bitwise_not("cluster")))
+
+    tile = F.array("bucket", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
+    places = earlier("buckets").alias("visited"), earlier("hosted").alias("hosted")
+    tiles = dealt.select(tile, "block", "text_id", "size", "copies", "is_host", *places, "elements")
+    return tiles.repartition("tile").sortWithinPartitions("tile")
+
+
+def _blocks_per_bucket(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each bucket's ``texts``, the ``blocks`` that they fill, its ``largest`` cluster, and its blocks of each kind."""
+    room = (1 + F.size("elements") / _ELEMENTS_PER_PLACE) / similarity.block_texts
+    kinds = {"hosts": F.col("is_host"), "guests": ~F.col("is_host")}
+    clusters = members.groupBy("bucket", "cluster").agg(
+        F.count("*").alias("texts"),
+        F.sum(room).alias("blocks"),
+        *(F.sum(room * is_of_kind.cast("int")).alias(kind) for kind, is_of_kind in kinds.items()),
+    )
+    largest = F.max(F.when(F.col("cluster").isNotNull(), F.struct("blocks", "cluster", *kinds))).alias("largest")
+    totals = (F.sum(name).alias(name) for name in ("texts", "blocks", *kinds))
+    buckets = clusters.groupBy("bucket").agg(largest, *totals)
+    return buckets.select(
         "bucket",
+        "texts",
+        "blocks",
         F.col("largest.cluster").alias("largest"),
-        F.ceil(clustered).alias("inner"),
-        F.ceil(F.col("blocks") - clustered).alias("outer"),
+        F.ceil(F.zeroifnull("largest.blocks")).alias("inner"),
+        *(F.ceil(F.col(kind) - F.zeroifnull(f"largest.{kind}")).alias(kind) for kind in kinds),
     )
-    dealt = lookup_join(members, crowded, loads.select("bucket", "texts")).fillna({"inner": 0, "outer": 1})
-
-    is_inner, lot = F.col("cluster") == F.col("largest"), F.xxhash64("text_id")
-    block = F.when(is_inner, F.col("outer") + F.pmod(lot, "inner")).otherwise(F.pmod(lot, "outer"))
-    partners = F.when(is_inner, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
-    dealt = dealt.where(F.col("outer") > 0).withColumn("block", block)
-    dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    tile = F.array("bucket", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
-    earlier = F.filter("buckets", lambda bucket: bucket < F.col("bucket"))
-    settled_in = F.array_compact(F.array_append(earlier, F.bitwise_not("cluster"))).alias("settled_in")
-    tiles = dealt.select(tile, "block", "text_id", "size", "copies", settled_in, "elements")
-    tiles = tiles.repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(partial(join_tiles, similarity.percent), "text_id long, links long, reach long")
 
 
 def _linked_texts(found: DataFrame, texts: DataFrame, store: Store) -> DataFrame:

@@ -1,7 +1,7 @@
 """One task's share of the Jaccard join. A tile is two blocks of a bucket's texts, or one block with itself."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -15,7 +15,8 @@ from closebell.llm.prefix_tree import PrefixTree
 class _Member(NamedTuple):
     """A text in a tile. Its elements are rows of holders, name and weight.
 
-    Two texts with a common entry in ``settled_in`` are judged elsewhere.
+    Two texts are judged in the first of their common places that either hosts. The places before this bucket, a
+    text's cluster among them, are those that it has ``visited`` and ``hosted``.
     """
 
     tile: list[int]
@@ -23,7 +24,9 @@ class _Member(NamedTuple):
     text_id: int
     size: int
     copies: int
-    settled_in: list[int]
+    is_host: bool
+    visited: list[int]
+    hosted: list[int]
     elements: np.ndarray
 
 
@@ -75,12 +78,17 @@ def _ranked(members: Sequence[_Member]) -> tuple[list[list[int]], np.ndarray]:
 
 
 def _unsettled(held: Sequence[_Member], probing: Sequence[_Member]) -> np.ndarray:
-    settled = defaultdict(lambda: ([], []))
-    for side, members in enumerate((held, probing)):
-        for number, member in enumerate(members):
-            for place in member.settled_in:
-                settled[place][side].append(number)
-    wanted = np.ones((len(held), len(probing)), bool)
-    for rows, columns in settled.values():
-        wanted[np.ix_(rows, columns)] = False
+    wanted = np.logical_or.outer(*([member.is_host for member in side] for side in (held, probing)))
+    for pairs, hosts, visitors in (wanted, held, probing), (wanted.T, probing, held):
+        visits = _numbers_by_place(member.visited for member in visitors)
+        for place, numbers in _numbers_by_place(member.hosted for member in hosts).items():
+            pairs[np.ix_(numbers, visits[place])] = False
     return wanted
+
+
+def _numbers_by_place(members: Iterable[list[int]]) -> dict[int, list[int]]:
+    numbers = defaultdict(list)
+    for number, places in enumerate(members):
+        for place in places:
+            numbers[place].append(number)
+    return numbers

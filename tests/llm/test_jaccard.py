@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from closebell.llm import jaccard
 from closebell.llm.batches import Ragged
 from closebell.llm.jaccard import Similarity, drop_near_duplicates, near_duplicates
 from closebell.llm.prefix_tree import PrefixTree
@@ -61,6 +62,31 @@ def test_one_document_of_each_group_stays_and_all_without_words(spark):
     assert bag(left.select("doc_id", "text").collect()) == bag({row for row, found in verdicts if found[0] == found[2]})
 
 
+@pytest.mark.parametrize("similarity", [Similarity(80, 1, 12), Similarity(60, 1, 40)])
+def test_small_sets_of_all_sizes_that_share_many_buckets_equal_brute_force(spark, similarity):
+    chance, words = random.Random(similarity.percent), [f"w{number}" for number in range(30)]
+    odds = [0.85**rank for rank in range(len(words))]
+    rows = [(number, " ".join(chance.choices(words, odds, k=chance.randint(1, 60)))) for number in range(500)]
+    found = near_duplicates(documents(spark, rows), similarity).drop("text", "lang", "source", "n_chars")
+    assert bag(found.collect()) == bag(brute_force(rows, similarity))
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        dealt.append(tiles.count())
+        return tiles
+
+    make_tiles, dealt = jaccard._tiles, []
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    # Each page links with the bare template, which is 85% of it, and with no other page.
+    template, similarity = prose(1, 174), Similarity(block_texts=8)
+    rows = [(0, template), *((number, f"{template} n{number} {prose(number + 1, 29)}") for number in range(1, 400))]
+    found = near_duplicates(documents(spark, rows), similarity).drop("text", "lang", "source", "n_chars")
+    assert bag(found.collect()) == bag(brute_force(rows, similarity))
+    assert sum(dealt) < 2 * len(rows)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_tree_reports_each_wanted_similar_pair_once(seed):
     chance = np.random.default_rng(seed)
