@@ -1,5 +1,6 @@
 """The queries and the pipeline over whole data folders."""
 
+from contextlib import nullcontext
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ from closebell.catalog import equivalent_sql
 from closebell.llm import queries
 from closebell.llm.storage import stored
 from tests.comparison import assert_same_rows
+from tests.faults import losing_shuffle_output
 from tests.llm.rows import bag, documents, edited, odd_rows, prose, with_clashing_columns
 
 QUERIES = [query for name, query in vars(queries).items() if name.startswith("run_")]
@@ -40,7 +42,8 @@ def test_query_gives_the_rows_of_its_sql(spark, folders, query):
         assert_same_rows(query(spark, folders["sample"]).toArrow(), pa.table(connection.sql(equivalent_sql(query))))
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, library_tokenizer):
+@pytest.mark.parametrize("conditions", [nullcontext, losing_shuffle_output])
+def test_every_stage_of_the_pipeline_takes_effect(spark, library_tokenizer, conditions):
     clean, passage = [(number, prose(number, 150)) for number in range(60)], prose(70, 60)
     planted = [
         (100, prose(100, 150).replace(" ", " ### ")),
@@ -53,9 +56,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, library_tokenizer):
     ]
     docs = given_rows = with_clashing_columns(documents(spark, [*clean, *planted, *odd_rows()]))
     *filters, (_, packing) = corpus_pipeline.STAGES
-    for _, stage in filters:
-        docs = stored(stage(spark, docs, ""))
-        assert docs.dtypes == given_rows.dtypes
+    with conditions(spark):
+        for _, stage in filters:
+            docs = stored(stage(spark, docs, ""))
+            assert docs.dtypes == given_rows.dtypes
 
     rewritten = [(103, f"{prose(103, 80)}()"), (104, f"{prose(104, 80)}[]"), (105, f"{prose(105, 80)} [EMAIL]")]
     expected = [*clean, *rewritten, *{row for row in odd_rows() if (row[1] or "").strip()}]
