@@ -1,5 +1,7 @@
 """Which row stands for a bar when staging or the fact holds several."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ DAY_KEY = ("ticker", "date")
 # Volume only grows during a day, so the greatest marks the most complete row. The rest settle ties.
 COMPLETENESS = ("volume", "close", "open", "high", "low", "vwap", "transactions")
 
+# A task holds all of its bars for each sort or grouping; this many take about 40 MB each time.
+_BARS_PER_TASK = 250_000
+
 
 def keyed_bars(prices: DataFrame) -> DataFrame:
     """The staged rows that have both a ticker and a timestamp."""
@@ -56,6 +61,16 @@ def daily_closes(facts: DataFrame) -> DataFrame:
     return keep_greatest(facts.where(F.col("close") > 0), DAY_KEY, ("volume", "close"))
 
 
+def dealt_by_ticker(days: DataFrame, count: int) -> DataFrame:
+    """Deal about ``count`` daily rows, or fewer, over tasks of a fixed size, keeping each ticker's together.
+
+    This is for long chains of windows. Adaptive execution sizes tasks by compressed bytes, however often they are
+    sorted afterwards, and never makes more tasks than the session has shuffle partitions.
+    """
+    tasks = max(math.ceil(count / _BARS_PER_TASK), days.sparkSession.sparkContext.defaultParallelism)
+    return days.repartition(tasks, "ticker")
+
+
 def close_series(facts: DataFrame) -> DataFrame:
     """One row per ticker with its ``series`` of (date, close) in date order, at most one per date."""
     series = F.sort_array(F.collect_list(F.struct("date", "close")))

@@ -7,7 +7,7 @@ from closebell.defaults import UTC
 from closebell.functions.dates import date_of
 from closebell.functions.measures import before_current, previous, ticker_days
 from closebell.functions.splits import nearest_split_ratio
-from closebell.operators.bars import DAY_KEY, daily_closes, dated_bars, latest_deliveries
+from closebell.operators.bars import DAY_KEY, daily_closes, dated_bars, dealt_by_ticker, latest_deliveries
 from closebell.sources.tables import read_tables
 
 # A ticker's learned spreads are blended with these, which count as much as this many days of its history.
@@ -33,8 +33,7 @@ def _ticker_days(prices: DataFrame, facts: DataFrame, zone: str) -> DataFrame:
     stored = daily_closes(facts).withColumnsRenamed({"close": "stored_close", "volume": "stored_volume"})
     merged = ("last_timestamp", "staged_close", "stored_close", "stored_volume")
     return (
-        staged.unionByName(stored, allowMissingColumns=True)
-        .repartition("ticker")
+        dealt_by_ticker(staged.unionByName(stored, allowMissingColumns=True), prices.count() + facts.count())
         .groupBy(*DAY_KEY)
         .agg(*(F.max(name).alias(name) for name in merged))
         .withColumn("close", F.coalesce("staged_close", "stored_close"))

@@ -4,17 +4,19 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.catalog import reports
 from closebell.defaults import UTC
-from closebell.operators.bars import DAY_KEY, daily_bars, rejected_bars
+from closebell.functions.dates import SECONDS_PER_DAY
+from closebell.operators.bars import COMPLETENESS, DAY_KEY, daily_bars, rejected_bars
 from closebell.operators.components import contracted, least_neighbours
 from closebell.operators.keys import known_tickers
 from closebell.operators.skew import salted_join
 from closebell.plans.listings.issuers import ticker_links
 from closebell.plans.market.daily import top_movers
+from closebell.plans.models.anomalies import bar_anomaly_scores
 from closebell.plans.series.averages import rolling_close_averages
 from closebell.plans.series.changes import close_trend
 from closebell.plans.series.extremes import max_drawdown, yearly_high_low
@@ -62,6 +64,20 @@ def rows_per_task(rows: DataFrame) -> list[int]:
     return [count for _, count in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
 
 
+def many_bars(spark: SparkSession, count: int) -> DataFrame:
+    """Made-up bars, 250 days for each ticker, with the columns of both staging and the fact."""
+    moment = F.timestamp_seconds(F.col("id") % 250 * SECONDS_PER_DAY)
+    times = {"timestamp": moment, "loaded_at": moment, "date": F.to_date(moment)}
+    values = dict.fromkeys(COMPLETENESS, F.col("id") + 1.0)
+    return spark.range(count).withColumns({"ticker": F.expr("string(id div 250)")} | times | values)
+
+
+def ticker_tasks(plan: str) -> int:
+    """The number of tasks behind the plan's only shuffle by ticker."""
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(ticker#\d+, (\d+)\)", plan)
+    return int(tasks)
+
+
 @pytest.mark.parametrize("name", reports())
 def test_no_report_pairs_all_rows_or_calls_python_per_row(large, folders, plan_of, name):
     plan = plan_of(reports()[name](Lake.sandbox(large, folders["awkward"])))
@@ -89,6 +105,13 @@ def test_measures_of_bucketed_bars_need_no_shuffle(facts, plan_of):
             assert "Exchange" not in plan_of(measure(bars))
 
 
+@pytest.mark.parametrize("staged, stored", [(10**7, 1_000), (1_000, 10**8)])
+def test_more_staged_or_stored_bars_are_scored_in_more_tasks_not_larger_ones(spark, plan_of, staged, stored):
+    plan = plan_of(bar_anomaly_scores(many_bars(spark, staged), many_bars(spark, stored)))
+    assert (staged + stored) / ticker_tasks(plan) <= 250_000
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_top_movers_are_cut_to_their_places_before_a_days_bars_meet(facts, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(top_movers(facts)))
 
