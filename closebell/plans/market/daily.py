@@ -17,7 +17,7 @@ from closebell.functions.measures import (
     through_current,
     traded_volume,
 )
-from closebell.operators.bars import daily_closes, with_daily_return
+from closebell.operators.bars import daily_closes, dealt_by_ticker, with_daily_return
 from closebell.operators.keys import distinct_dates
 from closebell.sources.tables import read_facts
 
@@ -89,7 +89,7 @@ def top_movers(facts: DataFrame, places: int = 10) -> DataFrame:
     entries = [F.struct(F.lit(board).alias("board"), score.alias("score")) for board, score in scores.items()]
     ranking = Window.partitionBy("date", "board").orderBy(F.desc("score"), "ticker")
     return (
-        with_daily_return(daily_closes(facts))
+        with_daily_return(dealt_by_ticker(daily_closes(facts), facts.count()))
         .select("*", F.inline(F.array(*entries)))
         .where(F.col("score") > 0)
         .withColumn("place", F.row_number().over(ranking))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.measures import before_current, through_current, ticker_days
-from closebell.operators.bars import DAY_KEY, daily_closes
+from closebell.operators.bars import DAY_KEY, daily_closes, dealt_by_ticker
 from closebell.sources.tables import read_facts
 
 DAYS_IN_52_WEEKS = 364
@@ -15,14 +15,14 @@ def with_past_extremes(closes: DataFrame, days: int) -> DataFrame:
 
     A sliding window would go over all those bars again for every row. With the calendar cut into blocks of
     ``days``, a bar's past is the end of the block before and the start of its own: two running extremes.
+    Closes that are already dealt by ticker need no further shuffle.
     """
     day, block = F.unix_date("date"), Window.partitionBy("ticker", "block")
     end_of_block_before = through_current(block.orderBy(F.desc("day_in_block"), F.desc("carried")))
     start_of_block = before_current(block.orderBy("date"))
     carried_close = F.when(F.col("carried") == 1, F.col("close"))
     return (
-        closes.repartition("ticker")
-        .withColumn("carried", F.explode(F.array(F.lit(0), F.lit(1))))
+        closes.withColumn("carried", F.explode(F.array(F.lit(0), F.lit(1))))
         .withColumns({"block": F.floor(day / days) + F.col("carried"), "day_in_block": F.pmod(day, F.lit(days))})
         .withColumns(
             {
@@ -43,7 +43,8 @@ def yearly_high_low(facts: DataFrame) -> DataFrame:
     """Each bar's 52-week high and low close, where it stands between them, and whether it sets one."""
     close = F.col("close")
     high, low = F.greatest("past_high", close), F.least("past_low", close)
-    return with_past_extremes(daily_closes(facts).drop("volume"), DAYS_IN_52_WEEKS).select(
+    closes = dealt_by_ticker(daily_closes(facts).drop("volume"), facts.count())
+    return with_past_extremes(closes, DAYS_IN_52_WEEKS).select(
         *DAY_KEY,
         close,
         high.alias("high_52w"),

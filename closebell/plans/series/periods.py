@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import iso_week_label
 from closebell.functions.measures import pct_change, previous, through_current, traded_volume
-from closebell.operators.bars import DAY_KEY, daily_bars, daily_closes
+from closebell.operators.bars import DAY_KEY, daily_bars, daily_closes, dealt_by_ticker
 from closebell.sources.tables import read_facts
 
 
@@ -80,7 +80,7 @@ def period_to_date_measures(facts: DataFrame) -> DataFrame:
     this_month = through_current(Window.partitionBy("ticker", "month").orderBy("date"))
     this_year = through_current(Window.partitionBy("ticker", "year").orderBy("date"))
     return (
-        daily_closes(facts)
+        dealt_by_ticker(daily_closes(facts), facts.count())
         .withColumn("day_code", day_code)
         .withColumns({"prior_close": F.lag("close").over(history), "year_ago_close": year_ago_close})
         .withColumns({"month": F.trunc("date", "month"), "year": F.year("date")})

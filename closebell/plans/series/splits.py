@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.measures import before_current, following, previous, ticker_days
 from closebell.functions.splits import nearest_split_ratio
-from closebell.operators.bars import DAY_KEY, daily_bars
+from closebell.operators.bars import DAY_KEY, daily_bars, dealt_by_ticker
 from closebell.sources.tables import read_facts
 
 _PRICES = ("open", "high", "low", "close", "vwap")
@@ -40,6 +40,8 @@ def with_split_ratio(bars: DataFrame) -> DataFrame:
     unrest = F.greatest(apart("prior", "earlier"), apart("open", "close"), apart("next", "close"))
     is_lasting = F.isnotnull("earlier") & (unrest <= F.col("move") / 3)
     ratio = F.when(is_lasting, nearest_split_ratio(F.col("prior"), F.col("close"), F.col("tolerance")))
+    # Jumps only grow with the date, so this is date order; the rows already stand in it and need no further sort.
+    volume_before = F.lag("volume_until").over(Window.partitionBy("ticker").orderBy("jumps", "date"))
     volume_agrees = (F.col("volume_shift") / F.log("ratio")).between(0.5, 2).eqNullSafe(True)
     return (
         bars.withColumns({"prior": previous("close"), "earlier": previous("close", 2), "next": following("close")})
@@ -48,7 +50,7 @@ def with_split_ratio(bars: DataFrame) -> DataFrame:
         .withColumn("ratio", ratio)
         .withColumn("jumps", F.count("ratio").over(ticker_days()))
         .withColumns({"volume_from": log_volume(0, _VOLUME_BARS - 1), "volume_until": log_volume(1 - _VOLUME_BARS, 0)})
-        .withColumn("volume_shift", F.col("volume_from") - previous("volume_until"))
+        .withColumn("volume_shift", F.col("volume_from") - volume_before)
         .select(
             *bars.columns,
             F.when(volume_agrees, F.col("ratio")).alias("split_ratio"),
@@ -65,7 +67,7 @@ def split_adjusted_bars(facts: DataFrame) -> DataFrame:
     later_bars = before_current(Window.partitionBy("ticker").orderBy(F.desc("date")))
     factor = F.col("factor")
     return (
-        with_split_ratio(daily_bars(facts))
+        with_split_ratio(dealt_by_ticker(daily_bars(facts), facts.count()))
         .withColumn("factor", F.coalesce(F.product("split_ratio").over(later_bars), F.lit(1.0)))
         .withColumns({price: F.col(price) / factor for price in _PRICES} | {"volume": F.col("volume") * factor})
         .select(*DAY_KEY, *_PRICES, "volume", "split_ratio", "suspected_ratio", factor)

@@ -21,6 +21,7 @@ from closebell.plans.series.averages import rolling_close_averages
 from closebell.plans.series.changes import close_trend
 from closebell.plans.series.extremes import max_drawdown, yearly_high_low
 from closebell.plans.series.periods import period_bars, period_to_date_measures, trend_kpi_rollup
+from closebell.plans.series.splits import split_adjusted_bars
 from closebell.session import fork_session
 from closebell.sources.lake import Lake
 from closebell.sources.scratch import bucketed
@@ -112,6 +113,15 @@ def test_more_staged_or_stored_bars_are_scored_in_more_tasks_not_larger_ones(spa
     assert "REPARTITION_BY_NUM" in plan
 
 
+@pytest.mark.parametrize("count", [10**7, 10**8])
+@pytest.mark.parametrize("measure", [split_adjusted_bars, period_to_date_measures, yearly_high_low, top_movers])
+def test_more_bars_are_sorted_in_more_tasks_not_larger_ones(spark, plan_of, measure, count):
+    plan = plan_of(measure(many_bars(spark, count)))
+    assert count / ticker_tasks(plan) <= 250_000
+    assert "REPARTITION_BY_NUM" in plan
+    assert plan.partition("Exchange")[0].count("Sort [") <= 3
+
+
 def test_top_movers_are_cut_to_their_places_before_a_days_bars_meet(facts, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(top_movers(facts)))
 
