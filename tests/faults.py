@@ -25,7 +25,8 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
             for shuffle in shuffles() - seen:
                 # A shuffle may be released at any moment.
                 with suppress(Py4JJavaError):
-                    if not tracker.findMissingPartitions(shuffle).get().contains(0):
+                    has_output = tracker.getNumAvailableOutputs(shuffle) > 0
+                    if has_output and not tracker.findMissingPartitions(shuffle).get().contains(0):
                         seen.add(shuffle)
                         tracker.unregisterMapOutput(shuffle, 0, executor)
                         losses += 1

@@ -15,3 +15,10 @@ def test_lost_shuffle_output_changes_no_row(spark, folders, job):
     with losing_shuffle_output(spark):
         disturbed = job(spark, folders["sample"]).collect()
     assert undisturbed and Counter(disturbed) == Counter(undisturbed)
+
+
+def test_output_is_still_lost_after_a_shuffle_without_tasks(spark, folders):
+    nothing = spark.sparkContext.emptyRDD().partitionBy(2)
+    with losing_shuffle_output(spark):
+        assert nothing.collect() == []
+        assert run_star_schema_load(spark, folders["sample"]).collect()
