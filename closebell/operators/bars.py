@@ -21,6 +21,9 @@ COMPLETENESS = ("volume", "close", "open", "high", "low", "vwap", "transactions"
 # A task holds all of its bars for each sort or grouping; this many take about 40 MB each time.
 _BARS_PER_TASK = 250_000
 
+# Unknown tickers are broadcast as hashes of this many bits, which take a few megabytes however many tickers there are.
+_BUCKET_BITS = 18
+
 
 def keyed_bars(prices: DataFrame) -> DataFrame:
     """The staged rows that have both a ticker and a timestamp."""
@@ -89,12 +92,26 @@ def daily_returns(facts: DataFrame) -> DataFrame:
 
 
 def rejected_bars(prices: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The staged rows that cannot become facts of the distinct ``tickers``, repeats kept, each with its ``reason``."""
+    """The staged rows that cannot become facts of the distinct ``tickers``, repeats kept, each with its ``reason``.
+
+    One count per ticker tells both which tickers are unknown and which are heavy.
+    """
     known = tickers.select("ticker", F.lit(True).alias("known"))
     reason = (
         F.when(F.isnull("ticker"), "null_ticker")
         .when(F.isnull("timestamp"), "null_timestamp")
         .when(F.isnull("known"), "unknown_ticker")
     )
-    judged = salted_join(prices, known, prices.groupBy("ticker").count())
+    # Joins push this filter into their input. With it here, all users of the count share one scan and shuffle.
+    loads = prices.where(has_key("ticker")).groupBy("ticker").count()
+    unknown = loads.join(known, "ticker", "left").where(F.isnull("known"))
+    judged = salted_join(_doubtful_bars(prices, unknown), known, loads)
     return judged.select(*prices.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+
+
+def _doubtful_bars(prices: DataFrame, unknown: DataFrame) -> DataFrame:
+    """The rows that lack a key or share a hash bucket with the counted ``unknown`` tickers. No row is shuffled."""
+    bucket = F.shiftrightunsigned(F.hash("ticker"), 32 - _BUCKET_BITS).alias("_bucket")
+    buckets = unknown.groupBy(bucket).agg(F.sum("count").alias("_unknown_rows"))
+    marked = prices.select("*", bucket).join(F.broadcast(buckets), "_bucket", "left")
+    return marked.where((F.col("_unknown_rows") > 0) | ~has_key(*BAR_KEY)).select(*prices.columns)

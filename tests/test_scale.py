@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closebell.catalog import reports
 from closebell.defaults import UTC
 from closebell.functions.dates import SECONDS_PER_DAY
+from closebell.operators import bars as bar_operators
 from closebell.operators.bars import COMPLETENESS, DAY_KEY, daily_bars, rejected_bars
 from closebell.operators.components import contracted, least_neighbours
 from closebell.operators.keys import known_tickers
@@ -26,7 +27,7 @@ from closebell.session import fork_session
 from closebell.sources.lake import Lake
 from closebell.sources.scratch import bucketed
 from closebell.sources.tables import read_facts
-from tests.builders import bar, day, document, frame
+from tests.builders import bar, day, document, frame, rows_of
 
 
 @pytest.fixture
@@ -149,6 +150,40 @@ def test_neither_a_hot_nor_the_null_ticker_has_its_rejects_in_one_task(unaided):
     assert sum(counts) == 29_999 and max(counts) < 4_000
 
 
+def test_rejects_take_one_count_of_staging_and_one_pass_that_filters_before_its_shuffle(large, plan_of):
+    rows_read = large.sparkContext.accumulator(0)
+
+    def staged(ticker: str) -> tuple:
+        rows_read.add(1)
+        return ticker, 0
+
+    source = large.sparkContext.parallelize("A" * 199 + "X", 2).map(staged)
+    prices = large.createDataFrame(source, "ticker string, timestamp long")
+    rejects = rejected_bars(prices, known_tickers(frame(large, "dim_ticker", [{"ticker": "A"}])))
+    before_shuffle = re.split(r"Exchange hashpartitioning\(ticker#\d+, _salt", plan_of(rejects))[1]
+    assert rows_of(rejects, "ticker") == ["X"]
+    assert rows_read.value == 2 * 200
+    assert re.search(r"Filter .*isnull\(timestamp", before_shuffle)
+
+
+@pytest.mark.parametrize("bits", [1, 18])
+def test_rejects_keep_nulls_and_repeats_whichever_tickers_share_a_bucket(spark, monkeypatch, bits):
+    monkeypatch.setattr(bar_operators, "_BUCKET_BITS", bits)
+    tickers = known_tickers(frame(spark, "dim_ticker", [{"ticker": ticker} for ticker in [*"AABCDEFGH", None]]))
+    timed = [bar(ticker, "2025-01-06 21:00") for ticker in [*"ABCDEFGHaXX", "", None, None]]
+    prices = frame(spark, "stg_prices", [*timed, bar("A", None), bar("X", None), bar(None, None)])
+    assert Counter(rows_of(rejected_bars(prices, tickers), "reason", "ticker")) == {
+        ("null_ticker", None): 3,
+        ("null_timestamp", "A"): 1,
+        ("null_timestamp", "X"): 1,
+        ("unknown_ticker", ""): 1,
+        ("unknown_ticker", "X"): 2,
+        ("unknown_ticker", "a"): 1,
+    }
+    assert rejected_bars(prices, tickers.limit(0)).count() == 17
+    assert rejected_bars(prices.limit(0), tickers).isEmpty()
+
+
 def test_the_tickers_of_a_large_issuer_are_linked_in_many_tasks(unaided):
     ids = "if(id % 3 = 0, 'large', string(id div 6)) as cik", "'' as composite_figi", "'' as share_class_figi"
     counts = rows_per_task(ticker_links(unaided.range(30_000).selectExpr("string(id) as ticker", *ids)))
