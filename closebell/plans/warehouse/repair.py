Plan the warehouse repair from one count of the fact's keys

Symptom: warehouse_repair read the fact five times and a full scratch copy of it twice.
Evidence: On 0.06 GB its dates, tickers and row count each took a pass over 2.51M rows, and finding the 290,612 surplus rows compared two whole tables in a 226 MB shuffle.
Fix: Take dates, tickers, totals and repeated keys from one pass over the key columns, compare only the rows of repeated keys, and write the repaired fact without a scratch copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 899 -> 828 s, shuffle 4.48 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.16 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3848 -> 3325 s, shuffle 26.93 -> 23.30 GB, spill 0.00 -> 0.00 GB, read 19.02 -> 12.58 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 876 -> 804 s, shuffle 3.93 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -5,22 +5,25 @@ can therefore be repaired on its own, and a rerun after a stop finishes those th
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import is_among
+from closebell.functions.measures import total
 from closebell.operators.bars import COMPLETENESS, DAY_KEY
 from closebell.operators.dedupe import keep_greatest
-from closebell.operators.keys import absent_from, distinct_dates
+from closebell.operators.keys import absent_from, distinct_dates, has_key, stacked
 from closebell.operators.listings import SEGMENT, one_row_per_ticker, with_lower_segment
+from closebell.operators.skew import salted_join
 from closebell.plans.warehouse.dimensions import calendar_rows
 from closebell.schemas import DIM_DATE, DIM_TICKER, FACT_DAILY_PRICE, TABLES, TEXT, struct
 from closebell.session import concurrently
 from closebell.sources.lake import Lake
-from closebell.sources.scratch import materialize_measured
+from closebell.sources.scratch import materialize, materialize_measured
 from closebell.sources.store import Table
 
 log = logging.getLogger(__name__)
@@ -36,6 +39,17 @@ class Repair:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class _FactKeys:
+    """The fact's tickers, dates and ``repeated`` pairs of them; its number of rows, and how many are ``surplus``."""
+
+    tickers: DataFrame
+    days: list[date]
+    repeated: DataFrame
+    rows: int
+    surplus: int
+
+
 def removed_rows_table(lake: Lake, name: str) -> Table:
     """Every row that a repair took out of the named table, with the reason."""
     return lake.table(f"removed_{name}", struct(TABLES[name], table_name=TEXT, reason=TEXT))
@@ -43,52 +57,105 @@ def removed_rows_table(lake: Lake, name: str) -> Table:
 
 def repaired_tickers(dim_ticker: DataFrame, facts: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per ticker of the dimension or the fact. ``ticker_added`` marks those taken from their latest listing."""
-    latest = keep_greatest(listings, ["ticker"], ("last_updated_utc", *SEGMENT))
-    orphans = absent_from(facts.select("ticker").distinct(), dim_ticker, "ticker")
-    added = with_lower_segment(orphans.join(latest, "ticker", "left")).select(*DIM_TICKER.names, F.lit(True))
+    # A fact's row is null in all but its ticker, so any listing outranks it.
+    rows = stacked(listed=listings.where(has_key("ticker")), traded=facts.select("ticker"))
+    latest = keep_greatest(rows, ["ticker"], ("last_updated_utc", *SEGMENT), traded=F.bool_or("traded"))
+    orphans = absent_from(latest.where("traded"), dim_ticker, "ticker")
+    added = with_lower_segment(orphans).select(*DIM_TICKER.names, F.lit(True))
     return one_row_per_ticker(dim_ticker).withColumn("ticker_added", F.lit(False)).union(added)
 
 
+def rival_facts(facts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """All rows of the ``repeated`` keys, which come with their number of ``copies``.
+
+    Keys match by their hash, so nulls match each other, and now and then all rows of a further key come along.
+    """
+    key = F.hash(*DAY_KEY).alias("_key")
+    loads = repeated.select(key, "copies")
+    return salted_join(facts.select("*", key), loads.select("_key"), loads, "left_semi").select(*facts.columns)
+
+
 def repair_warehouse(lake: Lake) -> dict[str, Repair]:
     """Leave one fact per ticker and date, one dimension row per ticker, and one calendar row per date with facts.
 
     A date without facts leaves the calendar, so that the next load takes it again. A sound table is not written.
     """
     facts = lake.facts.read()
-    days = distinct_dates(facts, F.col("date"))
-    why_date = F.when(F.isnull("date"), "null_key").when(~is_among("date", days), "date_without_facts")
-    plans = {
-        "fact_daily_price": (
-            lake.facts,
-            keep_greatest(facts, DAY_KEY, COMPLETENESS, copies=F.count("*")),
-            F.lit("surplus_fact"),
-        ),
-        "dim_ticker": (
-            lake.dim_ticker,
-            repaired_tickers(lake.dim_ticker.read(), facts, lake.stg_tickers.read()),
-            F.when(F.isnull("ticker"), "null_key").otherwise("repeated_ticker"),
-        ),
-        "dim_date": (lake.dim_date, calendar_rows(lake.spark, days), why_date.otherwise("repeated_or_wrong_date")),
+    keys = _count_keys(facts)
+    steps = {
+        "fact_daily_price": partial(_repair_facts, facts=facts, keys=keys),
+        "dim_ticker": partial(_repair_tickers, traded=keys.tickers),
+        "dim_date": partial(_repair_calendar, days=keys.days),
     }
-    repairs = concurrently(lake.spark, *(partial(_repair, lake, name, *plan) for name, plan in plans.items()))
-    return dict(zip(plans, repairs, strict=True))
+    repairs = concurrently(lake.spark, *(partial(step, lake, name) for name, step in steps.items()))
+    return dict(zip(steps, repairs, strict=True))
+
+
+def _count_keys(facts: DataFrame) -> _FactKeys:
+    """Count the rows per ticker, per date and per pair of them, in one pass over those two columns."""
+    counts = facts.groupingSets([DAY_KEY, ["ticker"], ["date"]], *DAY_KEY).agg(
+        F.count("*").alias("copies"),
+        (F.grouping("date") == 1).alias("per_ticker"),
+        (F.grouping("ticker") == 1).alias("per_date"),
+    )
+    copies, per_ticker, per_date = F.col("copies"), F.col("per_ticker"), F.col("per_date")
+    per_pair = ~per_ticker & ~per_date
+    counts, found = materialize_measured(
+        counts.where(~per_pair | (copies > 1)),
+        rows=total(F.when(per_date, copies)),
+        surplus=total(F.when(per_pair, copies - 1)),
+    )
+    days = distinct_dates(counts.where(per_date), F.col("date"))
+    return _FactKeys(counts.where(per_ticker), days, counts.where(per_pair), **found)
+
+
+def _most_complete(facts: DataFrame) -> DataFrame:
+    return keep_greatest(facts, DAY_KEY, COMPLETENESS, copies=F.count("*"))
+
+
+def _repair_facts(lake: Lake, name: str, facts: DataFrame, keys: _FactKeys) -> Repair:
+    """Only rows of a repeated key can go, so no others are compared with the repaired ones."""
+    if keys.surplus:
+        rivals = materialize(rival_facts(facts, keys.repeated))
+        going = rivals.exceptAll(_most_complete(rivals).select(*rivals.columns))
+        _set_aside(lake, name, lake.facts, going, F.lit("surplus_fact"))
+    return _apply(name, lake.facts, Repair(keys.rows - keys.surplus, 0, keys.surplus, _most_complete(facts)))
+
+
+def _repair_tickers(lake: Lake, name: str, traded: DataFrame) -> Repair:
+    tickers = repaired_tickers(lake.dim_ticker.read(), traded, lake.stg_tickers.read())
+    tickers, found = materialize_measured(tickers, rows=F.count("*"))
+    reason = F.when(F.isnull("ticker"), "null_key").otherwise("repeated_ticker")
+    return _repair(lake, name, lake.dim_ticker, tickers, found["rows"], reason)
+
+
+def _repair_calendar(lake: Lake, name: str, days: list[date]) -> Repair:
+    reason = F.when(F.isnull("date"), "null_key").when(~is_among("date", days), "date_without_facts")
+    dates = calendar_rows(lake.spark, days)
+    return _repair(lake, name, lake.dim_date, dates, len(days), reason.otherwise("repeated_or_wrong_date"))
+
+
+def _repair(lake: Lake, name: str, table: Table, repaired: DataFrame, count: int, reason: Column) -> Repair:
+    """Compare all stored rows with the ``count`` repaired ones, for a table that may gain rows as well as lose them."""
+    stored = table.read()
+    removed = _set_aside(lake, name, table, stored.exceptAll(repaired.select(*table.schema.names)), reason)
+    kept = stored.count() - removed
+    return _apply(name, table, Repair(kept, count - kept, removed, repaired))
 
 
-def _repair(lake: Lake, name: str, table: Table, repaired: DataFrame, reason: Column) -> Repair:
-    """Rows are set aside before they go, once for each version of the table."""
-    stored, aside, version = table.read(), removed_rows_table(lake, name), str(table.version())
-    repaired, found = materialize_measured(repaired, rows=F.count("*"))
+def _set_aside(lake: Lake, name: str, table: Table, going: DataFrame, reason: Column) -> int:
+    """Rows are set aside before they go, once for each version of the table. Gives their number."""
+    aside, version = removed_rows_table(lake, name), str(table.version())
     if version in aside.labels():
-        removed = aside.read_labelled(version).count()
-    else:
-        going = stored.exceptAll(repaired.select(*table.schema.names))
-        removed = aside.append(going.withColumns({"table_name": F.lit(name), "reason": reason}), version).count
-    kept = stored.count() - removed
-    added = found["rows"] - kept
-    if added or removed:
-        repaired = table.replace(repaired).read()
-    log.info("%s: kept %d rows, added %d, removed %d", name, kept, added, removed)
-    return Repair(kept, added, removed, repaired)
+        return aside.read_labelled(version).count()
+    return aside.append(going.withColumns({"table_name": F.lit(name), "reason": reason}), version).count
+
+
+def _apply(name: str, table: Table, repair: Repair) -> Repair:
+    if repair.added or repair.removed:
+        repair = replace(repair, rows=table.replace(repair.rows).read())
+    log.info("%s: kept %d rows, added %d, removed %d", name, repair.kept, repair.added, repair.removed)
+    return repair
 
 
 def run_warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:

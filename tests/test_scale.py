@@ -23,6 +23,7 @@ from closebell.plans.series.changes import close_trend
 from closebell.plans.series.extremes import max_drawdown, yearly_high_low
 from closebell.plans.series.periods import period_bars, period_to_date_measures, trend_kpi_rollup
 from closebell.plans.series.splits import split_adjusted_bars
+from closebell.plans.warehouse.repair import rival_facts
 from closebell.session import fork_session
 from closebell.sources.lake import Lake
 from closebell.sources.scratch import bucketed
@@ -184,6 +185,14 @@ def test_rejects_keep_nulls_and_repeats_whichever_tickers_share_a_bucket(spark,
     assert rejected_bars(prices.limit(0), tickers).isEmpty()
 
 
+def test_the_copies_of_a_hot_fact_are_found_in_many_tasks(unaided):
+    ticker = "if(id % 3 = 0, 'HOT', string(id)) as ticker"
+    facts = unaided.range(0, 30_000, 1, 32).selectExpr(ticker, "date '2025-01-06' as date")
+    repeated = facts.groupBy(*DAY_KEY).agg(F.count("*").alias("copies")).where("copies > 1")
+    counts = rows_per_task(rival_facts(facts, repeated))
+    assert sum(counts) == 10_000 and max(counts) < 2_000
+
+
 def test_the_tickers_of_a_large_issuer_are_linked_in_many_tasks(unaided):
     ids = "if(id % 3 = 0, 'large', string(id div 6)) as cik", "'' as composite_figi", "'' as share_class_figi"
     counts = rows_per_task(ticker_links(unaided.range(30_000).selectExpr("string(id) as ticker", *ids)))

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from closebell.plans.export import consolidation
 from closebell.plans.export.consolidation import FactSnapshots
@@ -48,7 +49,49 @@ def test_a_repair_reports_its_rows_and_a_second_writes_nothing(broken_lake):
     assert files_under(broken_lake.root) == before
 
 
-@pytest.mark.parametrize("table", ["removed_dim_date", "fact_daily_price"])
+def test_a_repair_reads_a_broken_fact_three_times_and_a_sound_one_once(broken_lake, monkeypatch):
+    reads = []
+
+    def watch(kind, name, frame_of):
+        action = getattr(kind, name)
+
+        def watched(self, *arguments):
+            files = frame_of(self).inputFiles()
+            reads.append(any("/fact_daily_price" in file for file in files))
+            return action(self, *arguments)
+
+        monkeypatch.setattr(kind, name, watched)
+
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for name in ("count", "collect"):
+        watch(type(broken_lake.facts.read()), name, lambda rows: rows)
+    for passes in (3, 1):
+        reads.clear()
+        repair_warehouse(broken_lake)
+        assert sum(reads) == passes
+
+
+def test_a_repair_settles_repeats_of_null_and_empty_keys_like_any_other(lake_of):
+    keys = [(None, None), (None, MONDAY), ("", MONDAY), ("A", None), ("A", MONDAY)]
+    repeats = [{"ticker": ticker, "date": on, "close": close} for ticker, on in keys for close in (None, 2.0, 2.0)]
+    listings = [listing(None), listing("A", None), listing("A", None, type=None), listing("UNTRADED")]
+    lake = lake_of(fact_daily_price=[*repeats, fact("A", TUESDAY, None)], stg_tickers=listings)
+    counts = {name: (one.kept, one.added, one.removed) for name, one in repair_warehouse(lake).items()}
+    assert counts == {"fact_daily_price": (6, 0, 10), "dim_ticker": (0, 3, 0), "dim_date": (0, 2, 0)}
+    columns = ("ticker", "date", "close")
+    assert rows_of(lake.facts.read(), *columns) == [*((*key, 2) for key in keys), ("A", TUESDAY, None)]
+    removed = removed_rows_table(lake, "fact_daily_price").read()
+    assert rows_of(removed, *columns) == [(*key, close) for key in keys for close in (None, 2)]
+    assert rows_of(lake.dim_ticker.read()) == [(None, None, None), ("", None, None), ("A", "stocks", "cs")]
+
+
+def test_a_repair_without_facts_only_empties_the_calendar(lake_of):
+    lake = lake_of(dim_ticker=[{"ticker": "A"}], dim_date=[SOUND_MONDAY])
+    counts = {name: (one.kept, one.added, one.removed) for name, one in repair_warehouse(lake).items()}
+    assert counts == {"fact_daily_price": (0, 0, 0), "dim_ticker": (1, 0, 0), "dim_date": (0, 0, 1)}
+
+
+@pytest.mark.parametrize("table", ["removed_dim_date", "removed_fact_daily_price", "fact_daily_price"])
 def test_a_stopped_repair_is_finished_by_the_next(broken_lake, stop_at, table):
     with stop_at(table):
         repair_warehouse(broken_lake)
