@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.defaults import UTC
 from closebell.functions.dates import date_of
-from closebell.functions.measures import LONG_SPAN, average_closes, last_bars
+from closebell.functions.measures import LONG_SPAN, average_closes, last_bars, ticker_days
 from closebell.operators.bars import DAY_KEY, daily_closes, staged_closes
 from closebell.operators.keys import distinct_dates
 from closebell.schemas import DATE, DOUBLE, TEXT, struct
@@ -21,6 +21,9 @@ AVERAGES = struct(ticker=TEXT, date=DATE, close=DOUBLE, avg_7=DOUBLE, avg_30=DOU
 # Most tickers have a long span's bars within this time.
 _USUAL_REACH = timedelta(days=60)
 
+# No more tickers than about this many are broadcast.
+_FEW_TICKERS = 10_000
+
 
 def averages_table(lake: Lake) -> Table:
     """The stored averages, by month: one late bar changes up to 30 neighbouring dates."""
@@ -37,8 +40,10 @@ def refreshed_averages(stored: DataFrame, new_bars: DataFrame) -> DataFrame:
     """The averages of every bar that is new, or has a new bar among the 29 before it, for tickers with stored bars."""
     bars = stored.select(*DAY_KEY, "close", F.lit(False).alias("is_new"))
     bars = bars.union(new_bars.select(*DAY_KEY, "close", F.lit(True)))
-    has_stored_bars = ~F.bool_and("is_new").over(Window.partitionBy("ticker"))
-    is_affected = F.bool_or("is_new").over(last_bars(LONG_SPAN)) & has_stored_bars
+    all_bars = ticker_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_both = F.bool_or("is_new").over(all_bars) & ~F.bool_and("is_new").over(all_bars)
+    bars = bars.withColumn("has_both", has_both).where("has_both").drop("has_both")
+    is_affected = F.bool_or("is_new").over(last_bars(LONG_SPAN))
     return bars.withColumns(average_closes() | {"affected": is_affected}).where("affected").drop("affected")
 
 
@@ -54,24 +59,41 @@ def refresh_averages(lake: Lake, zone: str = UTC) -> DataFrame:
     days = distinct_dates(unseen, date_of("timestamp", zone))
     staged = staged_closes(lake.staged_on(days, zone).where(F.col("close") > 0), zone)
     new_bars = staged.join(averages.read({day.replace(day=1) for day in days}), list(DAY_KEY), "left_anti")
-    new_bars, found = materialize_measured(new_bars.select(*DAY_KEY, "close"), first=F.min("date"))
-    stored = _bars_around(averages, new_bars, found["first"]) if found["first"] else averages.read([])
-    return upsert(averages, refreshed_averages(stored, new_bars), DAY_KEY, str(version))
+    new_bars, found = materialize_measured(
+        new_bars.select(*DAY_KEY, "close"), first=F.min("date"), tickers=F.approx_count_distinct("ticker")
+    )
+    stored = _bars_around(averages, new_bars, found["first"], found["tickers"]) if found["first"] else averages.read([])
+    return upsert(averages, refreshed_averages(stored, new_bars), DAY_KEY, str(version), hot_keys=False)
 
 
-def _bars_around(averages: Table, new_bars: DataFrame, first_day: date) -> DataFrame:
-    """The stored bars of the new bars' tickers, from at least a long span before each one's first new bar.
+def _bars_around(averages: Table, new_bars: DataFrame, first_day: date, ticker_count: int) -> DataFrame:
+    """Stored bars that cover the new bars' tickers, from at least a long span before each one's first new bar.
 
     Older months are read only if some ticker has too few bars in the recent ones, and only for those tickers.
+    Other tickers' recent bars are left out only where a broadcast can do it, as a join would shuffle them all the same.
     """
     since = (first_day - _USUAL_REACH).replace(day=1)
-    months = {folder.partition for folder in averages.folders() if folder.partition >= since}
+    stored_months = {folder.partition for folder in averages.folders()}
+    months = {month for month in stored_months if month >= since}
     tickers = new_bars.groupBy("ticker").agg(F.min("date").alias("first_new"))
-    recent = averages.read(months).join(tickers, "ticker")
-    earlier = recent.where(F.col("date") < F.col("first_new")).groupBy("ticker").count()
-    short = tickers.join(earlier.where(F.col("count") >= LONG_SPAN - 1), "ticker", "left_anti")
-    short, found = materialize_measured(short, tickers=F.count("*"))
-    return recent.union(averages.read_except(months).join(short, "ticker")) if found["tickers"] else recent
+    recent = averages.read(months)
+    if ticker_count <= _FEW_TICKERS:
+        recent = recent.join(F.broadcast(tickers), "ticker", "left_semi")
+    if months == stored_months:
+        return recent
+    short, found = materialize_measured(_short_of_bars(tickers, recent), tickers=F.count("*"))
+    return recent.union(averages.read_except(months).join(short, "ticker", "left_semi")) if found["tickers"] else recent
+
+
+def _short_of_bars(tickers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The tickers that may lack a long span of stored bars before their ``first_new`` one.
+
+    Bars are counted by month before they are shuffled, so a month with a later bar counts for nothing.
+    """
+    monthly = stored.groupBy("ticker", by_month().value).agg(F.count("*").alias("bars"), F.max("date").alias("last"))
+    earlier = F.when(F.col("last") < F.col("first_new"), F.col("bars")).otherwise(0)
+    counts = tickers.join(monthly, "ticker", "left").groupBy("ticker").agg(F.sum(earlier).alias("earlier"))
+    return counts.where(F.col("earlier") < LONG_SPAN - 1).select("ticker")
 
 
 def run_incremental_average_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

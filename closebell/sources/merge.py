@@ -1,24 +1,59 @@
 """Merging rows into stored tables, reading and rewriting only the partitions that the rows fall in."""
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.operators.keys import as_lookup
+from closebell.operators.keys import as_lookup, has_key
 from closebell.sources.scratch import materialize_measured
-from closebell.sources.store import Table, Written
+from closebell.sources.store import Partitioning, Table, Written
 
+# A task sorts all of its rows once; this many take about 40 MB.
+_ROWS_PER_TASK = 250_000
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str], label: str = "") -> DataFrame:
-    """Let each change replace all stored rows of its key, and return the changes as they were applied."""
-    changes, found = materialize_measured(changes, partitions=F.collect_set(table.partitioning.value))
-    if found["partitions"]:
-        kept = table.read(found["partitions"]).join(changes, list(keys), "left_anti")
-        table.replace_partitions(kept.unionByName(changes.select(*table.schema.names)), label)
+
+def upsert(
+    table: Table, changes: DataFrame, keys: Sequence[str], label: str = "", *, hot_keys: bool = True
+) -> DataFrame:
+    """Let each change replace all stored rows of its key, and return the changes as they were applied.
+
+    A join can split ``hot_keys`` over tasks, but its rows are shuffled again for the write. Where no key has many rows,
+    one shuffle does for both. The table gets the same rows either way.
+    """
+    partitioning = table.partitioning
+    changes, found = materialize_measured(changes, partitions=F.collect_set(partitioning.value), rows=F.count("*"))
+    if not found["partitions"]:
+        return changes
+    stored, arrivals = table.read(found["partitions"]), changes.select(*table.schema.names)
+    if hot_keys:
+        table.replace_partitions(stored.join(arrivals, list(keys), "left_anti").unionByName(arrivals), label)
+    else:
+        merged = _merged_in_order(stored, arrivals, keys, partitioning, stored.count() + found["rows"])
+        replace(table, partitioning=partitioning.as_arranged()).replace_partitions(merged, label)
     return changes
 
 
+def _merged_in_order(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], partitioning: Partitioning, count: int
+) -> DataFrame:
+    """The changes and the stored rows that none replaces, of ``count`` in all, ordered by partition and key.
+
+    Each task takes a range of a fixed size, so a large partition is split and a small one is not scattered over files.
+    """
+    rows = stored.withColumn("_is_change", F.lit(False)).unionByName(changes.withColumn("_is_change", F.lit(True)))
+    key_changed = F.bool_or("_is_change").over(Window.partitionBy(partitioning.column, *keys)) & has_key(*keys)
+    return (
+        rows.repartitionByRange(math.ceil(count / _ROWS_PER_TASK), partitioning.value, *keys)
+        .withColumn(partitioning.column, partitioning.value)
+        .withColumn("_stays", F.col("_is_change") | ~key_changed)
+        .where("_stays")
+        .drop("_is_change", "_stays")
+    )
+
+
 def stored_beside(table: Table, arrivals: DataFrame) -> DataFrame:
     """The stored rows of the partitions in which the arrivals fall. The calendar or the buckets bound their number."""
     return table.read([row[0] for row in arrivals.select(table.partitioning.value).dropna().distinct().collect()])

@@ -11,7 +11,7 @@ its rows after it. A read looks up only the folders that it needs. A table takes
 
 import re
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -79,6 +79,10 @@ class Partitioning:
         value = name.partition("=")[2]
         return (date.fromisoformat if self.kind == DATE else int)(value) if value[0].isdigit() else None
 
+    def as_arranged(self) -> "Partitioning":
+        """For writing rows that carry the column and lie in its order already, so that they too need no shuffle."""
+        return replace(self, value=F.col(self.column), one_per_write=True)
+
     def _is_among(self, partitions: Collection[Partition]) -> Column:
         return is_among(self.column, partitions) if self.kind == DATE else F.col(self.column).isin(list(partitions))
 

@@ -4,10 +4,12 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from closebell.plans.dashboard import CHARTS, refresh_charts
 from closebell.plans.quality.days import stale_price_runs
 from closebell.plans.quality.star import missing_bar_gaps
+from closebell.plans.series import average_refresh
 from closebell.plans.series.average_refresh import AVERAGES, averages_table, refresh_averages, store_averages
 from closebell.plans.series.averages import exponential_averages, rolling_close_averages
 from closebell.plans.series.board import refresh_dashboard
@@ -15,6 +17,7 @@ from closebell.plans.series.extremes import max_drawdown, yearly_high_low
 from closebell.plans.series.periods import period_to_date_measures
 from closebell.plans.series.splits import split_adjusted_bars
 from closebell.plans.series.trends import trend_swings
+from closebell.session import fork_session
 from closebell.sources.lake import Lake
 from tests.builders import bar, day, fact, frame, rows_of, series
 from tests.comparison import assert_same_rows
@@ -121,6 +124,39 @@ def test_refreshed_averages_equal_a_full_recomputation(lake_of, facts):
     assert_same_rows(averages_table(lake).read().toArrow(), recomputed.toArrow())
 
 
+def test_a_large_refresh_shuffles_stored_bars_once_for_the_averages_and_once_for_the_merge(spark, lake_of, monkeypatch):
+    seed = lake_of(fact_daily_price=series("A", [2] * 40), stg_prices=[bar("A", "2025-02-10 21:00", 32.0)]).seed
+    lake = Lake.sandbox(fork_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), seed)
+    store_averages(lake)
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    monkeypatch.setattr(average_refresh, "_FEW_TICKERS", 0)
+    assert rows_of(refresh_averages(lake), "avg_30") == [3]
+    assert [plan.count("Exchange") for plan in plans[1:]] == [1, 1]
+
+
+@pytest.mark.parametrize("few_tickers", [0, 100])
+def test_a_refresh_of_odd_and_thin_series_equals_a_full_recomputation(lake_of, facts, monkeypatch, few_tickers):
+    monkeypatch.setattr(average_refresh, "_FEW_TICKERS", few_tickers)
+    closes = list(range(1, 201))
+    history = [*series("A", closes) * 2, *series("IDLE", closes), *series(None, closes), *series("", [4])]
+    # One bar too few lies between the recent months' start and this ticker's late bar.
+    history += series("LATE", [500]) + series("LATE", closes[:28], "2025-06-22") + series("LATE", [7] * 5, "2025-07-21")
+    arrivals = [fact(ticker, "2025-07-20", 8.0) for ticker in ("A", "", "LATE")]
+    staged = [bar(ticker, "2025-07-20 21:00", 8.0) for ticker in ("A", "A", "", "LATE", "NO HISTORY", None)]
+    lake = lake_of(fact_daily_price=history, stg_prices=[*staged, bar("A", None), bar("IDLE", "2025-07-20", None)])
+
+    store_averages(lake)
+    assert rows_of(refresh_averages(lake), "ticker") == ["", "A", *["LATE"] * 6]
+    recomputed = rolling_close_averages(facts(history + arrivals)).select(*AVERAGES.names)
+    assert rows_of(averages_table(lake).read()) == rows_of(recomputed)
+
+
 def test_a_refresh_reads_old_months_only_for_a_ticker_that_needs_them(spark, lake_of):
     lake = lake_of(fact_daily_price=series("A", [2] * 300) + series("THIN", [4]))
     store_averages(lake)

@@ -123,6 +123,15 @@ def test_upsert_replaces_every_row_of_a_key(table, facts):
     assert rows_of(table.read(), "close") == [2, 3, 9]
 
 
+@pytest.mark.parametrize("hot_keys", [True, False])
+def test_upsert_keeps_null_keys_and_the_repeats_that_it_does_not_replace(table, facts, hot_keys):
+    table.append(facts(fact("A", MONDAY, 1.5), *[fact("B", MONDAY, 3.0)] * 2, fact(None, MONDAY, 4.0)))
+    upsert(table, facts(*[fact("A", MONDAY, 9.0)] * 2, fact(None, MONDAY, 5.0)), DAY_KEY, hot_keys=hot_keys)
+    assert rows_of(table.read(), "close") == [2, 3, 3, 4, 5, 9, 9]
+    assert rows_of(table.read_after(1).select("date").distinct()) == [MONDAY]
+    assert upsert(table, facts(), DAY_KEY, hot_keys=hot_keys).isEmpty() and table.version() == 2
+
+
 def test_append_missing_keeps_repeats_but_not_replays(table, facts):
     repeated = facts(fact("B", MONDAY, None), fact("B", MONDAY, None))
     assert [append_missing(table, repeated).count for _ in range(2)] == [2, 0]
